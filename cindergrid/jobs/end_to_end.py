@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cindergrid.jobs.landing import land_detections, land_weather
 from cindergrid.jobs.loading import load_from_landing
+from cindergrid.sources.database import DatabaseTable
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.versioned import VersionedTable
 
@@ -32,9 +33,16 @@ class StepFailed(RuntimeError):
 
 
 def land_and_load(
-    folder: LandingFolder, responses: DataFrame, regions: DataFrame, table: VersionedTable
+    folder: LandingFolder,
+    responses: DataFrame,
+    regions: DataFrame,
+    table: VersionedTable,
+    database: DatabaseTable | None = None,
 ) -> list[StepOutcome]:
-    """Land both feeds and rebuild the joined table from the folder. Returns each step's outcome and time."""
+    """Land both feeds, rebuild the joined table from the folder, and copy it to the ``database`` if there is one.
+
+    Returns each step's outcome and time.
+    """
 
     def prepare() -> str:
         folder.create()
@@ -44,14 +52,15 @@ def land_and_load(
         counts = load_from_landing(folder, regions, table)
         return f"{sum(counts.values())} rows in {len(counts)} regions"
 
-    return _run_steps(
-        {
-            "prepare the landing folder": prepare,
-            "land detections": lambda: f"{land_detections(folder, responses).count()} files written",
-            "land weather": lambda: f"{land_weather(folder, responses).count()} files written",
-            "load and count the joined table": load,
-        }
-    )
+    steps = {
+        "prepare the landing folder": prepare,
+        "land detections": lambda: f"{land_detections(folder, responses).count()} files written",
+        "land weather": lambda: f"{land_weather(folder, responses).count()} files written",
+        "load and count the joined table": load,
+    }
+    if database is not None:
+        steps["publish to the database"] = lambda: f"{database.replace(table.read())} rows"
+    return _run_steps(steps)
 
 
 def _run_steps(steps: dict[str, Callable[[], str]]) -> list[StepOutcome]:

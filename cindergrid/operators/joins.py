@@ -89,10 +89,13 @@ def join_nearest(fires: DataFrame, weather: DataFrame, max_distance_m: int = 50_
     """Every burning cell-day with the nearest winning weather of its region and day, if any is in reach.
 
     The cells in reach follow from the latitude alone, so the search is an equi-join on about a dozen
-    keys per cell-day. Ties go to the southernmost, then the westernmost cell.
+    keys per cell-day. Ties go to the southernmost, then the westernmost cell. A cell off the globe is at no
+    distance from anything, so it neither gets nor gives weather.
     """
-    offered = weather.select(*CELL_DAY, F.struct(*WEATHER_VALUES).alias("values")).withColumnsRenamed(
-        {"cell_y": "near_y", "cell_x": "near_x"}
+    offered = (
+        weather.where(_cell_on_globe())
+        .select(*CELL_DAY, F.struct(*WEATHER_VALUES).alias("values"))
+        .withColumnsRenamed({"cell_y": "near_y", "cell_x": "near_x"})
     )
     found = F.col("values").isNotNull() & (F.col("distance_m") <= max_distance_m)
     is_own_cell = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
@@ -114,13 +117,17 @@ def join_nearest(fires: DataFrame, weather: DataFrame, max_distance_m: int = 50_
     )
 
 
+def _cell_on_globe() -> Column:
+    return on_globe(F.col("cell_y") / CELLS_PER_DEGREE, F.col("cell_x") / CELLS_PER_DEGREE)
+
+
 def _distance_to_near_cell() -> Column:
     """Whole metres from a row's cell to its near cell; null if the row's cell is off the globe."""
     lat, lon, near_lat, near_lon = (
         F.col(index) / CELLS_PER_DEGREE for index in ["cell_y", "cell_x", "near_y", "near_x"]
     )
     metres = F.floor(great_circle_m(lat, lon, near_lat, near_lon) + 0.5).cast("int")
-    return F.when(on_globe(lat, lon), metres)
+    return F.when(_cell_on_globe(), metres)
 
 
 def _with_cells_in_reach(cells: DataFrame, distance_m: int) -> DataFrame:
@@ -132,7 +139,7 @@ def _with_cells_in_reach(cells: DataFrame, distance_m: int) -> DataFrame:
 
     latitude = F.radians(y / CELLS_PER_DEGREE)
     columns = (
-        F.when(~on_globe(y / CELLS_PER_DEGREE, x / CELLS_PER_DEGREE), 0)
+        F.when(~_cell_on_globe(), 0)
         .when(F.abs(latitude) + angle >= math.pi / 2, half_turn)
         .otherwise(F.floor(F.degrees(F.asin(math.sin(angle) / F.cos(latitude))) * CELLS_PER_DEGREE))
     )

@@ -4,3 +4,21 @@ Those that write do so in a new folder under ``spark.checkpoint.dir``; to choose
 that they wrap. Where plain SQL can state a result, a DuckDB statement of it follows the function, and the
 tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules that take ``spark`` and ``data_dir``, by name."""
+    modules = [importlib.import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -88,7 +88,7 @@ NEAREST_WEATHER_JOIN_SQL = f"""
             )))))::INTEGER AS distance_m,
             {sql.VALUES}
         FROM fires AS f JOIN winners AS w USING (region, date)
-        WHERE abs(f.grid_lat) <= 90 AND abs(f.grid_lon) <= 180
+        WHERE abs(f.grid_lat) <= 90 AND abs(f.grid_lon) <= 180 AND abs(w.grid_lat) <= 90 AND abs(w.grid_lon) <= 180
     )
     SELECT * EXCLUDE (total_frp) FROM fires LEFT JOIN (
         FROM candidates WHERE distance_m <= 50000

@@ -20,6 +20,9 @@ class Folder:
         """The folder's full URI, as Spark reports it in the paths of files."""
         return self._files.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside. A missing folder has none."""
         if not self._files.exists(self._path):

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from cindergrid.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
