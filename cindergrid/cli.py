@@ -5,14 +5,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.config import Study
+from cindergrid.jobs import curation
 from cindergrid.jobs.analysis import write_report
-from cindergrid.jobs.end_to_end import StepFailed, land_and_load
-from cindergrid.jobs.fetching import fetch_outstanding
-from cindergrid.jobs.landing import repair
-from cindergrid.jobs.loading import joined_table, load_from_landing
+from cindergrid.jobs.end_to_end import Run, StepFailed
+from cindergrid.jobs.loading import joined_table
 from cindergrid.operators.summaries import rows_by_region
 from cindergrid.queries import all_queries
 from cindergrid.session import build_session
@@ -23,33 +22,38 @@ SHOWN_ROWS = 100
 
 def run(spark: SparkSession, study: Study) -> None:
     """Fetch what is missing, land it, rebuild the joined table and publish it to the database."""
-    folder, regions = LandingFolder(spark, study.landing), study.region_table(spark)
-    table, database = joined_table(spark, study.table), study.database_table(spark)
-    services = study.service("detections"), study.service("weather")
-    responses = fetch_outstanding(folder, regions, *services, study.observation_period())
-    repair(folder, responses)
-    land_and_load(folder, responses, regions, table, database)
-    rows_by_region((database or table).read()).orderBy("region").show(SHOWN_ROWS, truncate=False)
+    job = _run_of(spark, study)
+    job.from_services(study.service("detections"), study.service("weather"), study.observation_period())
+    _show(rows_by_region((job.database or job.table).read()), "region")
 
 
 def load(spark: SparkSession, study: Study) -> None:
-    """Rebuild the joined table from the files that have landed."""
-    table = joined_table(spark, study.table)
-    load_from_landing(LandingFolder(spark, study.landing), study.region_table(spark), table)
-    rows_by_region(table.read()).orderBy("region").show(SHOWN_ROWS, truncate=False)
+    """Rebuild and publish the joined table from the files that have landed, without fetching."""
+    job = _run_of(spark, study)
+    job.from_landed_files()
+    _show(rows_by_region((job.database or job.table).read()), "region")
+
+
+def audit(spark: SparkSession, study: Study) -> None:
+    """Classify every file in the landing folder, and write the accepted keys and a quarantine."""
+    folder = LandingFolder(spark, study.landing)
+    accepted, quarantined = curation.audit(folder.read(folder.list_all()), f"{study.report}/audit")
+    _show(accepted.unionByName(quarantined).groupBy("kind", "status").count(), "kind", "status")
 
 
 def analyse(spark: SparkSession, study: Study) -> None:
     """Write the joined table's correlations, regional comparison and feature importances."""
     report = write_report(joined_table(spark, study.table).read(), study.report)
-    for table in (report.summary, report.regions.orderBy("region"), report.importances.orderBy("rank")):
-        table.show(SHOWN_ROWS, truncate=False)
+    _show(report.summary, "rows")
+    _show(report.regions, "region")
+    _show(report.importances, "rank")
 
 
-STUDY_COMMANDS = {command.__name__: command for command in (run, load, analyse)}
+STUDY_COMMANDS = {command.__name__: command for command in (run, load, audit, analyse)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the process's exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cindergrid").setLevel(logging.INFO)
@@ -72,8 +76,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run_of(spark: SparkSession, study: Study) -> Run:
+    folder, table = LandingFolder(spark, study.landing), joined_table(spark, study.table)
+    return Run(folder, study.region_table(spark), table, study.database_table(spark))
+
+
+def _show(table: DataFrame, *order: str) -> None:
+    table.orderBy(*order).show(SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cindergrid", description="Join fire detections with weather, and analyse them.")
+    parser = argparse.ArgumentParser("cindergrid", description="Join fire detections with weather, and analyse them.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit, or all local cores")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, command in STUDY_COMMANDS.items():

@@ -22,6 +22,15 @@ def computed_once(frame: DataFrame, *names: str) -> DataFrame:
     return frame.select(*others, F.inline(F.array(F.struct(*names)))).select(frame.columns)
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark a join side so that neither side is broadcast.
+
+    Spark estimates the output of a generator or of a Python function at about the size of its input. It
+    would take unnested weather or the listing of a folder for small, however large they are.
+    """
+    return frame.hint("merge")
+
+
 def distinct_names(frame: DataFrame, name: Column | str) -> list:
     """The sorted distinct values of a column that names folders or models, such as regions or months.
 

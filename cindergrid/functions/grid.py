@@ -64,9 +64,3 @@ def in_degrees(frame: DataFrame) -> DataFrame:
 def each_between(first: Column, last: Column) -> Column:
     """A generator with one row for each whole number from ``first`` to ``last``."""
     return F.explode(F.sequence(first, last))
-
-
-def each_beside(index: str) -> Column:
-    """A generator with three rows: an index or day itself, the one before and the one after."""
-    middle = F.col(index)
-    return F.explode(F.array(middle - 1, middle, middle + 1))

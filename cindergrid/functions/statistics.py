@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
+def clamp(value: Column, low: float | Column, high: float | Column) -> Column:
     """Limit ``value`` to a range. A null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
@@ -23,6 +23,11 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(varies, clamp(r, -1.0, 1.0))
 
 
+def hashed_uniform(*values: Column) -> Column:
+    """A number from [0, 1) that looks random, but is always the same for the same values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53
+
+
 def poisson_one(uniform: Column) -> Column:
     """A Poisson draw with mean 1, by inverting its distribution at a uniform value from [0, 1)."""
     below = math.exp(-1)

@@ -1,5 +1,7 @@
 """Strict reading of the text that the feeds deliver. Unreadable text becomes null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ _CLOCK = r"\A\d{1,4}\z"
 def finite_decimal(text: Column) -> Column:
     """The number that ``text`` spells in decimal digits, ignoring spaces around it."""
     number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN. A comparison would
+    # have to name the number twice, and Spark would then parse it twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def valid_day(text: Column) -> Column:

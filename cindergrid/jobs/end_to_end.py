@@ -1,15 +1,18 @@
-"""One run from fetched answers to the verified joined table."""
+"""One run from the two services' answers to the verified joined table, in named and timed steps."""
 
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cindergrid.jobs.landing import land_detections, land_weather
+from cindergrid.jobs.fetching import fetch_outstanding
+from cindergrid.jobs.landing import land_detections, land_weather, repair
 from cindergrid.jobs.loading import load_from_landing
+from cindergrid.plans.period import Period
 from cindergrid.sources.database import DatabaseTable
+from cindergrid.sources.http import Service
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.versioned import VersionedTable
 
@@ -25,54 +28,75 @@ class StepOutcome:
 
 
 class StepFailed(RuntimeError):
-    """A step failed, and none after it was started. ``outcomes`` ends with that step."""
+    """A step failed, and none after it was started."""
 
-    def __init__(self, outcomes: list[StepOutcome]) -> None:
-        super().__init__(f"step '{outcomes[-1].step}' failed: {outcomes[-1].detail}")
-        self.outcomes = outcomes
 
+@dataclass
+class Run:
+    """Brings the joined ``table``, and the ``database`` if there is one, up to date. It is safe to repeat.
 
-def land_and_load(
-    folder: LandingFolder,
-    responses: DataFrame,
-    regions: DataFrame,
-    table: VersionedTable,
-    database: DatabaseTable | None = None,
-) -> list[StepOutcome]:
-    """Land both feeds, rebuild the joined table from the folder, and copy it to the ``database`` if there is one.
-
-    Returns each step's outcome and time.
+    ``outcomes`` lists the steps so far, the failed one included.
     """
 
-    def prepare() -> str:
-        folder.create()
-        return folder.uri
-
-    def load() -> str:
-        counts = load_from_landing(folder, regions, table)
-        return f"{sum(counts.values())} rows in {len(counts)} regions"
-
-    steps = {
-        "prepare the landing folder": prepare,
-        "land detections": lambda: f"{land_detections(folder, responses).count()} files written",
-        "land weather": lambda: f"{land_weather(folder, responses).count()} files written",
-        "load and count the joined table": load,
-    }
-    if database is not None:
-        steps["publish to the database"] = lambda: f"{database.replace(table.read())} rows"
-    return _run_steps(steps)
-
-
-def _run_steps(steps: dict[str, Callable[[], str]]) -> list[StepOutcome]:
-    outcomes = []
-    for name, step in steps.items():
+    folder: LandingFolder
+    regions: DataFrame
+    table: VersionedTable
+    database: DatabaseTable | None = None
+    outcomes: list[StepOutcome] = field(default_factory=list)
+
+    def from_responses(self, responses: DataFrame) -> None:
+        """Land answers that were fetched earlier, and load."""
+        self._prepare()
+        self._land(responses)
+        self.from_landed_files()
+
+    def from_services(self, detections: Service, weather: Service, period: Period) -> None:
+        """Fetch what is missing or unreadable, land it, and load."""
+        self._prepare()
+        responses = self._step(
+            "fetch",
+            lambda: fetch_outstanding(self.folder, self.regions, detections, weather, period),
+            lambda answers: f"{answers.count()} answers",
+        )
+        self._step("repair", lambda: repair(self.folder, responses).where("repaired"), _files_written)
+        self._land(responses)
+        self.from_landed_files()
+
+    def from_landed_files(self) -> None:
+        """Rebuild the joined table from the landing folder as it is, and publish it."""
+        self._step(
+            "load and count the joined table",
+            lambda: load_from_landing(self.folder, self.regions, self.table),
+            lambda counts: f"{sum(counts.values())} rows in {len(counts)} regions",
+        )
+        if self.database is not None:
+            self._step("publish to the database", lambda: self.database.replace(self.table.read()), "{} rows".format)
+
+    def _prepare(self) -> None:
+        self._step("prepare the landing folder", self.folder.create, lambda _: self.folder.uri)
+
+    def _land(self, responses: DataFrame) -> None:
+        self._step("land detections", lambda: land_detections(self.folder, responses), _files_written)
+        self._step("land weather", lambda: land_weather(self.folder, responses), _files_written)
+
+    def _step[Result](self, name: str, work: Callable[[], Result], describe: Callable[[Result], str]) -> Result:
         started = time.monotonic()
         try:
-            detail = step()
+            result = work()
+            detail = describe(result)
         except Exception as error:
-            outcomes.append(StepOutcome(name, False, time.monotonic() - started, str(error)))
-            log.error("%s: failed after %.1f s", name, outcomes[-1].seconds)
-            raise StepFailed(outcomes) from error
-        outcomes.append(StepOutcome(name, True, time.monotonic() - started, detail))
-        log.info("%s: %s (%.1f s)", name, detail, outcomes[-1].seconds)
-    return outcomes
+            self._record(StepOutcome(name, False, time.monotonic() - started, str(error)))
+            raise StepFailed(f"step '{name}' failed: {error}") from error
+        self._record(StepOutcome(name, True, time.monotonic() - started, detail))
+        return result
+
+    def _record(self, outcome: StepOutcome) -> None:
+        self.outcomes.append(outcome)
+        if outcome.succeeded:
+            log.info("%s: %s (%.1f s)", outcome.step, outcome.detail, outcome.seconds)
+        else:
+            log.error("%s: failed after %.1f s", outcome.step, outcome.seconds)
+
+
+def _files_written(written: DataFrame) -> str:
+    return f"{written.count()} files written"

@@ -31,7 +31,7 @@ def predict_burning(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    examples = training.select(F.array(*feature_values()).alias("features"), F.col("burned").cast("double").alias("label"))
+    examples = training.select(*feature_values(), F.col("burned").cast("double").alias("label"))
     with training_set(examples, rows) as ready:
         model = classifier.fit(ready)
     scored = model.transform(test.withColumn("features", feature_vector()))

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from cindergrid.columns import WEATHER_VALUES
 from cindergrid.frames import cached
+from cindergrid.functions.grid import each_between
 
 LABEL = "total_frp"
 SEED = 42
 # Models are tested on the days from this one on, and trained on those before it.
 FIRST_TEST_DAY = dt.date(2023, 1, 1)
 
+_USUAL_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
+_COPIES_PER_BUNDLE = 5_000
 
 
 def feature_values() -> list[Column]:
@@ -44,13 +47,22 @@ def split_by_day(rows: DataFrame, first_test_day: dt.date) -> tuple[DataFrame, D
 
 @contextmanager
 def training_set(examples: DataFrame, row_count: int) -> Iterator[DataFrame]:
-    """``examples`` in even, cached partitions, with their array column ``features`` as a vector.
+    """``examples``, with their weather as the vector ``features``, in even and cached partitions.
 
-    Spark ML draws its samples by a row's place in its partition. Sorting fixes that place, so a partition
-    that is computed again after the loss of an executor gives the same samples.
+    Spark ML draws its samples by a row's place in its partition. Here that place follows from the values
+    alone, so the same rows give the same samples on any cluster, in any order, and after the loss of an
+    executor. Equal rows travel in bundles, which spreads a much-repeated one over all partitions.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK), 1)
-    ordered = examples.repartition(tasks).sortWithinPartitions(examples.columns)
-    with cached(ordered.withColumn("features", array_to_vector("features"))) as ready:
+    tasks = max(min(_USUAL_TASKS, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK), 1)
+    bundle, first, copies = [*examples.columns, "first_copy"], F.col("first_copy"), F.col("count")
+    placed = (
+        examples.groupBy(examples.columns)
+        .count()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BUNDLE))))
+        .repartition(tasks, *bundle)
+        .sortWithinPartitions(bundle)
+        .withColumn("copy", each_between(first, F.least(first + (_COPIES_PER_BUNDLE - 1), copies)))
+        .select(*examples.columns, feature_vector().alias("features"))
+    )
+    with cached(placed.drop(*WEATHER_VALUES)) as ready:
         yield ready

@@ -19,10 +19,10 @@ def assign_regimes(joined: DataFrame, regimes: int = 6, starts: int = 3, seed: i
     """
     complete = joined.dropna(subset=WEATHER_VALUES)
     rows, standardised = _standardisation(complete)
-    points = complete.withColumn("features", standardised)
+    points = complete.withColumn("features", F.array(*standardised))
     centres = [[0.0] * len(WEATHER_VALUES)]
     if rows > regimes:
-        with training_set(points.select("features"), rows) as ready:
+        with training_set(complete.select(standardised).toDF(*WEATHER_VALUES), rows) as ready:
 
             def cluster(start: int) -> tuple[float, Centres]:
                 model = KMeans(k=regimes, seed=seed + start, tol=1e-2).fit(ready)
@@ -39,15 +39,15 @@ def profile_regimes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("regime").agg(F.count("*").alias("row_count"), *means)
 
 
-def _standardisation(complete: DataFrame) -> tuple[int, Column]:
-    """The number of rows, and their weather as an array with mean 0 and deviation 1 in each place."""
+def _standardisation(complete: DataFrame) -> tuple[int, list[Column]]:
+    """The number of rows, and their weather values scaled to mean 0 and deviation 1."""
     moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in WEATHER_VALUES]
     rows, *scales = complete.agg(F.count("*"), *moments).first()
     values = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(WEATHER_VALUES, scales, strict=True)
     ]
-    return rows, F.array(*values)
+    return rows, values
 
 
 def _nearest(centres: Centres) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES
-from cindergrid.functions.grid import each_beside, in_degrees, snap
+from cindergrid.functions.grid import in_degrees, snap
 from cindergrid.operators.detections import fire_measures, summed_measures
+from cindergrid.operators.neighbours import join_neighbours
+from cindergrid.operators.skew import join_groups
 from cindergrid.workspace import checkpoint
 
 # Fine squares of about 870 metres, small enough to single out one vent or flare.
@@ -62,25 +64,18 @@ def calendar_rollup(fires: DataFrame) -> DataFrame:
 
 
 def total_with_neighbours(fires: DataFrame) -> DataFrame:
-    """Each burning cell-day with the totals of the three by three cells around it.
-
-    Every cell-day hands its totals to its nine cells, so one aggregation does the work of a self-join.
-    """
-    is_own = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
+    """Each burning cell-day with the totals of the three by three cells around it."""
     totals = (
-        fires.withColumn("near_y", each_beside("cell_y"))
-        .withColumn("near_x", each_beside("cell_x"))
-        .withColumn("own_count", F.when(is_own, F.col("detection_count")))
-        .withColumns({"cell_y": F.col("near_y"), "cell_x": F.col("near_x")})
-        .groupBy(CELL_DAY)
+        join_neighbours(fires, ["region", "date"], ["cell_y", "cell_x"], block_bits=3)
+        # With the block among its keys, the aggregation needs no shuffle of its own.
+        .groupBy("block", *CELL_DAY, "detection_count")
         .agg(
-            F.max("own_count").alias("own_count"),
             F.count("*").cast("int").alias("active_cells"),
-            F.sum("detection_count").alias("nearby_count"),
-            F.sum("total_frp").alias("nearby_frp"),
+            F.sum("near.detection_count").alias("nearby_count"),
+            F.sum("near.total_frp").alias("nearby_frp"),
         )
     )
-    return in_degrees(totals.dropna(subset="own_count").withColumnRenamed("own_count", "detection_count"))
+    return in_degrees(totals.drop("block"))
 
 
 def persistent_sites(located: DataFrame, min_months: int = 12) -> DataFrame:
@@ -101,12 +96,11 @@ def persistent_sites(located: DataFrame, min_months: int = 12) -> DataFrame:
             *fire_measures(),
         )
     )
-    regions = sites.groupBy("region").agg(F.sum("detection_count").alias("region_count"))
+    regions = sites.groupBy("region").agg(F.sum("detection_count").alias("region_count"), F.count("*").alias("sites"))
     return (
-        sites.where(F.col("active_months") >= min_months)
-        .join(regions, "region")
+        join_groups(sites.where(F.col("active_months") >= min_months), regions, ["region"], size="sites")
         .withColumn("share_of_region", F.col("detection_count") / F.col("region_count"))
-        .drop("region_count")
+        .drop("region_count", "sites")
     )
 
 

@@ -11,22 +11,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.functions.grid import each_between
+from cindergrid.frames import shuffled
 from cindergrid.functions.sphere import cartesian_m, chord_m, on_globe
 from cindergrid.operators.components import connected_components, with_component
 from cindergrid.operators.detections import fire_measures, summed_measures
-from cindergrid.operators.joins import shuffled
+from cindergrid.operators.neighbours import join_neighbours
+from cindergrid.operators.skew import join_groups
 from cindergrid.workspace import checkpoint
 
 _AXES = ["x", "y", "z"]
 _DAY = ["region", "date"]
-_CUBE = [*_DAY, *[f"cube_{axis}" for axis in _AXES]]
-_BLOCK = [*_DAY, *[f"block_{axis}" for axis in _AXES]]
+_CUBE_AXES = [f"cube_{axis}" for axis in _AXES]
+_CUBE = [*_DAY, *_CUBE_AXES]
 
 # A link is as long as a cube's diagonal, so it reaches two cubes along an axis at most.
 _CUBES_IN_REACH = 2
-# Cubes meet in blocks of 2**3 a side, which bounds the partners of a cube.
-_BLOCK_BITS = 3
 # An unsettled part is split into at most 4**3: into single points, or by 4 along each axis.
 _SPLITS_PER_AXIS = 4
 
@@ -71,20 +70,27 @@ def cluster_detections(located: DataFrame, link_distance_m: float = 1500.0) -> D
 def _links(points: DataFrame, cubes: DataFrame, reach: float) -> DataFrame:
     """The pairs of cubes (``a``, ``b``) that have two points within ``reach`` of each other.
 
-    A part of a cube is known by its ``path``: the cube's node, then its number in each split.
+    A ``part`` is a cube or a piece of one, and like a cube it is named by its least ``detection_id``.
     """
-    parts = cubes.select(*_CUBE, F.array("node").alias("path"), "shape")
-    members = points.join(parts.drop("shape"), _CUBE).select("path", "detection_id", *_AXES)
-    pairs = checkpoint(_judged(_nearby_cubes(parts), reach))
-    links = pairs.where("linked")
-    unsettled = pairs.where("NOT linked")
+    parts = cubes.select(*_CUBE, F.col("node").alias("part"), "shape")
+    nearby = (
+        join_neighbours(parts, _DAY, _CUBE_AXES, block_bits=4, reach=_CUBES_IN_REACH)
+        .where("part < near.part")
+        .select(*_DAY, "part", "part", "shape", "near.part", "near.part", "near.shape")
+        .toDF(*_DAY, "a", "part_a", "shape_a", "b", "part_b", "shape_b")
+    )
+    pairs = checkpoint(_judged(nearby, reach))
+    links, unsettled = pairs.where("linked"), pairs.where("NOT linked")
+    members, part_key = points, _CUBE
     while not unsettled.isEmpty():
-        in_doubt = unsettled.select(F.explode(F.array("path_a", "path_b")).alias("path")).distinct()
-        members = checkpoint(_split(members.join(parts.select("path", "shape").join(in_doubt, "path"), "path")))
-        parts = members.groupBy("path").agg(_shape().alias("shape"))
-        pairs = checkpoint(_judged(_between_parts(unsettled, parts), reach).distinct())
+        ends = unsettled.select(F.explode(F.array("part_a", "part_b")).alias("part")).distinct()
+        in_doubt = parts.join(shuffled(ends), "part", "left_semi")
+        members = checkpoint(_split(join_groups(members, in_doubt, part_key, size="shape.points")))
+        part_key = ["whole", "piece"]
+        parts = members.groupBy(part_key).agg(F.min("detection_id").alias("part"), _shape().alias("shape"))
+        pairs = checkpoint(_judged(_between_pieces(unsettled, parts), reach).distinct())
         links = links.unionByName(pairs.where("linked"))
-        unsettled = pairs.where("NOT linked").join(pairs.where("linked"), ["a", "b"], "left_anti")
+        unsettled = pairs.where("NOT linked").join(shuffled(pairs.where("linked")), ["a", "b"], "left_anti")
     return links.select(*_DAY, "a", "b")
 
 
@@ -100,34 +106,19 @@ def _shape() -> Column:
     return F.struct(*fields)
 
 
-def _nearby_cubes(cubes: DataFrame) -> DataFrame:
-    """Each pair of cubes that may be in reach, once. A cube visits the blocks that it could link into."""
-    hosts = cubes.withColumns({f"block_{axis}": F.shiftright(f"cube_{axis}", _BLOCK_BITS) for axis in _AXES})
-    visitors = cubes
-    for axis in _AXES:
-        ends = (F.col(f"cube_{axis}") + offset for offset in (-_CUBES_IN_REACH, _CUBES_IN_REACH))
-        visitors = visitors.withColumn(f"block_{axis}", each_between(*[F.shiftright(end, _BLOCK_BITS) for end in ends]))
-
-    def as_end(frame: DataFrame, end: str) -> DataFrame:
-        return frame.select(*_BLOCK, F.col("path")[0], "path", "shape").toDF(*_BLOCK, end, f"path_{end}", f"shape_{end}")
-
-    return as_end(hosts, "a").join(shuffled(as_end(visitors, "b")), _BLOCK).where("a < b")
-
-
-def _between_parts(unsettled: DataFrame, parts: DataFrame) -> DataFrame:
-    """Replace both ends of each pair with the parts into which they were split."""
+def _between_pieces(unsettled: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Replace both ends of each pair with the pieces into which they were split."""
     pairs = unsettled.drop("linked")
-    whole = F.slice("path", 1, F.size("path") - 1)
     for end in ("a", "b"):
-        ends = parts.select(whole, "path", "shape").toDF("whole", f"path_{end}", f"shape_{end}")
-        pairs = pairs.withColumnRenamed(f"path_{end}", "whole").join(ends, "whole").drop("whole")
+        ends = pieces.select("whole", "part", "shape").toDF("whole", f"part_{end}", f"shape_{end}")
+        pairs = pairs.withColumnRenamed(f"part_{end}", "whole").join(shuffled(ends), "whole").drop("whole")
     return pairs
 
 
 def _judged(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop the pairs whose boxes are out of reach, and mark as ``linked`` those whose sample points are in it.
 
-    Only unsettled pairs keep their paths, so that the many proofs of one link are equal rows.
+    Only unsettled pairs keep their parts, so that the many proofs of one link are equal rows.
     """
     a, b = F.col("shape_a"), F.col("shape_b")
 
@@ -138,16 +129,16 @@ def _judged(pairs: DataFrame, reach: float) -> DataFrame:
         F.greatest(a[f"low_{axis}"] - b[f"high_{axis}"], b[f"low_{axis}"] - a[f"high_{axis}"], F.lit(0.0))
         for axis in _AXES
     ]
-    paths = [F.when(~F.col("linked"), F.col(name)).alias(name) for name in ("path_a", "path_b")]
+    parts = [F.when(~F.col("linked"), F.col(name)).alias(name) for name in ("part_a", "part_b")]
     return (
         pairs.where(within_reach(gaps))
         .withColumn("linked", within_reach([a[axis] - b[axis] for axis in _AXES]))
-        .select(*_DAY, "a", "b", "linked", *paths)
+        .select(*_DAY, "a", "b", "linked", *parts)
     )
 
 
 def _split(members: DataFrame) -> DataFrame:
-    """Move each point from its part, described by ``shape``, into a smaller one."""
+    """Give each point the number of its ``piece`` within the ``whole`` part that ``shape`` describes."""
     shape = F.col("shape")
     number = F.lit(0)
     for axis in _AXES:
@@ -155,4 +146,4 @@ def _split(members: DataFrame) -> DataFrame:
         step = F.floor(F.try_divide(F.col(axis) - low, high - low) * _SPLITS_PER_AXIS)
         number = number * _SPLITS_PER_AXIS + F.least(step, F.lit(_SPLITS_PER_AXIS - 1))
     number = F.when(shape.points <= _SPLITS_PER_AXIS ** len(_AXES), F.col("detection_id")).otherwise(number)
-    return members.select(F.array_append("path", number).alias("path"), "detection_id", *_AXES)
+    return members.select(F.col("part").alias("whole"), number.alias("piece"), "detection_id", *_AXES)

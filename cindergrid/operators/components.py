@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.frames import shuffled
 from cindergrid.workspace import checkpoint
 
 EDGES_PER_CHUNK = 1_000_000
@@ -43,7 +44,8 @@ def connected_components(edges: DataFrame, near: Sequence[str], chunk: int = EDG
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add each ``node``'s ``component``. A node without edges is a component of its own."""
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(shuffled(components), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _gathered(edges: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,33 +1,34 @@
 """Fire events: burning cell-days that touch in space and time, however long the chain."""
 
-from itertools import product
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES
+from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, WEATHER_VALUES
+from cindergrid.frames import shuffled
 from cindergrid.functions.grid import cell_degrees
 from cindergrid.operators.components import connected_components, with_component
 from cindergrid.operators.detections import summed_measures
-from cindergrid.operators.joins import shuffled
+from cindergrid.operators.neighbours import join_neighbours
 from cindergrid.workspace import checkpoint
 
 # An event is named by its region and its least cell-day.
 EVENT_NAME = ["region", "start_date", "origin_lat", "origin_lon"]
 
-# Touching is mutual, so each cell-day looks only at the 13 of its 26 neighbours that come after it.
-_FORWARD_STEPS = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
+# Few events last longer than this, so most are settled among the edges of one region and stretch of days.
+_DAYS_PER_STRETCH = 32
 
 
 def label_events(fires: DataFrame) -> DataFrame:
     """Add ``event`` to each burning cell-day: a number that the cell-days of one event share."""
+    # The checkpoint fixes the numbers, which a task that is run again might hand out differently.
     nodes = checkpoint(fires.withColumn("node", F.monotonically_increasing_id()))
-    steps = ", ".join(f"date + {days}, cell_y + {north}, cell_x + {east}" for days, north, east in _FORWARD_STEPS)
-    neighbours = nodes.selectExpr(
-        "node AS a", "region", f"stack({len(_FORWARD_STEPS)}, {steps}) AS (date, cell_y, cell_x)"
+    lattice = nodes.select("node", *CELL, F.unix_date("date").alias("day"))
+    edges = (
+        join_neighbours(lattice, ["region"], ["day", "cell_y", "cell_x"], block_bits=2)
+        .where("node < near.node")
+        .selectExpr("node AS a", "near.node AS b", "region", f"day DIV {_DAYS_PER_STRETCH} AS stretch")
     )
-    edges = shuffled(neighbours).join(nodes.select(*CELL_DAY, F.col("node").alias("b")), CELL_DAY)
-    components = connected_components(edges.withColumn("month", F.trunc("date", "month")), ["region", "month"])
+    components = connected_components(edges, ["region", "stretch"])
     return with_component(nodes, components).withColumnRenamed("component", "event").drop("node")
 
 
@@ -51,3 +52,24 @@ def summarise_events(labelled: DataFrame) -> DataFrame:
         "cell_day_count",
         *FIRE_MEASURES,
     )
+
+
+def follow_events(fires: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each event day by day: its burning cells, how many of them are new to it, and their mean weather.
+
+    An event may be of any size, but it is only ever held as one cell's days or as one row per day.
+    """
+    labelled = checkpoint(label_events(fires))
+    days = (
+        labelled.withColumn("is_new", F.col("date") == F.min("date").over(Window.partitionBy("event", *CELL)))
+        .join(shuffled(weather), CELL_DAY, "left")
+        .groupBy("event", "date")
+        .agg(
+            F.count("*").alias("burning_cells"),
+            F.count_if("is_new").alias("new_cells"),
+            *summed_measures(),
+            *[F.avg(name).alias(name) for name in WEATHER_VALUES],
+        )
+    )
+    names = summarise_events(labelled).select("event", *EVENT_NAME)
+    return names.join(shuffled(days), "event").drop("event")

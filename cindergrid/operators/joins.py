@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, GRID_CELL_DAY, JOINED_COLUMNS, WEATHER_VALUES
-from cindergrid.frames import computed_once
+from cindergrid.frames import computed_once, shuffled
 from cindergrid.functions.grid import CELLS_PER_DEGREE, cell_degrees, each_between, in_degrees, with_cell
 from cindergrid.functions.sphere import EARTH_RADIUS_M, great_circle_m, on_globe
 from cindergrid.functions.text import minute_of_day
@@ -17,15 +17,6 @@ SECONDS_PER_DAY = 86_400
 CELLS_AROUND_GLOBE = 360 * CELLS_PER_DEGREE
 
 
-def shuffled(frame: DataFrame) -> DataFrame:
-    """Mark a join side so that neither side is broadcast.
-
-    Spark estimates the output of a generator at about the size of its input, so it would take unnested
-    weather or a list of neighbours for small enough when it is a hundred times larger.
-    """
-    return frame.hint("merge")
-
-
 def join_cell_days(fires: DataFrame, weather: DataFrame) -> DataFrame:
     """The joined table: one row per weather row whose cell-day burned, with that cell-day's totals.
 

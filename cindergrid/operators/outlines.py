@@ -7,19 +7,21 @@ Polygons are drawn per map tile, so no task ever holds more of an event than one
 
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL_DAY
+from cindergrid.frames import shuffled
 from cindergrid.functions.grid import each_between
 from cindergrid.functions.sphere import METRES_PER_DEGREE, on_globe
 from cindergrid.functions.statistics import clamp
 from cindergrid.operators.detections import total_by_cell_day
 from cindergrid.operators.events import EVENT_NAME, label_events, summarise_events
-from cindergrid.operators.joins import shuffled
 from cindergrid.operators.rings import Outline
+from cindergrid.operators.skew import join_groups
 from cindergrid.workspace import checkpoint
 
 # Pixels of about 217 metres, a little over half of the sensor's smallest footprint.
@@ -31,6 +33,9 @@ TILE_BITS = 9
 NOMINAL_FOOTPRINT_KM = 0.375
 MAX_FOOTPRINT_KM = 10.0
 
+_TILE = ["event", "tile_y", "tile_x"]
+_CHARACTERS_PER_BATCH = 2**22
+
 
 def daily_outlines(located: DataFrame) -> DataFrame:
     """For each event and day of its life, one row per map tile that it has reached by then.
@@ -72,11 +77,12 @@ def burned_pixels(located: DataFrame, cell_days: DataFrame) -> DataFrame:
     width = _footprint_km("scan") / (PIXEL_HEIGHT_KM * F.cos(F.radians(latitude)))
     south, north = _pixel_range(latitude, height, 90)
     west, east = _pixel_range(longitude, width, 180)
+    footprints = located.where(on_globe(latitude, longitude)).select(
+        *CELL_DAY, south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east")
+    )
+    events = cell_days.select(*CELL_DAY, "event", "detection_count")
     return (
-        located.where(on_globe(latitude, longitude))
-        .select(*CELL_DAY, south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east"))
-        .distinct()
-        .join(cell_days.select(*CELL_DAY, "event"), CELL_DAY)
+        join_groups(footprints, events, CELL_DAY, size="detection_count")
         .withColumn("y", each_between(F.col("south"), F.col("north")))
         .withColumn("x", each_between(F.col("west"), F.col("east")))
         .groupBy("event", "y", "x")
@@ -112,11 +118,12 @@ def daily_growth(pixels: DataFrame) -> DataFrame:
 def _tile_outlines(pixels: DataFrame, events: DataFrame) -> DataFrame:
     """Each event's ``outline`` per tile and day. It is drawn when it changes and repeated until it does again."""
     tiles = (
-        pixels.groupBy("event", F.shiftright("y", TILE_BITS).alias("tile_y"), F.shiftright("x", TILE_BITS).alias("tile_x"))
-        .agg(F.sort_array(F.collect_list(F.array(F.unix_date("date"), "x", "y"))).alias("pixels"))
-        .join(events.select("event", F.unix_date("end_date").alias("end_day")), "event")
+        pixels.withColumns({"tile_y": F.shiftright("y", TILE_BITS), "tile_x": F.shiftright("x", TILE_BITS)})
+        .groupBy(_TILE)
+        .agg(F.flatten(F.collect_list(F.array(F.unix_date("date"), "x", "y"))).alias("pixels"))
+        .join(shuffled(events.select("event", F.unix_date("end_date").alias("end_day"))), "event")
     )
-    drawn = tiles.mapInArrow(
+    drawn = tiles.hint("rebalance", *_TILE).mapInArrow(
         _draw_tiles, "event bigint, tile_y bigint, tile_x bigint, first_day bigint, last_day bigint, outline string"
     )
     first, last = (F.date_from_unix_date(F.col(name).cast("int")) for name in ["first_day", "last_day"])
@@ -126,24 +133,29 @@ def _tile_outlines(pixels: DataFrame, events: DataFrame) -> DataFrame:
 def _draw_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, characters = [], 0
     for batch in batches:
-        for tile in batch.to_pylist():
-            outline = Outline()
-            name = {column: tile[column] for column in ["event", "tile_y", "tile_x"]}
-            growth = [(day, list(pixels)) for day, pixels in groupby(tile["pixels"], key=lambda pixel: pixel[0])]
-            last_days = [day - 1 for day, _ in growth[1:]] + [tile["end_day"]]
-            for (day, pixels), last_day in zip(growth, last_days, strict=True):
-                for _, x, y in pixels:
-                    outline.add(x, y)
-                text = outline.wkt(PIXELS_PER_DEGREE)
-                rows.append({**name, "first_day": day, "last_day": last_day, "outline": text})
-                characters += len(text)
-                if characters >= 2**22:
+        for tile, pixels in zip(batch.drop_columns("pixels").to_pylist(), batch["pixels"], strict=True):
+            end_day = tile.pop("end_day")
+            for first_day, last_day, outline in _stages(pixels.values.to_numpy().reshape(-1, 3).tolist(), end_day):
+                rows.append({**tile, "first_day": first_day, "last_day": last_day, "outline": outline})
+                characters += len(outline)
+                if characters >= _CHARACTERS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows)
                     rows, characters = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _stages(pixels: list[list[int]], end_day: int) -> Iterator[tuple[int, int, str]]:
+    """The successive outlines of one tile's pixels (day, x, y), each after the first and last day it holds for."""
+    outline = Outline(PIXELS_PER_DEGREE)
+    growth = [(day, list(new)) for day, new in groupby(sorted(pixels), key=itemgetter(0))]
+    last_days = [day - 1 for day, _ in growth[1:]] + [end_day]
+    for (day, new), last_day in zip(growth, last_days, strict=True):
+        for _, x, y in new:
+            outline.add(x, y)
+        yield day, last_day, outline.wkt()
+
+
 def _each_day(first: Column, last: Column) -> Column:
     return F.explode(F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date))
 

@@ -1,16 +1,20 @@
 """Checks on detections: invalid rows, repeated deliveries and hits filed under several regions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import DETECTION_FIELDS, HIT_FIELDS
 from cindergrid.functions.sphere import on_globe
-from cindergrid.functions.text import finite_decimal
+from cindergrid.functions.text import finite_decimal, valid_day
 from cindergrid.operators.detections import type_detections
 from cindergrid.operators.regions import BOX_EDGES, inside_box, region_boxes
 from cindergrid.plans.period import WINDOW_DAYS
 from cindergrid.workspace import checkpoint
 
+# The detection service's codes for a vegetation fire, and for nominal and high confidence.
+VEGETATION_TYPE = "0"
+TRUSTED_CONFIDENCES = ["n", "h"]
+
 
 def classify_detections(detections: DataFrame, regions: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every detection, typed, with a ``status``: 'ok' or the first rule it breaks.
@@ -55,6 +59,26 @@ def newest_deliveries(detections: DataFrame) -> DataFrame:
     )
 
 
+def trusted_vegetation_hits(detections: DataFrame) -> DataFrame:
+    """Each hit once, still as text, if its newest delivery is a vegetation fire of at least nominal confidence."""
+    newest = F.max(F.struct("landed_at", "detection_id", "frp", "confidence", "type")).alias("newest")
+    hits = detections.groupBy(*HIT_FIELDS, "region").agg(newest).select(*HIT_FIELDS, "region", "newest.*")
+    return hits.where((F.trim("type") == VEGETATION_TYPE) & F.trim("confidence").isin(TRUSTED_CONFIDENCES))
+
+
+def count_by_delay(detections: DataFrame) -> DataFrame:
+    """Per region, the detections that landed ``delay_days`` after their day, and the share that was in by then."""
+    delay = F.datediff(F.col("landed_at").cast("date"), valid_day(F.col("acq_date")))
+    region = Window.partitionBy("region")
+    landed_by_then = F.sum("detection_count").over(region.orderBy("delay_days"))
+    return (
+        detections.groupBy("region", delay.alias("delay_days"))
+        .agg(F.count("*").alias("detection_count"))
+        .dropna(subset="delay_days")
+        .withColumn("share_landed", landed_by_then / F.sum("detection_count").over(region))
+    )
+
+
 def shared_hits(detections: DataFrame) -> DataFrame:
     """For each two regions that were sent the same hits, how many, and what share of each one's hits.
 

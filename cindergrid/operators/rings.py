@@ -1,6 +1,7 @@
 """Drawing the burned pixels of one map tile as polygons, in well-known text."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 Corner = tuple[int, int]
 Ring = list[Corner]
@@ -8,74 +9,80 @@ Ring = list[Corner]
 Side = tuple[int, int, int, int]
 
 
+@dataclass(eq=False)
+class _Patch:
+    """Pixels that are connected by shared sides. Their polygon is kept until they grow."""
+
+    border: set[Side] = field(default_factory=set)
+    polygon: str | None = None
+
+
 class Outline:
     """The border of a growing set of pixels. Pixel (x, y) reaches from that corner to (x + 1, y + 1)."""
 
-    def __init__(self) -> None:
-        self._sides: set[Side] = set()
+    def __init__(self, pixels_per_degree: int) -> None:
+        self._scale = pixels_per_degree
+        self._patches: set[_Patch] = set()
+        self._patch_of: dict[Side, _Patch] = {}
 
     def add(self, x: int, y: int) -> None:
         """Add a new pixel. A side that it shares with an earlier one is no longer on the border."""
+        touched, sides = set(), []
         for start_x, start_y, dx, dy in ((x, y, 1, 0), (x + 1, y, 0, 1), (x + 1, y + 1, -1, 0), (x, y + 1, 0, -1)):
             opposite = (start_x + dx, start_y + dy, -dx, -dy)
-            if opposite in self._sides:
-                self._sides.remove(opposite)
+            if neighbour := self._patch_of.pop(opposite, None):
+                neighbour.border.remove(opposite)
+                touched.add(neighbour)
             else:
-                self._sides.add((start_x, start_y, dx, dy))
-
-    def wkt(self, pixels_per_degree: int) -> str:
+                sides.append((start_x, start_y, dx, dy))
+
+        patch = max(touched, key=lambda candidate: len(candidate.border)) if touched else _Patch()
+        for absorbed in touched - {patch}:
+            self._patches.remove(absorbed)
+            sides += absorbed.border
+        patch.border.update(sides)
+        patch.polygon = None
+        self._patches.add(patch)
+        self._patch_of.update(dict.fromkeys(sides, patch))
+
+    def wkt(self) -> str:
         """The pixels so far as a MULTIPOLYGON of longitudes and latitudes, with unburned islands as holes."""
-        rings = sorted((_signed_area(ring), ring) for ring in self._rings())
-        polygons = [[ring] for area, ring in rings if area > 0]
-        for area, ring in rings:
-            if area < 0:
-                # Shells come smallest first, so the first one around a hole is its own.
-                next(polygon for polygon in polygons if _holds_pixel(polygon[0], min(ring))).append(ring)
-
-        def ring_text(ring: Ring) -> str:
-            return ",".join(f"{x / pixels_per_degree:.5f} {y / pixels_per_degree:.5f}" for x, y in [*ring, ring[0]])
-
-        texts = ("((" + "),(".join(map(ring_text, polygon)) + "))" for polygon in polygons)
-        return f"MULTIPOLYGON({','.join(texts)})"
-
-    def _rings(self) -> Iterator[Ring]:
-        """The corners of each closed ring: anticlockwise around burned ground, clockwise around holes."""
-        unused = set(self._sides)
-        while unused:
-            first = side = unused.pop()
-            corners: dict[Corner, int] = {}
-            while True:
-                x, y, dx, dy = side
-                x, y = x + dx, y + dy
-                # Trying the left turn first keeps pixels apart that meet only at a corner.
-                for side in ((x, y, -dy, dx), (x, y, dx, dy), (x, y, dy, -dx)):
-                    if side in self._sides:
-                        break
-                if (x, y) in corners:
-                    # A ring must not touch itself, so a loop back to a corner becomes a ring of its own.
-                    loop = [corners.popitem()[0] for _ in range(len(corners) - corners[x, y] - 1)]
-                    yield _from_least_corner([(x, y), *reversed(loop)])
-                elif side[2:] != (dx, dy):
-                    corners[x, y] = len(corners)
-                if side == first:
+        for patch in self._patches:
+            if patch.polygon is None:
+                # The shell holds the patch's least corner, so it sorts before the holes.
+                patch.polygon = f"({','.join(map(self._ring_text, sorted(_rings(patch.border))))})"
+        return f"MULTIPOLYGON({','.join(sorted(patch.polygon for patch in self._patches))})"
+
+    def _ring_text(self, ring: Ring) -> str:
+        corners = [f"{x / self._scale:.5f} {y / self._scale:.5f}" for x, y in ring]
+        return f"({','.join(corners)},{corners[0]})"
+
+
+def _rings(border: set[Side]) -> Iterator[Ring]:
+    """The corners of each closed ring: anticlockwise around burned ground, clockwise around holes."""
+    unused = set(border)
+    while unused:
+        first = side = unused.pop()
+        corners: dict[Corner, int] = {}
+        while True:
+            x, y, dx, dy = side
+            x, y = x + dx, y + dy
+            # Trying the left turn first keeps pixels apart that meet only at a corner.
+            for side in ((x, y, -dy, dx), (x, y, dx, dy), (x, y, dy, -dx)):
+                if side in border:
                     break
-                unused.remove(side)
-            yield _from_least_corner(list(corners))
+            if (x, y) in corners:
+                # A ring must not touch itself, so a loop back to a corner becomes a ring of its own.
+                loop = [corners.popitem()[0] for _ in range(len(corners) - corners[x, y] - 1)]
+                yield _from_least_corner([(x, y), *reversed(loop)])
+            elif side[2:] != (dx, dy):
+                corners[x, y] = len(corners)
+            if side == first:
+                break
+            unused.remove(side)
+        yield _from_least_corner(list(corners))
 
 
 def _from_least_corner(ring: Ring) -> Ring:
     start = ring.index(min(ring))
     return ring[start:] + ring[:start]
-
-
-def _edges(ring: Ring) -> Iterator[tuple[Corner, Corner]]:
-    return zip(ring, [*ring[1:], ring[0]], strict=True)
-
-
-def _signed_area(ring: Ring) -> int:
-    return sum(x * (to_y - y) for (x, y), (_, to_y) in _edges(ring))
-
-
-def _holds_pixel(ring: Ring, pixel: Corner) -> bool:
-    crossings = sum(x > pixel[0] and (y > pixel[1]) != (to_y > pixel[1]) for (x, y), (_, to_y) in _edges(ring))
-    return crossings % 2 == 1

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, WEATHER_VALUES
+from cindergrid.frames import shuffled
 from cindergrid.functions.grid import in_degrees, round_down
-from cindergrid.operators.joins import mark_burned, shuffled
+from cindergrid.operators.joins import mark_burned
 
 RAIN_THRESHOLD_MM = 1.0
 
@@ -143,3 +144,29 @@ def fire_rates(fires: DataFrame, weather: DataFrame, temp_step: float = 5, humid
         .agg(F.count("*").alias("weather_days"), F.count_if("burned").alias("fire_days"))
         .withColumn("fire_rate", F.col("fire_days") / F.col("weather_days"))
     )
+
+
+def contrast_with_quiet_days(fires: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per region and weather value, how much higher it is on burning days than on comparable quiet ones.
+
+    This is a case-crossover design. Days are compared only within a stratum of the same cell, month and
+    weekday, so that climate, season and the rhythm of the week can't pass for effects of the weather.
+    """
+    burned = F.col("burned")
+    differences = [
+        (F.avg(F.when(burned, F.col(name))) - F.avg(F.when(~burned, F.col(name)))).alias(name)
+        for name in WEATHER_VALUES
+    ]
+    return (
+        mark_burned(weather, fires)
+        .groupBy(*CELL, F.trunc("date", "month"), F.weekday("date"))
+        .agg(*differences)
+        .unpivot("region", WEATHER_VALUES, "variable", "difference")
+        .dropna(subset="difference")
+        .groupBy("region", "variable")
+        .agg(
+            F.count("*").alias("strata"),
+            F.avg("difference").alias("mean_difference"),
+            (F.stddev("difference") / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+    )

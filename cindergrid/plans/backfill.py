@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY
+from cindergrid.frames import shuffled
 from cindergrid.functions.grid import in_degrees
 from cindergrid.functions.sphere import on_globe
 from cindergrid.operators.detections import total_by_cell_day, usable_detections
-from cindergrid.operators.joins import shuffled
 from cindergrid.operators.ranking import with_running_count
 from cindergrid.operators.weather import weather_rows
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import DAILY_ARRAYS
-from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
+from cindergrid.frames import shuffled
+from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED, region_of
 from cindergrid.functions.payloads import has_detection_header
 from cindergrid.functions.text import plain_decimal
 from cindergrid.plans.period import STUDY_PERIOD, Period
@@ -34,7 +35,9 @@ def weather_requests(regions: DataFrame, landed: DataFrame, period: Period = STU
         plain_decimal(F.col("lon")),
     )
     name = f"{period.start}_to_{period.end}"
-    present = landed.where(F.col("object_key").contains(name)).select("object_key", F.lit(True).alias("overwrites"))
+    # Only one file per region can have this name, so the join is small on both sides.
+    has_name = F.col("object_key") == WEATHER_FEED.key(region_of(F.col("object_key")), F.lit(name))
+    present = landed.where(has_name).select("object_key", F.lit(True).alias("overwrites"))
     return (
         regions.withColumn("object_key", WEATHER_FEED.key(F.col("region"), F.lit(name)))
         .join(present, "object_key", "left")
@@ -53,7 +56,7 @@ def open_windows(regions: DataFrame, files: DataFrame, period: Period = STUDY_PE
     )
     return (
         detection_requests(regions, period)
-        .join(covered, "object_key", "left")
+        .join(shuffled(covered), "object_key", "left")
         .fillna(0, ["file_count", "readable"])
         .where("readable = 0")
         .select(

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cindergrid.operators import activity, ignitions, sketches
 from cindergrid.operators.clusters import cluster_detections
 from cindergrid.operators.detections import burning_cell_days, usable_detections
-from cindergrid.operators.events import label_events, summarise_events
+from cindergrid.operators.events import follow_events, label_events, summarise_events
 from cindergrid.operators.outlines import daily_outlines
+from cindergrid.operators.weather import winning_weather
 from cindergrid.queries import sql
 from cindergrid.sources.storage import store
 from cindergrid.sources.tables import InputTables
@@ -123,6 +124,11 @@ def fire_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_events(label_events(_fires(spark, data_dir))).drop("event")
 
 
+def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fire event's spread into new cells day by day, next to the weather in which it spread."""
+    return follow_events(_fires(spark, data_dir), winning_weather(InputTables(spark, data_dir).archives()))
+
+
 def trace_ignitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each burning cell-day, the earliest ignition from which it could have spread."""
     return ignitions.trace_ignitions(_fires(spark, data_dir))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cindergrid.columns import WEATHER_VALUES
+from cindergrid.columns import HIT_FIELDS, WEATHER_VALUES
 from cindergrid.functions.grid import in_degrees
 from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators import joins
 from cindergrid.operators.detections import burning_cell_days, locate_detections, snap_detections, total_by_cell_day
+from cindergrid.operators.quality import trusted_vegetation_hits
 from cindergrid.operators.regions import BOX_EDGES, assign_regions
 from cindergrid.operators.weather import unnest_daily, winning_weather
 from cindergrid.queries import sql
@@ -51,6 +52,25 @@ def cell_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
 CELL_DAY_JOIN_SQL = f"WITH {sql.FIRES}, {sql.WEATHER}, {sql.FRESH} FROM fresh"
 
 
+def vegetation_cell_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined table with one row per cell-day, free of repeats, doubtful hits, volcanoes and fixed sources."""
+    tables = InputTables(spark, data_dir)
+    fires = burning_cell_days(trusted_vegetation_hits(tables.detections()))
+    return joins.join_cell_days(fires, winning_weather(tables.archives()))
+
+
+VEGETATION_CELL_DAY_JOIN_SQL = f"""
+    WITH trusted AS (
+        FROM detections
+        QUALIFY trim(type, ' ') = '0' AND trim(confidence, ' ') IN ('n', 'h') AND row_number() OVER (
+            PARTITION BY region, {", ".join(HIT_FIELDS)} ORDER BY landed_at DESC, detection_id DESC
+        ) = 1
+    ),
+    {sql.fires("trusted")}, {sql.WINNERS}
+    SELECT {sql.JOINED} FROM fires JOIN winners USING ({sql.CELL_DAY})
+"""
+
+
 def region_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located detection with every configured region whose box holds it."""
     tables = InputTables(spark, data_dir)

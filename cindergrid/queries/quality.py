@@ -6,7 +6,7 @@ from cindergrid.columns import HIT_FIELDS
 from cindergrid.jobs import curation
 from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators.coverage import account_for_detections, reconcile
-from cindergrid.operators.quality import newest_deliveries, shared_hits
+from cindergrid.operators.quality import count_by_delay, newest_deliveries, shared_hits
 from cindergrid.operators.weather import audit_archives, resolve_conflicts
 from cindergrid.queries import sql
 from cindergrid.queries.grid import REGION_BOXES_SQL
@@ -53,6 +53,23 @@ DEDUPE_DETECTIONS_SQL = f"""
 """
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days detections take to land in each region, which tells how long a window should stay open."""
+    return count_by_delay(InputTables(spark, data_dir).detections())
+
+
+DELIVERY_DELAYS_SQL = f"""
+    WITH {sql.FIRES}
+    SELECT region, delay_days, count(*) AS detection_count, share_landed
+    FROM (
+        SELECT region, (landed_at::DATE - date)::INTEGER AS delay_days,
+            cume_dist() OVER (PARTITION BY region ORDER BY delay_days) AS share_landed
+        FROM located WHERE date IS NOT NULL
+    )
+    GROUP BY ALL
+"""
+
+
 def region_overlap_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hits each two overlapping regions have in common, and would count twice if appended."""
     return shared_hits(InputTables(spark, data_dir).detections())

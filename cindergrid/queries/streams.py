@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.columns import HIT_FIELDS
+from cindergrid.columns import HIT_FIELDS, REQUIRED_FIELDS
 from cindergrid.frames import across_cores
 from cindergrid.queries import sql
 from cindergrid.sources.landing import LandingFolder
@@ -20,8 +20,9 @@ from cindergrid.streaming.totals import keep_cell_day_totals, keep_window_totals
 from cindergrid.workspace import new_folder
 
 
-def _arriving_detections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_deliveries(InputTables(spark, data_dir).detections())
+def _arriving_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that place and weigh a detection. A replay copies its input, so the others are left out."""
+    return InputTables(spark, data_dir).detections().select("detection_id", "region", "landed_at", *REQUIRED_FIELDS)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ STREAM_WINDOW_TOTALS_SQL = f"""
 def stream_distinct_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite hit as it was first delivered, with later deliveries dropped on arrival."""
     job = partial(keep_first_deliveries, path=new_folder(spark, "hits"), grain=REPLAY_GRAIN)
-    hits = replay(job, _arriving_detections(spark, data_dir))
+    hits = replay(job, InputTables(spark, data_dir).detections())
     return hits.select("detection_id", "region", "latitude", "longitude", "acq_date", "acq_time", "frp")
 
 
@@ -103,7 +104,7 @@ STREAM_WEATHER_ENRICHMENT_SQL = f"""
 def stream_two_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table kept current while detections and revised weather both arrive."""
     job = partial(join_two_feeds, path=new_folder(spark, "two-feeds"), grain=REPLAY_GRAIN)
-    return replay(job, _arriving_detections(spark, data_dir), in_deliveries(InputTables(spark, data_dir).archives()))
+    return replay(job, _arriving_detections(spark, data_dir), InputTables(spark, data_dir).archives())
 
 
 STREAM_TWO_FEED_JOIN_SQL = f"""
@@ -129,7 +130,7 @@ STREAM_CELL_EPISODES_SQL = f"""
 def stream_regional_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional means and correlations with weather, kept current as joined rows are appended."""
     job = partial(keep_regional_statistics, path=new_folder(spark, "statistics"))
-    return replay(job, in_deliveries(InputTables(spark, data_dir).history(), arrival="date"))
+    return replay(job, InputTables(spark, data_dir).history(), arrival="date")
 
 
 STREAM_REGIONAL_STATISTICS_SQL = f"""

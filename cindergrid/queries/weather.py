@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.columns import WEATHER_VALUES
-from cindergrid.operators import weather_series
+from cindergrid.functions.grid import in_degrees
+from cindergrid.operators import danger, weather_series
 from cindergrid.operators.correlations import pearson_by_lag
 from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.weather import weather_rows, winning_weather
@@ -137,3 +138,37 @@ LAGGED_CORRELATIONS_SQL = f"""
     LEFT JOIN pairs USING (lag_days, variable)
     GROUP BY ALL
 """
+
+
+def matched_day_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the weather of burning days differs from that of quiet days in the same cell, month and weekday."""
+    return weather_series.contrast_with_quiet_days(*_fires_and_weather(spark, data_dir))
+
+
+MATCHED_DAY_CONTRAST_SQL = f"""
+    WITH {sql.FIRES}, {sql.WINNERS},
+    days AS (
+        SELECT {sql.CELL}, strftime(date, '%Y-%m %a') AS stratum, detection_count IS NOT NULL AS burned,
+            {sql.each_value()}
+        FROM winners LEFT JOIN fires USING ({sql.CELL_DAY})
+    ),
+    strata AS (
+        SELECT {sql.CELL}, stratum, variable, avg(burning.value - quiet.value) AS difference
+        FROM days AS burning JOIN days AS quiet USING ({sql.CELL}, stratum, variable)
+        WHERE burning.burned AND NOT quiet.burned GROUP BY ALL
+    )
+    SELECT region, variable, count(*) AS strata, avg(difference) AS mean_difference,
+        stddev(difference) / sqrt(count(*)) AS std_error
+    FROM strata WHERE difference IS NOT NULL GROUP BY ALL
+"""
+
+
+def fire_danger_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather day's fuel moisture and fire danger, which build up over dry weeks as no single value does."""
+    return in_degrees(danger.rate_danger(winning_weather(InputTables(spark, data_dir).archives())))
+
+
+def fire_rate_by_danger_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how strongly cells burn in each danger class, which tests the ratings region by region."""
+    fires, weather = _fires_and_weather(spark, data_dir)
+    return danger.fires_by_danger_class(fires, danger.rate_danger(weather))

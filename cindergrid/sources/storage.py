@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration with which this session reads and writes files."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder for small JSON records, reached through the same Hadoop file system as Spark's own writes."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(hadoop_settings(spark))
 
     def qualified(self) -> str:
         """The folder's full URI, as Spark reports it in the paths of files."""

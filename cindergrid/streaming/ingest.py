@@ -1,49 +1,19 @@
 """Appending each newly landed detection file to a typed table, exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.operators.detections import type_detections
 from cindergrid.sources.feeds import parse_detection_files
 from cindergrid.sources.landing import LandingFolder
-from cindergrid.sources.storage import Folder, read_routed, with_route
+from cindergrid.sources.storage import read_routed, with_route
 from cindergrid.streaming.runner import catch_up
 
-FILES_PER_BATCH = 100_000
-
 
 def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame, DataFrame]:
     """Append the lines of new files, typed, and quarantine files with a wrong header; return both tables."""
-    files = _watched_files(folder).unionByName(_overlooked_files(folder, f"{path}/overlooked"))
+    files = folder.stream_feed(DETECTION_FEED, f"{path}/arrivals")
     routed = with_route(type_detections(parse_detection_files(files)))
     tables = f"{path}/tables"
     catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", tables), f"{path}/checkpoint")
     return read_routed(folder.spark, tables, routed.schema)
-
-
-def _watched_files(folder: LandingFolder) -> DataFrame:
-    """A stream with the ``object_key`` and ``body`` of each file that lands."""
-    root = Folder(folder.spark, folder.uri).qualified()
-    watched = f"{root}/{DETECTION_FEED.folder}"
-    Folder(folder.spark, watched).create()
-    files = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        # A file that is copied in with its old date must not be taken for one that was seen long ago.
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
-        .option("pathGlobFilter", f"*.{DETECTION_FEED.extension}")
-        .load(watched)
-    )
-    key = F.substr(F.col("path"), F.lit(len(root) + 2))
-    return files.select(key.alias("object_key"), F.col("content").cast("string").alias("body"))
-
-
-def _overlooked_files(folder: LandingFolder, inbox: str) -> DataFrame:
-    """A stream of the few files that Spark's file source passes over: empty ones and those with a hidden name."""
-    spark, schema = folder.spark, "object_key string, body string"
-    Folder(spark, inbox).create()
-    overlooked = folder.list_feed(DETECTION_FEED).where("size_bytes = 0 OR object_key RLIKE '/[._]'")
-    new = overlooked.join(spark.read.schema(schema).parquet(inbox), "object_key", "left_anti")
-    folder.read(new).write.mode("append").parquet(inbox)
-    return spark.readStream.schema(schema).parquet(inbox)

@@ -1,16 +1,12 @@
 """Replaying stored tables through streaming jobs, to build their tables from history."""
 
 from collections.abc import Callable
-from itertools import pairwise, zip_longest
-from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.workspace import new_folder
 
-Result = TypeVar("Result")
-
 DELIVERIES = 3
 # A delivery spans years, so dividing the tables by month would only multiply their files.
 REPLAY_GRAIN = "year"
@@ -18,22 +14,31 @@ REPLAY_GRAIN = "year"
 
 def in_deliveries(rows: DataFrame, arrival: str = "landed_at", deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Cut rows into consecutive deliveries of about equal size, by a time column that is never null."""
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or []
-    arrived_by = [F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts[:-1]]
-    return [rows.where(now & ~before) for before, now in pairwise([F.lit(False), *arrived_by, F.lit(True)])]
+    delivery = _delivery_number(rows, arrival, deliveries)
+    return [rows.where(delivery == number) for number in range(deliveries)]
 
 
-def replay(job: Callable[..., Result], *feeds: list[DataFrame]) -> Result:
-    """Deliver each feed to a folder of its own, piece by piece, and run ``job`` on their streams after each.
+def replay[Result](
+    job: Callable[..., Result], *tables: DataFrame, arrival: str = "landed_at", deliveries: int = DELIVERIES
+) -> Result:
+    """Run ``job`` once per delivery, on streams of the tables that reach one delivery further each time.
 
     Every run starts anew from the job's checkpoint, as a scheduled one would. Returns the last one's result.
     """
-    spark = feeds[0][0].sparkSession
-    inboxes = {new_folder(spark, "inbox"): feed[0].schema for feed in feeds}
-    for deliveries in zip_longest(*feeds):
-        for inbox, delivery in zip(inboxes, deliveries, strict=True):
-            if delivery is not None:
-                delivery.write.mode("append").parquet(inbox)
-        result = job(*[spark.readStream.schema(schema).parquet(inbox) for inbox, schema in inboxes.items()])
+    spark = tables[0].sparkSession
+    inboxes = {new_folder(spark, "inbox"): rows for rows in tables}
+    for inbox, rows in inboxes.items():
+        numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, deliveries))
+        numbered.write.partitionBy("delivery").parquet(inbox)
+    for count in range(1, deliveries + 1):
+        so_far = "delivery={" + ",".join(map(str, range(count))) + "}"
+        streams = [spark.readStream.schema(rows.schema).parquet(f"{inbox}/{so_far}") for inbox, rows in inboxes.items()]
+        result = job(*streams)
     return result
+
+
+def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or []
+    is_later = [F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts[:-1]]
+    return sum((later.cast("int") for later in is_later), F.lit(0))

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cindergrid.columns import DAILY_ARRAYS, WEATHER_VALUES
+from cindergrid.plans.period import Period
 from cindergrid.sources.tables import TABLE_SCHEMAS
 
 HEADER = "latitude,longitude,acq_date,frp"
@@ -90,5 +91,23 @@ def files_in(folder: Path) -> dict[str, bytes]:
     return {path.relative_to(folder).as_posix(): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def versions_of(folder: Path) -> dict[Path, tuple[int, int]]:
+    """For each file, something that changes whenever it is written, even with the same bytes."""
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+def mirror(folder: Path, period: Period, windows: dict[int, str], weather: str) -> tuple[str, str]:
+    """The base URLs of folders that stand in for the two services, with answers for the default ``region``."""
+    query = (
+        f"latitude=10.0&longitude=10.0&start_date={period.start}&end_date={period.end}"
+        f"&daily={','.join(DAILY_ARRAYS.values())}&timezone=auto"
+    )
+    answers = {f"detections/0,0,20,20/5/{day(offset)}": body for offset, body in windows.items()}
+    for request, body in {**answers, f"weather/{query}": weather}.items():
+        (folder / request).parent.mkdir(parents=True, exist_ok=True)
+        (folder / request).write_text(body)
+    return f"{folder.as_uri()}/detections/", f"{folder.as_uri()}/weather/"
+
+
 def _arrow(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table])))

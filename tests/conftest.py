@@ -28,5 +28,25 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def awkward() -> dict[str, list[dict]]:
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, awkward) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Sets options that the session otherwise leaves at their defaults, for the length of a test."""
+    changed = []
+
+    def with_settings(settings: dict) -> None:
+        for name, value in settings.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield with_settings
+    for name in changed:
+        spark.conf.unset(name)
