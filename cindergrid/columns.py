@@ -40,6 +40,7 @@ DECIMAL_FIELDS = ["latitude", "longitude", "bright_ti4", "scan", "track", "brigh
 REQUIRED_FIELDS = ["latitude", "longitude", "acq_date", "frp"]
 # Deliveries that agree in the raw text of these fields are the same satellite hit.
 HIT_FIELDS = ["latitude", "longitude", "acq_date", "acq_time", "satellite"]
+ARRIVAL_ORDER = ["landed_at", "detection_id"]
 
 JOINED_COLUMNS = ["grid_lat", "grid_lon", "date", *FIRE_MEASURES, *WEATHER_VALUES, "region"]
 

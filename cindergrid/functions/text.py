@@ -1,22 +1,24 @@
 """Strict reading of the text that the feeds deliver. Unreadable text becomes null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts alone would also accept "NaN", "0x1p3", "1d", "2019-8-3" and "2019-08".
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Spark's cast alone would also accept "2019-8-3" and "2019-08".
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK = r"\A\d{1,4}\z"
 
 
 def finite_decimal(text: Column) -> Column:
-    """The number that ``text`` spells in decimal digits, ignoring spaces around it."""
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    # The remainder leaves a finite number as it is and turns an overflow into NaN. A comparison would
-    # have to name the number twice, and Spark would then parse it twice.
-    return F.nanvl(number % math.inf, F.lit(None))
+    """The number that ``text`` spells in decimal digits, ignoring spaces around it.
+
+    The cast alone would also accept control characters at either end, "NaN", "1d" and "0x1p3". Ruling
+    those out by the first and last character takes half the time of a regular expression.
+    """
+    text = F.trim(text)
+    has_plain_ends = (text >= "+") & F.substring(text, -1, 1).between(".", "9")
+    number = F.when(has_plain_ends & ~text.contains("x") & ~text.contains("X"), text).try_cast("double")
+    # An overflow is infinite, and infinity times zero is NaN.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def valid_day(text: Column) -> Column:

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, JOINED_SCHEMA
+from cindergrid.columns import GRID_CELL_DAY, JOINED_SCHEMA
 from cindergrid.frames import distinct_names
 from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
 from cindergrid.functions.payloads import excerpt
-from cindergrid.operators.detections import burning_cell_days, fire_measures, locate_detections
+from cindergrid.jobs.totals import total_detection_files
+from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.joins import join_cell_days
 from cindergrid.operators.summaries import rows_by_region
 from cindergrid.operators.weather import weather_rows
-from cindergrid.sources.feeds import parse_detection_files, parse_weather_files
+from cindergrid.sources.feeds import parse_weather_files
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.storage import Folder, store
 from cindergrid.sources.versioned import VersionedTable
@@ -37,23 +38,15 @@ def join_feeds(detections: DataFrame, archives: DataFrame, regions: Sequence[str
 def load_from_landing(folder: LandingFolder, regions: DataFrame, table: VersionedTable) -> dict[str, int]:
     """Replace the table with the join of the configured regions' landed files; return its rows per region.
 
-    Unreadable files don't stop the load. They are listed in the table's folder ``rejected_files``, and
-    travel there with the totals so that every file is read only once.
+    Unreadable files don't stop the load. They are listed in the table's folder ``rejected_files``.
     """
     names = distinct_names(regions, "region")
-    is_rejected = F.col("status") != "ok"
-    rejection = ["object_key", "status", "excerpt"]
-    totals = checkpoint(
-        locate_detections(parse_detection_files(folder.read_feed(DETECTION_FEED, names)))
-        .withColumn("object_key", F.when(is_rejected, F.col("object_key")))
-        .groupBy(*CELL_DAY, *rejection)
-        .agg(*fire_measures())
-    )
+    fires, bad_headers = total_detection_files(folder.read_feed(DETECTION_FEED, names))
     documents = checkpoint(parse_weather_files(folder.read_feed(WEATHER_FEED, names)))
-    table.replace(join_cell_days(totals, weather_rows(documents)))
+    table.replace(join_cell_days(fires, weather_rows(documents)))
 
-    of_weather = documents.withColumn("excerpt", excerpt(F.col("body"))).select(rejection)
-    rejected = totals.select(rejection).unionByName(of_weather).where(is_rejected)
+    bad_documents = documents.where(F.col("status") != "ok").withColumn("excerpt", excerpt(F.col("body")))
+    rejected = bad_headers.unionByName(bad_documents.select(bad_headers.columns))
     store(rejected.hint("rebalance"), f"{table.path}/rejected_files")
 
     counts = dict(sorted(rows_by_region(table.read()).collect()))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.columns import GRID_CELL_DAY, TOTALS_SCHEMA
+from cindergrid.columns import CELL_DAY, FIRE_MEASURES, GRID_CELL_DAY, TOTALS_SCHEMA
+from cindergrid.frames import shuffled
 from cindergrid.functions.grid import in_degrees
 from cindergrid.functions.keys import DETECTION_FEED
-from cindergrid.functions.payloads import has_detection_header
-from cindergrid.operators.detections import burning_cell_days, summed_measures
+from cindergrid.operators.detections import fire_measures, locate_detections, summed_measures
 from cindergrid.sources.feeds import parse_detection_files
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.storage import store
@@ -20,10 +20,25 @@ def totals_table(spark: SparkSession, path: str, grain: str = "month") -> Versio
     return VersionedTable(spark, path, TOTALS_SCHEMA, F.trunc("date", grain))
 
 
-def add_detections(detections: DataFrame, table: VersionedTable, batch: int | None = None) -> None:
-    """Add detections to the totals of their own days, however old. A repeated ``batch`` adds nothing."""
-    changes = in_degrees(burning_cell_days(detections))
-    table.merge(changes, lambda rows: rows.groupBy(GRID_CELL_DAY).agg(*summed_measures()), batch)
+def total_detection_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The burning cell-days in detection files, and the files with a wrong header.
+
+    The rejected files travel with the totals, so that every file is read only once.
+    """
+    is_rejected, rejection = F.col("status") != "ok", ["object_key", "status", "excerpt"]
+    totals = checkpoint(
+        locate_detections(parse_detection_files(files))
+        .withColumn("object_key", F.when(is_rejected, F.col("object_key")))
+        .groupBy(*CELL_DAY, *rejection)
+        .agg(*fire_measures())
+    )
+    fires = totals.dropna(subset=CELL_DAY).select(*CELL_DAY, *FIRE_MEASURES)
+    return fires, totals.where(is_rejected).select(rejection)
+
+
+def add_fires(fires: DataFrame, table: VersionedTable, batch: int | None = None) -> None:
+    """Add burning cell-days to the totals of their own days, however old. A repeated ``batch`` adds nothing."""
+    table.merge(in_degrees(fires), lambda rows: rows.groupBy(GRID_CELL_DAY).agg(*summed_measures()), batch)
 
 
 def add_new_files(folder: LandingFolder, table: VersionedTable) -> int:
@@ -33,13 +48,13 @@ def add_new_files(folder: LandingFolder, table: VersionedTable) -> int:
     once the totals include the batch. An unreadable file is left off, so it is added after a repair.
     """
     batch, ledger = table.version().last_batch + 1, f"{table.path}/applied_files"
-    listing = folder.list_feed(DETECTION_FEED)
+    new = folder.list_feed(DETECTION_FEED)
     if batch > 0:
         applied = table.spark.read.schema("object_key string, batch int").parquet(ledger)
-        listing = checkpoint(listing.join(applied.where(F.col("batch") < batch), "object_key", "left_anti"))
-    files = checkpoint(folder.read(listing).where(has_detection_header(F.col("body"))))
-    count = files.count()
+        new = checkpoint(new.join(applied.where(F.col("batch") < batch), "object_key", "left_anti"))
+    fires, bad_headers = total_detection_files(folder.read(new))
+    readable = new.join(shuffled(bad_headers), "object_key", "left_anti").select("object_key")
+    count = store(readable, f"{ledger}/batch={batch}").count()
     if count:
-        store(files.select("object_key").hint("rebalance"), f"{ledger}/batch={batch}")
-        add_detections(parse_detection_files(files), table, batch)
+        add_fires(fires, table, batch)
     return count

@@ -1,30 +1,31 @@
-"""Ways to give fire activity its weather: by cell and day, by local day, by distance or by region."""
+"""Ways to give fire activity its weather: by cell and day, by local day or by region."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, GRID_CELL_DAY, JOINED_COLUMNS, WEATHER_VALUES
+from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, JOINED_COLUMNS, WEATHER_VALUES
 from cindergrid.frames import computed_once, shuffled
-from cindergrid.functions.grid import CELLS_PER_DEGREE, cell_degrees, each_between, in_degrees, with_cell
-from cindergrid.functions.sphere import EARTH_RADIUS_M, great_circle_m, on_globe
+from cindergrid.functions.grid import each_between, in_degrees, with_cell
 from cindergrid.functions.text import minute_of_day
 from cindergrid.operators.detections import fire_measures, summed_measures, usable_detections
 from cindergrid.operators.weather import winning_weather
 
 SECONDS_PER_DAY = 86_400
-CELLS_AROUND_GLOBE = 360 * CELLS_PER_DEGREE
 
 
 def join_cell_days(fires: DataFrame, weather: DataFrame) -> DataFrame:
-    """The joined table: one row per weather row whose cell-day burned, with that cell-day's totals.
+    """The joined table: each of the ``weather_rows`` whose cell-day burned, with that cell-day's totals.
 
-    Pass ``weather_rows`` to keep competing rows, or ``winning_weather`` for one row per cell-day. Joining
-    on degrees gives each side a shuffle of its own, which lets Spark split a much-repeated weather key.
+    With the hash among its keys, the join gets shuffles of its own, in which Spark can split a
+    much-repeated weather key. It can't do that in the shuffle that totalled the fires.
     """
-    weather = in_degrees(weather.select(*CELL_DAY, *WEATHER_VALUES))
-    return shuffled(weather).join(in_degrees(fires), GRID_CELL_DAY).select(JOINED_COLUMNS)
+    weather, fires = (side.withColumn("hash", F.hash(*CELL)) for side in (weather, fires))
+    return in_degrees(shuffled(weather).join(fires, ["hash", *CELL_DAY])).select(JOINED_COLUMNS)
+
+
+def join_winners(fires: DataFrame, weather: DataFrame) -> DataFrame:
+    """The joined table from ``winning_weather``. Both sides are already partitioned by their unique cell-days."""
+    return in_degrees(shuffled(weather).join(fires, CELL_DAY)).select(JOINED_COLUMNS)
 
 
 def mark_burned(weather: DataFrame, fires: DataFrame) -> DataFrame:
@@ -74,71 +75,3 @@ def join_region_centres(fires: DataFrame, archives: DataFrame, regions: DataFram
         .fillna(0, ["detection_count", "cell_count"])
         .select("region", "date", "detection_count", "cell_count", "total_frp", *WEATHER_VALUES)
     )
-
-
-def join_nearest(fires: DataFrame, weather: DataFrame, max_distance_m: int = 50_000) -> DataFrame:
-    """Every burning cell-day with the nearest winning weather of its region and day, if any is in reach.
-
-    The cells in reach follow from the latitude alone, so the search is an equi-join on about a dozen
-    keys per cell-day. Ties go to the southernmost, then the westernmost cell. A cell off the globe is at no
-    distance from anything, so it neither gets nor gives weather.
-    """
-    offered = (
-        weather.where(_cell_on_globe())
-        .select(*CELL_DAY, F.struct(*WEATHER_VALUES).alias("values"))
-        .withColumnsRenamed({"cell_y": "near_y", "cell_x": "near_x"})
-    )
-    found = F.col("values").isNotNull() & (F.col("distance_m") <= max_distance_m)
-    is_own_cell = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
-    nearest = (
-        _with_cells_in_reach(fires.select(*CELL_DAY, "detection_count"), max_distance_m)
-        .join(shuffled(offered), ["region", "near_y", "near_x", "date"], "left")
-        .withColumn("distance_m", _distance_to_near_cell())
-        .where(found | is_own_cell)
-        .groupBy(*CELL_DAY, "detection_count")
-        .agg(F.min(F.when(found, F.struct("distance_m", "near_y", "near_x", "values"))).alias("best"))
-    )
-    return in_degrees(nearest).select(
-        *GRID_CELL_DAY,
-        "detection_count",
-        cell_degrees(F.col("best.near_y")).alias("weather_lat"),
-        cell_degrees(F.col("best.near_x")).alias("weather_lon"),
-        "best.distance_m",
-        "best.values.*",
-    )
-
-
-def _cell_on_globe() -> Column:
-    return on_globe(F.col("cell_y") / CELLS_PER_DEGREE, F.col("cell_x") / CELLS_PER_DEGREE)
-
-
-def _distance_to_near_cell() -> Column:
-    """Whole metres from a row's cell to its near cell; null if the row's cell is off the globe."""
-    lat, lon, near_lat, near_lon = (
-        F.col(index) / CELLS_PER_DEGREE for index in ["cell_y", "cell_x", "near_y", "near_x"]
-    )
-    metres = F.floor(great_circle_m(lat, lon, near_lat, near_lon) + 0.5).cast("int")
-    return F.when(_cell_on_globe(), metres)
-
-
-def _with_cells_in_reach(cells: DataFrame, distance_m: int) -> DataFrame:
-    """Repeat each row for every cell (``near_y``, ``near_x``) in the box around a circle of this radius."""
-    y, x, near_x = F.col("cell_y"), F.col("cell_x"), F.col("near_x")
-    angle = min((distance_m + 1) / EARTH_RADIUS_M, math.pi)
-    rows = math.floor(math.degrees(angle) * CELLS_PER_DEGREE)
-    half_turn = CELLS_AROUND_GLOBE // 2
-
-    latitude = F.radians(y / CELLS_PER_DEGREE)
-    columns = (
-        F.when(~_cell_on_globe(), 0)
-        .when(F.abs(latitude) + angle >= math.pi / 2, half_turn)
-        .otherwise(F.floor(F.degrees(F.asin(math.sin(angle) / F.cos(latitude))) * CELLS_PER_DEGREE))
-    )
-    # Cells don't wrap, so from 180° on a place is also looked up under its name on the other side.
-    other_name = near_x - F.signum(near_x).cast("bigint") * CELLS_AROUND_GLOBE
-    names = F.when(F.abs(near_x) < half_turn, F.array(near_x)).otherwise(F.array(near_x, other_name))
-    return (
-        cells.withColumn("near_x", each_between(x - columns, x + columns))
-        .withColumn("near_x", F.explode(names))
-        .withColumn("near_y", each_between(y - rows, y + rows))
-    )

@@ -1,177 +1,75 @@
 """The growing outline of each fire event, with its burned area and perimeter, for maps.
 
-Each detection's footprint is laid on a fine raster, and a pixel counts as burned from the first day on
-which one of the event's footprints covers it. Area and perimeter follow from those days by aggregation.
-Polygons are drawn per map tile, so no task ever holds more of an event than one tile's pixels.
+Polygons are drawn per map tile, so no task ever holds more of an event than one tile's pixels. Drawing
+comes last, as the text of the outlines is far larger than anything else here and shouldn't be shuffled.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL_DAY
 from cindergrid.frames import shuffled
-from cindergrid.functions.grid import each_between
-from cindergrid.functions.sphere import METRES_PER_DEGREE, on_globe
-from cindergrid.functions.statistics import clamp
+from cindergrid.functions.raster import BITS_PER_ROW, BLOCK_HEIGHT, BLOCK_WIDTH, PIXELS_PER_DEGREE, own_pixels
+from cindergrid.operators.burned_area import BLOCK, burned_blocks, daily_sizes
 from cindergrid.operators.detections import total_by_cell_day
 from cindergrid.operators.events import EVENT_NAME, label_events, summarise_events
-from cindergrid.operators.rings import Outline
-from cindergrid.operators.skew import join_groups
+from cindergrid.operators.rings import draw_stages, runs_of_size
 from cindergrid.workspace import checkpoint
 
-# Pixels of about 217 metres, a little over half of the sensor's smallest footprint.
-PIXELS_PER_DEGREE = 512
-PIXEL_HEIGHT_KM = METRES_PER_DEGREE / 1000 / PIXELS_PER_DEGREE
-# Map tiles of one degree: 2**9 pixels a side.
-TILE_BITS = 9
-# The sensor's nominal footprint stands in for a size that is missing or that no such sensor has.
-NOMINAL_FOOTPRINT_KM = 0.375
-MAX_FOOTPRINT_KM = 10.0
-
-_TILE = ["event", "tile_y", "tile_x"]
-_CHARACTERS_PER_BATCH = 2**22
+_TILE = ["tile_lat", "tile_lon"]
+_DAY = ["date", "new_area_km2", "burned_area_km2", "perimeter_km"]
+_BLOCKS_AT_ONCE = 20_000
 
 
 def daily_outlines(located: DataFrame) -> DataFrame:
-    """For each event and day of its life, one row per map tile that it has reached by then.
+    """For each event and day of its life, one row per map tile of one degree that it has reached by then.
 
     ``outline`` is all that the event has burned in the tile, whose south-west corner is ``tile_lat`` and
     ``tile_lon``. The areas and the perimeter are those of the whole event, the same on all its tiles.
     """
     cell_days = checkpoint(label_events(total_by_cell_day(located)))
-    events = summarise_events(cell_days).select("event", *EVENT_NAME, "end_date")
-    pixels = checkpoint(burned_pixels(located, cell_days))
-    days = events.withColumn("date", _each_day(F.col("start_date"), F.col("end_date")))
-    so_far = Window.partitionBy("event").orderBy("date")
-    sizes = (
-        shuffled(days)
-        .join(daily_growth(pixels), ["event", "date"], "left")
-        .fillna(0.0, ["new_area_km2", "perimeter_change_km"])
-        .withColumn("burned_area_km2", F.sum("new_area_km2").over(so_far))
-        .withColumn("perimeter_km", F.sum("perimeter_change_km").over(so_far))
-    )
-    tile_degrees = 2**TILE_BITS / PIXELS_PER_DEGREE
-    return shuffled(_tile_outlines(pixels, events)).join(sizes, ["event", "date"]).select(
-        *EVENT_NAME,
-        "date",
-        *[F.round(name, 6).alias(name) for name in ["new_area_km2", "burned_area_km2", "perimeter_km"]],
-        (F.col("tile_y") * tile_degrees).alias("tile_lat"),
-        (F.col("tile_x") * tile_degrees).alias("tile_lon"),
-        "outline",
-    )
-
-
-def burned_pixels(located: DataFrame, cell_days: DataFrame) -> DataFrame:
-    """Each ``event``'s pixels (``y``, ``x``) with the ``date`` on which it first burned them.
-
-    A footprint is ``scan`` kilometres wide and ``track`` high. It covers the pixels whose centres it holds,
-    and always the one under its own centre. Detections off the globe can't be drawn.
-    """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    height = _footprint_km("track") / PIXEL_HEIGHT_KM
-    width = _footprint_km("scan") / (PIXEL_HEIGHT_KM * F.cos(F.radians(latitude)))
-    south, north = _pixel_range(latitude, height, 90)
-    west, east = _pixel_range(longitude, width, 180)
-    footprints = located.where(on_globe(latitude, longitude)).select(
-        *CELL_DAY, south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east")
-    )
-    events = cell_days.select(*CELL_DAY, "event", "detection_count")
-    return (
-        join_groups(footprints, events, CELL_DAY, size="detection_count")
-        .withColumn("y", each_between(F.col("south"), F.col("north")))
-        .withColumn("x", each_between(F.col("west"), F.col("east")))
-        .groupBy("event", "y", "x")
-        .agg(F.min("date").alias("date"))
-    )
-
-
-def daily_growth(pixels: DataFrame) -> DataFrame:
-    """Per event and day, the area newly burned and the change in perimeter.
-
-    A border between two pixels joins the perimeter when the first of them burns and leaves it with the second.
-    """
-    y = F.col("y")
-    borders = (
-        pixels.selectExpr(
-            "event", "date", "stack(4, y, x, true, y + 1, x, true, y, x, false, y, x + 1, false) AS (y, x, runs_east)"
-        )
-        .groupBy("event", "y", "x", "runs_east")
-        .agg(F.min("date").alias("joins"), F.when(F.count("*") > 1, F.max("date")).alias("leaves"))
-        .withColumn("km", F.when(F.col("runs_east"), _pixel_width_km(y)).otherwise(PIXEL_HEIGHT_KM))
-        .where("leaves IS NULL OR leaves > joins")
-        .selectExpr("event", "stack(2, joins, km, leaves, -km) AS (date, perimeter_change_km)")
-        .dropna(subset="date")
-    )
-    areas = pixels.select("event", "date", (_pixel_width_km(y + 0.5) * PIXEL_HEIGHT_KM).alias("new_area_km2"))
-    return (
-        areas.unionByName(borders, allowMissingColumns=True)
-        .groupBy("event", "date")
-        .agg(*[F.sum(name).alias(name) for name in ["new_area_km2", "perimeter_change_km"]])
+    blocks = checkpoint(burned_blocks(located, cell_days))
+    lives = (
+        daily_sizes(blocks, summarise_events(cell_days).select("event", *EVENT_NAME, "end_date"))
+        .groupBy("event", *EVENT_NAME)
+        .agg(F.sort_array(F.collect_list(F.struct(*_DAY))).alias("days"))
     )
-
-
-def _tile_outlines(pixels: DataFrame, events: DataFrame) -> DataFrame:
-    """Each event's ``outline`` per tile and day. It is drawn when it changes and repeated until it does again."""
+    new_pixels = own_pixels(F.col("after") - F.col("before"))
     tiles = (
-        pixels.withColumns({"tile_y": F.shiftright("y", TILE_BITS), "tile_x": F.shiftright("x", TILE_BITS)})
-        .groupBy(_TILE)
-        .agg(F.flatten(F.collect_list(F.array(F.unix_date("date"), "x", "y"))).alias("pixels"))
-        .join(shuffled(events.select("event", F.unix_date("end_date").alias("end_day"))), "event")
-    )
-    drawn = tiles.hint("rebalance", *_TILE).mapInArrow(
-        _draw_tiles, "event bigint, tile_y bigint, tile_x bigint, first_day bigint, last_day bigint, outline string"
+        blocks.where(new_pixels != 0)
+        .groupBy(
+            "event",
+            F.floor(F.col("block_y") * BLOCK_HEIGHT / PIXELS_PER_DEGREE).cast("double").alias("tile_lat"),
+            F.floor(F.col("block_x") * BLOCK_WIDTH / PIXELS_PER_DEGREE).cast("double").alias("tile_lon"),
+        )
+        .agg(F.collect_list(F.struct("date", *BLOCK, new_pixels.alias("pixels"))).alias("blocks"))
+        .join(shuffled(lives), "event")
+        .hint("rebalance", "event", *_TILE)
     )
-    first, last = (F.date_from_unix_date(F.col(name).cast("int")) for name in ["first_day", "last_day"])
-    return drawn.withColumn("date", _each_day(first, last))
+    layout = tiles.select(*EVENT_NAME, F.inline("days"), *_TILE, F.lit("").alias("outline"))
+    return tiles.mapInArrow(_draw_batches, layout.schema)
 
 
-def _draw_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, characters = [], 0
+def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile, pixels in zip(batch.drop_columns("pixels").to_pylist(), batch["pixels"], strict=True):
-            end_day = tile.pop("end_day")
-            for first_day, last_day, outline in _stages(pixels.values.to_numpy().reshape(-1, 3).tolist(), end_day):
-                rows.append({**tile, "first_day": first_day, "last_day": last_day, "outline": outline})
-                characters += len(outline)
-                if characters >= _CHARACTERS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, characters = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _stages(pixels: list[list[int]], end_day: int) -> Iterator[tuple[int, int, str]]:
-    """The successive outlines of one tile's pixels (day, x, y), each after the first and last day it holds for."""
-    outline = Outline(PIXELS_PER_DEGREE)
-    growth = [(day, list(new)) for day, new in groupby(sorted(pixels), key=itemgetter(0))]
-    last_days = [day - 1 for day, _ in growth[1:]] + [end_day]
-    for (day, new), last_day in zip(growth, last_days, strict=True):
-        for _, x, y in new:
-            outline.add(x, y)
-        yield day, last_day, outline.wkt()
-
-
-def _each_day(first: Column, last: Column) -> Column:
-    return F.explode(F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date))
-
-
-def _footprint_km(name: str) -> Column:
-    size = F.col(name)
-    return F.when((size > 0) & (size <= MAX_FOOTPRINT_KM), size).otherwise(NOMINAL_FOOTPRINT_KM)
-
-
-def _pixel_range(degrees: Column, size: Column, limit_degrees: int) -> tuple[Column, Column]:
-    """The first and last pixel that a footprint of ``size`` pixels covers along one axis, cut at the map's edge."""
-    centre, limit = degrees * PIXELS_PER_DEGREE, limit_degrees * PIXELS_PER_DEGREE
-    first = F.least(F.ceil(centre - size / 2 - 0.5), F.floor(centre))
-    last = F.greatest(F.floor(centre + size / 2 - 0.5), F.floor(centre))
-    return clamp(first, -limit, limit - 1).cast("int"), clamp(last, -limit, limit - 1).cast("int")
-
-
-def _pixel_width_km(y: Column) -> Column:
-    return PIXEL_HEIGHT_KM * F.cos(F.radians(y / PIXELS_PER_DEGREE))
+        for start, stop in runs_of_size(batch["blocks"].value_lengths().to_numpy(), _BLOCKS_AT_ONCE):
+            yield from _draw_tiles(batch[start:stop])
+
+
+def _draw_tiles(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of some tiles. Their ``days``, one after the other, are the stages to draw."""
+    days, blocks = tiles["days"].flatten(), tiles["blocks"].flatten()
+    tile_of_stage, tile_of_block = (tiles[name].value_parent_indices().to_numpy() for name in ["days", "blocks"])
+    date, block_y, block_x, pixels = (np.asarray(field) for field in blocks.flatten())
+    age = (date - np.asarray(tiles["start_date"])[tile_of_block]).astype(np.int64)
+    stage = np.searchsorted(tile_of_stage, tile_of_block) + age
+
+    block, bit = np.nonzero((pixels[:, None] >> np.arange(BLOCK_HEIGHT * BITS_PER_ROW)) & 1)
+    x, y = block_x[block] * BLOCK_WIDTH + bit % BITS_PER_ROW, block_y[block] * BLOCK_HEIGHT + bit // BITS_PER_ROW
+    for drawn, outlines in draw_stages(x, y, stage[block], tile_of_stage, PIXELS_PER_DEGREE):
+        names, corners = (tiles.select(columns).take(tile_of_stage[drawn]).columns for columns in (EVENT_NAME, _TILE))
+        columns = [*names, *days.take(drawn).flatten(), *corners, outlines]
+        yield pa.record_batch(columns, names=[*EVENT_NAME, *_DAY, *_TILE, "outline"])

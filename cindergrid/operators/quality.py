@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.columns import DETECTION_FIELDS, HIT_FIELDS
+from cindergrid.columns import ARRIVAL_ORDER, DETECTION_FIELDS, HIT_FIELDS
 from cindergrid.functions.sphere import on_globe
 from cindergrid.functions.text import finite_decimal, valid_day
 from cindergrid.operators.detections import type_detections
@@ -45,7 +45,7 @@ def newest_deliveries(detections: DataFrame) -> DataFrame:
     """The newest delivery of each hit in each region, with how many there were and if ``frp`` changed."""
     frp = F.col("frp")
     hits = detections.groupBy(*HIT_FIELDS, "region").agg(
-        F.max(F.struct("landed_at", "detection_id", "frp")).alias("newest"),
+        F.max(F.struct(*ARRIVAL_ORDER, "frp")).alias("newest"),
         F.count("*").alias("deliveries"),
         # Inside a struct, a null takes part in the comparison like any other value.
         (F.min(F.struct(frp)) != F.max(F.struct(frp))).alias("revised"),
@@ -61,7 +61,7 @@ def newest_deliveries(detections: DataFrame) -> DataFrame:
 
 def trusted_vegetation_hits(detections: DataFrame) -> DataFrame:
     """Each hit once, still as text, if its newest delivery is a vegetation fire of at least nominal confidence."""
-    newest = F.max(F.struct("landed_at", "detection_id", "frp", "confidence", "type")).alias("newest")
+    newest = F.max(F.struct(*ARRIVAL_ORDER, "frp", "confidence", "type")).alias("newest")
     hits = detections.groupBy(*HIT_FIELDS, "region").agg(newest).select(*HIT_FIELDS, "region", "newest.*")
     return hits.where((F.trim("type") == VEGETATION_TYPE) & F.trim("confidence").isin(TRUSTED_CONFIDENCES))
 

@@ -1,88 +1,116 @@
-"""Drawing the burned pixels of one map tile as polygons, in well-known text."""
+"""Tracing the pixels that a task holds into polygons, in well-known text.
+
+A side of a pixel is one number: four times the corner it starts from, plus its direction. Directions run
+east, north, west and south, always with the pixel on the left. Corners are numbered row by row.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-Corner = tuple[int, int]
-Ring = list[Corner]
-# A side of a pixel: the corner it starts from and its direction, with the pixel on its left.
-Side = tuple[int, int, int, int]
-
-
-@dataclass(eq=False)
-class _Patch:
-    """Pixels that are connected by shared sides. Their polygon is kept until they grow."""
-
-    border: set[Side] = field(default_factory=set)
-    polygon: str | None = None
-
-
-class Outline:
-    """The border of a growing set of pixels. Pixel (x, y) reaches from that corner to (x + 1, y + 1)."""
-
-    def __init__(self, pixels_per_degree: int) -> None:
-        self._scale = pixels_per_degree
-        self._patches: set[_Patch] = set()
-        self._patch_of: dict[Side, _Patch] = {}
-
-    def add(self, x: int, y: int) -> None:
-        """Add a new pixel. A side that it shares with an earlier one is no longer on the border."""
-        touched, sides = set(), []
-        for start_x, start_y, dx, dy in ((x, y, 1, 0), (x + 1, y, 0, 1), (x + 1, y + 1, -1, 0), (x, y + 1, 0, -1)):
-            opposite = (start_x + dx, start_y + dy, -dx, -dy)
-            if neighbour := self._patch_of.pop(opposite, None):
-                neighbour.border.remove(opposite)
-                touched.add(neighbour)
-            else:
-                sides.append((start_x, start_y, dx, dy))
-
-        patch = max(touched, key=lambda candidate: len(candidate.border)) if touched else _Patch()
-        for absorbed in touched - {patch}:
-            self._patches.remove(absorbed)
-            sides += absorbed.border
-        patch.border.update(sides)
-        patch.polygon = None
-        self._patches.add(patch)
-        self._patch_of.update(dict.fromkeys(sides, patch))
-
-    def wkt(self) -> str:
-        """The pixels so far as a MULTIPOLYGON of longitudes and latitudes, with unburned islands as holes."""
-        for patch in self._patches:
-            if patch.polygon is None:
-                # The shell holds the patch's least corner, so it sorts before the holes.
-                patch.polygon = f"({','.join(map(self._ring_text, sorted(_rings(patch.border))))})"
-        return f"MULTIPOLYGON({','.join(sorted(patch.polygon for patch in self._patches))})"
-
-    def _ring_text(self, ring: Ring) -> str:
-        corners = [f"{x / self._scale:.5f} {y / self._scale:.5f}" for x, y in ring]
-        return f"({','.join(corners)},{corners[0]})"
-
-
-def _rings(border: set[Side]) -> Iterator[Ring]:
-    """The corners of each closed ring: anticlockwise around burned ground, clockwise around holes."""
-    unused = set(border)
-    while unused:
-        first = side = unused.pop()
-        corners: dict[Corner, int] = {}
-        while True:
-            x, y, dx, dy = side
-            x, y = x + dx, y + dy
-            # Trying the left turn first keeps pixels apart that meet only at a corner.
-            for side in ((x, y, -dy, dx), (x, y, dx, dy), (x, y, dy, -dx)):
-                if side in border:
-                    break
-            if (x, y) in corners:
-                # A ring must not touch itself, so a loop back to a corner becomes a ring of its own.
-                loop = [corners.popitem()[0] for _ in range(len(corners) - corners[x, y] - 1)]
-                yield _from_least_corner([(x, y), *reversed(loop)])
-            elif side[2:] != (dx, dy):
-                corners[x, y] = len(corners)
-            if side == first:
-                break
-            unused.remove(side)
-        yield _from_least_corner(list(corners))
-
-
-def _from_least_corner(ring: Ring) -> Ring:
-    start = ring.index(min(ring))
-    return ring[start:] + ring[:start]
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cindergrid.operators.components import least_linked
+
+_ROW = 2**19
+_PLANE = _ROW**2
+_NORTH, _SOUTH = 1, 3
+# By direction: the step to the next corner, and where a pixel's side starts, seen from its south-west corner.
+_STEPS = np.array([1, _ROW, -1, -_ROW])
+_STARTS = np.array([0, 1, _ROW + 1, _ROW])
+_SIDES_AT_ONCE = 1_000_000
+
+
+def draw_stages(
+    x: np.ndarray, y: np.ndarray, stage: np.ndarray, picture_of_stage: np.ndarray, pixels_per_degree: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The numbers of some stages and a MULTIPOLYGON for each, until all stages with pixels are drawn.
+
+    A picture has consecutive stages. Pixel (x, y) shows from its ``stage`` on, in the rest of that picture's.
+    """
+    corner = picture_of_stage[stage] * _PLANE + (y + _ROW // 2) * _ROW + x + _ROW // 2
+    order = np.argsort(corner)
+    corner, stage = corner[order], stage[order]
+    beyond = corner + np.roll(_STEPS, 1)[:, None]
+    neighbour = np.searchsorted(corner[:-1], beyond)
+    is_shared = corner[neighbour] == beyond
+    patch = least_linked(len(corner), np.nonzero(is_shared[:2])[1], neighbour[:2][is_shared[:2]])
+
+    # A side is on the border until the pixel beyond it shows.
+    until = np.where(is_shared, stage[neighbour], np.searchsorted(picture_of_stage, corner // _PLANE, "right"))
+    direction, pixel = np.nonzero(until > stage)
+    side = (corner[pixel] % _PLANE + _STARTS[direction]) * 4 + direction
+    patch, since, until = patch[pixel], stage[pixel], until[direction, pixel]
+
+    stages = len(picture_of_stage) + 1
+    border_lengths = np.cumsum(np.bincount(since, minlength=stages) - np.bincount(until, minlength=stages))
+    for start, stop in runs_of_size(border_lengths, _SIDES_AT_ONCE):
+        shown = (since < stop) & (until > start)
+        # Most patches soon stop growing, so each is traced only for the stages at which it changes.
+        spans = patch[shown] * stages + np.clip([since[shown], until[shown]], start, stop)
+        changes, versions = np.unique(spans, return_inverse=True)
+        copied, version = _each_in_span(*versions.reshape(2, -1))
+        polygons, version = _trace(np.sort(version * 4 * _PLANE + side[shown][copied]), pixels_per_degree)
+        copied, at_stage = _each_in_span(changes[version] % stages, changes[version + 1] % stages)
+        order = np.argsort(at_stage, kind="stable")
+        yield np.unique(at_stage), _listed(polygons.take(copied[order]), at_stage[order], "MULTIPOLYGON")
+
+
+def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items, none empty of content, that exceed ``limit`` by one item at most."""
+    starts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), limit), "right")
+    return pairwise([*np.unique(starts).tolist(), len(sizes)])
+
+
+def _trace(sides: np.ndarray, pixels_per_degree: int) -> tuple[pa.Array, np.ndarray]:
+    """The polygons that sorted sides enclose, with islands as holes, and the number of each one's plane."""
+    corner, direction = np.divmod(sides, 4)
+    # Where two pixels meet only at a corner, two sides leave it. Turning left there keeps the pixels apart.
+    first_exit = np.searchsorted(corner, corner + _STEPS[direction])
+    last_exit = first_exit + np.r_[np.diff(corner) == 0, False][first_exit]
+    left = np.where(direction[first_exit] == (direction + 1) % 4, first_exit, last_exit)
+    right = first_exit + last_exit - left
+    # A ring must not touch itself. Where it would, turning right makes a hole of the loop.
+    ring, _ = _cycles(left)
+    following = np.where(ring[right] == ring, right, left)
+    ring, steps_to_start = _cycles(following)
+
+    # A hole starts northwards. The nearest side to its west belongs to an earlier ring of the same polygon.
+    holes, southward = np.flatnonzero((steps_to_start == 0) & (direction == _NORTH)), direction == _SOUTH
+    earlier = ring[southward][np.searchsorted(corner[southward], corner[holes] + _ROW) - 1]
+    shell = least_linked(len(sides), holes, earlier)[ring]
+
+    bends = following[direction[following] != direction]
+    starts = np.flatnonzero(steps_to_start == 0)
+    points = np.r_[starts, bends[np.argsort(-steps_to_start[bends])]]
+    points = points[np.lexsort([ring[points], shell[points]])]
+    starts = starts[np.argsort(shell[starts], kind="stable")]
+    latitude, longitude = (
+        pa.array(np.round((place - _ROW // 2) / pixels_per_degree, 5)).cast(pa.string())
+        for place in np.divmod(corner[points] % _PLANE, _ROW)
+    )
+    rings = _listed(pc.binary_join_element_wise(longitude, latitude, " "), ring[points])
+    return _listed(rings, shell[starts]), corner[np.unique(shell[starts])] // _PLANE
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least member of each item's cycle and the steps to it, found by looking twice as far each time."""
+    least, steps, reach = np.arange(len(following)), np.zeros_like(following), 1
+    while (better := np.flatnonzero(least[following] < least)).size:
+        least[better], steps[better] = least[following[better]], steps[following[better]] + reach
+        following, reach = following[following], 2 * reach
+    return least, steps
+
+
+def _each_in_span(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each span's index once per number from its ``start`` to just before its ``stop``, and those numbers."""
+    span = np.repeat(np.arange(len(start)), stop - start)
+    return span, np.arange(len(span)) + (stop - np.cumsum(stop - start))[span]
+
+
+def _listed(texts: pa.Array, group: np.ndarray, prefix: str = "") -> pa.Array:
+    """For each run of equal ``group``, its texts in brackets and separated by commas."""
+    offsets = np.flatnonzero(np.r_[True, np.diff(group) != 0, True]).astype(np.int32)
+    listed = pc.binary_join(pa.ListArray.from_arrays(offsets, texts), ",")
+    return pc.binary_join_element_wise(f"{prefix}(", listed, ")", "")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cindergrid.columns import HIT_FIELDS, WEATHER_VALUES
 from cindergrid.functions.grid import in_degrees
 from cindergrid.jobs.loading import join_feeds
-from cindergrid.operators import joins
+from cindergrid.operators import joins, nearby
 from cindergrid.operators.detections import burning_cell_days, locate_detections, snap_detections, total_by_cell_day
 from cindergrid.operators.quality import trusted_vegetation_hits
 from cindergrid.operators.regions import BOX_EDGES, assign_regions
@@ -56,7 +56,7 @@ def vegetation_cell_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table with one row per cell-day, free of repeats, doubtful hits, volcanoes and fixed sources."""
     tables = InputTables(spark, data_dir)
     fires = burning_cell_days(trusted_vegetation_hits(tables.detections()))
-    return joins.join_cell_days(fires, winning_weather(tables.archives()))
+    return joins.join_winners(fires, winning_weather(tables.archives()))
 
 
 VEGETATION_CELL_DAY_JOIN_SQL = f"""
@@ -95,7 +95,7 @@ REGION_ASSIGN_SQL = f"""
 def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every burning cell-day with the nearest weather of that day within 50 km."""
     tables = InputTables(spark, data_dir)
-    return joins.join_nearest(burning_cell_days(tables.detections()), winning_weather(tables.archives()))
+    return nearby.join_nearest(burning_cell_days(tables.detections()), winning_weather(tables.archives()))
 
 
 NEAREST_WEATHER_JOIN_SQL = f"""

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cindergrid.columns import HIT_FIELDS, REQUIRED_FIELDS
+from cindergrid.columns import ARRIVAL_ORDER, HIT_FIELDS, REQUIRED_FIELDS
 from cindergrid.frames import across_cores
 from cindergrid.queries import sql
 from cindergrid.sources.landing import LandingFolder
@@ -20,9 +20,9 @@ from cindergrid.streaming.totals import keep_cell_day_totals, keep_window_totals
 from cindergrid.workspace import new_folder
 
 
-def _arriving_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that place and weigh a detection. A replay copies its input, so the others are left out."""
-    return InputTables(spark, data_dir).detections().select("detection_id", "region", "landed_at", *REQUIRED_FIELDS)
+def _arriving_detections(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The fields that place and weigh a detection. A replay copies its input, so others must be asked for."""
+    return InputTables(spark, data_dir).detections().select(*ARRIVAL_ORDER, "region", *REQUIRED_FIELDS, *more)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ STREAM_WINDOW_TOTALS_SQL = f"""
 def stream_distinct_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite hit as it was first delivered, with later deliveries dropped on arrival."""
     job = partial(keep_first_deliveries, path=new_folder(spark, "hits"), grain=REPLAY_GRAIN)
-    hits = replay(job, InputTables(spark, data_dir).detections())
+    hits = replay(job, _arriving_detections(spark, data_dir, "acq_time", "satellite"))
     return hits.select("detection_id", "region", "latitude", "longitude", "acq_date", "acq_time", "frp")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, DAILY_ARRAYS, DETECTION_FIELDS, WEATHER_DOCUMENT_SCHEMA, WEATHER_VALUES, declare
 from cindergrid.functions.grid import in_degrees
-from cindergrid.sources.storage import partitioned_writer
+from cindergrid.sources.storage import partitioned_writer, save_over
 
 # Text keeps its padding. A field is quoted only if it would otherwise break its line.
 _CSV_OPTIONS = {
@@ -21,7 +21,8 @@ _CSV_OPTIONS = {
 
 def write_detection_csv(detections: DataFrame, path: str) -> None:
     """Replace the export at ``path`` with the detections' 15 text fields, unchanged."""
-    partitioned_writer(detections.select("region", *DETECTION_FIELDS), "region").options(**_CSV_OPTIONS).csv(path)
+    writer = partitioned_writer(detections.select("region", *DETECTION_FIELDS), "region")
+    save_over(detections.sparkSession, writer.format("csv").options(**_CSV_OPTIONS), path)
 
 
 def read_detection_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +46,7 @@ def write_weather_json(weather: DataFrame, path: str) -> None:
     documents = in_degrees(years).select(
         "region", F.col("grid_lat").alias("latitude"), F.col("grid_lon").alias("longitude"), daily.alias("daily")
     )
-    partitioned_writer(documents, "region").json(path)
+    save_over(weather.sparkSession, partitioned_writer(documents, "region").format("json"), path)
 
 
 def read_weather_json(spark: SparkSession, path: str) -> DataFrame:

@@ -28,6 +28,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside. A missing folder has none."""
         if not self._files.exists(self._path):
@@ -50,23 +53,30 @@ class Folder:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
 
 def partitioned_writer(frame: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that replaces its target with one folder per value of ``columns``.
+    """A writer that makes one folder per value of ``columns``.
 
     Rebalancing gives a small folder one file and splits a hot one among as many tasks as its size needs.
     """
-    writer = frame.hint("rebalance", *columns).write.partitionBy(*columns)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return frame.hint("rebalance", *columns).write.partitionBy(*columns)
+
+
+def save_over(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Write to ``path`` in place of an earlier output. A folder that holds anything else is refused."""
+    folder = Folder(spark, path)
+    if not folder.has("_SUCCESS") and any("=" not in name and not name.startswith("part-") for name in folder.names()):
+        raise FileExistsError(f"{path} holds files that aren't the output of a job")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
 
 def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``frame`` and return what was written."""
-    writer = partitioned_writer(frame, *partition_by) if partition_by else frame.write.mode("overwrite")
-    writer.parquet(path)
+    writer = partitioned_writer(frame, *partition_by) if partition_by else frame.write
+    save_over(frame.sparkSession, writer.format("parquet"), path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
@@ -88,5 +98,5 @@ def store_with_quarantine(frame: DataFrame, path: str) -> tuple[DataFrame, DataF
     One job writes both, so the input is read once and every row lands in exactly one of them.
     """
     routed = with_route(frame)
-    routed.write.partitionBy("table").mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    save_over(frame.sparkSession, routed.write.partitionBy("table").format("parquet"), path)
     return read_routed(frame.sparkSession, path, routed.schema)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.columns import HIT_FIELDS
+from cindergrid.columns import ARRIVAL_ORDER, HIT_FIELDS
 from cindergrid.functions.text import valid_day
-from cindergrid.sources.tables import TABLE_SCHEMAS
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 
@@ -17,16 +16,16 @@ def keep_first_deliveries(detections: DataFrame, path: str, grain: str = "month"
     batch is checked against the partitions of its own days only, however late it comes.
     """
     period = F.trunc(valid_day(F.col("acq_date")), grain)
-    table = VersionedTable(detections.sparkSession, path, TABLE_SCHEMAS["detections"], period)
+    table = VersionedTable(detections.sparkSession, path, detections.schema.toNullable().toDDL(), period)
     hit = [*HIT_FIELDS, "region"]
-    delivery = F.struct(*[name for name in table.columns if name not in hit])
+    others = [name for name in table.columns if name not in [*hit, *ARRIVAL_ORDER]]
 
     def apply(batch: DataFrame, number: int) -> None:
-        first = F.min_by(delivery, F.struct("landed_at", "detection_id")).alias("first")
-        arrivals = batch.groupBy(hit).agg(first).select(*hit, "first.*")
-        seen = table.read(table.labels_of(batch))
-        same_hit = [arrivals[name].eqNullSafe(seen[name]) for name in hit]
-        table.append(arrivals.join(seen, same_hit, "left_anti"), number)
+        # Stored hits join the batch without a time of arrival, which puts them before any new delivery.
+        seen = table.read(table.labels_of(batch)).select(hit)
+        first = F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first")
+        hits = batch.unionByName(seen, allowMissingColumns=True).groupBy(hit).agg(first).select(*hit, "first.*")
+        table.append(hits.dropna(subset=ARRIVAL_ORDER), number)
 
     for_each_batch(detections, path, apply)
     return table.read()

@@ -10,6 +10,8 @@ from cindergrid.workspace import new_folder
 DELIVERIES = 3
 # A delivery spans years, so dividing the tables by month would only multiply their files.
 REPLAY_GRAIN = "year"
+# A table in order of arrival gives each delivery few files. Small row groups let many tasks share them.
+ROW_GROUP_BYTES = 2 * 2**20
 
 
 def in_deliveries(rows: DataFrame, arrival: str = "landed_at", deliveries: int = DELIVERIES) -> list[DataFrame]:
@@ -29,7 +31,7 @@ def replay[Result](
     inboxes = {new_folder(spark, "inbox"): rows for rows in tables}
     for inbox, rows in inboxes.items():
         numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(inbox)
+        numbered.write.partitionBy("delivery").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
     for count in range(1, deliveries + 1):
         so_far = "delivery={" + ",".join(map(str, range(count))) + "}"
         streams = [spark.readStream.schema(rows.schema).parquet(f"{inbox}/{so_far}") for inbox, rows in inboxes.items()]

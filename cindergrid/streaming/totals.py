@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.frames import cached
-from cindergrid.jobs.totals import add_detections, totals_table
-from cindergrid.operators.detections import usable_detections
+from cindergrid.functions.text import valid_day
+from cindergrid.jobs.totals import add_fires, totals_table
+from cindergrid.operators.detections import burning_cell_days, usable_detections
 from cindergrid.plans.period import STUDY_PERIOD, Period
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.runner import for_each_batch
@@ -23,7 +24,7 @@ LATE_SCHEMA = (
 def keep_cell_day_totals(detections: DataFrame, path: str, grain: str = "month") -> DataFrame:
     """Add new detections to the stored totals of their cell-days, however late they are; return the totals."""
     table = totals_table(detections.sparkSession, path, grain)
-    for_each_batch(detections, path, lambda batch, number: add_detections(batch, table, number))
+    for_each_batch(detections, path, lambda batch, number: add_fires(burning_cell_days(batch), table, number))
     return table.read()
 
 
@@ -44,29 +45,29 @@ def keep_window_totals(
         return F.datediff(day, "period_start") >= period.window_days + grace_days
 
     def apply(batch: DataFrame, number: int) -> None:
+        in_windows = batch.withColumn("period_start", period.window_of(valid_day(F.col("acq_date"))))
         arrival = F.col("landed_at").cast("date")
         is_late = is_after_grace(arrival)
-        with cached(batch):
-            late.append(batch.where(is_late), number)
-            changes = batch.select(
-                "region",
-                "period_start",
-                (~is_late).cast("bigint").alias("on_time_count"),
-                is_late.cast("bigint").alias("late_count"),
-                F.when(~is_late, F.col("frp")).alias("total_frp"),
-                arrival.alias("last_arrival"),
+        late.append(usable_detections(in_windows.where(is_late)), number)
+        changes = usable_detections(in_windows).select(
+            "region",
+            "period_start",
+            (~is_late).cast("bigint").alias("on_time_count"),
+            is_late.cast("bigint").alias("late_count"),
+            F.when(~is_late, F.col("frp")).alias("total_frp"),
+            arrival.alias("last_arrival"),
+        )
+        totals = (
+            changes.unionByName(windows.read().drop("is_closed"))
+            .groupBy("region", "period_start")
+            .agg(
+                *[F.sum(name).alias(name) for name in ["on_time_count", "late_count", "total_frp"]],
+                F.max("last_arrival").alias("last_arrival"),
             )
-            totals = (
-                changes.unionByName(windows.read().drop("is_closed"))
-                .groupBy("region", "period_start")
-                .agg(
-                    *[F.sum(name).alias(name) for name in ["on_time_count", "late_count", "total_frp"]],
-                    F.max("last_arrival").alias("last_arrival"),
-                )
-            )
-            today = totals.agg(F.max("last_arrival")).scalar()
-            windows.replace(totals.withColumn("is_closed", is_after_grace(today)), batch=number)
+        )
+        with cached(totals):
+            today = F.lit(totals.agg(F.max("last_arrival")).first()[0]).cast("date")
+            windows.replace(totals.withColumn("is_closed", is_after_grace(today)).hint("rebalance"), batch=number)
 
-    arriving = usable_detections(detections).withColumn("period_start", period.window_of(F.col("date")))
-    for_each_batch(arriving.select(late.columns), path, apply)
+    for_each_batch(detections, path, apply)
     return windows.read(), late.read()

@@ -82,7 +82,8 @@ def _detection(random: Random) -> dict:
         bright_ti4=_sometimes(random, "300.5", _BAD_NUMBERS, 0.5),
         scan=_sometimes(random, "0.5", [*_BAD_NUMBERS, "-1", "1e9"], 0.3),
         version=random.choice(_ODD_TEXTS),
-        type=random.choice(_ODD_TEXTS),
+        confidence=_sometimes(random, random.choice("lnh"), [*_ODD_TEXTS, " n", "N"], 0.3),
+        type=_sometimes(random, "0", [*_ODD_TEXTS, "0 ", "1", "2"], 0.5),
     )
 
 

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from cindergrid.columns import WEATHER_VALUES
@@ -129,9 +130,10 @@ def test_winning_weather_is_scored(spark, data_dir):
 
 def test_a_saved_forest_predicts_what_the_fitted_one_did(spark, tmp_path, history):
     rows, path = frame(spark, "cell_day_history", history), str(tmp_path / "forest")
-    PowerForest.fit(rows.limit(10), SMALL_FOREST).save(spark, path)
     forest = PowerForest.fit(rows, SMALL_FOREST)
     forest.save(spark, path)
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        PowerForest.fit(rows.limit(10), SMALL_FOREST).save(spark, path)
     assert_same_rows(PowerForest.load(spark, path).predict(rows), forest.predict(rows))
 
 

@@ -3,14 +3,16 @@
 import datetime as dt
 import math
 import re
-from itertools import pairwise
+from itertools import pairwise, product
+from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cindergrid.operators.outlines import PIXEL_HEIGHT_KM, PIXELS_PER_DEGREE
-from cindergrid.operators.rings import Outline
+from cindergrid.functions.raster import PIXEL_HEIGHT_KM, PIXELS_PER_DEGREE
+from cindergrid.operators import rings
 from cindergrid.queries.fires import fire_event_outlines
 from tests import brute_force
 from tests.builders import day, detection, write_tables
@@ -77,13 +79,34 @@ def perimeter_km(pixels: Pixels) -> float:
     )
 
 
+def assert_drawn_exactly(*pictures: list[list[tuple[int, int]]]) -> None:
+    """Each picture is a list of stages, and each stage a list of the pixels that it adds."""
+    stages = [added for picture in pictures for added in picture]
+    x, y, stage = np.array([(*pixel, number) for number, added in enumerate(stages) for pixel in added]).T
+    picture_of_stage = np.repeat(np.arange(len(pictures)), list(map(len, pictures)))
+    drawn = [
+        (number, enclosed_pixels(outline, 2))
+        for numbers, outlines in rings.draw_stages(x, y, stage, picture_of_stage, pixels_per_degree=2)
+        for number, outline in zip(numbers, outlines.to_pylist(), strict=True)
+    ]
+    so_far = [set().union(*picture[: last + 1]) for picture in pictures for last in range(len(picture))]
+    assert drawn == [(number, pixels) for number, pixels in enumerate(so_far) if pixels]
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.permutations([(x, y) for x in range(-3, 4) for y in range(-3, 4)]))
 def test_an_outline_encloses_exactly_its_pixels_at_every_stage(pixels):
-    outline = Outline(pixels_per_degree=2)
-    for count, pixel in enumerate(pixels, start=1):
-        outline.add(*pixel)
-        assert enclosed_pixels(outline.wkt(), 2) == set(pixels[:count])
+    assert_drawn_exactly([[pixel] for pixel in pixels])
+
+
+@pytest.mark.parametrize("sides_at_once", [1, 700, 10**6])
+def test_pictures_stay_apart_however_their_stages_are_batched(monkeypatch, sides_at_once):
+    monkeypatch.setattr(rings, "_SIDES_AT_ONCE", sides_at_once)
+    random, square = Random(1), list(product(range(-8, 8), repeat=2))
+    scattered = [random.sample(square, 200) for _ in range(3)]
+    growing = [[[], pixels[:90], [], pixels[90:150], pixels[150:], []] for pixels in scattered]
+    island_in_a_hole = [[(x, y) for x, y in square if max(abs(x), abs(y)) in (1, 3, 5)]]
+    assert_drawn_exactly(*growing, island_in_a_hole)
 
 
 def test_every_day_of_every_event_has_its_outline_area_and_perimeter(spark, tmp_path, awkward):
