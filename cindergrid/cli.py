@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.config import Study
+from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.jobs import curation
 from cindergrid.jobs.analysis import write_report
 from cindergrid.jobs.end_to_end import Run, StepFailed
 from cindergrid.jobs.loading import joined_table
+from cindergrid.jobs.snapshot import write_input_tables
 from cindergrid.operators.summaries import rows_by_region
+from cindergrid.plans.requests import open_windows
 from cindergrid.queries import all_queries
 from cindergrid.session import build_session
 from cindergrid.sources.landing import LandingFolder
@@ -20,6 +23,13 @@ from cindergrid.sources.landing import LandingFolder
 SHOWN_ROWS = 100
 
 
+def missing(spark: SparkSession, study: Study) -> None:
+    """Count the detection windows that the next run would fetch."""
+    files = LandingFolder(spark, study.landing).read_feed(DETECTION_FEED)
+    windows = open_windows(study.region_table(spark), files, study.observation_period())
+    _show(windows.groupBy("region", "status").count(), "region", "status")
+
+
 def run(spark: SparkSession, study: Study) -> None:
     """Fetch what is missing, land it, rebuild the joined table and publish it to the database."""
     job = _run_of(spark, study)
@@ -49,7 +59,14 @@ def analyse(spark: SparkSession, study: Study) -> None:
     _show(report.importances, "rank")
 
 
-STUDY_COMMANDS = {command.__name__: command for command in (run, load, audit, analyse)}
+def snapshot(spark: SparkSession, study: Study) -> None:
+    """Write the landed files and the joined table as the input tables of the ready-made queries."""
+    job = _run_of(spark, study)
+    tables = write_input_tables(job.folder, job.regions, job.table.read(), study.snapshot)
+    _show(rows_by_region(tables.detections()), "region")
+
+
+STUDY_COMMANDS = {command.__name__: command for command in (missing, run, load, audit, analyse, snapshot)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -59,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cindergrid").setLevel(logging.INFO)
     if options.command == "queries":
         for name, query in all_queries().items():
-            print(f"{name:28} {query.__doc__.splitlines()[0]}")
+            print(f"{name:30} {query.__doc__.splitlines()[0]}")
     elif options.command == "query":
         result = all_queries()[options.name](build_session(options.master), options.tables)
         if options.output:

@@ -26,6 +26,7 @@ class Study:
     landing: str
     table: str
     report: str
+    snapshot: str
     regions: dict
     period: dict = field(default_factory=dict)
     services: dict = field(default_factory=dict, repr=False)

@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_NAMES = 200_000
+# A broadcast row holds a name and a few numbers, so this many take some tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 
 
 def computed_once(frame: DataFrame, *names: str) -> DataFrame:
@@ -31,6 +33,11 @@ def shuffled(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a join side to be broadcast if its rows prove few enough, and otherwise to be shuffled."""
+    return F.broadcast(frame) if frame.offset(MAX_BROADCAST_ROWS).isEmpty() else shuffled(frame)
+
+
 def distinct_names(frame: DataFrame, name: Column | str) -> list:
     """The sorted distinct values of a column that names folders or models, such as regions or months.
 

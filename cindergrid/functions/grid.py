@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELLS_PER_DEGREE = 4
+# Fine squares of about 870 metres, small enough to single out one vent or flare.
+SITES_PER_DEGREE = 128
 
 # Coordinates get no range check. From 2**52 on, every double is a whole number and so a cell of its
 # own. Such cells are numbered by exponent and mantissa, from 2**61 on, to keep them within a bigint.
@@ -23,7 +25,7 @@ def round_half_away(value: Column) -> Column:
     return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) * 0.5).otherwise(nearest)
 
 
-def round_down(value: Column, step: float) -> Column:
+def round_down(value: Column, step: float | Column) -> Column:
     """The greatest multiple of ``step`` that isn't above ``value``, as a double."""
     nearest = F.rint(value / step) * step
     return F.when(nearest > value, nearest - step).otherwise(nearest) + 0.0

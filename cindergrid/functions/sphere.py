@@ -18,7 +18,15 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     """The distance in metres between two points, by the haversine formula."""
     north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
     east = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.sin(F.radians(lon_b - lon_a) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.abs(north + east), F.lit(1.0))))
+    # Between antipodes, rounding can take the sine beyond 1.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(F.abs(north + east))), F.lit(math.pi / 2))
+
+
+def bearing(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The direction in which the shortest way from a to b sets out, in degrees east of north."""
+    lat_a, lat_b, turn = F.radians(lat_a), F.radians(lat_b), F.radians(lon_b - lon_a)
+    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * F.cos(lat_b) * F.cos(turn)
+    return F.degrees(F.atan2(F.cos(lat_b) * F.sin(turn), north))
 
 
 def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:
@@ -28,6 +36,11 @@ def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:
     return {"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": EARTH_RADIUS_M * F.sin(lat)}
 
 
+def geographic(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    """The latitude and longitude in whose direction a point of ``cartesian_m`` lies."""
+    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+
+
 def chord_m(distance_m: float) -> float:
     """The length of the straight line between two points that are ``distance_m`` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / EARTH_RADIUS_M, math.pi) / 2)

@@ -2,13 +2,11 @@
 
 import datetime as dt
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.models.features import FIRST_TEST_DAY, feature_values, feature_vector, split_by_day, training_set
-from cindergrid.models.forest import SMALL_FOREST, ForestSettings
+from cindergrid.models.features import FIRST_TEST_DAY, split_by_day
+from cindergrid.models.forest import SMALL_FOREST, Forest, ForestSettings
 from cindergrid.workspace import checkpoint
 
 
@@ -18,21 +16,34 @@ def predict_burning(
     """The weather days from ``first_test_day`` on, with the ``probability`` that they are ``burned``.
 
     A forest learns it from the earlier days. It only compares values with thresholds, so the impossible
-    readings that archives contain can't bend it as they would a linear model.
+    readings that archives contain can't bend it as they would a linear model. It regresses on labels of 0
+    and 1: Spark's classification trees merge leaves of the same majority, and most days are quiet in any weather.
     """
     training, test = split_by_day(checkpoint(days), first_test_day)
-    rows, burned = training.agg(F.count("*"), F.count_if("burned")).first()
-    if burned in (0, rows):
-        return test.withColumn("probability", F.lit(burned / max(rows, 1)))
-
-    classifier = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
+    if training.isEmpty():
+        return test.withColumn("probability", F.lit(0.0))
+    forest = Forest.fit(training, settings, label="burned")
+    return forest.predict(test, "probability")
+
+
+def calibration(predicted: DataFrame) -> DataFrame:
+    """Per whole percent of predicted ``probability``, how often the cell really ``burned``.
+
+    ``hit_rate`` and ``false_alarm_rate`` are the shares of burning and of quiet days that a warning from that
+    percent on would cover. They are the points of the ROC curve.
+    """
+    # The windows see at most 101 rows.
+    from_here = Window.orderBy(F.desc("percent"))
+    everywhere = from_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days, fire_days = F.col("weather_days"), F.col("fire_days")
+    warned = {"hit_rate": F.sum(fire_days), "false_alarm_rate": F.sum(days - fire_days)}
+    return (
+        predicted.groupBy(F.floor(F.col("probability") * 100).cast("int").alias("percent"))
+        .agg(
+            F.count("*").alias("weather_days"),
+            F.count_if("burned").alias("fire_days"),
+            F.avg("probability").alias("mean_probability"),
+        )
+        .withColumn("fire_rate", fire_days / days)
+        .withColumns({name: F.try_divide(n.over(from_here), n.over(everywhere)) for name, n in warned.items()})
     )
-    examples = training.select(*feature_values(), F.col("burned").cast("double").alias("label"))
-    with training_set(examples, rows) as ready:
-        model = classifier.fit(ready)
-    scored = model.transform(test.withColumn("features", feature_vector()))
-    return scored.select(*days.columns, vector_to_array("probability")[1].alias("probability"))

@@ -34,6 +34,12 @@ def feature_vector() -> Column:
     return array_to_vector(F.array(*feature_values()))
 
 
+def vector_with(values: Column, place: Column, value: Column) -> Column:
+    """An array of ``feature_values`` as a vector, with another ``value`` at one ``place``."""
+    places = range(len(WEATHER_VALUES))
+    return array_to_vector(F.array(*[F.when(place == own, value).otherwise(values[own]) for own in places]))
+
+
 def labelled(joined: DataFrame) -> DataFrame:
     """The rows that have a fire radiative power to learn from."""
     return joined.where(F.col(LABEL).isNotNull())

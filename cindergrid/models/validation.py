@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cindergrid.columns import GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.frames import distinct_names, small_frame
-from cindergrid.models.features import FIRST_TEST_DAY, LABEL, feature_values, labelled, split_by_day
-from cindergrid.models.forest import FULL_FOREST, SMALL_FOREST, ForestSettings, PowerForest
+from cindergrid.models.features import FIRST_TEST_DAY, LABEL, feature_values, labelled, split_by_day, vector_with
+from cindergrid.models.forest import FULL_FOREST, SMALL_FOREST, Forest, ForestSettings
 from cindergrid.operators.ranking import with_running_count
 from cindergrid.parallel import side_by_side
 from cindergrid.workspace import checkpoint
@@ -36,7 +36,7 @@ def predict_later_years(
 ) -> DataFrame:
     """The labelled rows from ``first_test_day`` on, with the prediction of a forest trained on those before."""
     training, test = split_by_day(labelled(joined), first_test_day)
-    forest = PowerForest.fit(training, settings)
+    forest = Forest.fit(training, settings)
     baseline = F.lit(forest.labels.mean).alias("baseline_frp")
     return forest.predict(test).select(*GRID_CELL_DAY, LABEL, baseline, "predicted_frp")
 
@@ -58,7 +58,7 @@ def cross_validate_depth(
         training_rows, test_rows = sum(sizes) - sizes[fold], sizes[fold]
         if training_rows == 0 or test_rows == 0:
             return FoldScore(depth, fold, training_rows, test_rows)
-        forest = PowerForest.fit(examples.where(~in_fold[fold]), replace(settings, max_depth=depth))
+        forest = Forest.fit(examples.where(~in_fold[fold]), replace(settings, max_depth=depth))
         errors = forest.predict(examples.where(in_fold[fold])).agg(
             F.avg(_error(F.lit(forest.labels.mean))), F.avg(_error(F.col("predicted_frp")))
         )
@@ -83,9 +83,9 @@ def permute_features(
 ) -> DataFrame:
     """Per feature, how much the error on later years rises when its values are shuffled among those rows."""
     training, test = split_by_day(labelled(joined), first_test_day)
-    forest = PowerForest.fit(training, settings)
+    forest = Forest.fit(training, settings)
     examples = test.select(LABEL, F.array(*feature_values()).alias("own"))
-    unshuffled = forest.predict(with_random_partner(examples, "own", settings.seed), array_to_vector("own"))
+    unshuffled = forest.predict(with_random_partner(examples, "own", settings.seed), features=array_to_vector("own"))
     trials = unshuffled.select(
         LABEL,
         "own",
@@ -93,9 +93,8 @@ def permute_features(
         _error(F.col("predicted_frp")).alias("model_error"),
         F.posexplode(F.lit(WEATHER_VALUES)).alias("place", "feature"),
     )
-    mixed = F.transform("own", lambda value, place: F.when(place == F.col("place"), F.get("partner", place)).otherwise(value))
     return (
-        forest.predict(trials, array_to_vector(mixed))
+        forest.predict(trials, features=vector_with(F.col("own"), F.col("place"), F.get("partner", "place")))
         .groupBy("feature")
         .agg(
             F.count("*").alias("test_rows"),

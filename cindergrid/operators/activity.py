@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES
-from cindergrid.functions.grid import in_degrees, snap
+from cindergrid.functions.grid import SITES_PER_DEGREE, in_degrees, snap
 from cindergrid.operators.detections import fire_measures, summed_measures
 from cindergrid.operators.neighbours import join_neighbours
 from cindergrid.operators.skew import join_groups
+from cindergrid.plans.period import COMPLETE_YEARS
 from cindergrid.workspace import checkpoint
 
-# Fine squares of about 870 metres, small enough to single out one vent or flare.
-SITES_PER_DEGREE = 128
 SEASON_MARKS_PERCENT = {"onset_date": 10, "middle_date": 50, "end_date": 90}
 
 
@@ -129,17 +128,17 @@ def time_seasons(located: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def fire_day_trends(fires: DataFrame, first_year: int = 2013, last_year: int = 2024) -> DataFrame:
+def fire_day_trends(fires: DataFrame, years: range = COMPLETE_YEARS) -> DataFrame:
     """Per cell, the least-squares trend of its yearly number of fire days.
 
     Measured from the middle of the period, a quiet year adds nothing to the slope, so it needs no row.
     """
-    middle = (first_year + last_year) / 2
-    spread = sum((year - middle) ** 2 for year in range(first_year, last_year + 1))
+    middle = (years[0] + years[-1]) / 2
+    spread = sum((year - middle) ** 2 for year in years)
     slope = F.try_divide(F.sum((F.col("year") - middle) * F.col("days")), F.lit(spread))
     trends = (
         fires.withColumn("year", F.year("date"))
-        .where(F.col("year").between(first_year, last_year))
+        .where(F.col("year").between(years[0], years[-1]))
         .groupBy(*CELL, "year")
         .agg(F.count("*").alias("days"))
         .groupBy(CELL)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.arrays import least_linked
 from cindergrid.frames import shuffled
 from cindergrid.workspace import checkpoint
 
@@ -48,21 +49,6 @@ def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def least_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Within one task: for each of ``count`` items, the least one that the links (a, b) connect it to.
-
-    This is union-find on arrays. Each root is hung under the least root next to it, and the trees are flattened.
-    """
-    root, ends = np.arange(count), np.stack([a, b])
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, flatter := root[root]):
-            root = flatter
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return root
-
-
 def _gathered(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put edges with equal ``columns`` next to each other. Rebalancing splits a hot value among tasks."""
     return edges.hint("rebalance", *columns).sortWithinPartitions(*columns)

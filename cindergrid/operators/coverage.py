@@ -38,7 +38,8 @@ def account_for_detections(detections: DataFrame, archives: DataFrame, regions:
         "matched": F.col("matched"),
     }
     return (
-        cells.unionByName(regions.select("region"), allowMissingColumns=True)
+        cells.where(F.col("hits") > 0)
+        .unionByName(regions.select("region"), allowMissingColumns=True)
         .groupBy("region")
         .agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in classes.items()])
         .withColumn("matched_share", F.try_divide("matched", "detection_count"))

@@ -138,7 +138,8 @@ def _next_fine_fuel_code(code, heat, humidity, wind, rain):
     moisture = np.minimum(moisture + soaked + 0.0015 * np.maximum(moisture - 150, 0) ** 2 * np.sqrt(net_rain), 250)
 
     chill, mist = 0.18 * (21.1 - heat) * (1 - np.exp(-0.115 * humidity)), np.exp((humidity - 100) / 10)
-    balance = np.clip(moisture, 0.618 * humidity**0.753 + 10 * mist + chill, 0.942 * humidity**0.679 + 11 * mist + chill)
+    when_wetting, when_drying = 0.618 * humidity**0.753 + 10 * mist, 0.942 * humidity**0.679 + 11 * mist
+    balance = np.clip(moisture, when_wetting + chill, when_drying + chill)
     resistance = np.where(moisture > balance, humidity, 100 - humidity) / 100
     rate = 0.424 * (1 - resistance**1.7) + 0.0694 * np.sqrt(wind) * (1 - resistance**8)
     moisture = balance + (moisture - balance) * 10 ** (-rate * 0.581 * np.exp(0.0365 * heat))

@@ -1,13 +1,14 @@
 """Fire events: burning cell-days that touch in space and time, however long the chain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, WEATHER_VALUES
+from cindergrid.columns import CELL, CELL_DAY, WEATHER_VALUES
 from cindergrid.frames import shuffled
 from cindergrid.functions.grid import cell_degrees
+from cindergrid.functions.sphere import bearing, cartesian_m, geographic, great_circle_m, on_globe
 from cindergrid.operators.components import connected_components, with_component
-from cindergrid.operators.detections import summed_measures
+from cindergrid.operators.detections import fire_measures, summed_measures
 from cindergrid.operators.neighbours import join_neighbours
 from cindergrid.workspace import checkpoint
 
@@ -34,42 +35,72 @@ def label_events(fires: DataFrame) -> DataFrame:
 
 def summarise_events(labelled: DataFrame) -> DataFrame:
     """One row per ``event`` of ``label_events``, with its name, duration, extent and fire measures."""
-    events = labelled.groupBy("event", "region").agg(
-        F.min(F.struct("date", "cell_y", "cell_x")).alias("origin"),
-        F.max("date").alias("end_date"),
-        F.count_distinct(*CELL).alias("cell_count"),
-        F.count("*").alias("cell_day_count"),
+    cells = labelled.groupBy("event", *CELL).agg(
+        F.min("date").alias("date"), F.max("date").alias("end_date"), F.count("*").alias("days"), *summed_measures()
+    )
+    events = cells.groupBy("event", "region").agg(
+        _least_cell_day(),
+        F.max("end_date").alias("end_date"),
+        F.count("*").alias("cell_count"),
+        F.sum("days").alias("cell_day_count"),
+        *summed_measures(),
+    )
+    return _named(events)
+
+
+def follow_events(fires: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each event day by day: its burning cells, how many of them are new to it, and their mean weather."""
+    is_new = F.col("date") == F.min("date").over(Window.partitionBy("event", *CELL))
+    days = _event_days(
+        label_events(fires.join(shuffled(weather), CELL_DAY, "left")).withColumn("is_new", is_new),
+        F.count("*").alias("burning_cells"),
+        F.count_if("is_new").alias("new_cells"),
         *summed_measures(),
+        *[F.avg(name).alias(name) for name in WEATHER_VALUES],
+    )
+    return days.drop("event")
+
+
+def track_centres(located: DataFrame) -> DataFrame:
+    """Each event's centre day by day, with how far it has moved since the day before and on what bearing.
+
+    Positions are averaged in space, so a fire around a pole has its centre there. Detections off the
+    globe are left out.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    position = cartesian_m(latitude, longitude)
+    summed = [F.sum(axis).alias(axis) for axis in position]
+    points = located.where(on_globe(latitude, longitude)).withColumns(position)
+    fires = points.groupBy(CELL_DAY).agg(*fire_measures(), *summed)
+    lat, lon = geographic(*map(F.col, position))
+    centre = {"centre_lat": lat, "centre_lon": lon}
+    days = _event_days(label_events(fires), *summed_measures(), *summed).withColumns(centre)
+
+    way = [*[F.lag(name).over(Window.partitionBy("event").orderBy("date")) for name in centre], *map(F.col, centre)]
+    return (
+        days.withColumn("moved_m", F.round(great_circle_m(*way)).cast("int"))
+        .withColumn("bearing", F.when(F.col("moved_m") > 0, F.pmod(F.round(bearing(*way)), 360).cast("int")))
+        .drop("event", *position)
     )
+
+
+def _event_days(labelled: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by named event and day. However large an event is, it has no more days than the record."""
+    days = labelled.groupBy("event", "region", "date").agg(_least_cell_day(), *aggregates)
+    return _named(days.withColumn("origin", F.first("origin").over(Window.partitionBy("event").orderBy("date"))))
+
+
+def _least_cell_day() -> Column:
+    return F.min(F.struct("date", "cell_y", "cell_x")).alias("origin")
+
+
+def _named(events: DataFrame) -> DataFrame:
+    """Put the event's name in the place of its ``origin``."""
     return events.select(
         "event",
         "region",
         F.col("origin.date").alias("start_date"),
         cell_degrees(F.col("origin.cell_y")).alias("origin_lat"),
         cell_degrees(F.col("origin.cell_x")).alias("origin_lon"),
-        "end_date",
-        "cell_count",
-        "cell_day_count",
-        *FIRE_MEASURES,
-    )
-
-
-def follow_events(fires: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each event day by day: its burning cells, how many of them are new to it, and their mean weather.
-
-    An event may be of any size, but it is only ever held as one cell's days or as one row per day.
-    """
-    labelled = checkpoint(label_events(fires))
-    days = (
-        labelled.withColumn("is_new", F.col("date") == F.min("date").over(Window.partitionBy("event", *CELL)))
-        .join(shuffled(weather), CELL_DAY, "left")
-        .groupBy("event", "date")
-        .agg(
-            F.count("*").alias("burning_cells"),
-            F.count_if("is_new").alias("new_cells"),
-            *summed_measures(),
-            *[F.avg(name).alias(name) for name in WEATHER_VALUES],
-        )
+        *events.drop("event", "region", "origin").columns,
     )
-    names = summarise_events(labelled).select("event", *EVENT_NAME)
-    return names.join(shuffled(days), "event").drop("event")

@@ -65,7 +65,7 @@ def _in_tiles(cell_days: DataFrame, tile_bits: int, margin: int) -> DataFrame:
     """A copy of each row for every tile that sees it, with how many cells outside of that tile it lies."""
 
     def tiles(cell: str) -> Column:
-        return each_between(F.shiftright(F.col(cell) - margin, tile_bits), F.shiftright(F.col(cell) + margin, tile_bits))
+        return each_between(*[F.shiftright(F.col(cell) + step, tile_bits) for step in (-margin, margin)])
 
     def outside(cell: str, tile: str) -> Column:
         within = F.col(cell) - F.shiftleft(tile, tile_bits)

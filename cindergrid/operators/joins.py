@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, JOINED_COLUMNS, WEATHER_VALUES
-from cindergrid.frames import computed_once, shuffled
+from cindergrid.frames import broadcast_if_small, computed_once, shuffled
 from cindergrid.functions.grid import each_between, in_degrees, with_cell
 from cindergrid.functions.text import minute_of_day
 from cindergrid.operators.detections import fire_measures, summed_measures, usable_detections
@@ -66,7 +66,7 @@ def join_local_days(detections: DataFrame, archives: DataFrame) -> DataFrame:
 
 def join_region_centres(fires: DataFrame, archives: DataFrame, regions: DataFrame) -> DataFrame:
     """Each region's daily fire activity, in any cell, against the weather at its centre; quiet days too."""
-    centres = with_cell(regions, "lat", "lon").select(CELL)
+    centres = broadcast_if_small(with_cell(regions, "lat", "lon").select(CELL))
     centre_weather = winning_weather(with_cell(archives).join(centres, CELL, "left_semi"))
     activity = fires.groupBy("region", "date").agg(*summed_measures(), F.count("*").alias("cell_count"))
     return (

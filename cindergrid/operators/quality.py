@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import ARRIVAL_ORDER, DETECTION_FIELDS, HIT_FIELDS
+from cindergrid.frames import broadcast_if_small
 from cindergrid.functions.sphere import on_globe
 from cindergrid.functions.text import finite_decimal, valid_day
 from cindergrid.operators.detections import type_detections
@@ -34,7 +35,7 @@ def classify_detections(detections: DataFrame, regions: DataFrame, window_days:
         .otherwise("ok")
     )
     return (
-        typed.join(boxes, "region", "left")
+        typed.join(broadcast_if_small(boxes), "region", "left")
         .withColumn("status", status)
         .withColumn("raw", F.when(F.col("status") != "ok", F.col("raw")))
         .drop("is_configured", *BOX_EDGES)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.frames import computed_once
+from cindergrid.frames import broadcast_if_small, computed_once
 from cindergrid.functions.grid import each_between
 from cindergrid.functions.statistics import clamp
 from cindergrid.functions.text import finite_decimal
@@ -17,11 +17,8 @@ TILE_DEGREES = 10
 def region_boxes(regions: DataFrame) -> DataFrame:
     """Each region with the edges of its box. A box that isn't four numbers has null edges."""
     parts = F.split("bbox", ",")
-    edges = [
-        F.when(F.size(parts) == len(BOX_EDGES), finite_decimal(F.get(parts, place))).alias(name)
-        for place, name in enumerate(BOX_EDGES)
-    ]
-    return regions.select("region", *edges)
+    numbers = F.when(F.size(parts) == len(BOX_EDGES), F.transform(parts, finite_decimal))
+    return regions.select("region", *[numbers[place].alias(name) for place, name in enumerate(BOX_EDGES)])
 
 
 def inside_box() -> Column:
@@ -46,7 +43,7 @@ def assign_regions(detections: DataFrame, regions: DataFrame) -> DataFrame:
     coordinates = ["latitude", "longitude"]
     points = computed_once(type_detections(detections), *coordinates).dropna(subset=coordinates)
     same_tile = (_tile("latitude") == F.col("tile_y")) & (_tile("longitude") == F.col("tile_x"))
-    return points.join(boxes, same_tile & inside_box(), "left").select(
+    return points.join(broadcast_if_small(boxes), same_tile & inside_box(), "left").select(
         "detection_id",
         "box_region",
         F.col("region").alias("filed_region"),

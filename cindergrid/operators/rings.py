@@ -5,13 +5,12 @@ east, north, west and south, always with the pixel on the left. Corners are numb
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cindergrid.operators.components import least_linked
+from cindergrid.arrays import least_linked, runs_of_size
 
 _ROW = 2**19
 _PLANE = _ROW**2
@@ -57,12 +56,6 @@ def draw_stages(
         yield np.unique(at_stage), _listed(polygons.take(copied[order]), at_stage[order], "MULTIPOLYGON")
 
 
-def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of items, none empty of content, that exceed ``limit`` by one item at most."""
-    starts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum(), limit), "right")
-    return pairwise([*np.unique(starts).tolist(), len(sizes)])
-
-
 def _trace(sides: np.ndarray, pixels_per_degree: int) -> tuple[pa.Array, np.ndarray]:
     """The polygons that sorted sides enclose, with islands as holes, and the number of each one's plane."""
     corner, direction = np.divmod(sides, 4)

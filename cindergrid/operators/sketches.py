@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL
-from cindergrid.functions.grid import in_degrees, snap
+from cindergrid.functions.grid import SITES_PER_DEGREE, in_degrees, snap
 from cindergrid.functions.text import finite_decimal
-from cindergrid.operators.activity import SITES_PER_DEGREE
 from cindergrid.workspace import checkpoint
 
 # 2**14 registers take at most 16 kB and have a standard error of 0.8%.

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.frames import shuffled
+from cindergrid.frames import MAX_BROADCAST_ROWS, shuffled
 from cindergrid.functions.grid import each_between
 from cindergrid.workspace import checkpoint
 
-# A group's row holds a few numbers, so this many take some tens of megabytes.
-MAX_BROADCAST_GROUPS = 250_000
 ROWS_PER_SALT = 100_000
 # Any group after the largest 10,000 holds less than a ten-thousandth of the rows, and is joined unsalted.
 MAX_SALTED_GROUPS = 10_000
@@ -23,7 +21,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     Otherwise both sides are shuffled, with each hot group salted in proportion to its size.
     """
     groups = checkpoint(groups)
-    if groups.count() <= MAX_BROADCAST_GROUPS:
+    if groups.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), list(keys))
 
     salts = F.col("salts")

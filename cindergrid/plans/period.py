@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 FIRST_DAY = dt.date(2013, 1, 1)
 LAST_DAY = dt.date(2025, 3, 31)
 WINDOW_DAYS = 5
+COMPLETE_YEARS = range(FIRST_DAY.year, LAST_DAY.year)
 
 
 @dataclass(frozen=True)

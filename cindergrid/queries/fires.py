@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cindergrid.operators import activity, ignitions, sketches
+from cindergrid.operators import activity, ignitions, recurrence, sketches
 from cindergrid.operators.clusters import cluster_detections
 from cindergrid.operators.detections import burning_cell_days, usable_detections
-from cindergrid.operators.events import follow_events, label_events, summarise_events
+from cindergrid.operators.events import follow_events, label_events, summarise_events, track_centres
 from cindergrid.operators.outlines import daily_outlines
 from cindergrid.operators.weather import winning_weather
 from cindergrid.queries import sql
@@ -119,6 +119,57 @@ YEARLY_CELL_TREND_SQL = f"""
 """
 
 
+def reburn_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many years the same ground burns again in each region."""
+    return recurrence.count_reburns(_located(spark, data_dir))
+
+
+REBURN_INTERVALS_SQL = f"""
+    WITH {sql.FIRES},
+    gaps AS (
+        SELECT region, date - lag(date) OVER (square ORDER BY date) AS gap FROM usable
+        WINDOW square AS (PARTITION BY region, {sql.snap("latitude", 128)}, {sql.snap("longitude", 128)})
+    )
+    SELECT region, floor(gap / 365.25)::INTEGER AS interval_years, count(*) AS reburns, avg(gap) AS mean_gap_days,
+        count(*) / sum(count(*)) OVER (PARTITION BY region) AS share_of_reburns
+    FROM gaps WHERE gap >= 90 GROUP BY region, interval_years
+"""
+
+
+def fire_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How significantly fire days gather around each cell, compared with the rest of its region's box."""
+    return recurrence.score_hot_spots(_fires(spark, data_dir), InputTables(spark, data_dir).regions())
+
+
+FIRE_HOT_SPOTS_SQL = f"""
+    WITH {sql.FIRES},
+    box_cells AS (
+        SELECT region, grid_lat,
+            unnest(generate_series(round(min_lon * 4)::BIGINT, round(max_lon * 4)::BIGINT)) / 4 AS grid_lon
+        FROM (
+            SELECT *, unnest(generate_series(round(min_lat * 4)::BIGINT, round(max_lat * 4)::BIGINT)) / 4 AS grid_lat
+            FROM ({sql.REGION_BOXES})
+        )
+    ),
+    cells AS (
+        SELECT {sql.CELL}, count(date) AS fire_days, count(*) OVER box AS n, avg(count(date)) OVER box AS mean,
+            stddev_pop(count(date)) OVER box AS deviation
+        FROM box_cells LEFT JOIN fires USING ({sql.CELL}) GROUP BY {sql.CELL} WINDOW box AS (PARTITION BY region)
+    ),
+    around AS (
+        SELECT {sql.CELL}, sum(fire_days)::BIGINT AS nearby_fire_days, count(*) AS w
+        FROM (
+            SELECT * REPLACE (grid_lat + (step // 3 - 1) / 4 AS grid_lat, grid_lon + (step % 3 - 1) / 4 AS grid_lon)
+            FROM (SELECT *, unnest(range(9)) AS step FROM cells)
+        )
+        GROUP BY ALL
+    )
+    SELECT {sql.CELL}, fire_days, nearby_fire_days,
+        (nearby_fire_days - w * mean) / nullif(deviation * sqrt(w * (n - w) / nullif(n - 1, 0)), 0) AS z_score
+    FROM cells JOIN around USING ({sql.CELL}) WHERE fire_days > 0
+"""
+
+
 def fire_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burning cell-days that touch in space and time, as events with their duration, extent and power."""
     return summarise_events(label_events(_fires(spark, data_dir))).drop("event")
@@ -129,6 +180,11 @@ def fire_event_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_events(_fires(spark, data_dir), winning_weather(InputTables(spark, data_dir).archives()))
 
 
+def fire_event_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and in which direction the centre of each fire event moves from day to day."""
+    return track_centres(_located(spark, data_dir))
+
+
 def trace_ignitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each burning cell-day, the earliest ignition from which it could have spread."""
     return ignitions.trace_ignitions(_fires(spark, data_dir))

@@ -8,7 +8,7 @@ from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators import joins, nearby
 from cindergrid.operators.detections import burning_cell_days, locate_detections, snap_detections, total_by_cell_day
 from cindergrid.operators.quality import trusted_vegetation_hits
-from cindergrid.operators.regions import BOX_EDGES, assign_regions
+from cindergrid.operators.regions import assign_regions
 from cindergrid.operators.weather import unnest_daily, winning_weather
 from cindergrid.queries import sql
 from cindergrid.sources.tables import InputTables
@@ -77,16 +77,12 @@ def region_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_regions(tables.detections(), tables.regions())
 
 
-REGION_BOXES_SQL = f"""
-    SELECT region, {", ".join(f"{sql.decimal(f'edges[{n}]')} AS {name}" for n, name in enumerate(BOX_EDGES, 1))}
-    FROM (SELECT region, string_split(bbox, ',') AS edges FROM study_regions) WHERE len(edges) = 4
-"""
 REGION_ASSIGN_SQL = f"""
     WITH {sql.FIRES}
     SELECT detection_id, box.region AS box_region, located.region AS filed_region,
         box.region IS NOT DISTINCT FROM located.region AS same_region
     FROM located
-    LEFT JOIN ({REGION_BOXES_SQL}) AS box
+    LEFT JOIN ({sql.REGION_BOXES}) AS box
         ON latitude BETWEEN min_lat AND max_lat AND longitude BETWEEN min_lon AND max_lon
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 """
@@ -98,25 +94,47 @@ def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby.join_nearest(burning_cell_days(tables.detections()), winning_weather(tables.archives()))
 
 
-NEAREST_WEATHER_JOIN_SQL = f"""
-    WITH {sql.FIRES}, {sql.WINNERS},
-    candidates AS (
+_WEATHER_IN_REACH = f"""
+    {sql.FIRES}, {sql.WINNERS},
+    in_reach AS (
         SELECT region, f.grid_lat, f.grid_lon, date, w.grid_lat AS weather_lat, w.grid_lon AS weather_lon,
             round(2 * 6371000 * asin(sqrt(least(1, abs(
                 pow(sin(radians(w.grid_lat - f.grid_lat) / 2), 2)
-                + cos(radians(f.grid_lat)) * cos(radians(w.grid_lat)) * pow(sin(radians(w.grid_lon - f.grid_lon) / 2), 2)
+                + pow(sin(radians(w.grid_lon - f.grid_lon) / 2), 2)
+                    * cos(radians(f.grid_lat)) * cos(radians(w.grid_lat))
             )))))::INTEGER AS distance_m,
             {sql.VALUES}
         FROM fires AS f JOIN winners AS w USING (region, date)
         WHERE abs(f.grid_lat) <= 90 AND abs(f.grid_lon) <= 180 AND abs(w.grid_lat) <= 90 AND abs(w.grid_lon) <= 180
-    )
+            AND distance_m <= 50000
+    )"""
+NEAREST_WEATHER_JOIN_SQL = f"""
+    WITH {_WEATHER_IN_REACH}
     SELECT * EXCLUDE (total_frp) FROM fires LEFT JOIN (
-        FROM candidates WHERE distance_m <= 50000
+        FROM in_reach
         QUALIFY row_number() OVER (PARTITION BY {sql.CELL_DAY} ORDER BY distance_m, weather_lat, weather_lon) = 1
     ) USING ({sql.CELL_DAY})
 """
 
 
+def interpolated_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every burning cell-day with its own weather, or else a distance-weighted mean of that within 50 km."""
+    tables = InputTables(spark, data_dir)
+    return nearby.join_interpolated(burning_cell_days(tables.detections()), winning_weather(tables.archives()))
+
+
+_INTERPOLATED_VALUES = ", ".join(
+    f"coalesce(avg({name}) FILTER (distance_m = 0), sum({name} * weight) / sum(weight) FILTER ({name} NOTNULL)) {name}"
+    for name in WEATHER_VALUES
+)
+INTERPOLATED_WEATHER_JOIN_SQL = f"""
+    WITH {_WEATHER_IN_REACH}
+    SELECT {sql.CELL_DAY}, detection_count, count(distance_m) AS weather_cells, {_INTERPOLATED_VALUES}
+    FROM fires LEFT JOIN (SELECT *, pow(nullif(distance_m, 0), -2) AS weight FROM in_reach) USING ({sql.CELL_DAY})
+    GROUP BY ALL
+"""
+
+
 def local_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join by the local day that the weather uses, and how many detections that moves to another day."""
     tables = InputTables(spark, data_dir)
@@ -133,7 +151,7 @@ LOCAL_DAY_JOIN_SQL = f"""
     SELECT {sql.CELL_DAY}, {sql.MEASURES}, count(*) FILTER (utc_date <> date) AS shifted_count, {sql.VALUES}
     FROM timed JOIN winners USING ({sql.CELL})
     WHERE clock // 100 < 24 AND clock % 100 < 60
-        AND date = utc_date + floor((clock // 100 * 3600 + clock % 100 * 60 + coalesce(utc_offset_seconds, 0)) / 86400)::INTEGER
+        AND date - utc_date = floor((clock // 100 * 3600 + clock % 100 * 60 + coalesce(utc_offset_seconds, 0)) / 86400)
     GROUP BY ALL
 """
 

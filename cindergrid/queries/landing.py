@@ -79,7 +79,8 @@ WEATHER_BACKFILL_PLAN_SQL = f"""
         ANTI JOIN weather USING ({sql.CELL_DAY})
         GROUP BY ALL
     )
-    SELECT *, row_number() OVER (PARTITION BY region ORDER BY detection_count DESC, year, grid_lat, grid_lon) AS priority
+    SELECT *,
+        row_number() OVER (PARTITION BY region ORDER BY detection_count DESC, year, grid_lat, grid_lon) AS priority
     FROM requests
 """
 
@@ -145,7 +146,7 @@ def repair_bad_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.repair(landing.restore(tables.landed(), new_folder(spark, "landing")), tables.responses())
 
 
-_IS_GOOD = f"(CASE WHEN {sql.IS_DETECTION_KEY} THEN {sql.HAS_HEADER} WHEN {sql.IS_WEATHER_KEY} THEN {sql.HAS_DAILY} END)"
+_IS_GOOD = f"CASE WHEN {sql.IS_DETECTION_KEY} THEN {sql.HAS_HEADER} WHEN {sql.IS_WEATHER_KEY} THEN {sql.HAS_DAILY} END"
 REPAIR_BAD_OBJECTS_SQL = f"""
     SELECT object_key, response_id IS NOT NULL AS repaired, response_id,
         strlen(coalesce(new.body, old.body)) AS size_bytes, sha256(coalesce(new.body, old.body)) AS sha256

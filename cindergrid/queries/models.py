@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.functions.grid import in_degrees
 from cindergrid.jobs import analysis
-from cindergrid.models import forest, validation
-from cindergrid.models.classifier import predict_burning
+from cindergrid.models import classifier, diagnostics, forest, validation
 from cindergrid.models.linear import fit_least_squares
 from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.joins import mark_burned
 from cindergrid.operators.weather import winning_weather
+from cindergrid.queries import sql
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import new_folder
 
@@ -43,7 +43,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest, then let the saved one score every cell-day that has weather."""
     tables, model_path = InputTables(spark, data_dir), new_folder(spark, "forest")
-    forest.PowerForest.fit(tables.history()).save(spark, model_path)
+    forest.Forest.fit(tables.history()).save(spark, model_path)
     return analysis.score_weather(tables.archives(), model_path, new_folder(spark, "scores"))
 
 
@@ -56,7 +56,43 @@ def fire_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weather day from 2023 on, whether its cell burned and how likely the earlier days made that."""
     tables = InputTables(spark, data_dir)
     days = mark_burned(winning_weather(tables.archives()), burning_cell_days(tables.detections()))
-    return in_degrees(predict_burning(days).select(*CELL_DAY, "burned", "probability"))
+    return in_degrees(classifier.predict_burning(days).select(*CELL_DAY, "burned", "probability"))
+
+
+def fire_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classifier's probabilities come true, and what a warning at each of them would catch."""
+    return classifier.calibration(fire_day_classifier(spark, data_dir))
+
+
+def weather_effect_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in its range each weather value raises or lowers the forest's prediction, and by how much."""
+    return diagnostics.effect_curves(InputTables(spark, data_dir).history())
+
+
+def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's weather since 2023 has moved from that which the models are trained on."""
+    return diagnostics.measure_drift(InputTables(spark, data_dir).history())
+
+
+WEATHER_DRIFT_SQL = f"""
+    WITH stacked AS (
+        SELECT region, date >= '2023-01-01' AS is_later, {sql.each_value()}, unnest([5, 5, 1, 5, 10]) AS width
+        FROM cell_day_history
+    ),
+    sides AS (
+        SELECT region, variable, count(*) FILTER (NOT is_later) AS earlier_rows,
+            count(*) FILTER (is_later) AS later_rows, avg(value) FILTER (NOT is_later) AS earlier_mean,
+            avg(value) FILTER (is_later) AS later_mean
+        FROM stacked GROUP BY ALL
+    ),
+    bands AS (
+        SELECT region, variable, sum(1 / CASE WHEN is_later THEN later_rows ELSE -earlier_rows END) AS gain
+        FROM stacked JOIN sides USING (region, variable) WHERE earlier_rows > 0 AND later_rows > 0
+        GROUP BY region, variable, floor(value / width)
+    )
+    FROM sides
+    LEFT JOIN (SELECT region, variable, sum(abs(gain)) / 2 AS shift FROM bands GROUP BY ALL) USING (region, variable)
+"""
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

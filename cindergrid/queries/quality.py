@@ -9,7 +9,6 @@ from cindergrid.operators.coverage import account_for_detections, reconcile
 from cindergrid.operators.quality import count_by_delay, newest_deliveries, shared_hits
 from cindergrid.operators.weather import audit_archives, resolve_conflicts
 from cindergrid.queries import sql
-from cindergrid.queries.grid import REGION_BOXES_SQL
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import new_folder
 
@@ -33,7 +32,7 @@ VALIDATE_DETECTIONS_SQL = f"""
             WHEN date NOT BETWEEN window_start AND window_start + 4 THEN 'outside_window'
             WHEN trim(frp_text, ' ') <> '' AND coalesce(frp < 0, true) THEN 'bad_frp'
             ELSE 'ok' END AS status
-    FROM located LEFT JOIN ({REGION_BOXES_SQL}) USING (region)
+    FROM located LEFT JOIN ({sql.REGION_BOXES}) USING (region)
 """
 
 

@@ -118,3 +118,7 @@ WINNERS = f"""{WEATHER},
         ) = 1
     )"""
 FRESH = f"fresh AS (SELECT {JOINED} FROM fires JOIN weather USING ({CELL_DAY}))"
+REGION_BOXES = f"""
+    SELECT region, edges[1] AS min_lon, edges[2] AS min_lat, edges[3] AS max_lon, edges[4] AS max_lat
+    FROM (SELECT region, [{decimal("edge")} FOR edge IN string_split(bbox, ',')] AS edges FROM study_regions)
+    WHERE len(edges) = 4"""

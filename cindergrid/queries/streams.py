@@ -11,6 +11,7 @@ from cindergrid.queries import sql
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.tables import InputTables
 from cindergrid.streaming.episodes import keep_episodes
+from cindergrid.streaming.health import keep_feed_health
 from cindergrid.streaming.hits import keep_first_deliveries
 from cindergrid.streaming.ingest import ingest_detection_files
 from cindergrid.streaming.joins import enrich_detections, join_two_feeds, store_weather
@@ -46,6 +47,22 @@ STREAM_FILE_INGEST_SQL = f"""
 """
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each region and finished day, how many detections landed, how many were unreadable and how late."""
+    return replay(partial(keep_feed_health, path=new_folder(spark, "health")), _arriving_detections(spark, data_dir))
+
+
+STREAM_FEED_HEALTH_SQL = f"""
+    WITH {sql.FIRES}
+    SELECT region, landed_at::DATE AS landed_on, count(*) AS row_count,
+        count(*) FILTER (latitude IS NULL OR longitude IS NULL OR date IS NULL) AS unusable_count,
+        count(*) - count(frp) AS without_frp_count, max(landed_at::DATE - date)::INTEGER AS longest_delay_days
+    FROM located
+    WHERE landed_at::DATE + INTERVAL 25 HOUR <= (SELECT max(landed_at) FROM detections)
+    GROUP BY ALL
+"""
+
+
 def stream_cell_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-day totals kept up to date as detections arrive, even months late."""
     job = partial(keep_cell_day_totals, path=new_folder(spark, "totals"), grain=REPLAY_GRAIN)

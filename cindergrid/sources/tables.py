@@ -31,8 +31,11 @@ class InputTables:
     spark: SparkSession
     folder: str
 
+    def path_of(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path_of(name))
 
     def regions(self) -> DataFrame:
         """The configured areas, each with a bounding box and a centre."""

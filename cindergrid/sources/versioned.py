@@ -82,7 +82,9 @@ class VersionedTable:
         """Add ``frame``. A repeated ``batch`` is ignored."""
         self.replace(frame, [], batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> list[str]:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> list[str]:
         """Rewrite the partitions that ``changes`` fall in, and return their labels.
 
         ``combine`` gets the union of their stored rows and the changes, and returns their new rows.

@@ -44,8 +44,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     return {
         "study_regions": REGIONS,
-        "detections": detections + redelivered,
-        "weather_archives": [_archive(random) for _ in range(400)],
+        "detections": [*detections, *redelivered, detection(region="only_fire")],
+        "weather_archives": [*[_archive(random) for _ in range(400)], archive(region="only_weather")],
         "cell_day_history": [*history, *history[:30], stored(None, region="no_power"), stored(0.2, region="one_row")],
         "landing_objects": [landed(key, _body(random, key), random.randrange(9)) for key in random.sample(keys, 130)],
         "fetch_responses": responses + responses[:20],

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -7,6 +8,8 @@ from cindergrid.cli import main
 from cindergrid.config import Study
 from cindergrid.plans.period import Period
 from cindergrid.plans.requests import detection_requests
+from cindergrid.queries import quality
+from cindergrid.sources.tables import InputTables
 from tests.builders import csv_body, day, document, mirror
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "study.toml")
@@ -23,6 +26,7 @@ def study(spark, tmp_path, monkeypatch) -> str:
         landing = "{tmp_path}/landing"
         table = "{tmp_path}/joined"
         report = "{tmp_path}/report"
+        snapshot = "{tmp_path}/tables"
         period = {{ start = {day(0)}, end = {day(9)} }}
         regions.north = {{ bbox = "0,0,20,20", lat = 10.0, lon = 10 }}
         services.detections.base_url = "${{MIRROR_URL}}"
@@ -32,6 +36,8 @@ def study(spark, tmp_path, monkeypatch) -> str:
 
 
 def test_a_study_is_fetched_loaded_audited_and_analysed(spark, study, tmp_path, capsys):
+    assert main(["missing", study]) == 0
+    assert "|north |absent|2 " in capsys.readouterr().out
     assert main(["run", study]) == 0
     assert "|north |2 " in capsys.readouterr().out
     assert main(["audit", study]) == 0
@@ -40,6 +46,15 @@ def test_a_study_is_fetched_loaded_audited_and_analysed(spark, study, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/report/regions").first().mean_total_frp == 2.5
 
 
+def test_queries_on_a_snapshot_agree_with_the_load_from_files(spark, study, tmp_path):
+    assert main(["run", study]) == main(["snapshot", study]) == 0
+    tables = str(tmp_path / "tables")
+    assert [row.change for row in quality.reconcile_stored_table(spark, tables).collect()] == ["same"] * 2
+    assert [row.status for row in quality.validate_detections(spark, tables).distinct().collect()] == ["ok"] * 2
+    landed_at = InputTables(spark, tables).archives().first().landed_at.replace(tzinfo=dt.UTC)
+    assert abs(dt.datetime.now(dt.UTC) - landed_at) < dt.timedelta(minutes=10)
+
+
 def test_a_failed_step_is_named_and_fails_the_command(study, tmp_path, capsys):
     (tmp_path / "landing").write_text("a file where the folder should be")
     assert main(["run", study]) == 1

@@ -4,6 +4,7 @@ import math
 from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 
 from cindergrid.frames import small_frame
@@ -146,3 +147,29 @@ def test_components_span_many_chunks(spark, with_settings):
     scattered = small_frame(spark, [(*edge, random.random()) for edge in edges], "a bigint, b bigint, place double")
     components = connected_components(scattered, ["place"], chunk=200)
     assert_same_rows(components, [(node, min(group)) for group in groups for node in group])
+
+
+def test_event_centres_are_the_mean_positions_of_their_detections(spark, awkward_dir, awkward):
+    def centre(hits: list[brute_force.Hit]) -> tuple[float, float]:
+        lat, lon = np.radians([(hit.lat, hit.lon) for hit in hits]).T
+        x, y, z = np.sum([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+        return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
+
+    real = {hit.id for hit in brute_force.usable(awkward["detections"]) if hit.is_on_globe}
+    tracks = {(tuple(row[:4]), row.date): row for row in fires.fire_event_tracks(spark, awkward_dir).collect()}
+    for origin, hits in brute_force.events(row for row in awkward["detections"] if row["detection_id"] in real).items():
+        previous = None
+        for date, of_day in sorted(brute_force.grouped(hits, lambda hit: hit.date).items()):
+            row, here = tracks.pop((origin, date)), centre(of_day)
+            assert row.detection_count == len(of_day)
+            assert brute_force.metres_between(row.centre_lat, row.centre_lon, *here) < 0.01
+            assert row.moved_m == (previous and round(brute_force.metres_between(*previous, *here)))
+            previous = here
+    assert not tracks
+
+
+def test_a_track_has_a_bearing_only_when_it_moves(spark, tmp_path):
+    places = [(0, 0), (0.1, 0), (0.1, 0.1), (0.1, 0.1), (0, 0), (0, -0.1)]
+    rows = [detection(*place, on) for on, place in enumerate(places)]
+    track = fires.fire_event_tracks(spark, write_tables(tmp_path, detections=rows)).orderBy("date")
+    assert [row.bearing for row in track.collect()] == [None, 0, 90, None, 225, 270]

@@ -14,6 +14,7 @@ from cindergrid.plans.period import Period
 from cindergrid.sources.http import Service
 from cindergrid.sources.landing import LandingFolder, arrow_file_system
 from tests.builders import csv_body, day, document, files_in, frame, landed, mirror, region, response, versions_of
+from tests.compare import rows_of
 
 GOOD = csv_body("10,10,2020-01-05,1")
 
@@ -26,8 +27,8 @@ def test_files_read_back_byte_for_byte(spark, tmp_path):
     files = {"firms/a/x.csv": "é\r\n🔥", "firms/_a/.x.csv": "", "firms/a/deep/er/x.gz": "plain", "top.txt": "x" * 2**21}
     folder = restored(spark, tmp_path / "new folder#1", files)
     assert files_in(tmp_path / "new folder#1") == {key: body.encode() for key, body in files.items()}
-    assert dict(folder.read(folder.list_all()).collect()) == files
-    assert dict(folder.read_feed(DETECTION_FEED, ["_a"]).collect()) == {"firms/_a/.x.csv": ""}
+    assert dict(folder.read(folder.list_all()).select("object_key", "body").collect()) == files
+    assert rows_of(folder.read_feed(DETECTION_FEED, ["_a"]).select("object_key", "body")) == [("firms/_a/.x.csv", "")]
 
 
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
@@ -122,4 +123,5 @@ def test_an_object_store_is_reached_with_the_settings_of_the_session(spark, with
     files, root = arrow_file_system(spark, "s3a://bucket/landing/")
     _, (options,) = files.__reduce__()
     assert root == "bucket/landing"
-    assert [options[name] for name in ["endpoint_override", "region", "access_key", "secret_key"]] == [*settings.values()]
+    passed_on = [options[name] for name in ["endpoint_override", "region", "access_key", "secret_key"]]
+    assert passed_on == list(settings.values())

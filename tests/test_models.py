@@ -11,8 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from cindergrid.columns import WEATHER_VALUES
+from cindergrid.frames import small_frame
+from cindergrid.models.classifier import calibration
 from cindergrid.models.features import FIRST_TEST_DAY
-from cindergrid.models.forest import SMALL_FOREST, PowerForest, rank_features
+from cindergrid.models.forest import SMALL_FOREST, Forest, rank_features
 from cindergrid.models.linear import fit_least_squares
 from cindergrid.models.regimes import assign_regimes
 from cindergrid.models.validation import predict_later_years, with_random_partner
@@ -41,7 +43,8 @@ def history() -> list[dict]:
     random = Random(1)
     sizes = {"a": 600, "B": 600, "c": 600, "windy": 100, "too_few": 29}
     rows = [planted_row(random, region) for region, size in sizes.items() for _ in range(size)]
-    return [*rows, *rows[:20], stored(None, region="no_power"), stored(-5.0, region="a", **dict.fromkeys(WEATHER_VALUES))]
+    odd_rows = [stored(None, region="no_power"), stored(-5.0, region="a", **dict.fromkeys(WEATHER_VALUES))]
+    return [*rows, *rows[:20], *odd_rows]
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +93,8 @@ def test_the_forest_predicts_unseen_years(spark, data_dir, labelled):
 
 def test_neither_later_rows_nor_the_layout_influence_the_forest(spark, history):
     altered = [{**row, "total_frp": 1e6} if row["date"] >= FIRST_TEST_DAY else row for row in reversed(history)]
-    first, second = (
-        predict_later_years(rows, settings=SMALL_FOREST).select("date", "predicted_frp")
-        for rows in (frame(spark, "cell_day_history", history), frame(spark, "cell_day_history", altered).repartition(5))
-    )
+    tables = frame(spark, "cell_day_history", history), frame(spark, "cell_day_history", altered).repartition(5)
+    first, second = (predict_later_years(rows, settings=SMALL_FOREST).drop("total_frp") for rows in tables)
     assert_same_rows(first, second)
 
 
@@ -130,11 +131,11 @@ def test_winning_weather_is_scored(spark, data_dir):
 
 def test_a_saved_forest_predicts_what_the_fitted_one_did(spark, tmp_path, history):
     rows, path = frame(spark, "cell_day_history", history), str(tmp_path / "forest")
-    forest = PowerForest.fit(rows, SMALL_FOREST)
+    forest = Forest.fit(rows, SMALL_FOREST)
     forest.save(spark, path)
     with pytest.raises(Py4JJavaError, match="already exists"):
-        PowerForest.fit(rows.limit(10), SMALL_FOREST).save(spark, path)
-    assert_same_rows(PowerForest.load(spark, path).predict(rows), forest.predict(rows))
+        Forest.fit(rows.limit(10), SMALL_FOREST).save(spark, path)
+    assert_same_rows(Forest.load(spark, path).predict(rows), forest.predict(rows))
 
 
 def test_least_squares_agree_with_numpy(spark, awkward_dir, awkward):
@@ -192,3 +193,32 @@ def test_the_classifier_ranks_burning_days_first_without_seeing_their_labels(spa
     assert (burning[:, None] > quiet).mean() > 0.8
     blind = predictions([on for on in fires if on < FIRST_TEST_OFFSET])
     assert list(blind.probability) == list(result.probability)
+
+
+def test_the_classifier_tells_days_apart_even_where_fire_is_rare_in_any_weather(spark, tmp_path):
+    random = Random(4)
+    offsets = range(FIRST_TEST_OFFSET - 4000, FIRST_TEST_OFFSET + 2)
+    heats = [35.0 if on % 2 else 5.0 for on in offsets]
+    fires = [detection(on=on) for on, heat in zip(offsets, heats, strict=True) if random.random() < heat / 250]
+    data_dir = write_tables(tmp_path, detections=fires, weather_archives=[archive(days=offsets, temp_max=heats)])
+    result = as_pandas(models.fire_day_classifier(spark, data_dir).orderBy("date"))
+    assert list(result.probability) == pytest.approx([heat / 250 for heat in heats[-2:]], abs=0.02)
+
+
+def test_calibration_counts_what_a_warning_at_each_percent_would_catch(spark):
+    days = [(0.0, False), (0.009, False), (0.005, True), (0.25, False), (0.255, True), (1.0, True), (1.0, True)]
+    assert_same_rows(
+        calibration(small_frame(spark, days, "probability double, burned boolean")),
+        [(0, 3, 1, 0.014 / 3, 1 / 3, 1.0, 1.0), (25, 2, 1, 0.2525, 0.5, 0.75, 1 / 3), (100, 2, 2, 1.0, 1.0, 0.5, 0.0)],
+    )
+
+
+def test_effect_curves_recover_the_planted_slopes(spark, data_dir, labelled):
+    curves = as_pandas(models.weather_effect_curves(spark, data_dir)).sort_values("from_value").groupby("feature")
+    assert curves.row_count.sum().to_dict() == dict.fromkeys(set(WEATHER_VALUES) - {"precipitation"}, len(labelled))
+    assert list(curves.accumulated_change.last()) == pytest.approx(list(curves.change.sum()))
+    heat = curves.get_group("temp_max")[1:-1]
+    assert list(heat.from_value[1:]) == list(heat.to_value[:-1])
+    assert heat.change.sum() / (heat.to_value.max() - heat.from_value.min()) == pytest.approx(4, rel=0.1)
+    total = curves.change.sum()
+    assert total["humidity"] < -5 < total["temp_min"] < 5 < total["wind_max"]

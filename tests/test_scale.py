@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid import frames
 from cindergrid.operators import skew
 from cindergrid.operators.ranking import exact_quantiles, with_running_count
 from cindergrid.queries import all_queries
@@ -52,7 +53,23 @@ def test_the_main_join_reads_five_columns_and_totals_them_before_the_shuffle(spa
     plan = plan_of(QUERIES["cell_day_join"](spark, sample_dir))
     assert "struct<region:string,latitude:string,longitude:string,acq_date:string,frp:string>" in plan
     assert "partial_count" in plan and "Broadcast" not in plan
-    assert len(re.findall(r"RLIKE\(latitude", plan)) == 1
+    assert len([line for line in plan.splitlines() if "trim(latitude" in line]) == 1
+
+
+@pytest.mark.parametrize("name", ["cell_day_join", "nearest_weather_join", "local_day_join", "region_assign"])
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, with_settings, capsys, name):
+    """The JVM only interprets a method of more than 8,000 bytes, which makes a scan several times slower."""
+    with_settings({"spark.sql.adaptive.enabled": False})
+    QUERIES[name](spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_too_many_boxes_to_broadcast_are_shuffled_with_the_same_result(spark, awkward_dir, plan_of, monkeypatch):
+    expected = QUERIES["region_assign"](spark, awkward_dir)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
+    result = QUERIES["region_assign"](spark, awkward_dir)
+    assert "Broadcast" in plan_of(expected) and "Broadcast" not in plan_of(result)
+    assert_same_rows(result, expected)
 
 
 def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark, with_settings, monkeypatch):
@@ -60,7 +77,7 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     rows = spark.range(30_000, numPartitions=40).withColumn("key", F.expr("IF(id % 2 = 0, -1, id)"))
     groups = rows.groupBy("key").count()
     broadcast = skew.join_groups(rows, groups, ["key"], size="count")
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 400)
     salted = skew.join_groups(rows, groups, ["key"], size="count")
     assert_same_rows(salted, broadcast)
@@ -71,7 +88,7 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
 @pytest.mark.parametrize("name", ["rank_correlations", "daily_fire_clusters"])
 def test_salting_changes_no_result(spark, sample_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, sample_dir))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "MAX_SALTED_GROUPS", 50)
     assert_same_rows(QUERIES[name](spark, sample_dir), expected)
