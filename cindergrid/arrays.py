@@ -12,6 +12,21 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.unique(starts).tolist(), len(sizes)])
 
 
+def each_in_span(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each span's index once per number from its ``start`` to just before its ``stop``, and those numbers."""
+    span = np.repeat(np.arange(len(start)), stop - start)
+    return span, np.arange(len(span)) + (stop - np.cumsum(stop - start))[span]
+
+
+def walk_cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least member of each item's cycle and the steps to it, found by looking twice as far each time."""
+    least, steps, reach = np.arange(len(following)), np.zeros_like(following), 1
+    while (better := np.flatnonzero(least[following] < least)).size:
+        least[better], steps[better] = least[following[better]], steps[following[better]] + reach
+        following, reach = following[following], 2 * reach
+    return least, steps
+
+
 def least_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` items, the least one that the links (a, b) connect it to.
 

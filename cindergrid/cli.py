@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.config import Study
-from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.jobs import curation
 from cindergrid.jobs.analysis import write_report
 from cindergrid.jobs.end_to_end import Run, StepFailed
+from cindergrid.jobs.fetching import windows_to_fetch
 from cindergrid.jobs.loading import joined_table
 from cindergrid.jobs.snapshot import write_input_tables
 from cindergrid.operators.summaries import rows_by_region
-from cindergrid.plans.requests import open_windows
 from cindergrid.queries import all_queries
 from cindergrid.session import build_session
 from cindergrid.sources.landing import LandingFolder
@@ -25,8 +24,8 @@ SHOWN_ROWS = 100
 
 def missing(spark: SparkSession, study: Study) -> None:
     """Count the detection windows that the next run would fetch."""
-    files = LandingFolder(spark, study.landing).read_feed(DETECTION_FEED)
-    windows = open_windows(study.region_table(spark), files, study.observation_period())
+    folder = LandingFolder(spark, study.landing)
+    windows = windows_to_fetch(folder, study.region_table(spark), study.observation_period())
     _show(windows.groupBy("region", "status").count(), "region", "status")
 
 
@@ -61,8 +60,8 @@ def analyse(spark: SparkSession, study: Study) -> None:
 
 def snapshot(spark: SparkSession, study: Study) -> None:
     """Write the landed files and the joined table as the input tables of the ready-made queries."""
-    job = _run_of(spark, study)
-    tables = write_input_tables(job.folder, job.regions, job.table.read(), study.snapshot)
+    folder, joined = LandingFolder(spark, study.landing), joined_table(spark, study.table).read()
+    tables = write_input_tables(folder, study.region_table(spark), joined, study.snapshot)
     _show(rows_by_region(tables.detections()), "region")
 
 

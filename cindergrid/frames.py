@@ -1,7 +1,6 @@
 """Small helpers for building DataFrame plans."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +32,14 @@ def shuffled(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a count shows that the rows are few enough to broadcast."""
+    return frame.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a join side to be broadcast if its rows prove few enough, and otherwise to be shuffled."""
-    return F.broadcast(frame) if frame.offset(MAX_BROADCAST_ROWS).isEmpty() else shuffled(frame)
+    """Mark a join side to be broadcast if it ``is_small``, and otherwise to be shuffled."""
+    return F.broadcast(frame) if is_small(frame) else shuffled(frame)
 
 
 def distinct_names(frame: DataFrame, name: Column | str) -> list:
@@ -60,13 +64,3 @@ def across_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than cores, ahead of work that multiplies its rows."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a block. Lost blocks are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cindergrid.jobs.fetching import fetch_outstanding
-from cindergrid.jobs.landing import land_detections, land_weather, repair
+from cindergrid.jobs.fetching import fetch_detections, fetch_weather
+from cindergrid.jobs.landing import land_detections, land_weather
 from cindergrid.jobs.loading import load_from_landing
 from cindergrid.plans.period import Period
 from cindergrid.sources.database import DatabaseTable
@@ -47,56 +47,35 @@ class Run:
     def from_responses(self, responses: DataFrame) -> None:
         """Land answers that were fetched earlier, and load."""
         self._prepare()
-        self._land(responses)
+        self._step("land detections", lambda: land_detections(self.folder, responses).count(), "files")
+        self._step("land weather", lambda: land_weather(self.folder, responses).count(), "files")
         self.from_landed_files()
 
     def from_services(self, detections: Service, weather: Service, period: Period) -> None:
         """Fetch what is missing or unreadable, land it, and load."""
         self._prepare()
-        responses = self._step(
-            "fetch",
-            lambda: fetch_outstanding(self.folder, self.regions, detections, weather, period),
-            lambda answers: f"{answers.count()} answers",
-        )
-        self._step("repair", lambda: repair(self.folder, responses).where("repaired"), _files_written)
-        self._land(responses)
+        self._step("fetch detections", lambda: fetch_detections(self.folder, self.regions, detections, period), "files")
+        self._step("fetch weather", lambda: fetch_weather(self.folder, self.regions, weather, period), "files")
         self.from_landed_files()
 
     def from_landed_files(self) -> None:
         """Rebuild the joined table from the landing folder as it is, and publish it."""
-        self._step(
-            "load and count the joined table",
-            lambda: load_from_landing(self.folder, self.regions, self.table),
-            lambda counts: f"{sum(counts.values())} rows in {len(counts)} regions",
-        )
+        self._step("load", lambda: sum(load_from_landing(self.folder, self.regions, self.table).values()), "rows")
         if self.database is not None:
-            self._step("publish to the database", lambda: self.database.replace(self.table.read()), "{} rows".format)
+            self._step("publish to the database", lambda: self.database.replace(self.table.read()), "rows")
 
     def _prepare(self) -> None:
-        self._step("prepare the landing folder", self.folder.create, lambda _: self.folder.uri)
+        self._step("prepare the landing folder", self.folder.create)
 
-    def _land(self, responses: DataFrame) -> None:
-        self._step("land detections", lambda: land_detections(self.folder, responses), _files_written)
-        self._step("land weather", lambda: land_weather(self.folder, responses), _files_written)
-
-    def _step[Result](self, name: str, work: Callable[[], Result], describe: Callable[[Result], str]) -> Result:
+    def _step(self, name: str, work: Callable[[], int | None], unit: str = "") -> None:
+        """Do the ``work``, which returns how many of ``unit`` it wrote, and record the outcome."""
         started = time.monotonic()
         try:
-            result = work()
-            detail = describe(result)
+            written = work()
         except Exception as error:
-            self._record(StepOutcome(name, False, time.monotonic() - started, str(error)))
+            self.outcomes.append(StepOutcome(name, False, time.monotonic() - started, str(error)))
+            log.error("%s: failed after %.1f s", name, self.outcomes[-1].seconds)
             raise StepFailed(f"step '{name}' failed: {error}") from error
-        self._record(StepOutcome(name, True, time.monotonic() - started, detail))
-        return result
-
-    def _record(self, outcome: StepOutcome) -> None:
+        outcome = StepOutcome(name, True, time.monotonic() - started, f"{written} {unit} written" if unit else "done")
         self.outcomes.append(outcome)
-        if outcome.succeeded:
-            log.info("%s: %s (%.1f s)", outcome.step, outcome.detail, outcome.seconds)
-        else:
-            log.error("%s: failed after %.1f s", outcome.step, outcome.seconds)
-
-
-def _files_written(written: DataFrame) -> str:
-    return f"{written.count()} files written"
+        log.info("%s: %s (%.1f s)", name, outcome.detail, outcome.seconds)

@@ -1,22 +1,43 @@
-"""Asking the two services for what the landing folder still lacks."""
+"""Asking the two services for what the landing folder still lacks, and landing their answers."""
+
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cindergrid.frames import distinct_names
 from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
-from cindergrid.plans.period import STUDY_PERIOD, Period
+from cindergrid.jobs.landing import land_weather
+from cindergrid.plans.period import Period
 from cindergrid.plans.requests import detection_requests, open_windows, weather_requests
 from cindergrid.sources.http import Service
 from cindergrid.sources.landing import LandingFolder
+from cindergrid.workspace import checkpoint
+
+log = logging.getLogger(__name__)
+
 
+def windows_to_fetch(folder: LandingFolder, regions: DataFrame, period: Period) -> DataFrame:
+    """The ``open_windows`` of a landing folder. Only the header of each file is read."""
+    return open_windows(regions, folder.read_headers(folder.list_feed(DETECTION_FEED)), period)
 
-def fetch_outstanding(
-    folder: LandingFolder, regions: DataFrame, detections: Service, weather: Service, period: Period = STUDY_PERIOD
-) -> DataFrame:
-    """The answers for each detection window without a readable file, and for each region's weather.
 
-    Weather is always asked for again, as the service revises it.
+def fetch_detections(folder: LandingFolder, regions: DataFrame, service: Service, period: Period) -> int:
+    """Fetch and land each window without a readable file, and return their number.
+
+    An error text that an earlier run landed is replaced. Answers land year by year, so a fetch that is
+    stopped keeps most of its work.
     """
-    still_open = open_windows(regions, folder.read_feed(DETECTION_FEED), period)
-    windows = detection_requests(regions, period).join(still_open, ["region", "window_start"], "left_semi")
-    archives = weather_requests(regions, folder.list_feed(WEATHER_FEED), period)
-    return detections.fetch(windows, "request_path").unionByName(weather.fetch(archives, "request_query"))
+    still_open = windows_to_fetch(folder, regions, period)
+    requests = checkpoint(detection_requests(regions, period).join(still_open, ["region", "window_start"], "left_semi"))
+    for year in distinct_names(requests, F.year("window_start")):
+        landed = folder.write(service.fetch(requests.where(F.year("window_start") == year), "request_path"))
+        answers, refusals = landed.agg(F.count("*"), F.count_if(F.col("status_code") != 200)).first()
+        log.info("landed %d answers for %d, of which %d are refusals", answers, year, refusals)
+    return requests.count()
+
+
+def fetch_weather(folder: LandingFolder, regions: DataFrame, service: Service, period: Period) -> int:
+    """Fetch and land each region's weather anew, as the service revises it; return the number of files."""
+    requests = weather_requests(regions, folder.list_feed(WEATHER_FEED), period)
+    return land_weather(folder, service.fetch(requests, "request_query")).count()

@@ -2,28 +2,41 @@
 
 import datetime as dt
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.models.features import FIRST_TEST_DAY, split_by_day
-from cindergrid.models.forest import SMALL_FOREST, Forest, ForestSettings
+from cindergrid.columns import CELL_DAY, WEATHER_VALUES
+from cindergrid.functions.statistics import clamp
+from cindergrid.models.features import FIRST_TEST_DAY, SEED, feature_bands, feature_vector, split_by_day, training_set
 from cindergrid.workspace import checkpoint
 
 
 def predict_burning(
-    days: DataFrame, first_test_day: dt.date = FIRST_TEST_DAY, settings: ForestSettings = SMALL_FOREST
+    days: DataFrame, first_test_day: dt.date = FIRST_TEST_DAY, max_depth: int = 6, min_leaf_days: int = 200
 ) -> DataFrame:
     """The weather days from ``first_test_day`` on, with the ``probability`` that they are ``burned``.
 
-    A forest learns it from the earlier days. It only compares values with thresholds, so the impossible
-    readings that archives contain can't bend it as they would a linear model. It regresses on labels of 0
-    and 1: Spark's classification trees merge leaves of the same majority, and most days are quiet in any weather.
+    The earlier days are pooled by bands of weather, which are few however many days there are. A tree
+    learns the pools' shares of burning days, weighted by their sizes, just as it would from the single days.
+    It has to be a regression tree: Spark merges the leaves of a classification tree where their majority
+    is the same, and most days are quiet in any weather.
     """
-    training, test = split_by_day(checkpoint(days), first_test_day)
-    if training.isEmpty():
-        return test.withColumn("probability", F.lit(0.0))
-    forest = Forest.fit(training, settings, label="burned")
-    return forest.predict(test, "probability")
+    banded = days.select(*CELL_DAY, "burned", *[band.alias(name) for name, band in feature_bands().items()])
+    training, test = split_by_day(checkpoint(banded), first_test_day)
+    share = F.avg(F.col("burned").cast("double"))
+    pools = checkpoint(training.groupBy(WEATHER_VALUES).agg(share.alias("label"), F.count("*").alias("days")))
+    pool_count, day_count = pools.agg(F.count("*"), F.sum("days")).first()
+    if pool_count == 0:
+        return test.select(*CELL_DAY, "burned", F.lit(0.0).alias("probability"))
+
+    # Spark accepts only shares below a half.
+    min_leaf_share = min(min_leaf_days / day_count, 0.49)
+    tree = DecisionTreeRegressor(weightCol="days", maxDepth=max_depth, minWeightFractionPerNode=min_leaf_share)
+    with training_set(pools, pool_count) as ready:
+        model = tree.setSeed(SEED).fit(ready)
+    scored = model.transform(test.withColumn("features", feature_vector()))
+    return scored.select(*CELL_DAY, "burned", clamp(F.col("prediction"), 0.0, 1.0).alias("probability"))
 
 
 def calibration(predicted: DataFrame) -> DataFrame:

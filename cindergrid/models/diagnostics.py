@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from cindergrid.columns import WEATHER_VALUES
 from cindergrid.frames import across_cores
 from cindergrid.functions.grid import round_down
-from cindergrid.models.features import FIRST_TEST_DAY, feature_values, labelled, vector_with
+from cindergrid.models.features import BAND_WIDTHS, FIRST_TEST_DAY, feature_values, labelled, vector_with
 from cindergrid.models.forest import SMALL_FOREST, Forest, ForestSettings
 
-# The width of the bands in which each weather value's distribution is compared, in its own unit.
-BAND_WIDTHS = {"temp_max": 5, "temp_min": 5, "precipitation": 1, "wind_max": 5, "humidity": 10}
-
 
 def effect_curves(joined: DataFrame, steps: int = 10, settings: ForestSettings = SMALL_FOREST) -> DataFrame:
     """How the predicted power changes as each weather value rises through its range, in about equal shares of rows.
@@ -38,7 +35,7 @@ def effect_curves(joined: DataFrame, steps: int = 10, settings: ForestSettings =
     )
     rows = F.count_if(F.col("sign") > 0)
     return (
-        forest.predict(trials, features=vector_with(F.col("own"), F.col("place"), F.col("value")))
+        forest.predict(trials, vector_with(F.col("own"), F.col("place"), F.col("value")))
         .groupBy(F.get(F.lit(WEATHER_VALUES), "place").alias("feature"), "from_value", "to_value")
         .agg(rows.alias("row_count"), (F.sum(F.col("sign") * F.col("predicted_frp")) / rows).alias("change"))
         .withColumn("accumulated_change", F.sum("change").over(Window.partitionBy("feature").orderBy("from_value")))

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import WEATHER_VALUES
-from cindergrid.frames import cached
-from cindergrid.functions.grid import each_between
+from cindergrid.functions.grid import each_between, round_down
 
 LABEL = "total_frp"
 SEED = 42
 # Models are tested on the days from this one on, and trained on those before it.
 FIRST_TEST_DAY = dt.date(2023, 1, 1)
+# Values within a band of this width, in their own units, are much the same weather.
+BAND_WIDTHS = {"temp_max": 2, "humidity": 5, "wind_max": 4, "temp_min": 4, "precipitation": 2}
 
 _USUAL_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_000
@@ -29,6 +30,11 @@ def feature_values() -> list[Column]:
     return [F.coalesce(name, F.lit(0.0)).alias(name) for name in WEATHER_VALUES]
 
 
+def feature_bands() -> dict[str, Column]:
+    """For each feature, the start of the band that holds it."""
+    return {name: round_down(F.coalesce(name, F.lit(0.0)), width) for name, width in BAND_WIDTHS.items()}
+
+
 def feature_vector() -> Column:
     """The features as the vector that Spark ML takes."""
     return array_to_vector(F.array(*feature_values()))
@@ -58,6 +64,7 @@ def training_set(examples: DataFrame, row_count: int) -> Iterator[DataFrame]:
     Spark ML draws its samples by a row's place in its partition. Here that place follows from the values
     alone, so the same rows give the same samples on any cluster, in any order, and after the loss of an
     executor. Equal rows travel in bundles, which spreads a much-repeated one over all partitions.
+    Rows of like weather follow each other, so they take the same paths through a tree while those are in cache.
     """
     tasks = max(min(_USUAL_TASKS, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK), 1)
     bundle, first, copies = [*examples.columns, "first_copy"], F.col("first_copy"), F.col("count")
@@ -66,9 +73,12 @@ def training_set(examples: DataFrame, row_count: int) -> Iterator[DataFrame]:
         .count()
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BUNDLE))))
         .repartition(tasks, *bundle)
-        .sortWithinPartitions(bundle)
+        .sortWithinPartitions(*feature_bands().values(), *bundle)
         .withColumn("copy", each_between(first, F.least(first + (_COPIES_PER_BUNDLE - 1), copies)))
         .select(*examples.columns, feature_vector().alias("features"))
     )
-    with cached(placed.drop(*WEATHER_VALUES)) as ready:
+    ready = placed.drop(*WEATHER_VALUES).persist()
+    try:
         yield ready
+    finally:
+        ready.unpersist()

@@ -85,7 +85,10 @@ def permute_features(
     training, test = split_by_day(labelled(joined), first_test_day)
     forest = Forest.fit(training, settings)
     examples = test.select(LABEL, F.array(*feature_values()).alias("own"))
-    unshuffled = forest.predict(with_random_partner(examples, "own", settings.seed), features=array_to_vector("own"))
+    # Spark sizes tasks by bytes, and can't know that each of these narrow rows costs six predictions.
+    cores = joined.sparkSession.sparkContext.defaultParallelism
+    partnered = with_random_partner(examples, "own", settings.seed).repartition(cores)
+    unshuffled = forest.predict(partnered, array_to_vector("own"))
     trials = unshuffled.select(
         LABEL,
         "own",
@@ -94,7 +97,7 @@ def permute_features(
         F.posexplode(F.lit(WEATHER_VALUES)).alias("place", "feature"),
     )
     return (
-        forest.predict(trials, features=vector_with(F.col("own"), F.col("place"), F.get("partner", "place")))
+        forest.predict(trials, vector_with(F.col("own"), F.col("place"), F.get("partner", "place")))
         .groupBy("feature")
         .agg(
             F.count("*").alias("test_rows"),

@@ -12,9 +12,13 @@ PLACE_AND_DAY = ["latitude", "longitude", "date"]
 
 
 def type_detections(detections: DataFrame) -> DataFrame:
-    """Turn the number fields into doubles and ``acq_date`` into a date; unreadable ones become null."""
-    numbers = {name: finite_decimal(F.col(name)) for name in DECIMAL_FIELDS if name in detections.columns}
-    return detections.withColumns({**numbers, "acq_date": valid_day(F.col("acq_date"))})
+    """Turn the number fields into doubles and ``acq_date`` into a date; unreadable ones become null.
+
+    Fields that are typed already stay as they are, so a compacted table can stand in for the raw one.
+    """
+    parsers = {**dict.fromkeys(DECIMAL_FIELDS, finite_decimal), "acq_date": valid_day}
+    texts = [name for name, data_type in detections.dtypes if name in parsers and data_type == "string"]
+    return detections.withColumns({name: parsers[name](F.col(name)) for name in texts})
 
 
 def locate_detections(detections: DataFrame) -> DataFrame:

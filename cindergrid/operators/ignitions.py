@@ -87,12 +87,13 @@ def _sweep(tile: pa.Table) -> pa.Table:
     by_place = np.argsort(place)
     tile, day, place = tile.take(by_place), day[by_place], place[by_place]
 
-    steps = np.array([(north - side) * side + east for north, east in product((-1, 0, 1), repeat=2)])
-    wanted = place[:, None] + steps
-    found = np.searchsorted(place, wanted)
-    is_parent = place[found] == wanted
     # A row stands in for its own missing parents, so that every row has nine.
-    parents = np.where(is_parent, found, np.arange(len(place))[:, None])
+    rows = np.arange(len(place), dtype=np.int32)
+    parents = np.empty((len(place), 9), np.int32)
+    for column, (north, east) in enumerate(product((-1, 0, 1), repeat=2)):
+        wanted = place + (north - side) * side + east
+        found = np.searchsorted(place, wanted)
+        parents[:, column] = np.where(place[found] == wanted, found, rows)
 
     by_ignition = np.lexsort([_numbers(tile, name) for name in reversed(_IGNITION)])
     rank = np.argsort(by_ignition)
@@ -100,7 +101,7 @@ def _sweep(tile: pa.Table) -> pa.Table:
         rank[start:stop] = np.minimum(rank[start:stop], rank[parents[start:stop]].min(axis=1))
 
     changed = {name: tile[name].take(by_ignition[rank]) for name in _IGNITION}
-    changed["parent_count"] = is_parent.sum(axis=1, dtype=np.int32)
+    changed["parent_count"] = (parents != rows[:, None]).sum(axis=1, dtype=np.int32)
     return pa.table({name: changed.get(name, tile[name]) for name in tile.column_names})
 
 

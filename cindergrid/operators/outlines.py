@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.arrays import runs_of_size
 from cindergrid.frames import shuffled
 from cindergrid.functions.raster import BITS_PER_ROW, BLOCK_HEIGHT, BLOCK_WIDTH, PIXELS_PER_DEGREE, own_pixels
 from cindergrid.operators.burned_area import BLOCK, burned_blocks, daily_sizes
 from cindergrid.operators.detections import total_by_cell_day
 from cindergrid.operators.events import EVENT_NAME, label_events, summarise_events
-from cindergrid.operators.rings import draw_stages, runs_of_size
+from cindergrid.operators.rings import draw_stages
 from cindergrid.workspace import checkpoint
 
 _TILE = ["tile_lat", "tile_lon"]

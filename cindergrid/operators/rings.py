@@ -1,105 +1,127 @@
 """Tracing the pixels that a task holds into polygons, in well-known text.
 
-A side of a pixel is one number: four times the corner it starts from, plus its direction. Directions run
-east, north, west and south, always with the pixel on the left. Corners are numbered row by row.
+Corners are numbered row by row within a plane, and each drawing gets a plane of its own, so that one array
+serves many drawings. A side of a pixel is four times the corner it starts from, plus its direction.
+Directions run east, north, west and south, always with the pixel on the left.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cindergrid.arrays import least_linked, runs_of_size
+from cindergrid.arrays import each_in_span, least_linked, runs_of_size, walk_cycles
 
 _ROW = 2**19
 _PLANE = _ROW**2
 _NORTH, _SOUTH = 1, 3
-# By direction: the step to the next corner, and where a pixel's side starts, seen from its south-west corner.
-_STEPS = np.array([1, _ROW, -1, -_ROW])
-_STARTS = np.array([0, 1, _ROW + 1, _ROW])
+# By direction: the step to the next corner, the step to the pixel beyond the side, and where the side starts
+# as seen from its pixel's south-west corner.
+_ALONG = np.array([1, _ROW, -1, -_ROW])
+_ACROSS = np.array([-_ROW, 1, _ROW, -1])
+_START = np.array([0, 1, _ROW + 1, _ROW])
 _SIDES_AT_ONCE = 1_000_000
 
 
+class _Border(NamedTuple):
+    """Sides, each with the connected ``patch`` that its pixel ends up in and the stages at which it shows."""
+
+    side: np.ndarray
+    patch: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
+
+
 def draw_stages(
     x: np.ndarray, y: np.ndarray, stage: np.ndarray, picture_of_stage: np.ndarray, pixels_per_degree: int
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """The numbers of some stages and a MULTIPOLYGON for each, until all stages with pixels are drawn.
 
-    A picture has consecutive stages. Pixel (x, y) shows from its ``stage`` on, in the rest of that picture's.
+    A picture has consecutive stages. Pixel (x, y) shows at its ``stage`` and at all later ones of that picture.
     """
-    corner = picture_of_stage[stage] * _PLANE + (y + _ROW // 2) * _ROW + x + _ROW // 2
+    border = _border((y + _ROW // 2) * _ROW + x + _ROW // 2, stage, picture_of_stage)
+    gained, lost = (np.bincount(ends, minlength=len(picture_of_stage) + 1) for ends in (border.since, border.until))
+    for start, stop in runs_of_size(np.cumsum(gained - lost), _SIDES_AT_ONCE):
+        clipped = border._replace(since=np.maximum(border.since, start), until=np.minimum(border.until, stop))
+        shows = clipped.since < clipped.until
+        yield _draw(_Border(*[field[shows] for field in clipped]), pixels_per_degree)
+
+
+def _border(corner: np.ndarray, stage: np.ndarray, picture_of_stage: np.ndarray) -> _Border:
+    """The sides of the pixels at these corners. A side shows until the pixel beyond it does."""
+    corner = picture_of_stage[stage] * _PLANE + corner
     order = np.argsort(corner)
     corner, stage = corner[order], stage[order]
-    beyond = corner + np.roll(_STEPS, 1)[:, None]
+    beyond = corner + _ACROSS[:, None]
     neighbour = np.searchsorted(corner[:-1], beyond)
-    is_shared = corner[neighbour] == beyond
-    patch = least_linked(len(corner), np.nonzero(is_shared[:2])[1], neighbour[:2][is_shared[:2]])
+    has_neighbour = corner[neighbour] == beyond
+    patch = least_linked(len(corner), np.nonzero(has_neighbour)[1], neighbour[has_neighbour])
 
-    # A side is on the border until the pixel beyond it shows.
-    until = np.where(is_shared, stage[neighbour], np.searchsorted(picture_of_stage, corner // _PLANE, "right"))
+    picture_end = np.searchsorted(picture_of_stage, corner // _PLANE, "right")
+    until = np.where(has_neighbour, stage[neighbour], picture_end)
     direction, pixel = np.nonzero(until > stage)
-    side = (corner[pixel] % _PLANE + _STARTS[direction]) * 4 + direction
-    patch, since, until = patch[pixel], stage[pixel], until[direction, pixel]
-
-    stages = len(picture_of_stage) + 1
-    border_lengths = np.cumsum(np.bincount(since, minlength=stages) - np.bincount(until, minlength=stages))
-    for start, stop in runs_of_size(border_lengths, _SIDES_AT_ONCE):
-        shown = (since < stop) & (until > start)
-        # Most patches soon stop growing, so each is traced only for the stages at which it changes.
-        spans = patch[shown] * stages + np.clip([since[shown], until[shown]], start, stop)
-        changes, versions = np.unique(spans, return_inverse=True)
-        copied, version = _each_in_span(*versions.reshape(2, -1))
-        polygons, version = _trace(np.sort(version * 4 * _PLANE + side[shown][copied]), pixels_per_degree)
-        copied, at_stage = _each_in_span(changes[version] % stages, changes[version + 1] % stages)
-        order = np.argsort(at_stage, kind="stable")
-        yield np.unique(at_stage), _listed(polygons.take(copied[order]), at_stage[order], "MULTIPOLYGON")
+    side = (corner[pixel] % _PLANE + _START[direction]) * 4 + direction
+    return _Border(side, patch[pixel], stage[pixel], until[direction, pixel])
+
+
+def _draw(border: _Border, pixels_per_degree: int) -> tuple[np.ndarray, pa.Array]:
+    """Most patches soon stop growing. Each version of a patch is traced once, and used until its next change."""
+    stages = border.until.max() + 1
+    changes, spans = np.unique(border.patch * stages + [border.since, border.until], return_inverse=True)
+    member, version = each_in_span(*spans.reshape(2, -1))
+    polygons, version = _trace(np.sort(version * 4 * _PLANE + border.side[member]), pixels_per_degree)
+    polygon, stage = each_in_span(changes[version] % stages, changes[version + 1] % stages)
+    order = np.argsort(stage, kind="stable")
+    return np.unique(stage), _listed(polygons.take(polygon[order]), stage[order], "MULTIPOLYGON")
 
 
 def _trace(sides: np.ndarray, pixels_per_degree: int) -> tuple[pa.Array, np.ndarray]:
-    """The polygons that sorted sides enclose, with islands as holes, and the number of each one's plane."""
+    """The polygons that sorted sides enclose, and the plane of each. A ring is known by its first side."""
     corner, direction = np.divmod(sides, 4)
-    # Where two pixels meet only at a corner, two sides leave it. Turning left there keeps the pixels apart.
-    first_exit = np.searchsorted(corner, corner + _STEPS[direction])
+    following = _following_sides(corner, direction)
+    ring, steps_to_first = walk_cycles(following)
+    shell = _shells(corner, direction, ring)
+
+    # A ring's first side is also the last of its bends, which closes it.
+    firsts, bends = np.flatnonzero(steps_to_first == 0), following[direction[following] != direction]
+    points = np.r_[firsts, bends[np.argsort(-steps_to_first[bends])]]
+    points = points[np.lexsort([ring[points], shell[points]])]
+    rings = _listed(_as_coordinates(corner[points], pixels_per_degree), ring[points])
+    return _listed(rings, np.sort(shell[firsts])), corner[np.unique(shell[firsts])] // _PLANE
+
+
+def _following_sides(corner: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """The side after each one. Where two pixels meet only at a corner, two sides leave it.
+
+    Turning left there keeps the pixels apart. If the ring would then touch itself, which it must not,
+    turning right makes a hole of the loop.
+    """
+    first_exit = np.searchsorted(corner, corner + _ALONG[direction])
     last_exit = first_exit + np.r_[np.diff(corner) == 0, False][first_exit]
     left = np.where(direction[first_exit] == (direction + 1) % 4, first_exit, last_exit)
     right = first_exit + last_exit - left
-    # A ring must not touch itself. Where it would, turning right makes a hole of the loop.
-    ring, _ = _cycles(left)
-    following = np.where(ring[right] == ring, right, left)
-    ring, steps_to_start = _cycles(following)
+    ring, _ = walk_cycles(left)
+    return np.where(ring[right] == ring, right, left)
+
 
-    # A hole starts northwards. The nearest side to its west belongs to an earlier ring of the same polygon.
-    holes, southward = np.flatnonzero((steps_to_start == 0) & (direction == _NORTH)), direction == _SOUTH
+def _shells(corner: np.ndarray, direction: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """The outer ring of each side's polygon.
+
+    Only a hole starts northwards. The nearest side to its west belongs to an earlier ring of the same polygon.
+    """
+    holes, southward = np.unique(ring[direction[ring] == _NORTH]), direction == _SOUTH
     earlier = ring[southward][np.searchsorted(corner[southward], corner[holes] + _ROW) - 1]
-    shell = least_linked(len(sides), holes, earlier)[ring]
+    return least_linked(len(ring), holes, earlier)[ring]
 
-    bends = following[direction[following] != direction]
-    starts = np.flatnonzero(steps_to_start == 0)
-    points = np.r_[starts, bends[np.argsort(-steps_to_start[bends])]]
-    points = points[np.lexsort([ring[points], shell[points]])]
-    starts = starts[np.argsort(shell[starts], kind="stable")]
+
+def _as_coordinates(corner: np.ndarray, pixels_per_degree: int) -> pa.Array:
     latitude, longitude = (
         pa.array(np.round((place - _ROW // 2) / pixels_per_degree, 5)).cast(pa.string())
-        for place in np.divmod(corner[points] % _PLANE, _ROW)
+        for place in np.divmod(corner % _PLANE, _ROW)
     )
-    rings = _listed(pc.binary_join_element_wise(longitude, latitude, " "), ring[points])
-    return _listed(rings, shell[starts]), corner[np.unique(shell[starts])] // _PLANE
-
-
-def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least member of each item's cycle and the steps to it, found by looking twice as far each time."""
-    least, steps, reach = np.arange(len(following)), np.zeros_like(following), 1
-    while (better := np.flatnonzero(least[following] < least)).size:
-        least[better], steps[better] = least[following[better]], steps[following[better]] + reach
-        following, reach = following[following], 2 * reach
-    return least, steps
-
-
-def _each_in_span(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each span's index once per number from its ``start`` to just before its ``stop``, and those numbers."""
-    span = np.repeat(np.arange(len(start)), stop - start)
-    return span, np.arange(len(span)) + (stop - np.cumsum(stop - start))[span]
+    return pc.binary_join_element_wise(longitude, latitude, " ")
 
 
 def _listed(texts: pa.Array, group: np.ndarray, prefix: str = "") -> pa.Array:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.frames import MAX_BROADCAST_ROWS, shuffled
+from cindergrid.frames import is_small, shuffled
 from cindergrid.functions.grid import each_between
 from cindergrid.workspace import checkpoint
 
@@ -18,25 +18,31 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     """The inner join of ``rows`` with ``groups``, which has one row per key and its number of rows in ``size``.
 
     The groups are counted first. If they are few, they are broadcast and the rows stay where they are.
-    Otherwise both sides are shuffled, with each hot group salted in proportion to its size.
     """
     groups = checkpoint(groups)
-    if groups.count() <= MAX_BROADCAST_ROWS:
+    if is_small(groups):
         return rows.join(F.broadcast(groups), list(keys))
+    return salted_join(rows, groups, groups.select(*keys, F.col(size).alias("count")))
 
-    salts = F.col("salts")
+
+def salted_join(rows: DataFrame, lookup: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``lookup`` of any size, spreading each hot key over tasks in proportion to its rows.
+
+    ``counts`` holds the columns to join on, and the ``count`` of rows for each key.
+    """
+    keys, salts = counts.drop("count").columns, F.col("salts")
     hot = (
-        groups.select(*keys, F.ceil(F.col(size) / ROWS_PER_SALT).alias("salts"))
+        counts.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
         .where(salts > 1)
         .orderBy(salts.desc(), *keys)
         .limit(MAX_SALTED_GROUPS)
     )
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        sized = frame.join(F.broadcast(hot), list(keys), "left").fillna(1, ["salts"])
+        sized = frame.join(F.broadcast(hot), keys, "left").fillna(1, ["salts"])
         return sized.withColumn("salt", salt).drop("salts")
 
     # Unlike a random salt, a partition's number is the same when a lost task is run again.
     spread = with_salt(rows, F.spark_partition_id() % salts)
-    repeated = with_salt(groups, each_between(F.lit(0), salts - 1))
-    return spread.join(shuffled(repeated), [*keys, "salt"]).drop("salt")
+    repeated = with_salt(lookup, each_between(F.lit(0), salts - 1))
+    return spread.join(shuffled(repeated), [*keys, "salt"], how).drop("salt")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, WEATHER_VALUES
+from cindergrid.columns import GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.functions.grid import in_degrees
 from cindergrid.jobs import analysis
 from cindergrid.models import classifier, diagnostics, forest, validation
@@ -56,7 +56,7 @@ def fire_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weather day from 2023 on, whether its cell burned and how likely the earlier days made that."""
     tables = InputTables(spark, data_dir)
     days = mark_burned(winning_weather(tables.archives()), burning_cell_days(tables.detections()))
-    return in_degrees(classifier.predict_burning(days).select(*CELL_DAY, "burned", "probability"))
+    return in_degrees(classifier.predict_burning(days))
 
 
 def fire_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def weather_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEATHER_DRIFT_SQL = f"""
     WITH stacked AS (
-        SELECT region, date >= '2023-01-01' AS is_later, {sql.each_value()}, unnest([5, 5, 1, 5, 10]) AS width
+        SELECT region, date >= '2023-01-01' AS is_later, {sql.each_value()}, unnest([2, 4, 2, 4, 5]) AS width
         FROM cell_day_history
     ),
     sides AS (

@@ -17,10 +17,19 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small partitions but doesn't split those of an aggregation, so a cluster starts with many.
+CLUSTER_PARTITIONS = 8000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("cindergrid").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        context = spark.sparkContext
+        is_local = context.master.startswith("local")
+        spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism if is_local else CLUSTER_PARTITIONS)
+    return spark

@@ -45,6 +45,11 @@ class Folder:
         finally:
             stream.close()
 
+    def last_record(self) -> dict | None:
+        """The record whose name sorts last, if there is any. The other names never leave the JVM."""
+        found = self._files.globStatus(self._path_type(self._path, "*.json"))
+        return self.read_record(found[-1].getPath().getName()) if found else None
+
     def add_record(self, name: str, record: dict) -> None:
         """Write a new record, which appears whole or not at all. Raises if the name is taken."""
         draft, final = (self._path_type(self._path, file) for file in (f".{uuid.uuid4().hex}", name))

@@ -9,6 +9,7 @@ new folders, and a small record then names the folders that make up the table::
 A job that stops before its record is written has changed nothing. A table has one writer at a time.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cindergrid.frames import cached, distinct_names, small_frame
+from cindergrid.frames import distinct_names, small_frame
 from cindergrid.sources.storage import Folder, partitioned_writer
+from cindergrid.workspace import checkpoint
 
 # Partition labels, each with its folders relative to the table.
 Folders = dict[str, list[str]]
@@ -53,8 +55,7 @@ class VersionedTable:
         return StructType.fromDDL(self._schema).names
 
     def version(self) -> Version:
-        names = self._versions.names()
-        return Version(**self._versions.read_record(names[-1])) if names else Version()
+        return Version(**(self._versions.last_record() or {}))
 
     def includes(self, batch: int | None) -> bool:
         """Whether this incremental batch is already in the table."""
@@ -89,9 +90,9 @@ class VersionedTable:
 
         ``combine`` gets the union of their stored rows and the changes, and returns their new rows.
         """
-        with cached(changes):
-            labels = self.labels_of(changes)
-            self.replace(combine(self.read(labels).unionByName(changes)), labels, batch)
+        changes = checkpoint(changes)
+        labels = self.labels_of(changes)
+        self.replace(combine(self.read(labels).unionByName(changes)), labels, batch)
         return labels
 
     def stage(self, frame: DataFrame) -> Folders:
@@ -102,7 +103,7 @@ class VersionedTable:
             rows.write.parquet(target)
             return {"": [write]}
         partitioned_writer(rows.withColumn(_LABEL_COLUMN, self._label), _LABEL_COLUMN).parquet(target)
-        return {_label_of_folder(name): [f"{write}/{name}"] for name in Folder(self.spark, target).names()}
+        return {_label_of(folder): [folder] for folder in self._folders_in(write)}
 
     def publish(self, staged: Folders, dropped: Collection[str] | None = None, batch: int | None = None) -> None:
         """In one step, drop all partitions, or the given ones, and add the ``staged`` folders."""
@@ -115,10 +116,15 @@ class VersionedTable:
         self._versions.add_record(f"{version.number:010d}.json", asdict(version))
 
     def unused_folders(self) -> list[str]:
-        """The writes that the current version doesn't use. They can be expired once no job is running."""
-        used = {folder.split("/")[1] for folders in self.version().folders.values() for folder in folders}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+        """The folders that the current version doesn't use. They can be expired while no job or load is open."""
+        used = {folder for folders in self.version().folders.values() for folder in folders}
+        partly_used, unused = {posixpath.dirname(folder) for folder in used}, []
+        for write in self._folders_in("data"):
+            unused += self._folders_in(write) if write in partly_used else [write]
+        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
+
+    def _folders_in(self, parent: str) -> list[str]:
+        return [f"{parent}/{name}" for name in Folder(self.spark, f"{self.path}/{parent}").names()]
 
     def _conforming(self, frame: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self._schema)
@@ -128,6 +134,6 @@ class VersionedTable:
         return rows
 
 
-def _label_of_folder(name: str) -> str:
-    escaped = name.removeprefix(f"{_LABEL_COLUMN}=")
+def _label_of(folder: str) -> str:
+    escaped = posixpath.basename(folder).removeprefix(f"{_LABEL_COLUMN}=")
     return "" if escaped == _EMPTY_LABEL_FOLDER else unquote(escaped)

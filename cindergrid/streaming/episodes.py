@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.columns import FIRE_MEASURES, GRID_CELL
-from cindergrid.frames import cached
+from cindergrid.columns import GRID_CELL
 from cindergrid.functions.grid import in_degrees
 from cindergrid.operators.detections import burning_cell_days, summed_measures
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.runner import for_each_batch
+from cindergrid.workspace import checkpoint
 
 EPISODES_SCHEMA = (
     "region string, grid_lat double, grid_lon double, start_date date, end_date date, days array<date>, "
@@ -46,17 +46,12 @@ def keep_episodes(detections: DataFrame, path: str, max_gap_days: int = 2, grain
     table = VersionedTable(detections.sparkSession, path, EPISODES_SCHEMA, F.trunc("end_date", grain))
 
     def apply(batch: DataFrame, number: int) -> None:
-        date = F.col("date")
-        single_days = in_degrees(burning_cell_days(batch)).select(
-            *GRID_CELL, date.alias("start_date"), date.alias("end_date"), F.array(date).alias("days"), *FIRE_MEASURES
-        )
-        with cached(single_days):
-            in_reach = F.col("start_date") - max_gap_days
-            first_label = single_days.agg(F.min(F.trunc(in_reach, grain)).cast("string")).first()[0]
-            if first_label is not None:
-                touched = [label for label in table.version().folders if label >= first_label]
-                pieces = table.read(touched).unionByName(single_days)
-                table.replace(merge_episodes(pieces, max_gap_days), touched, number)
+        fires, date = checkpoint(in_degrees(burning_cell_days(batch))), F.col("date")
+        first_label = fires.agg(F.trunc(F.min(date) - max_gap_days, grain).cast("string")).first()[0]
+        if first_label is not None:
+            touched = [label for label in table.version().folders if label >= first_label]
+            single_days = fires.withColumns({"start_date": date, "end_date": date, "days": F.array(date)}).drop("date")
+            table.replace(merge_episodes(table.read(touched).unionByName(single_days), max_gap_days), touched, number)
 
     for_each_batch(detections, path, apply)
     return table.read().withColumn("days", F.size("days").cast("bigint")).withColumnRenamed("days", "active_days")

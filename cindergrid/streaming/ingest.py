@@ -15,5 +15,5 @@ def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame,
     files = folder.stream_feed(DETECTION_FEED, f"{path}/arrivals")
     routed = with_route(type_detections(parse_detection_files(files)))
     tables = f"{path}/tables"
-    catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", tables), f"{path}/checkpoint")
+    catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", tables), path)
     return read_routed(folder.spark, tables, routed.schema)

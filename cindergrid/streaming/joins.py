@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, JOINED_SCHEMA, TOTALS_SCHEMA, WEATHER_VALUES, declare
-from cindergrid.frames import cached
 from cindergrid.functions.grid import in_degrees
 from cindergrid.operators.detections import summed_measures, usable_detections
-from cindergrid.operators.skew import join_groups
+from cindergrid.operators.skew import salted_join
 from cindergrid.operators.weather import ranked_weather, weather_rows, winning_weather
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.runner import for_each_batch
+from cindergrid.workspace import checkpoint
 
 _VALUES = declare(WEATHER_VALUES, "double")
 WEATHER_SCHEMA = f"region string, grid_lat double, grid_lon double, date date, archive_id bigint, {_VALUES}"
@@ -28,17 +28,13 @@ def store_weather(archives: DataFrame, path: str, grain: str = "month") -> Versi
 
 
 def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str) -> DataFrame:
-    """Append each usable detection with the stored weather of its cell-day, or nulls; return the table.
-
-    Weather is looked up once per cell-day of a batch and then handed to that cell-day's detections.
-    """
+    """Append each usable detection with the stored weather of its cell-day, or nulls; return the table."""
     enriched = VersionedTable(detections.sparkSession, path, ENRICHED_SCHEMA)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            of_these_days = weather.read(weather.labels_of(batch))
-            cell_days = batch.groupBy(GRID_CELL_DAY).count().join(of_these_days, GRID_CELL_DAY, "left")
-            enriched.append(join_groups(batch, cell_days, GRID_CELL_DAY, size="count"), number)
+        cell_days = checkpoint(batch.groupBy(GRID_CELL_DAY).count())
+        of_these_days = weather.read(weather.labels_of(cell_days))
+        enriched.append(salted_join(batch, of_these_days, cell_days, "left"), number)
 
     for_each_batch(in_degrees(usable_detections(detections).select("detection_id", *CELL_DAY)), path, apply)
     return enriched.read()

@@ -5,23 +5,38 @@ their state in the table that they maintain, where it costs no executor memory,
 the partitions that it touches. The table also records the last batch, which makes a replay harmless.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+# What is kept in Spark's own state is a few numbers per region. Each partition of it costs files in every
+# batch, so their number mustn't follow the session's, which is sized for whole tables.
+STATE_PARTITIONS = 4
 
-def catch_up(writer: DataStreamWriter, checkpoint_path: str) -> None:
-    """Process all that has arrived since the checkpoint, then stop. Call it again to continue."""
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+
+def catch_up(writer: DataStreamWriter, table_path: str) -> None:
+    """Process all that has arrived since the last call, then stop. The checkpoint lives and moves with the table."""
+    query = writer.option("checkpointLocation", f"{table_path}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, table_path: str, apply: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
-    """``catch_up`` by applying each batch and its number. The checkpoint lives and moves with the table."""
-    catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply), f"{table_path}/checkpoint")
+def for_each_batch(stream: DataFrame, table_path: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """``catch_up`` by applying each batch and its number."""
+    catch_up(stream.writeStream.foreachBatch(apply), table_path)
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that first starts within the block only a few partitions of state."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cindergrid.operators.correlations import power_statistics
 from cindergrid.sources.versioned import VersionedTable
-from cindergrid.streaming.runner import for_each_batch
+from cindergrid.streaming.runner import catch_up, small_state
 
 STATISTICS_SCHEMA = "region string, variable string, n bigint, mean_frp double, mean_value double, r double"
 
@@ -18,7 +18,8 @@ def keep_regional_statistics(joined: DataFrame, path: str) -> DataFrame:
 
     def publish(statistics: DataFrame, number: int) -> None:
         # Even on a replay the batch must be computed, as that is what commits the state.
-        table.publish(table.stage(statistics.repartition(1)), batch=number)
+        table.publish(table.stage(statistics), batch=number)
 
-    for_each_batch(power_statistics(joined), path, publish, output_mode="complete")
+    with small_state(joined.sparkSession):
+        catch_up(power_statistics(joined).writeStream.outputMode("complete").foreachBatch(publish), path)
     return table.read()

@@ -3,7 +3,6 @@
 import math
 from random import Random
 
-
 from cindergrid.operators import danger
 from cindergrid.queries.weather import fire_danger_ratings, fire_rate_by_danger_class
 from tests import brute_force

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.jobs import curation, landing
-from cindergrid.jobs.fetching import fetch_outstanding
+from cindergrid.jobs.fetching import fetch_detections, fetch_weather
 from cindergrid.plans.period import Period
 from cindergrid.sources.http import Service
 from cindergrid.sources.landing import LandingFolder, arrow_file_system
@@ -86,15 +86,31 @@ def test_unreadable_files_are_kept_in_a_quarantine(spark, tmp_path):
 def test_only_open_windows_are_fetched(spark, tmp_path):
     period = Period(day(0), day(10))
     folder = restored(spark, tmp_path / "landing", {f"firms/north/{day(0)}.csv": GOOD, f"firms/north/{day(5)}.csv": ""})
-    services = map(Service, mirror(tmp_path / "mirror", period, {5: "second", 10: "third"}, "weather"))
-    answers = fetch_outstanding(folder, frame(spark, "study_regions", [region()]), *services, period)
-    assert dict(answers.select("object_key", "body").collect()) == {
-        f"firms/north/{day(5)}.csv": "second",
-        f"firms/north/{day(10)}.csv": "third",
-        f"weather/north/{day(0)}_to_{day(10)}.json": "weather",
+    urls = mirror(tmp_path / "mirror", period, {5: "second", 10: "third"}, "weather")
+    regions = frame(spark, "study_regions", [region()])
+    assert fetch_detections(folder, regions, Service(urls[0]), period) == 2
+    assert fetch_weather(folder, regions, Service(urls[1]), period) == 1
+    assert files_in(tmp_path / "landing") == {
+        f"firms/north/{day(0)}.csv": GOOD.encode(),
+        f"firms/north/{day(5)}.csv": b"second",
+        f"firms/north/{day(10)}.csv": b"third",
+        f"weather/north/{day(0)}_to_{day(10)}.json": b"weather",
     }
 
 
+def test_a_fetch_that_fails_keeps_the_years_it_has_landed(spark, tmp_path):
+    period, folder = Period(day(-5), day(0)), LandingFolder(spark, str(tmp_path / "landing"))
+
+    def fetch(answers: dict[int, str], name: str) -> int:
+        service = Service(mirror(tmp_path / name, period, answers, "")[0], attempts=1)
+        return fetch_detections(folder, frame(spark, "study_regions", [region()]), service, period)
+
+    with pytest.raises(PythonException, match="URLError"):
+        fetch({-5: GOOD}, "only the old year")
+    assert fetch({0: GOOD}, "only the new year") == 1
+    assert len(files_in(tmp_path / "landing")) == 2
+
+
 @pytest.mark.parametrize(
     ("statuses", "expected"), [([None, 503, 404], 404), ([400], 400), ([429, 429, 429], 429), ([None] * 3, None)]
 )

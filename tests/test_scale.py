@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid import frames
+from cindergrid.jobs.curation import compact
+from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators import skew
 from cindergrid.operators.ranking import exact_quantiles, with_running_count
 from cindergrid.queries import all_queries
+from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import checkpoint, shared_folder
 from tests.compare import assert_same_rows, rows_of
 
@@ -64,6 +67,14 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_a_load_from_the_compacted_table_parses_nothing_and_skips_other_regions(spark, awkward_dir, tmp_path, plan_of):
+    tables = InputTables(spark, awkward_dir)
+    result = join_feeds(compact(tables.detections(), str(tmp_path)), tables.archives(), ["north", "007"])
+    plan = plan_of(result)
+    assert re.search(r"PartitionFilters: \S*region#.*? IN \(north,007\)", plan) and "trim(" not in plan
+    assert_same_rows(result, join_feeds(tables.detections(), tables.archives(), ["north", "007"]))
+
+
 def test_too_many_boxes_to_broadcast_are_shuffled_with_the_same_result(spark, awkward_dir, plan_of, monkeypatch):
     expected = QUERIES["region_assign"](spark, awkward_dir)
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
@@ -77,7 +88,7 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     rows = spark.range(30_000, numPartitions=40).withColumn("key", F.expr("IF(id % 2 = 0, -1, id)"))
     groups = rows.groupBy("key").count()
     broadcast = skew.join_groups(rows, groups, ["key"], size="count")
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 100)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 400)
     salted = skew.join_groups(rows, groups, ["key"], size="count")
     assert_same_rows(salted, broadcast)
@@ -85,10 +96,10 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     assert max(row["count"] for row in per_task.collect()) < 30_000 / 4
 
 
-@pytest.mark.parametrize("name", ["rank_correlations", "daily_fire_clusters"])
+@pytest.mark.parametrize("name", ["rank_correlations", "daily_fire_clusters", "stream_weather_enrichment"])
 def test_salting_changes_no_result(spark, sample_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, sample_dir))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "MAX_SALTED_GROUPS", 50)
     assert_same_rows(QUERIES[name](spark, sample_dir), expected)
