@@ -52,7 +52,7 @@ def audit(spark: SparkSession, study: Study) -> None:
 
 def analyse(spark: SparkSession, study: Study) -> None:
     """Write the joined table's correlations, regional comparison and feature importances."""
-    report = write_report(joined_table(spark, study.table).read(), study.report)
+    report = write_report(joined_table(spark, study.table).read(), study.report, study.forest_settings())
     _show(report.summary, "rows")
     _show(report.regions, "region")
     _show(report.importances, "rank")

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.frames import small_frame
+from cindergrid.models.forest import ForestSettings
 from cindergrid.plans.period import Period
 from cindergrid.sources.database import DatabaseTable
 from cindergrid.sources.http import Service
@@ -29,6 +30,7 @@ class Study:
     snapshot: str
     regions: dict
     period: dict = field(default_factory=dict)
+    forest: dict = field(default_factory=dict)
     services: dict = field(default_factory=dict, repr=False)
     database: dict = field(default_factory=dict, repr=False)
     spark: dict = field(default_factory=dict, repr=False)
@@ -44,6 +46,9 @@ class Study:
     def observation_period(self) -> Period:
         return Period(**self.period)
 
+    def forest_settings(self) -> ForestSettings:
+        return ForestSettings(**self.forest)
+
     def service(self, name: str) -> Service:
         return Service(**_with_environment(self.services[name]))
 

@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
 
 # Adaptive execution merges small partitions but doesn't split those of an aggregation, so a cluster starts with many.
 CLUSTER_PARTITIONS = 8000
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,8 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
         context = spark.sparkContext
         is_local = context.master.startswith("local")
-        spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism if is_local else CLUSTER_PARTITIONS)
+        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism if is_local else CLUSTER_PARTITIONS)
     return spark

@@ -90,7 +90,7 @@ def with_route(frame: DataFrame) -> DataFrame:
     return frame.withColumn("table", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
 
 
-def read_routed(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_routed(spark: SparkSession, path: str, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
     """The accepted and the quarantined rows of a frame that was written ``with_route``."""
     written = spark.read.schema(schema).parquet(path)
     is_accepted = F.col("table") == "accepted"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.operators.detections import PLACE_AND_DAY, locate_detections
-from cindergrid.streaming.runner import catch_up, small_state
+from cindergrid.streaming.runner import catch_up_with_small_state
 
 
 def keep_feed_health(detections: DataFrame, path: str, disorder: str = "1 hour") -> DataFrame:
@@ -30,6 +30,6 @@ def keep_feed_health(detections: DataFrame, path: str, disorder: str = "1 hour")
         )
         .drop("window")
     )
-    with small_state(detections.sparkSession):
-        catch_up(days.writeStream.format("parquet").option("path", f"{path}/days"), path)
-    return detections.sparkSession.read.schema(days.schema).parquet(f"{path}/days")
+    spark = detections.sparkSession
+    catch_up_with_small_state(spark, days.writeStream.format("parquet").option("path", f"{path}/days"), path)
+    return spark.read.schema(days.schema).parquet(f"{path}/days")

@@ -1,19 +1,44 @@
-"""Appending each newly landed detection file to a typed table, exactly once."""
+"""Appending each newly landed detection file to a typed table, exactly once.
+
+Spark's file stream would keep the names of all files in one process. Here, tasks find the new files with a
+join and append them to the table ``arrivals``. The stream follows that table, and opens the files it names.
+"""
 
 from pyspark.sql import DataFrame
 
+from cindergrid.frames import shuffled
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.operators.detections import type_detections
 from cindergrid.sources.feeds import parse_detection_files
-from cindergrid.sources.landing import LandingFolder
-from cindergrid.sources.storage import read_routed, with_route
+from cindergrid.sources.landing import LISTING_SCHEMA, LandingFolder
+from cindergrid.sources.storage import Folder, read_routed, with_route
 from cindergrid.streaming.runner import catch_up
+from cindergrid.workspace import checkpoint
+
+_ARRIVAL = ["object_key", "landed_at"]
 
 
 def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame, DataFrame]:
-    """Append the lines of new files, typed, and quarantine files with a wrong header; return both tables."""
-    files = folder.stream_feed(DETECTION_FEED, f"{path}/arrivals")
-    routed = with_route(type_detections(parse_detection_files(files)))
-    tables = f"{path}/tables"
-    catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", tables), path)
-    return read_routed(folder.spark, tables, routed.schema)
+    """Append the lines of new files, typed, and quarantine files with a wrong header; return both tables.
+
+    A quarantined file counts as new again once it has been replaced. An accepted one never does.
+    """
+    spark = folder.spark
+    new = _new_files(folder, path)
+    new.write.mode("append").parquet(f"{path}/arrivals")
+    files = folder.read(spark.readStream.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals"), folder.tasks_for(new))
+    routed = with_route(type_detections(parse_detection_files(files, "landed_at")))
+    catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", f"{path}/tables"), path)
+    return read_routed(spark, f"{path}/tables", routed.schema)
+
+
+def _new_files(folder: LandingFolder, path: str) -> DataFrame:
+    spark, listing = folder.spark, folder.list_feed(DETECTION_FEED)
+    if not Folder(spark, path).has("arrivals"):
+        return listing
+    Folder(spark, f"{path}/tables").create()
+    arrivals = spark.read.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals")
+    _, quarantined = read_routed(spark, f"{path}/tables", "object_key string, landed_at timestamp_ntz, table string")
+    accepted = arrivals.join(quarantined, _ARRIVAL, "left_anti")
+    unseen = listing.join(shuffled(arrivals), _ARRIVAL, "left_anti")
+    return checkpoint(unseen.join(shuffled(accepted), "object_key", "left_anti"))

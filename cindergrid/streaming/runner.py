@@ -5,24 +5,21 @@ their state in the table that they maintain, where it costs no executor memory,
 the partitions that it touches. The table also records the last batch, which makes a replay harmless.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# What is kept in Spark's own state is a few numbers per region. Each partition of it costs files in every
-# batch, so their number mustn't follow the session's, which is sized for whole tables.
-STATE_PARTITIONS = 4
+from cindergrid.session import PARTITIONS_SETTING
+
+SMALL_STATE_PARTITIONS = 4
+_changing_partitions = threading.Lock()
 
 
 def catch_up(writer: DataStreamWriter, table_path: str) -> None:
     """Process all that has arrived since the last call, then stop. The checkpoint lives and moves with the table."""
-    query = writer.option("checkpointLocation", f"{table_path}/checkpoint").trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _finish(_start(writer, table_path))
 
 
 def for_each_batch(stream: DataFrame, table_path: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -30,13 +27,28 @@ def for_each_batch(stream: DataFrame, table_path: str, apply: Callable[[DataFram
     catch_up(stream.writeStream.foreachBatch(apply), table_path)
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that first starts within the block only a few partitions of state."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_PARTITIONS)
+def catch_up_with_small_state(spark: SparkSession, writer: DataStreamWriter, table_path: str) -> None:
+    """``catch_up`` with a stream that keeps only a few numbers per region in Spark's own state.
+
+    Each partition of state costs files in every batch. A stream copies their number from the session as it
+    starts, and the session's is sized for whole tables.
+    """
+    with _changing_partitions:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, SMALL_STATE_PARTITIONS)
+        try:
+            query = _start(writer, table_path)
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
+    _finish(query)
+
+
+def _start(writer: DataStreamWriter, table_path: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", f"{table_path}/checkpoint").trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
-        yield
+        query.awaitTermination()
     finally:
-        spark.conf.set(setting, usual)
+        query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cindergrid.operators.correlations import power_statistics
 from cindergrid.sources.versioned import VersionedTable
-from cindergrid.streaming.runner import catch_up, small_state
+from cindergrid.streaming.runner import catch_up_with_small_state
 
 STATISTICS_SCHEMA = "region string, variable string, n bigint, mean_frp double, mean_value double, r double"
 
@@ -20,6 +20,6 @@ def keep_regional_statistics(joined: DataFrame, path: str) -> DataFrame:
         # Even on a replay the batch must be computed, as that is what commits the state.
         table.publish(table.stage(statistics), batch=number)
 
-    with small_state(joined.sparkSession):
-        catch_up(power_statistics(joined).writeStream.outputMode("complete").foreachBatch(publish), path)
+    writer = power_statistics(joined).writeStream.outputMode("complete").foreachBatch(publish)
+    catch_up_with_small_state(joined.sparkSession, writer, path)
     return table.read()

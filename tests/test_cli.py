@@ -28,6 +28,7 @@ def study(spark, tmp_path, monkeypatch) -> str:
         report = "{tmp_path}/report"
         snapshot = "{tmp_path}/tables"
         period = {{ start = {day(0)}, end = {day(9)} }}
+        forest = {{ trees = 3, min_leaf_rows = 1 }}
         regions.north = {{ bbox = "0,0,20,20", lat = 10.0, lon = 10 }}
         services.detections.base_url = "${{MIRROR_URL}}"
         services.weather.base_url = "{urls[1]}"
@@ -71,5 +72,6 @@ def test_the_example_study_plans_its_whole_period(spark, monkeypatch):
     monkeypatch.delenv("DATABASE_URL", raising=False)
     example = Study.read(EXAMPLE)
     assert detection_requests(example.region_table(spark), example.observation_period()).count() == 3 * 895
+    assert (example.forest_settings().trees, example.forest_settings().max_depth) == (100, 20)
     with pytest.raises(ValueError, match="DATABASE_URL"):
         example.database_table(spark)

@@ -1,7 +1,9 @@
 """Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from cindergrid.queries import all_queries
@@ -21,11 +23,27 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the queries of all selected tests, a few at a time, as one alone would leave most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_returns_what_its_statement_says(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
-    assert result.columns == expected.column_names
+def test_query_returns_what_its_statement_says(request, results, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    result = results.pop((name, tables)).result()
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
     assert expected.num_rows > 0 or tables == "empty_dir"

@@ -10,6 +10,7 @@ from cindergrid.jobs.landing import restore
 from cindergrid.sources.tables import TABLE_SCHEMAS
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.episodes import keep_episodes
+from cindergrid.streaming.health import keep_feed_health
 from cindergrid.streaming.hits import keep_first_deliveries
 from cindergrid.streaming.ingest import ingest_detection_files
 from cindergrid.streaming.joins import enrich_detections, join_two_feeds, store_weather
@@ -119,3 +120,25 @@ def test_each_landed_file_is_ingested_once_even_if_empty_or_hidden(spark, tmp_pa
         lines, quarantine = ingest_detection_files(folder, str(tmp_path / "ingested"))
     assert_same_rows(lines.select("object_key", "frp"), [("firms/north/1.csv", 2.0), ("firms/north/_3.csv", 2.0)])
     assert rows_of(quarantine.select("object_key", "status")) == [("firms/north/2.csv", "bad_header")]
+
+
+def test_a_quarantined_file_is_ingested_once_it_has_been_repaired(spark, tmp_path):
+    def sizes_after(*bodies: str) -> list[int]:
+        objects = frame(spark, "landing_objects", [landed("firms/north/1.csv", body) for body in bodies])
+        folder = restore(objects, str(tmp_path / "landing"))
+        return [table.count() for table in ingest_detection_files(folder, str(tmp_path / "ingested"))]
+
+    assert sizes_after("made-up error text") == sizes_after() == [0, 1]
+    assert sizes_after(csv_body("10,10,2020-01-05,2")) == sizes_after(csv_body("1,1,2020-01-05,2")) == [1, 1]
+
+
+def test_a_day_of_the_feed_is_reported_once_and_only_when_it_is_over(spark, deliver, tmp_path):
+    def days_after(*rows: dict) -> list[tuple]:
+        return sorted(rows_of(keep_feed_health(deliver("detections", *rows), str(tmp_path / "health"))))
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert days_after(detection("n/a", landed_at=moment(1.5)), detection(landed_at=moment(2.01))) == []
+    finished = [("north", day(1), 2, 1, 1, 4)]
+    assert days_after(detection(on=-3, frp=None, landed_at=moment(1.99)), detection(landed_at=moment(2.5))) == finished
+    assert days_after(detection(landed_at=moment(2.9))) == finished
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
