@@ -94,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run_of(spark: SparkSession, study: Study) -> Run:
     folder, table = LandingFolder(spark, study.landing), joined_table(spark, study.table)
-    return Run(folder, study.region_table(spark), table, study.database_table(spark))
+    return Run(folder, study.region_table(spark), table, study.database_table(spark), study.incremental)
 
 
 def _show(table: DataFrame, *order: str) -> None:

@@ -29,6 +29,7 @@ class Study:
     report: str
     snapshot: str
     regions: dict
+    incremental: bool = False
     period: dict = field(default_factory=dict)
     forest: dict = field(default_factory=dict)
     services: dict = field(default_factory=dict, repr=False)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cindergrid.jobs.fetching import fetch_detections, fetch_weather
 from cindergrid.jobs.landing import land_detections, land_weather
-from cindergrid.jobs.loading import load_from_landing
+from cindergrid.jobs.loading import load_from_landing, refresh_from_landing
 from cindergrid.plans.period import Period
 from cindergrid.sources.database import DatabaseTable
 from cindergrid.sources.http import Service
@@ -35,13 +35,14 @@ class StepFailed(RuntimeError):
 class Run:
     """Brings the joined ``table``, and the ``database`` if there is one, up to date. It is safe to repeat.
 
-    ``outcomes`` lists the steps so far, the failed one included.
+    An ``incremental`` run reads only new detection files. ``outcomes`` lists the steps so far, a failed one too.
     """
 
     folder: LandingFolder
     regions: DataFrame
     table: VersionedTable
     database: DatabaseTable | None = None
+    incremental: bool = False
     outcomes: list[StepOutcome] = field(default_factory=list)
 
     def from_responses(self, responses: DataFrame) -> None:
@@ -60,7 +61,8 @@ class Run:
 
     def from_landed_files(self) -> None:
         """Rebuild the joined table from the landing folder as it is, and publish it."""
-        self._step("load", lambda: sum(load_from_landing(self.folder, self.regions, self.table).values()), "rows")
+        load = refresh_from_landing if self.incremental else load_from_landing
+        self._step("load", lambda: sum(load(self.folder, self.regions, self.table).values()), "rows")
         if self.database is not None:
             self._step("publish to the database", lambda: self.database.replace(self.table.read()), "rows")
 

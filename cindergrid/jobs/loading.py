@@ -1,4 +1,4 @@
-"""Building the joined table: whole, region by region, for chosen regions, or by upsert."""
+"""Building the joined table: whole, from new files, region by region, for chosen regions, or by upsert."""
 
 import logging
 from collections.abc import Sequence
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cindergrid.columns import GRID_CELL_DAY, JOINED_SCHEMA
 from cindergrid.frames import distinct_names
+from cindergrid.functions.grid import with_cell
 from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
 from cindergrid.functions.payloads import excerpt
-from cindergrid.jobs.totals import total_detection_files
+from cindergrid.jobs.totals import add_new_files, total_detection_files, totals_table
 from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.joins import join_cell_days
 from cindergrid.operators.summaries import rows_by_region
@@ -48,10 +49,23 @@ def load_from_landing(folder: LandingFolder, regions: DataFrame, table: Versione
     bad_documents = documents.where(F.col("status") != "ok").withColumn("excerpt", excerpt(F.col("body")))
     rejected = bad_headers.unionByName(bad_documents.select(bad_headers.columns))
     store(rejected.hint("rebalance"), f"{table.path}/rejected_files")
+    return _count_by_region(table)
 
-    counts = dict(sorted(rows_by_region(table.read()).collect()))
-    log.info("joined rows per region: %s", counts)
-    return counts
+
+def refresh_from_landing(
+    folder: LandingFolder, regions: DataFrame, table: VersionedTable, grain: str = "month"
+) -> dict[str, int]:
+    """Like ``load_from_landing``, but read only the detection files that no earlier refresh has read.
+
+    Their totals are kept in the table's folder ``totals``. This relies on a readable detection file never
+    being changed or removed, and no job here does that. Weather gets revised, so all of it is read again.
+    """
+    totals = totals_table(table.spark, f"{table.path}/totals", grain)
+    log.info("added %d new detection files", add_new_files(folder, totals))
+    fires = with_cell(totals.read(), "grid_lat", "grid_lon").drop("grid_lat", "grid_lon")
+    documents = parse_weather_files(folder.read_feed(WEATHER_FEED, distinct_names(regions, "region")))
+    table.replace(join_cell_days(fires, weather_rows(documents)))
+    return _count_by_region(table)
 
 
 def reload_regions(detections: DataFrame, archives: DataFrame, regions: Sequence[str], table: VersionedTable) -> None:
@@ -115,3 +129,9 @@ class ResumableLoad:
 
     def _steps(self) -> list[dict]:
         return [self._progress.read_record(name) for name in self._progress.names()]
+
+
+def _count_by_region(table: VersionedTable) -> dict[str, int]:
+    counts = dict(sorted(rows_by_region(table.read()).collect()))
+    log.info("joined rows per region: %s", counts)
+    return counts

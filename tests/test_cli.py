@@ -1,3 +1,5 @@
+"""The commands, run on a small made-up study."""
+
 import datetime as dt
 import json
 from pathlib import Path

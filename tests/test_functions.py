@@ -1,3 +1,5 @@
+"""The column expressions, on made-up values that include deliberately corrupt text."""
+
 import math
 from random import Random
 
