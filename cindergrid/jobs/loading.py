@@ -42,7 +42,7 @@ def load_from_landing(folder: LandingFolder, regions: DataFrame, table: Versione
     Unreadable files don't stop the load. They are listed in the table's folder ``rejected_files``.
     """
     names = distinct_names(regions, "region")
-    fires, bad_headers = total_detection_files(folder.read_feed(DETECTION_FEED, names))
+    fires, bad_headers = total_detection_files(folder, folder.list_feed(DETECTION_FEED, names))
     documents = checkpoint(parse_weather_files(folder.read_feed(WEATHER_FEED, names)))
     table.replace(join_cell_days(fires, weather_rows(documents)))
 

@@ -20,14 +20,14 @@ def totals_table(spark: SparkSession, path: str, grain: str = "month") -> Versio
     return VersionedTable(spark, path, TOTALS_SCHEMA, F.trunc("date", grain))
 
 
-def total_detection_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The burning cell-days in detection files, and the files with a wrong header.
+def total_detection_files(folder: LandingFolder, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The burning cell-days in the listed detection files, and the files with a wrong header.
 
     The rejected files travel with the totals, so that every file is read only once.
     """
     is_rejected, rejection = F.col("status") != "ok", ["object_key", "status", "excerpt"]
     totals = checkpoint(
-        locate_detections(parse_detection_files(files))
+        locate_detections(parse_detection_files(folder.read_in_pieces(listing)))
         .withColumn("object_key", F.when(is_rejected, F.col("object_key")))
         .groupBy(*CELL_DAY, *rejection)
         .agg(*fire_measures())
@@ -52,7 +52,7 @@ def add_new_files(folder: LandingFolder, table: VersionedTable) -> int:
     if batch > 0:
         applied = table.spark.read.schema("object_key string, batch int").parquet(ledger)
         new = checkpoint(new.join(applied.where(F.col("batch") < batch), "object_key", "left_anti"))
-    fires, bad_headers = total_detection_files(folder.read(new))
+    fires, bad_headers = total_detection_files(folder, new)
     readable = new.join(shuffled(bad_headers), "object_key", "left_anti").select("object_key")
     count = store(readable, f"{ledger}/batch={batch}").count()
     if count:

@@ -26,7 +26,8 @@ def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame,
     spark = folder.spark
     new = _new_files(folder, path)
     new.write.mode("append").parquet(f"{path}/arrivals")
-    files = folder.read(spark.readStream.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals"), folder.tasks_for(new))
+    arrivals = spark.readStream.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals")
+    files = folder.read_in_pieces(arrivals, folder.tasks_for(new))
     routed = with_route(type_detections(parse_detection_files(files, "landed_at")))
     catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", f"{path}/tables"), path)
     return read_routed(spark, f"{path}/tables", routed.schema)

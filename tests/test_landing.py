@@ -11,10 +11,11 @@ from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.jobs import curation, landing
 from cindergrid.jobs.fetching import fetch_detections, fetch_weather
 from cindergrid.plans.period import Period
+from cindergrid.sources.feeds import parse_detection_files
 from cindergrid.sources.http import Service
 from cindergrid.sources.landing import LandingFolder, arrow_file_system
 from tests.builders import csv_body, day, document, files_in, frame, landed, mirror, region, response, versions_of
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 GOOD = csv_body("10,10,2020-01-05,1")
 
@@ -31,6 +32,17 @@ def test_files_read_back_byte_for_byte(spark, tmp_path):
     assert rows_of(folder.read_feed(DETECTION_FEED, ["_a"]).select("object_key", "body")) == [("firms/_a/.x.csv", "")]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 32, 33, 500])
+def test_a_file_read_in_pieces_gives_each_of_its_lines_once(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("cindergrid.sources.landing.BYTES_PER_PIECE", piece_bytes)
+    lines = [f"{number},{'é🔥' * (number % 9)}" if number % 5 else "" for number in range(60)]
+    bodies = [csv_body(*lines), csv_body(*lines, newline="\r\n").rstrip(), csv_body(), "", "<html>" * 99 + "\n" * 99]
+    folder = restored(spark, tmp_path, {f"firms/a/{number}.csv": body for number, body in enumerate(bodies)})
+    pieces = folder.read_in_pieces(folder.list_feed(DETECTION_FEED), tasks=8)
+    assert pieces.count() > len(bodies)
+    assert_same_rows(parse_detection_files(pieces), parse_detection_files(folder.read_feed(DETECTION_FEED)))
+
+
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="inside the landing folder"):
         restored(spark, tmp_path / "landing", {"firms/../../escaped.csv": ""})
