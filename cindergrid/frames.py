@@ -14,13 +14,13 @@ MAX_BROADCAST_ROWS = 250_000
 
 
 def computed_once(frame: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters on these columns from computing them a second time.
+    """Keep later filters on these columns from computing them a second time. They become the last columns.
 
     Spark pushes a filter below a projection by copying the projection's expressions into it, which
     doubles the cost of parsing. It pushes nothing through the output of a generator.
     """
-    others = [name for name in frame.columns if name not in names]
-    return frame.select(*others, F.inline(F.array(F.struct(*names)))).select(frame.columns)
+    listed = ", ".join(names)
+    return frame.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def shuffled(frame: DataFrame) -> DataFrame:

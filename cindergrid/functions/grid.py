@@ -8,6 +8,8 @@ if the rows are already partitioned by those keys.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.functions.reuse import built_once
+
 CELLS_PER_DEGREE = 4
 # Fine squares of about 870 metres, small enough to single out one vent or flare.
 SITES_PER_DEGREE = 128
@@ -54,15 +56,25 @@ def cell_degrees(index: Column) -> Column:
 
 def with_cell(frame: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """Add ``cell_y`` and ``cell_x``, the indices of the cell that holds each row's point."""
-    return frame.withColumns({"cell_y": cell_index(F.col(latitude)), "cell_x": cell_index(F.col(longitude))})
+    return frame.withColumns({"cell_y": _index_of(latitude), "cell_x": _index_of(longitude)})
 
 
 def in_degrees(frame: DataFrame) -> DataFrame:
     """Put ``grid_lat`` and ``grid_lon`` in the place of ``cell_y`` and ``cell_x``."""
     names = {"cell_y": "grid_lat", "cell_x": "grid_lon"}
-    return frame.withColumns({index: cell_degrees(F.col(index)) for index in names}).withColumnsRenamed(names)
+    return frame.withColumns({index: _degrees_of(index) for index in names}).withColumnsRenamed(names)
 
 
 def each_between(first: Column, last: Column) -> Column:
     """A generator with one row for each whole number from ``first`` to ``last``."""
     return F.explode(F.sequence(first, last))
+
+
+@built_once
+def _index_of(name: str) -> Column:
+    return cell_index(F.col(name))
+
+
+@built_once
+def _degrees_of(name: str) -> Column:
+    return cell_degrees(F.col(name))

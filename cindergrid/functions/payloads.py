@@ -12,14 +12,17 @@ EXCERPT_CHARACTERS = 300
 
 
 def looks_like_error(body: Column) -> Column:
+    """Whether a body opens like a refusal. The services send some of those with a status of success."""
     return F.lower(F.substring(body, 1, ERROR_SEARCH_CHARACTERS)).contains(ERROR_WORD)
 
 
 def excerpt(body: Column) -> Column:
+    """As much of a body as a report quotes."""
     return F.substring(body, 1, EXCERPT_CHARACTERS)
 
 
 def size_bytes(body: Column) -> Column:
+    """The size of a body as a UTF-8 file."""
     return F.octet_length(body).cast("bigint")
 
 

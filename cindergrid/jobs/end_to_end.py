@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StepOutcome:
+    """How a step went. ``detail`` says what it wrote, or why it failed."""
+
     step: str
     succeeded: bool
     seconds: float

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cindergrid.columns import WEATHER_VALUES
 from cindergrid.functions.grid import each_between, round_down
+from cindergrid.functions.reuse import built_once
 
 LABEL = "total_frp"
 SEED = 42
@@ -30,11 +31,13 @@ def feature_values() -> list[Column]:
     return [F.coalesce(name, F.lit(0.0)).alias(name) for name in WEATHER_VALUES]
 
 
+@built_once
 def feature_bands() -> dict[str, Column]:
     """For each feature, the start of the band that holds it."""
     return {name: round_down(F.coalesce(name, F.lit(0.0)), width) for name, width in BAND_WIDTHS.items()}
 
 
+@built_once
 def feature_vector() -> Column:
     """The features as the vector that Spark ML takes."""
     return array_to_vector(F.array(*feature_values()))

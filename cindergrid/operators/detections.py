@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cindergrid.columns import CELL_DAY, DECIMAL_FIELDS, FIRE_MEASURES
 from cindergrid.frames import computed_once
 from cindergrid.functions.grid import CELLS_PER_DEGREE, snap, with_cell
+from cindergrid.functions.reuse import built_once
 from cindergrid.functions.text import finite_decimal, valid_day
 
 PLACE_AND_DAY = ["latitude", "longitude", "date"]
@@ -16,9 +17,8 @@ def type_detections(detections: DataFrame) -> DataFrame:
 
     Fields that are typed already stay as they are, so a compacted table can stand in for the raw one.
     """
-    parsers = {**dict.fromkeys(DECIMAL_FIELDS, finite_decimal), "acq_date": valid_day}
-    texts = [name for name, data_type in detections.dtypes if name in parsers and data_type == "string"]
-    return detections.withColumns({name: parsers[name](F.col(name)) for name in texts})
+    texts = {name for name, data_type in detections.dtypes if data_type == "string"}
+    return detections.withColumns({name: parsed for name, parsed in _parsed_fields().items() if name in texts})
 
 
 def locate_detections(detections: DataFrame) -> DataFrame:
@@ -61,3 +61,8 @@ def total_by_cell_day(located: DataFrame) -> DataFrame:
 def burning_cell_days(detections: DataFrame) -> DataFrame:
     """The fire measures of every cell-day that has usable detections."""
     return total_by_cell_day(usable_detections(detections))
+
+
+@built_once
+def _parsed_fields() -> dict[str, Column]:
+    return {**{name: finite_decimal(F.col(name)) for name in DECIMAL_FIELDS}, "acq_date": valid_day(F.col("acq_date"))}

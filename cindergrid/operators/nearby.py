@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.frames import shuffled
 from cindergrid.functions.grid import CELLS_PER_DEGREE, cell_degrees, each_between, in_degrees
+from cindergrid.functions.reuse import built_once
 from cindergrid.functions.sphere import EARTH_RADIUS_M, great_circle_m, on_globe
 
 MAX_DISTANCE_M = 50_000
@@ -119,6 +120,7 @@ def _cell_on_globe() -> Column:
     return on_globe(F.col("cell_y") / CELLS_PER_DEGREE, F.col("cell_x") / CELLS_PER_DEGREE)
 
 
+@built_once
 def _distance_to_near_cell() -> Column:
     """Whole metres from a row's cell to its near cell; null if the row's cell is off the globe."""
     lat, lon, near_lat, near_lon = (

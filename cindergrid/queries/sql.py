@@ -22,20 +22,24 @@ LOOKS_LIKE_ERROR = "contains(lower(left(body, 50)), 'error')"
 
 
 def decimal(text: str) -> str:
+    """The number, if the text is a finite decimal."""
     is_decimal = rf"regexp_full_match({text}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
     return f"CASE WHEN {is_decimal} AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"
 
 
 def day(text: str) -> str:
+    """The date, if the text is exactly a real day."""
     is_day = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'"
     return f"CASE WHEN {is_day} THEN try_cast({text} AS DATE) END"
 
 
 def snap(degrees: str, cells_per_degree: int | str = 4) -> str:
+    """The centre of a coordinate's cell."""
     return f"round({degrees} * {cells_per_degree}) / {cells_per_degree} + 0.0"
 
 
 def pearson(x: str, y: str) -> str:
+    """The correlation, or null if either side is constant."""
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
     return f"CASE WHEN count(DISTINCT {x}) {both} > 1 AND count(DISTINCT {y}) {both} > 1 THEN corr({x}, {y}) END"
 

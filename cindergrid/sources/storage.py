@@ -1,6 +1,7 @@
 """Folders of tables and small control files, on any file system that Spark is configured for."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,7 +48,8 @@ class Folder:
 
     def last_record(self) -> dict | None:
         """The record whose name sorts last, if there is any. The other names never leave the JVM."""
-        found = self._files.globStatus(self._path_type(self._path, "*.json"))
+        literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        found = self._files.globStatus(self._path_type(f"{literally}/*.json"))
         return self.read_record(found[-1].getPath().getName()) if found else None
 
     def add_record(self, name: str, record: dict) -> None:
