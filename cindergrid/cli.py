@@ -45,8 +45,7 @@ def load(spark: SparkSession, study: Study) -> None:
 
 def audit(spark: SparkSession, study: Study) -> None:
     """Classify every file in the landing folder, and write the accepted keys and a quarantine."""
-    folder = LandingFolder(spark, study.landing)
-    accepted, quarantined = curation.audit(folder.read(folder.list_all()), f"{study.report}/audit")
+    accepted, quarantined = curation.audit_folder(LandingFolder(spark, study.landing), f"{study.report}/audit")
     _show(accepted.unionByName(quarantined).groupBy("kind", "status").count(), "kind", "status")
 
 

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def windows_to_fetch(folder: LandingFolder, regions: DataFrame, period: Period) -> DataFrame:
     """The ``open_windows`` of a landing folder. Only the header of each file is read."""
-    return open_windows(regions, folder.read_headers(folder.list_feed(DETECTION_FEED)), period)
+    return open_windows(regions, folder.read(folder.list_feed(DETECTION_FEED), up_to=0), period)
 
 
 def fetch_detections(folder: LandingFolder, regions: DataFrame, service: Service, period: Period) -> int:

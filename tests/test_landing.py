@@ -95,6 +95,14 @@ def test_unreadable_files_are_kept_in_a_quarantine(spark, tmp_path):
     assert dict(corrupt.select("object_key", "body").collect()) == {"weather/a/2.json": "{"}
 
 
+def test_the_audit_of_a_folder_finds_what_that_of_the_whole_bodies_does(spark, tmp_path, awkward):
+    long_files = [landed("firms/a/long.csv", "🔥\n" * 5000), landed("long.txt", "🔥" * 299 + "\nrest" * 900)]
+    files = frame(spark, "landing_objects", awkward["landing_objects"] + long_files)
+    of_folder = curation.audit_folder(landing.restore(files, str(tmp_path / "landing")), str(tmp_path / "a"))
+    for result, expected in zip(of_folder, curation.audit(files, str(tmp_path / "b")), strict=True):
+        assert_same_rows(result, expected)
+
+
 def test_only_open_windows_are_fetched(spark, tmp_path):
     period = Period(day(0), day(10))
     folder = restored(spark, tmp_path / "landing", {f"firms/north/{day(0)}.csv": GOOD, f"firms/north/{day(5)}.csv": ""})
