@@ -17,8 +17,8 @@ def finite_decimal(text: Column) -> Column:
     text = F.trim(text)
     has_plain_ends = (text >= "+") & F.substring(text, -1, 1).between(".", "9")
     number = F.when(has_plain_ends & ~text.contains("x") & ~text.contains("X"), text).try_cast("double")
-    # An overflow is infinite, and infinity times zero is NaN.
-    return F.nanvl(number + number * 0, F.lit(None))
+    # An overflow is infinite, and infinity minus itself is NaN. With a comparison, Spark would parse twice.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def valid_day(text: Column) -> Column:

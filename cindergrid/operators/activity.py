@@ -65,7 +65,7 @@ def calendar_rollup(fires: DataFrame) -> DataFrame:
 def total_with_neighbours(fires: DataFrame) -> DataFrame:
     """Each burning cell-day with the totals of the three by three cells around it."""
     totals = (
-        join_neighbours(fires, ["region", "date"], ["cell_y", "cell_x"], block_bits=3)
+        join_neighbours(checkpoint(fires), ["region", "date"], ["cell_y", "cell_x"], block_bits=3)
         # With the block among its keys, the aggregation needs no shuffle of its own.
         .groupBy("block", *CELL_DAY, "detection_count")
         .agg(

@@ -17,6 +17,7 @@ def join_neighbours(
     The other row is in the struct ``near``. Cells meet in blocks of ``2**block_bits`` a side, and only those
     at a block's rim are shuffled more than once. There must be one row per cell: a block's size then bounds
     the work for a row, however crowded the group. The result is partitioned by ``block`` and ``group``.
+    ``cells`` is read twice, so it should be a checkpoint or a table.
     """
     own_block = F.xxhash64(*group, *[F.shiftright(axis, block_bits) for axis in axes])
     visitors = cells.select(*group, F.struct(*[name for name in cells.columns if name not in group]).alias("near"))

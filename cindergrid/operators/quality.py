@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import ARRIVAL_ORDER, DETECTION_FIELDS, HIT_FIELDS
-from cindergrid.frames import broadcast_if_small
+from cindergrid.frames import broadcast_if_small, computed_once
 from cindergrid.functions.sphere import on_globe
 from cindergrid.functions.text import finite_decimal, valid_day
 from cindergrid.operators.detections import type_detections
@@ -72,11 +72,12 @@ def count_by_delay(detections: DataFrame) -> DataFrame:
     delay = F.datediff(F.col("landed_at").cast("date"), valid_day(F.col("acq_date")))
     region = Window.partitionBy("region")
     landed_by_then = F.sum("detection_count").over(region.orderBy("delay_days"))
+    counts = detections.groupBy("region", delay.alias("delay_days")).agg(F.count("*").alias("detection_count"))
     return (
-        detections.groupBy("region", delay.alias("delay_days"))
-        .agg(F.count("*").alias("detection_count"))
+        computed_once(counts, "delay_days")
         .dropna(subset="delay_days")
         .withColumn("share_landed", landed_by_then / F.sum("detection_count").over(region))
+        .select(*counts.columns, "share_landed")
     )
 
 

@@ -67,6 +67,12 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_the_main_join_parses_each_of_its_three_numbers_once(spark, sample_dir, with_settings, capsys):
+    with_settings({"spark.sql.adaptive.enabled": False})
+    QUERIES["cell_day_join"](spark, sample_dir).explain("codegen")
+    assert capsys.readouterr().out.count("Double.valueOf") == 3
+
+
 def test_a_load_from_the_compacted_table_parses_nothing_and_skips_other_regions(spark, awkward_dir, tmp_path, plan_of):
     tables = InputTables(spark, awkward_dir)
     result = join_feeds(compact(tables.detections(), str(tmp_path)), tables.archives(), ["north", "007"])
