@@ -64,7 +64,7 @@ class Run:
     def from_landed_files(self) -> None:
         """Rebuild the joined table from the landing folder as it is, and publish it."""
         load = refresh_from_landing if self.incremental else load_from_landing
-        self._step("load and count by region", lambda: sum(load(self.folder, self.regions, self.table).values()), "rows")
+        self._step("load and count rows", lambda: sum(load(self.folder, self.regions, self.table).values()), "rows")
         if self.database is not None:
             self._step("publish to the database", lambda: self.database.replace(self.table.read()), "rows")
 

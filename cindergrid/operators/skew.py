@@ -1,4 +1,4 @@
-"""Joining rows back to the figures of their groups, when one group may hold any share of the rows."""
+"""Joins that stay even when one group may hold any share of the rows."""
 
 from collections.abc import Sequence
 
@@ -46,3 +46,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, counts: DataFrame, how: str
     spread = with_salt(rows, F.spark_partition_id() % salts)
     repeated = with_salt(lookup, each_between(F.lit(0), salts - 1))
     return spread.join(shuffled(repeated), [*keys, "salt"], how).drop("salt")
+
+
+def groups_missing_from(groups: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The aggregated ``groups`` whose keys aren't in ``other``.
+
+    Spark may push an anti join below the aggregation, and then shuffles a hot group's rows one by one.
+    """
+    marked = shuffled(other.select(*keys, F.lit(True).alias("is_matched")))
+    return groups.join(marked, list(keys), "left").where(F.col("is_matched").isNull()).drop("is_matched")

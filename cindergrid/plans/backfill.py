@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY
-from cindergrid.frames import shuffled
 from cindergrid.functions.grid import in_degrees
 from cindergrid.functions.sphere import on_globe
 from cindergrid.operators.detections import total_by_cell_day, usable_detections
 from cindergrid.operators.ranking import with_running_count
+from cindergrid.operators.skew import groups_missing_from
 from cindergrid.operators.weather import weather_rows
 
 
@@ -17,8 +17,7 @@ def backfill_requests(detections: DataFrame, archives: DataFrame) -> DataFrame:
     real = usable_detections(detections).where(on_globe(F.col("latitude"), F.col("longitude")))
     covered = weather_rows(archives).select(CELL_DAY).distinct()
     requests = (
-        total_by_cell_day(real)
-        .join(shuffled(covered), CELL_DAY, "left_anti")
+        groups_missing_from(total_by_cell_day(real), covered, CELL_DAY)
         .groupBy(*CELL, F.year("date").alias("year"))
         .agg(
             F.min("date").alias("start_date"),

@@ -102,6 +102,14 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     assert max(row["count"] for row in per_task.collect()) < 30_000 / 4
 
 
+def test_groups_are_formed_before_the_matched_ones_are_dropped(spark, plan_of):
+    groups = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count()
+    missing = skew.groups_missing_from(groups, spark.range(3).toDF("key"), ["key"])
+    plan = steps(plan_of(missing))
+    assert "HashAggregate" not in plan[plan.index("SortMergeJoin") :]
+    assert_same_rows(missing, [(3, 20), (4, 20)])
+
+
 @pytest.mark.parametrize("name", ["rank_correlations", "daily_fire_clusters", "stream_weather_enrichment"])
 def test_salting_changes_no_result(spark, sample_dir, monkeypatch, name):
     expected = rows_of(QUERIES[name](spark, sample_dir))
