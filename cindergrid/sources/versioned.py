@@ -95,6 +95,12 @@ class VersionedTable:
         self.replace(combine(self.read(labels).unionByName(changes)), labels, batch)
         return labels
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite as one folder each partition that appends have spread over more than ``max_folders``."""
+        crowded = [label for label, folders in self.version().folders.items() if len(folders) > max_folders]
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+
     def stage(self, frame: DataFrame) -> Folders:
         """Write rows to new folders, which readers don't see until they are published."""
         rows, write = self._conforming(frame), f"data/{uuid.uuid4().hex}"

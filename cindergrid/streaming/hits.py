@@ -28,4 +28,5 @@ def keep_first_deliveries(detections: DataFrame, path: str, grain: str = "month"
         table.append(hits.dropna(subset=ARRIVAL_ORDER), number)
 
     for_each_batch(detections, path, apply)
+    table.compact()
     return table.read()

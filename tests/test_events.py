@@ -5,6 +5,7 @@ from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cindergrid.frames import small_frame
@@ -77,7 +78,7 @@ def wandering_fires(seed: int) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize(
+each_query = pytest.mark.parametrize(
     ("query", "expected"),
     [
         (fires.fire_events, expected_events),
@@ -85,6 +86,16 @@ def wandering_fires(seed: int) -> list[dict]:
         (fires.daily_fire_clusters, expected_clusters),
     ],
 )
+
+
+@each_query
+def test_sample_tables(spark, sample_dir, query, expected):
+    rows = pq.read_table(f"{sample_dir}/detections.parquet").to_pylist()
+    regions = brute_force.grouped(rows, lambda row: row["region"]).values()
+    assert_same_rows(query(spark, sample_dir), [row for of_region in regions for row in expected(of_region)])
+
+
+@each_query
 def test_awkward_rows_and_long_chains(spark, tmp_path, awkward, query, expected):
     rows = awkward["detections"] + wandering_fires(1)
     assert_same_rows(query(spark, write_tables(tmp_path, detections=rows)), expected(rows))
