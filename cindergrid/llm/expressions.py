@@ -5,10 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body or its lambdas use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from cindergrid.functions.reuse import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -25,6 +25,7 @@ from cindergrid.workspace import checkpoint
 SHARD_ROWS, BLOCK_QUERIES = 1_000_000, 50_000
 # A task looks up so many buckets, or verifies so many candidates, at once.
 STEP_SIZE = 1 << 19
+_FOUND_SCHEMA = "query_id bigint, code binary, vec_id bigint, distance bigint"
 _UNFOUND = np.iinfo(np.int64).max
 
 
@@ -69,8 +70,8 @@ def nearest_codes(
         cells = spread.withColumn("width", F.length("code")).repartition(shards * blocks, "width", "shard", "block")
         return cells.groupBy("width", "shard", "block")
 
-    found = dealt(queries, "block", "shard").cogroup(dealt(rows, "shard", "block"))
-    found = found.applyInArrow(partial(_search_shard, k), "query_id bigint, code binary, vec_id bigint, distance bigint")
+    tasks = dealt(queries, "block", "shard").cogroup(dealt(rows, "shard", "block"))
+    found = tasks.applyInArrow(partial(_search_shard, k), _FOUND_SCHEMA)
     nearest_first = Window.partitionBy("query_id", "code").orderBy("distance", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).drop("code")
 

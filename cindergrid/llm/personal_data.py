@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.frames import computed_once, shuffled
-from cindergrid.llm.expressions import fingerprint, let, running, set_aside
+from cindergrid.functions.reuse import let
+from cindergrid.llm.expressions import fingerprint, running, set_aside
 from cindergrid.llm.tables import stored
 from cindergrid.operators.skew import salted_join
 from cindergrid.workspace import checkpoint

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.frames import computed_once
-from cindergrid.llm.expressions import let, set_aside
+from cindergrid.functions.reuse import let
+from cindergrid.llm.expressions import set_aside
 from cindergrid.workspace import checkpoint
 
 BUCKETS = 1 << 15

@@ -53,7 +53,8 @@ def awkward_corpus() -> list[tuple]:
         text = prose(rng, words)
         texts += [text := edited(text, 1 + words // 100) for _ in range(8)]
     texts += [f"{passage} {prose(rng, rng.randint(0, 30))}" for _ in range(80)]
-    texts += [hot] * 100 + [edited(hot, rng.randint(1, 4)) for _ in range(150)] + [hot.upper(), hot.replace(" ", "\t\n")]
+    texts += [hot] * 100 + [edited(hot, rng.randint(1, 4)) for _ in range(150)]
+    texts += [hot.upper(), hot.replace(" ", "\t\n")]
     texts += [very_long := prose(rng, 60_000), edited(very_long, 300), "É à", "é à", None]
     rng.shuffle(texts)
     return [*enumerate(texts), (None, hot), (None, "no id"), (None, None), (3, texts[3]), (4, "another text of id 4")]

@@ -53,7 +53,8 @@ def test_a_resampled_corpus_has_the_weights_of_its_true_domains(spark):
 def test_odd_texts_ties_and_clashing_columns(spark):
     rows = [(None, text) for text in [*ODD_TEXTS, "word " * 600_000]]
     docs = with_clashes(small_frame(spark, rows, "doc_id bigint, text string"), "rate", "domain", "count")
-    mixed = mix(docs, small_frame(spark, [("b", "same"), ("a", "same")], LABELLED), {"a": 1, "b": 1}, budget=1.5).collect()
+    twins = small_frame(spark, [("b", "same"), ("a", "same")], LABELLED)
+    mixed = mix(docs, twins, {"a": 1, "b": 1}, budget=1.5).collect()
     assert sorted(row.n_tokens for row in mixed) == sorted(len((text or "").encode().split()) for _, text in rows)
     assert {(row.domain, round(row.rate, 6), row["count"]) for row in mixed} == {("a", 1.5, "own count")}
     assert len({row.n_copies for row in mixed if row.text == "same text twice"}) == 1

@@ -118,7 +118,7 @@ def test_spans_of_the_sample_corpus_need_no_python(spark, sample_dir, capsys):
     for row, document in zip(by_id(result), sample_rows(sample_dir), strict=True):
         expected = plain_spans(document["text"])
         listed = ",".join(":".join(map(str, span)) for span in expected)
-        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[0] == kind for span in expected) for kind in PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in expected) for kind in PATTERNS)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["spans"].split(",term")[0] == listed
     result.explain()

@@ -42,8 +42,9 @@ def test_nested_and_tied_rules_equal_a_trial_of_all(spark, with_settings):
     addresses = [address(4) for _ in range(1500)] + [("a.a", address(1)[1]) for _ in range(800)]
 
     def judge(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fits, default=("block", None))
+        fits = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        ranked = [(len(domain + start), len(domain), verdict, domain + start) for domain, start, verdict in fits]
+        *_, verdict, rule = max(ranked, default=("block", None))
         return f"http://{host}{path}", host, path, rule, verdict
 
     expected = [judge(*parts) for parts in addresses]

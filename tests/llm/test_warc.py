@@ -34,13 +34,14 @@ PAGES = [
 def expected_records() -> list[tuple]:
     payloads = [(page[0], (page[2] or "").encode(), original) for page, original in PAGES]
     return [
-        (page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if original else "response", original, True)
-        for page_id, payload, original in payloads
+        (page_id, len(data), hashlib.sha1(data).hexdigest(), "revisit" if original else "response", original, True)
+        for page_id, data, original in payloads
     ]
 
 
 def summary(chunks):
-    return records_of(chunks).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "is_intact"]
+    return records_of(chunks).select(columns)
 
 
 def pages(spark):
@@ -98,7 +99,8 @@ def test_a_missing_chunk_fails_the_write(spark, tmp_path):
 def test_plain_archives_of_other_writers(spark, tmp_path):
     # Made up for the test: a record with a deliberately wrong digest, and a file that is cut off.
     info = b"WARC/1.0\r\nwarc-type: warcinfo\r\ncontent-length: 4\r\n\r\na: b\r\n\r\n"
-    wrong = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\nContent-Length: 2\r\n\r\nhi"
+    wrong = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:" + b"A" * 32
+    wrong += b"\r\nContent-Length: 2\r\n\r\nhi"
     (tmp_path / "whole.warc").write_bytes(info + wrong + b"\r\n\r\n")
     (tmp_path / "cut.warc").write_bytes(info + wrong[:-1])
 
