@@ -15,17 +15,20 @@ from cindergrid.workspace import checkpoint
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, near: Sequence[str], chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, near: Sequence[str] = (), chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` of the bigint edges (``a``, ``b``) with its ``component``: the least node it is linked to.
 
     A pass contracts chunks of edges on their own. Nodes that were seen in several chunks then link those
     chunks' results, and these links are the next pass's graph. The first pass puts edges together that
     agree in the columns ``near``, which should leave few links. Later passes gather edges around randomly
     chosen nodes, so their number grows with the logarithm of the graph's size and not with its diameter.
+    Edges that are already contracted need no ``near`` and no first pass, but should be a checkpoint or a table.
     """
-    parents, links = _contract(_gathered(edges, near), chunk)
-    passes = [parents]
-    while remaining := links.count():
+    passes, links = [], edges
+    if near:
+        parents, links = _contract(_gathered(edges, near), chunk)
+        passes.append(parents)
+    while (remaining := links.count()) or not passes:
         if remaining <= chunk:
             passes.append(_local_roots(links.coalesce(1), chunk).toDF("node", "component"))
             break
