@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cindergrid.arrays import each_in_span, runs_of_size
 from cindergrid.functions.grid import each_between
 from cindergrid.llm.batches import flat_bytes, offsets_of
-from cindergrid.workspace import checkpoint
+from cindergrid.llm.tables import saved
 
 SHARD_ROWS, BLOCK_QUERIES = 1_000_000, 50_000
 # A task looks up so many buckets, or verifies so many candidates, at once.
@@ -56,7 +56,7 @@ def nearest_codes(
 
     def usable(frame: DataFrame) -> DataFrame:
         coded = frame.select(F.col("vec_id").cast("bigint"), "code").distinct()
-        return checkpoint(coded).where("vec_id IS NOT NULL AND length(code) > 0")
+        return saved(coded).where("vec_id IS NOT NULL AND length(code) > 0")
 
     queries, rows = usable(queries), usable(rows)
     shards = math.ceil(rows.count() / shard_rows) or 1

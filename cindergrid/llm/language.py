@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cindergrid.frames import distinct_names
 from cindergrid.llm.batches import SLICE_BYTES, Computation, flat_bytes, slices, with_computed
-from cindergrid.workspace import checkpoint
+from cindergrid.llm.tables import saved
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -51,7 +51,7 @@ def learn_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_
     longest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     suffixes = F.array(*[F.col("gram").bitwiseAND(_last_bytes(depth + 1)) for depth in range(order + 1)])
     every_depth = longest.select("lang", "n", F.posexplode(suffixes).alias("depth", "gram"))
-    grams = checkpoint(every_depth.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n")))
+    grams = saved(every_depth.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n")))
     languages = distinct_names(grams, "lang")
     table = _commonest(grams, max_grams // max(len(languages), 1)).toArrow().sort_by("gram")
 

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from cindergrid.frames import computed_once, shuffled
 from cindergrid.functions.reuse import let
 from cindergrid.llm.expressions import fingerprint, running, set_aside
-from cindergrid.llm.tables import stored
+from cindergrid.llm.tables import saved, stored
 from cindergrid.operators.skew import salted_join
-from cindergrid.workspace import checkpoint
 
 # Possessive repeats, and starts only where a run starts, keep the search linear on very long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -167,17 +166,17 @@ def _disclosing_terms(found: DataFrame, texts: DataFrame, n_documents: int, poli
         .agg(F.count("*").alias("n_term"), F.count_if("is_exposed").alias("count"))
         .where((F.col("count") >= policy.min_texts) & F.when(F.col("count") > 0, discloses("count", "count")))
     )
-    suspects, subjects = checkpoint(suspects), checkpoint(_recurring_subjects(texts, policy.min_texts))
+    suspects, subjects = saved(suspects), saved(_recurring_subjects(texts, policy.min_texts))
     uses = each_term(texts.join(shuffled(subjects), "key", "semi"), "key", "copies")
     uses = salted_join(uses, suspects.drop("count"), suspects.drop("n_term"))
-    meetings = checkpoint(uses.join(shuffled(subjects), "key"))
-    disclosures = (
+    meetings = saved(uses.join(shuffled(subjects), "key"))
+    disclosures = saved(
         meetings.groupBy("subject", "term", "n_entity", "n_term")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("count"))
         .where((F.col("count") >= policy.min_texts) & discloses("n_both", "n_entity"))
         .select("subject", "term", "count")
     )
-    return checkpoint(salted_join(meetings, disclosures.drop("count"), disclosures).select("key", "term").distinct())
+    return saved(salted_join(meetings, disclosures.drop("count"), disclosures).select("key", "term").distinct())
 
 
 def _recurring_subjects(texts: DataFrame, min_texts: int) -> DataFrame:
@@ -188,7 +187,7 @@ def _recurring_subjects(texts: DataFrame, min_texts: int) -> DataFrame:
     """
     mentions = texts.select("key", "copies", F.explode("names").alias("name"))
     subject = F.bit_xor(F.xxhash64("key")).alias("subject")
-    recurring = (
+    recurring = saved(
         mentions.groupBy("name")
         .agg(F.count("*").alias("count"), F.sum("copies").alias("n_entity"), subject)
         .where(F.col("count") >= min_texts)

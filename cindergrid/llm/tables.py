@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cindergrid.workspace import new_folder
+from cindergrid.workspace import checkpoint, new_folder
+
+TASKS_PER_CORE = 2
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -21,3 +23,8 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """A checkpoint of a result far smaller than the corpus. It is read in a few waves, not a task per partition."""
+    return checkpoint(frame).coalesce(TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)

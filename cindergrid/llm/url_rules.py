@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cindergrid.functions.grid import each_between
 from cindergrid.llm.expressions import set_aside
+from cindergrid.llm.tables import saved
 from cindergrid.operators.skew import salted_join
 from cindergrid.session import PARTITIONS_SETTING
-from cindergrid.workspace import checkpoint
 
 RULE_SCHEMA = "host string, path string, verdict string"
 ALLOW, BLOCK = "allow", "block"
@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     rows = set_aside(pages, ["host", "path", "rule", "verdict"], host=_lower(host), path=path)
-    addresses = checkpoint(rows.groupBy("host", "path").count())
+    addresses = saved(rows.groupBy("host", "path").count())
     rules = rules.where("host != '' AND verdict IS NOT NULL").select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
