@@ -193,4 +193,7 @@ class _Codec:
 
     @cached_property
     def _merges(self) -> Merges:
-        return {(left, right): (rank, rank) for left, right, rank in self._pairs.tolist()}
+        ranks = [{} for _ in range(len(self._tokens))]
+        for left, right, rank in self._pairs.tolist():
+            ranks[left][right] = rank
+        return Merges(ranks, range(len(ranks)))

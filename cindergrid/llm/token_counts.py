@@ -2,9 +2,11 @@
 
 import json
 import re
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,12 @@ from cindergrid.llm.pieces import Splitter
 REMEMBERED_PIECES, REMEMBERED_LENGTH = 600_000, 64
 MERGED_AWAY = -1
 
-type Merges = dict[tuple[int, int], tuple[int, int]]
+
+class Merges(NamedTuple):
+    """``ranks[left][right]`` is the rank of a pair of symbols that merges, and ``merged[rank]`` what it becomes."""
+
+    ranks: list[dict[int, int]]
+    merged: Sequence[int]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -33,34 +40,42 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 def merge_symbols(symbols: list[int], merges: Merges) -> int:
     """Merge the lowest-ranked adjacent pair until none is left, and return the number of merges.
 
-    ``merges`` gives a pair's rank and its merged symbol. That takes the left place, and ``MERGED_AWAY`` the right.
+    The merged symbol takes the left place, and ``MERGED_AWAY`` the right. An entry of the heap is a pair's rank and
+    place as one number. It is out of date if the pair at that place has another rank by now.
     """
-    end, merge_of = len(symbols), merges.get
-    heap = [(merge, place) for place, merge in enumerate(map(merge_of, pairwise(symbols))) if merge]
+    (ranks, merged), end = merges, len(symbols)
+    rank_at = [*[ranks[left].get(right) for left, right in pairwise(symbols)], None]
+    heap = [rank * end + place for place, rank in enumerate(rank_at) if rank is not None]
     heapify(heap)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
+    before, after = [*range(-1, end)], [*range(1, end + 1)]
     done = 0
     while heap:
-        merge, left = heappop(heap)
-        right = after[left]
-        if right == end or merge_of((symbols[left], symbols[right])) != merge:
+        rank, left = divmod(heappop(heap), end)
+        if rank_at[left] != rank:
             continue
         done += 1
-        symbols[left], symbols[right] = merge[1], MERGED_AWAY
-        preceding, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if preceding >= 0 and (opened := merge_of((symbols[preceding], merge[1]))):
-            heappush(heap, (opened, preceding))
-        if following < end and (opened := merge_of((merge[1], symbols[following]))):
-            heappush(heap, (opened, left))
+        preceding, right = before[left], after[left]
+        after[left] = following = after[right]
+        before[following] = left
+        symbols[left] = symbol = merged[rank]
+        symbols[right] = MERGED_AWAY
+        rank_at[left] = rank_at[right] = None
+        if preceding >= 0:
+            rank_at[preceding] = rank = ranks[symbols[preceding]].get(symbol)
+            if rank is not None:
+                heappush(heap, rank * end + preceding)
+        if following < end:
+            rank_at[left] = rank = ranks[symbol].get(symbols[following])
+            if rank is not None:
+                heappush(heap, rank * end + left)
     return done
 
 
 class _PieceCounts(dict):
     """The number of tokens of each piece, worked out when it is first asked for."""
 
-    def __init__(self, byte_symbols: list[int], merges: Merges, added: list[str]) -> None:
-        self._symbol_of, self._merges, self._pieces_of = byte_symbols.__getitem__, merges, Splitter()
+    def __init__(self, byte_symbols: list[int], merges: tuple, added: list[str]) -> None:
+        self._symbol_of, self._merges, self._pieces_of = byte_symbols.__getitem__, Merges(*merges), Splitter()
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
 
     def __missing__(self, piece: str) -> int:
@@ -80,8 +95,8 @@ class _PieceCounts(dict):
         return len(stretches) - 1 + sum(sum(map(self.__getitem__, self._pieces_of(part))) for part in stretches)
 
 
-def _read_tokenizer(path: str | Path) -> tuple[list[int], Merges, list[str]]:
-    """The symbol of each byte, the merges, and the strings of the added tokens."""
+def _read_tokenizer(path: str | Path) -> tuple[list[int], tuple, list[str]]:
+    """The symbol of each byte, the parts of the ``Merges``, and the strings of the added tokens."""
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitting, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     is_byte_level = model["type"] == "BPE" and splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
@@ -95,8 +110,11 @@ def _read_tokenizer(path: str | Path) -> tuple[list[int], Merges, list[str]]:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     ids = model["vocab"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-    return [ids[character] for character in _byte_characters()], merges, [token["content"] for token in added]
+    ranks, merged = [{} for _ in range(max(ids.values()) + 1)], []
+    for rank, (left, right) in enumerate(pairs):
+        ranks[ids[left]][ids[right]] = rank
+        merged.append(ids[left + right])
+    return [ids[character] for character in _byte_characters()], (ranks, merged), [token["content"] for token in added]
 
 
 def _byte_characters() -> list[str]:

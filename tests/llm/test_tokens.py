@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cindergrid.frames import small_frame
 from cindergrid.llm import bpe, queries, token_counts
 from cindergrid.llm.pieces import PIECE_PATTERN, vocabulary_path
-from cindergrid.llm.token_counts import count_tokens, merge_symbols
+from cindergrid.llm.token_counts import Merges, count_tokens, merge_symbols
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes
 
 
@@ -48,7 +48,7 @@ def library_counts(tokenizer_file, texts: list[str | None]) -> list[int]:
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equal_ones():
-    merges = {(1, 1): (1, 7), (1, 2): (0, 8), (7, 8): (2, 9)}
+    merges = Merges([{1: {2: 0, 1: 1}, 7: {8: 2}}.get(left, {}) for left in range(10)], merged=[8, 7, 9])
     assert merge_symbols(symbols := [1, 1, 1, 1, 2], merges) == 2 and symbols == [7, -1, 1, 8, -1]
     assert merge_symbols(symbols := [1, 1, 1, 2], merges) == 3 and symbols == [9, -1, -1, -1]
     assert merge_symbols([], merges) == 0
