@@ -1,10 +1,13 @@
 """Quality of documents, in built-in Spark functions alone: plain rules, and likeness to trusted text.
 
-Likeness is a log-likelihood ratio. Single tokens and pairs of tokens are hashed into buckets, whose counts make
-one multinomial for the trusted documents and one for the raw corpus. A document's score is the mean, over its
-n-grams, of the logarithm of how much likelier the first finds them than the second.
+Likeness is a log-likelihood ratio. A text's tokens are its words, and then its runs of punctuation, so that markup
+shows whatever word it clings to. Single tokens and pairs of tokens are hashed into buckets, whose counts make one
+multinomial for the trusted documents and one for the raw corpus. A document's score is the mean, over its n-grams,
+of the logarithm of how much likelier the first finds them than the second.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,8 @@ MIN_WORDS, WINDOW_WORDS, MAX_REPEAT_PERCENT = 20, 8, 30
 # A text fails if the trusted multinomial finds its typical n-gram about a fifth less likely than the raw one does.
 MIN_SCORE = -0.25
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
-# Punctuation is a token of its own, so that markup shows whatever word it clings to.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+WORD_CHARACTER, OTHER_SPACE = r"[^\x20\x09-\x0D]", r"[\x09-\x0D]"
+SYMBOL, PUNCTUATION = r"[#*$%&|<>]", r"\p{Punct}+"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -32,10 +33,12 @@ def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, prior_count: float = 5
     buckets thus stay near 0, and all are 0 if either table has no text.
     """
     sides = [
-        frame.select(_tokens("text").alias("tokens"), F.lit(is_trusted).alias("is_trusted"))
+        frame.select(F.concat(_words("text"), _marks("text")).alias("tokens"), F.lit(is_trusted).alias("is_trusted"))
         for frame, is_trusted in ((trusted, True), (corpus, False))
     ]
-    tokens = sides[0].union(sides[1]).select("*", F.posexplode("tokens").alias("place", "token"))
+    # Ahead of a plain explode, Spark would filter out empty arrays, and split each text twice more to do so.
+    tokens = sides[0].union(sides[1]).select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    tokens = tokens.where(F.col("place").isNotNull())
     single = F.xxhash64("token")
     pair = F.xxhash64(single, F.xxhash64(F.get("tokens", F.col("place") + 1)))
     grams = tokens.select("is_trusted", F.explode(F.array(_bucket(single), _bucket(pair))).alias("bucket"))
@@ -67,23 +70,27 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, min_score: float = MIN
     rows = set_aside(docs, [*MEASURES, "score", "base_failed", "kept"], text=F.coalesce(text, F.lit("")))
     split = rows.select(
         "row",
-        F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.transform(_tokens(text), lambda token: F.xxhash64(token)).alias("singles"),
+        _words(text).alias("words"),
+        _marks(text).alias("marks"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER)).alias("lines"),
+    )
+    hashed = (
+        split.withColumn("singles", F.transform(F.concat(words, "marks"), lambda token: F.xxhash64(token)))
+        .withColumn("pairs", _pair_hashes(F.col("singles")))
+        .withColumn("windows", _window_hashes(F.col("pairs"), F.size(words)))
+        .withColumn("log_ratios", log_ratios.scalar())
     )
-    windowed = split.withColumn("windows", _window_hashes(words)).withColumn("log_ratios", log_ratios.scalar())
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.col("n_symbols"),
+        "n_symbols": F.regexp_count(F.concat_ws("", "marks"), F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    measured = windowed.select(
+    measured = hashed.select(
         "row",
         *[measure.cast("bigint").alias(name) for name, measure in measures.items()],
-        _mean_log_ratio(F.col("singles"), F.col("log_ratios")).alias("score"),
+        _mean_log_ratio(F.col("singles"), F.col("pairs"), F.col("log_ratios")).alias("score"),
     )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -92,32 +99,39 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, min_score: float = MIN
     return judged.select("row.*", *MEASURES, failed.alias("base_failed"), kept.alias("kept"), "score")
 
 
-def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+def _words(text: Column | str) -> Column:
+    """Splitting at one plain character is several times faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, OTHER_SPACE, " "), " "), "")
+
+
+def _marks(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(PUNCTUATION), 0)
 
 
 def _bucket(gram_hash: Column) -> Column:
     return gram_hash.bitwiseAND(BUCKETS - 1).cast("int")
 
 
-def _mean_log_ratio(singles: Column, log_ratios: Column) -> Column:
-    """Each token counts alone and with its successor. The last one is paired with the end of the text."""
-    end = F.xxhash64(F.lit(None).cast("string"))
-    successors = F.slice(F.array_append(singles, end), 2, F.size(singles))
-    grams = F.concat(singles, F.zip_with(singles, successors, lambda first, second: F.xxhash64(first, second)))
-    total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + log_ratios[_bucket(gram)])
-    return F.try_divide(total, 2 * F.size(singles))
+def _pair_hashes(singles: Column) -> Column:
+    """Each token with its successor. The last one is paired with the end of the text."""
+    successors = F.slice(F.array_append(singles, F.xxhash64(F.lit(None).cast("string"))), 2, F.size(singles))
+    return F.zip_with(singles, successors, lambda first, second: F.xxhash64(first, second))
+
+
+def _mean_log_ratio(singles: Column, pairs: Column, log_ratios: Column) -> Column:
+    total = F.aggregate(F.concat(singles, pairs), F.lit(0.0), lambda so_far, gram: so_far + log_ratios[_bucket(gram)])
+    return F.try_divide(total, F.size(singles) + F.size(pairs))
 
 
-def _window_hashes(words: Column) -> Column:
+def _window_hashes(pairs: Column, n_words: Column) -> Column:
     """A 64-bit hash of each run of ``WINDOW_WORDS``, a power of two, built by doubling the runs."""
 
-    def doubled(runs: Column, length: int) -> Column:
-        count = F.greatest(F.size(runs) - length, F.lit(0))
+    def doubled(length: int, runs: Column) -> Column:
+        count = F.greatest(n_words - (2 * length - 1), F.lit(0))
         return F.zip_with(F.slice(runs, 1, count), F.slice(runs, length + 1, count), lambda a, b: F.xxhash64(a, b))
 
     def runs_of(length: int) -> Column:
-        return doubled(words, 1) if length == 2 else let(runs_of(length // 2), lambda runs: doubled(runs, length // 2))
+        return pairs if length == 2 else let(runs_of(length // 2), partial(doubled, length // 2))
 
     return runs_of(WINDOW_WORDS)
 
