@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL, CELL_DAY, declare
@@ -18,8 +18,9 @@ from cindergrid.functions.grid import cell_degrees
 
 # The three moisture codes, from the fastest drying fuel to the slowest, with their standard starting values.
 START_CODES = {"fine_fuel_code": 85.0, "duff_code": 6.0, "drought_code": 15.0}
-# The codes carry over if the last rated day is at most this long ago; otherwise they start anew.
-MAX_GAP_DAYS = 7
+# The least and greatest plausible value of each reading, and its value on the rating system's standard day.
+READING_RANGES = {"temp_max": (-90, 70), "humidity": (0, 100), "wind_max": (0, 500), "precipitation": (0, 2000)}
+STANDARD_DAY = {"temp_max": 21.1, "humidity": 45.0, "wind_max": 13.0, "precipitation": 0.0}
 # Effective hours of daylight and the drought code's seasonal term, January to December in the north.
 DAYLIGHT_HOURS = [6.5, 7.5, 9.0, 12.8, 13.9, 13.9, 12.4, 10.9, 9.4, 8.0, 7.0, 6.0]
 SEASON_TERMS = [-1.6, -1.6, -1.6, 0.9, 3.8, 5.8, 6.4, 5.0, 2.4, 0.4, -1.6, -1.6]
@@ -28,36 +29,40 @@ TROPICS_DEGREES = 15
 # The customary danger classes, each with the index at which it starts.
 DANGER_CLASSES = {"low": 0.0, "moderate": 11.2, "high": 21.3, "very_high": 38.0, "extreme": 50.0}
 
-_READINGS = ["temp_max", "humidity", "wind_max", "precipitation", "daylight", "season"]
+_READINGS = [*READING_RANGES, "daylight", "season"]
+_PASSED_ON = ["date", "wind_max", "filled_readings", "restarted"]
 
 
-def rate_danger(weather: DataFrame) -> DataFrame:
-    """The moisture codes, indices and ``danger_class`` of each day of ``winning_weather`` with plausible values.
+def rate_danger(weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """The moisture codes, indices and ``danger_class`` of every day of ``winning_weather``.
+
+    A day's plausible readings always count. Any other is named in ``filled_readings``: missing rain is none, and
+    the rest take the cell's last plausible value within ``max_gap_days``, or else that of the standard day. After
+    a longer gap in a cell's weather, the codes begin at their starting values again, and the day is ``restarted``.
 
     A code follows from that of the day before, which no window can express. Each cell's days, at most
     the length of the record, therefore go to NumPy, which steps all the cells of a batch forward together.
     """
-    is_plausible = (
-        F.col("temp_max").between(-90, 70)
-        & F.col("humidity").between(0, 100)
-        & F.col("wind_max").between(0, 500)
-        & F.col("precipitation").between(0, 2000)
-    )
     series = (
-        weather.where(is_plausible)
+        _with_filled_readings(weather, max_gap_days)
         .withColumns({"daylight": _in_season(DAYLIGHT_HOURS), "season": _in_season(SEASON_TERMS)})
         .groupBy(CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("date", *_READINGS))).alias("days"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", *_READINGS, "filled_readings", "restarted"))).alias("days"))
+    )
+    schema = (
+        "region string, cell_y bigint, cell_x bigint, date date, wind_max double, filled_readings string, "
+        f"restarted boolean, {declare(START_CODES, 'double')}"
     )
-    schema = f"region string, cell_y bigint, cell_x bigint, date date, {declare(['wind_max', *START_CODES], 'double')}"
     index = F.col("danger_index")
     classes = [F.when(index >= start, name) for name, start in reversed(DANGER_CLASSES.items())]
     return (
         series.mapInArrow(_with_moisture_codes, schema)
         .withColumns({"spread_index": _spread_index(), "buildup_index": _buildup_index()})
         .withColumn("danger_index", _danger_index())
-        .withColumn("danger_class", F.coalesce(*classes))
-        .drop("wind_max")
+        .select(
+            *[*CELL_DAY, *START_CODES, "spread_index", "buildup_index", index],
+            *[F.coalesce(*classes).alias("danger_class"), "filled_readings", "restarted"],
+        )
     )
 
 
@@ -76,6 +81,21 @@ def fires_by_danger_class(fires: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def _with_filled_readings(weather: DataFrame, max_gap_days: int) -> DataFrame:
+    by_day = Window.partitionBy(CELL).orderBy("day_number")
+    lately = by_day.rangeBetween(-max_gap_days, 0)
+    plausible = {name: F.when(F.col(name).between(*limits), F.col(name)) for name, limits in READING_RANGES.items()}
+    known = {name: F.last(name, ignorenulls=True).over(lately) for name in ["temp_max", "humidity", "wind_max"]}
+    missing = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in READING_RANGES])
+    gap = F.col("day_number") - F.lag("day_number").over(by_day)
+    return weather.withColumns({**plausible, "day_number": F.unix_date("date")}).select(
+        *CELL_DAY,
+        *[F.coalesce(known.get(name, name), F.lit(usual)).alias(name) for name, usual in STANDARD_DAY.items()],
+        F.nullif(missing, F.lit("")).alias("filled_readings"),
+        F.coalesce(gap > max_gap_days, F.lit(True)).alias("restarted"),
+    )
+
+
 def _in_season(by_northern_month: list[float]) -> Column:
     latitude = cell_degrees(F.col("cell_y"))
     month = (F.month("date") - 1 + F.when(latitude < 0, 6).otherwise(0)) % 12
@@ -106,13 +126,11 @@ def _danger_index() -> Column:
 def _with_moisture_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         days, cell = batch["days"].flatten(), batch["days"].value_parent_indices().to_numpy()
-        day = days.field("date").cast(pa.int32()).to_numpy()
         readings = np.array([days.field(name).to_numpy() for name in _READINGS])
 
-        row = np.arange(len(day))
-        starts_anew = np.r_[True, (np.diff(cell) != 0) | (np.diff(day) > MAX_GAP_DAYS)]
-        age = row - np.maximum.accumulate(row * starts_anew)
-        codes = np.empty((len(START_CODES), len(day)))
+        row = np.arange(len(days))
+        age = row - np.maximum.accumulate(row * np.asarray(days.field("restarted")))
+        codes = np.empty((len(START_CODES), len(days)))
         for step, rows in enumerate(np.split(np.argsort(age), np.cumsum(np.bincount(age))[:-1])):
             fine_fuel, duff, drought = codes[:, rows - 1] if step else START_CODES.values()
             heat, humidity, wind, rain, daylight, season = readings[:, rows]
@@ -122,8 +140,8 @@ def _with_moisture_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 _next_drought_code(drought, heat, rain, season),
             )
         yield pa.record_batch(
-            [*[batch[name].take(cell) for name in CELL], days.field("date"), days.field("wind_max"), *codes],
-            names=[*CELL_DAY, "wind_max", *START_CODES],
+            [*[batch[name].take(cell) for name in CELL], *map(days.field, _PASSED_ON), *codes],
+            names=[*CELL, *_PASSED_ON, *START_CODES],
         )
 
 

@@ -48,10 +48,15 @@ def test_cells_stepped_together_get_the_codes_that_each_gets_alone(spark, tmp_pa
             "precipitation": [random.choice([0.5, 1.6, 3.0, 80.0, *[0.0] * 30]) for _ in days],
         }
         archives.append(archive(50.0, lon, days, **weather))
-        last_rated = -math.inf
-        for on, heat, humidity, wind, rain in zip(days, *weather.values(), strict=True):
-            if heat is None or humidity > 100 or wind < 0:
-                continue
+        last_rated, plausible = -math.inf, [{}, {}, {}]
+        for on, *readings, rain in zip(days, *weather.values(), strict=True):
+            for by_day, value, least in zip(plausible, readings, [-90, 0, 0], strict=True):
+                if value is not None and least <= value <= 100:
+                    by_day[on] = value
+            heat, humidity, wind = (
+                next((by_day[on - age] for age in range(8) if on - age in by_day), standard)
+                for by_day, standard in zip(plausible, [21.1, 45, 13], strict=True)
+            )
             if on - last_rated > 7:
                 fine_fuel, duff, drought = 85, 6, 15
             month, last_rated = day(on).month - 1, on
@@ -64,6 +69,23 @@ def test_cells_stepped_together_get_the_codes_that_each_gets_alone(spark, tmp_pa
     assert all(0 <= row.danger_index < 1000 for row in ratings.collect())
 
 
+def test_rain_counts_although_another_reading_is_missing_and_fills_and_restarts_show(spark, tmp_path):
+    days, rain = [*range(32), 38, 46], [0.0] * 30 + [80.0, 0.0, None, 0.0]
+    archives = [
+        archive(45.0, lon, days, temp_max=[30.0] * 34, precipitation=rain, humidity=[25.0] * 30 + [wet] + [25.0] * 3)
+        for lon, wet in [(1.0, 25.0), (2.0, None)]
+    ]
+    ratings = sorted(fire_danger_ratings(spark, write_tables(tmp_path, weather_archives=archives)).collect())
+    complete, holed = ratings[:34], ratings[34:]
+    assert [row[3:11] for row in holed] == [row[3:11] for row in complete]
+    assert holed[31].drought_code < holed[29].drought_code / 3
+    assert {row.date: row.filled_readings for row in holed if row.filled_readings} == {
+        day(30): "humidity",
+        day(38): "precipitation",
+    }
+    assert [row.date for row in holed if row.restarted] == [day(0), day(46)]
+
+
 def test_fire_rates_count_each_rated_day_once(spark, awkward_dir, awkward):
     burning = brute_force.grouped(brute_force.usable(awkward["detections"]), lambda hit: hit.cell_day)
     ratings, expected = fire_danger_ratings(spark, awkward_dir).collect(), []
