@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,15 +42,20 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else shuffled(frame)
 
 
-def distinct_names(frame: DataFrame, name: Column | str) -> list:
-    """The sorted distinct values of a column that names folders or models, such as regions or months.
+def few_rows(frame: DataFrame) -> list[Row]:
+    """All rows of a frame that has one for each folder or model, such as each region or month.
 
-    Raises if there are too many for that, which means that the column holds something else.
+    Raises if there are too many for that, which means that the frame holds something else.
     """
-    rows = frame.select(name).dropna().distinct().take(MAX_NAMES + 1)
+    rows = frame.take(MAX_NAMES + 1)
     if len(rows) > MAX_NAMES:
-        raise ValueError(f"{name} has more than {MAX_NAMES} distinct values")
-    return sorted(row[0] for row in rows)
+        raise ValueError(f"there are more than {MAX_NAMES} rows of {', '.join(frame.columns)}")
+    return rows
+
+
+def distinct_names(frame: DataFrame, name: Column | str) -> list:
+    """The sorted distinct values of a column that names folders or models. They must be ``few_rows``."""
+    return sorted(row[0] for row in few_rows(frame.select(name).toDF("name").dropna().distinct()))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -26,6 +26,7 @@ _MAX_ROWS_PER_TASK = 500_000
 _COPIES_PER_BUNDLE = 5_000
 
 
+@built_once
 def feature_values() -> list[Column]:
     """The features, each under its own name."""
     return [F.coalesce(name, F.lit(0.0)).alias(name) for name in WEATHER_VALUES]
@@ -43,6 +44,15 @@ def feature_vector() -> Column:
     return array_to_vector(F.array(*feature_values()))
 
 
+def standardised(complete: DataFrame) -> list[Column]:
+    """The weather values, scaled to mean 0 and deviation 1 over rows that have them all. A constant is 0."""
+    moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in WEATHER_VALUES]
+    return [
+        ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name)
+        for name, (mean, deviation) in zip(WEATHER_VALUES, complete.agg(*moments).first(), strict=True)
+    ]
+
+
 def vector_with(values: Column, place: Column, value: Column) -> Column:
     """An array of ``feature_values`` as a vector, with another ``value`` at one ``place``."""
     places = range(len(WEATHER_VALUES))
@@ -61,27 +71,34 @@ def split_by_day(rows: DataFrame, first_test_day: dt.date) -> tuple[DataFrame, D
 
 
 @contextmanager
-def training_set(examples: DataFrame, row_count: int) -> Iterator[DataFrame]:
-    """``examples``, with their weather as the vector ``features``, in even and cached partitions.
+def training_set(examples: DataFrame, row_count: int, features: Column | None = None) -> Iterator[DataFrame]:
+    """``examples``, with the vector ``features`` (by default their weather), in even and cached partitions.
 
     Spark ML draws its samples by a row's place in its partition. Here that place follows from the values
     alone, so the same rows give the same samples on any cluster, in any order, and after the loss of an
-    executor. Equal rows travel in bundles, which spreads a much-repeated one over all partitions.
-    Rows of like weather follow each other, so they take the same paths through a tree while those are in cache.
+    executor. Rows of like weather follow each other, so they take the same paths through a tree while those
+    are in cache.
     """
     tasks = max(min(_USUAL_TASKS, row_count // _MIN_ROWS_PER_TASK), math.ceil(row_count / _MAX_ROWS_PER_TASK), 1)
-    bundle, first, copies = [*examples.columns, "first_copy"], F.col("first_copy"), F.col("count")
-    placed = (
+    order = [*feature_bands().values(), *examples.columns]
+    placed = examples.repartition(1).sortWithinPartitions(order) if tasks == 1 else _dealt(examples, tasks, order)
+    ready = placed.withColumn("features", feature_vector() if features is None else features)
+    ready = ready.drop(*WEATHER_VALUES).persist()
+    try:
+        yield ready
+    finally:
+        ready.unpersist()
+
+
+def _dealt(examples: DataFrame, tasks: int, order: list[Column | str]) -> DataFrame:
+    """Equal rows travel in bundles, which spreads a much-repeated one over all partitions."""
+    first, copies = F.col("first_copy"), F.col("count")
+    return (
         examples.groupBy(examples.columns)
         .count()
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BUNDLE))))
-        .repartition(tasks, *bundle)
-        .sortWithinPartitions(*feature_bands().values(), *bundle)
+        .repartition(tasks, *examples.columns, first)
+        .sortWithinPartitions(*order, first)
         .withColumn("copy", each_between(first, F.least(first + (_COPIES_PER_BUNDLE - 1), copies)))
-        .select(*examples.columns, feature_vector().alias("features"))
+        .select(examples.columns)
     )
-    ready = placed.drop(*WEATHER_VALUES).persist()
-    try:
-        yield ready
-    finally:
-        ready.unpersist()

@@ -5,15 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import WEATHER_VALUES
-from cindergrid.models.features import SEED, training_set
+from cindergrid.models.features import SEED, standardised, training_set
 from cindergrid.parallel import side_by_side
 from cindergrid.workspace import checkpoint
 
 Centres = list[list[float]]
 
-# In standard deviations. Regimes lie several times as far apart.
-_CUBE_SIDE = 0.5
-
 
 def assign_regimes(joined: DataFrame, regimes: int = 6, starts: int = 3, seed: int = SEED) -> DataFrame:
     """The rows with all five weather values, each with the number of its ``regime``.
@@ -22,9 +19,9 @@ def assign_regimes(joined: DataFrame, regimes: int = 6, starts: int = 3, seed: i
     unless there are fewer distinct kinds of weather than regimes.
     """
     complete = joined.dropna(subset=WEATHER_VALUES)
-    standardised = _standardised(complete)
-    points = complete.withColumn("features", F.array(*standardised))
-    centres = _occupied(points, _k_means(complete.select(standardised), regimes, starts, seed), regimes)
+    values = standardised(complete)
+    points = complete.withColumn("features", F.array(*values))
+    centres = _occupied(points, _k_means(complete.select(values), regimes, starts, seed), regimes)
     return points.withColumn("regime", _nearest(centres).regime).drop("features")
 
 
@@ -34,26 +31,13 @@ def profile_regimes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("regime").agg(F.count("*").alias("row_count"), *means)
 
 
-def _standardised(complete: DataFrame) -> list[Column]:
-    """The weather values, scaled to mean 0 and deviation 1."""
-    moments = [F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in WEATHER_VALUES]
-    return [
-        ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name)
-        for name, (mean, deviation) in zip(WEATHER_VALUES, complete.agg(*moments).first(), strict=True)
-    ]
-
-
 def _k_means(points: DataFrame, regimes: int, starts: int, seed: int) -> Centres:
-    """Points that share a small cube count as their mean with their weight, so that only one pass reads them all."""
-    cubes = checkpoint(
-        points.groupBy(*[F.floor(F.col(name) / _CUBE_SIDE) for name in WEATHER_VALUES])
-        .agg(F.count("*").alias("weight"), *[F.avg(name).cast("float").alias(name) for name in WEATHER_VALUES])
-        .select("weight", *WEATHER_VALUES)
-    )
-    cube_count = cubes.count()
-    if cube_count <= regimes:
-        return [list(mean) for mean in sorted(cubes.drop("weight").collect())] or [[0.0] * len(WEATHER_VALUES)]
-    with training_set(cubes, cube_count) as ready:
+    """Equal points count as one, with their number as its weight."""
+    distinct = checkpoint(points.groupBy(WEATHER_VALUES).agg(F.count("*").alias("weight")))
+    point_count = distinct.count()
+    if point_count == 0:
+        return [[0.0] * len(WEATHER_VALUES)]
+    with training_set(distinct, point_count) as ready:
 
         def cluster(start: int) -> tuple[float, Centres]:
             model = KMeans(k=regimes, seed=seed + start, tol=1e-2, weightCol="weight").fit(ready)

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cindergrid.columns import GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.frames import distinct_names, small_frame
 from cindergrid.models.features import FIRST_TEST_DAY, LABEL, feature_values, labelled, split_by_day, vector_with
-from cindergrid.models.forest import FULL_FOREST, SMALL_FOREST, Forest, ForestSettings
+from cindergrid.models.forest import FULL_FOREST, SMALL_FOREST, Examples, Forest, ForestSettings, prepared
 from cindergrid.operators.ranking import with_running_count
 from cindergrid.parallel import side_by_side
 from cindergrid.workspace import checkpoint
@@ -53,18 +53,20 @@ def cross_validate_depth(
     in_fold = [F.col("region").isin(regions[fold::folds]) for fold in range(folds)]
     sizes = examples.agg(*[F.count_if(is_test) for is_test in in_fold]).first()
 
-    def score(trial: tuple[int, int]) -> FoldScore:
-        depth, fold = trial
-        training_rows, test_rows = sum(sizes) - sizes[fold], sizes[fold]
-        if training_rows == 0 or test_rows == 0:
-            return FoldScore(depth, fold, training_rows, test_rows)
-        forest = Forest.fit(examples.where(~in_fold[fold]), replace(settings, max_depth=depth))
-        errors = forest.predict(examples.where(in_fold[fold])).agg(
-            F.avg(_error(F.lit(forest.labels.mean))), F.avg(_error(F.col("predicted_frp")))
-        )
-        return FoldScore(depth, fold, training_rows, test_rows, *errors.first())
+    def errors(training: Examples, test: DataFrame, depth: int) -> tuple[float, float]:
+        forest = Forest.grow(training, replace(settings, max_depth=depth))
+        predictions = F.lit(forest.labels.mean), F.col("predicted_frp")
+        return forest.predict(test).agg(*[F.avg(_error(prediction)) for prediction in predictions]).first()
+
+    def score(fold: int) -> list[FoldScore]:
+        rows = sum(sizes) - sizes[fold], sizes[fold]
+        if 0 in rows:
+            return [FoldScore(depth, fold, *rows) for depth in depths]
+        with prepared(examples.where(~in_fold[fold])) as training:
+            by_depth = side_by_side(spark, partial(errors, training, examples.where(in_fold[fold])), depths)
+        return [FoldScore(depth, fold, *rows, *found) for depth, found in zip(depths, by_depth, strict=True)]
 
-    scores = side_by_side(spark, score, product(sorted(depths, reverse=True), range(folds)))
+    scores = [row for of_fold in side_by_side(spark, score, range(folds)) for row in of_fold]
 
     def mean_error(depth: int) -> float:
         return fmean([row.mae for row in scores if row.max_depth == depth and row.mae is not None] or [0.0])

@@ -173,6 +173,13 @@ def test_no_regime_is_empty_while_there_is_weather_to_tell_apart(spark, heats, s
     assert sorted(counts) == list(range(len(sizes))) and sorted(counts.values()) == sizes
 
 
+def test_regimes_are_fitted_to_the_rows_own_values(spark):
+    """One far outlier squeezes five clear kinds of weather into a hundredth of a deviation."""
+    rows = [stored(float(kind), temp_max=10.0 * kind + step / 50) for kind in range(5) for step in range(50)]
+    assigned = assign_regimes(frame(spark, "cell_day_history", [*rows, stored(5.0, temp_max=1e5)]))
+    assert sorted(row.regime for row in assigned.select("total_frp", "regime").distinct().collect()) == list(range(6))
+
+
 def test_the_classifier_ranks_burning_days_first_without_seeing_their_labels(spark, tmp_path_factory):
     random = Random(3)
     offsets = range(FIRST_TEST_OFFSET - 3000, FIRST_TEST_OFFSET + 600)
