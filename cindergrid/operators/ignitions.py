@@ -1,57 +1,48 @@
 """Tracing burning cell-days back to the earliest ignition from which they could have spread.
 
 A chain of parents can be as long as the record, so following it with one join per day is out of the
-question. The grid is cut into tiles instead, and each tile is swept through all its days at once. A tile
-has a fixed number of cells and one row per cell-day, which bounds it however many detections there are.
-Tiles overlap, so most fires are settled by the first sweep; only tiles that a fire enters from beyond
-their margin are swept again, with what their neighbours have found.
+question. Space and time are cut into tiles instead, and each tile is swept through its days at once. A tile
+has a fixed number of cells and days and one row per cell-day, which bounds it however dense the fires are.
+
+A tile also sees its rim: the cells around it and the day before it. Passes hand on only what is known of the
+rims, and sweep only the tiles whose rim has changed. An ancestor's ancestor is an ancestor too, so each pass
+doubles the number of tiles that a chain has been followed through.
 """
 
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL_DAY, GRID_CELL_DAY
-from cindergrid.functions.grid import cell_degrees, each_between, in_degrees
+from cindergrid.frames import shuffled
+from cindergrid.functions.grid import cell_degrees, in_degrees
 from cindergrid.workspace import checkpoint
 
-_TILE = ["region", "tile_y", "tile_x"]
+TILE = ["region", "tile_day", "tile_y", "tile_x"]
+_PLACE = ["date", "cell_y", "cell_x"]
 _IGNITION = ["ignition_date", "ignition_y", "ignition_x"]
 
 
-def trace_ignitions(fires: DataFrame, tile_bits: int = 5, margin: int = 4) -> DataFrame:
+def trace_ignitions(fires: DataFrame, tile_cells: int = 32, tile_days: int = 256) -> DataFrame:
     """Each burning cell-day with its number of parents, its earliest ignition and its age in days.
 
-    A parent burned one day earlier in the same or a neighbouring cell. A tile is ``2**tile_bits`` cells
-    wide and sees ``margin`` more on each side; both affect only the speed.
+    A parent burned one day earlier in the same or a neighbouring cell. The size of a tile affects only the speed.
     """
-    if margin < 1:
-        raise ValueError("a tile must see at least the cells next to it")
-    traced = fires.select(*CELL_DAY, F.lit(0).alias("parent_count")).withColumns(
-        dict(zip(_IGNITION, map(F.col, ["date", "cell_y", "cell_x"]), strict=True))
-    )
-    copies = _in_tiles(traced, tile_bits, margin)
-    settled = copies.limit(0)
+    copies = checkpoint(in_tiles(fires, tile_cells, tile_days))
+    claims = checkpoint(_swept(copies).where("is_shared"))
     while True:
-        swept = copies.groupBy(_TILE).applyInArrow(_sweep, copies.schema)
-        # The ring of cells around a tile holds the parents that the tile's own cell-days relied on.
-        claims = checkpoint(
-            swept.unionByName(settled)
-            .where("cells_outside <= 1")
-            .withColumn("earliest", F.min(F.struct(*_IGNITION)).over(Window.partitionBy(CELL_DAY)))
-        )
-        traced = claims.where("cells_outside = 0").select(*CELL_DAY, "parent_count", "earliest.*")
-        outdated = claims.where(F.struct(*_IGNITION) != F.col("earliest")).select(_TILE)
+        known = checkpoint(_earliest_known(claims))
+        outdated = known.where("is_outdated AND NOT is_own").select(TILE)
         if outdated.isEmpty():
             break
-        everywhere = _in_tiles(traced, tile_bits, margin)
-        copies = everywhere.join(outdated.distinct(), _TILE, "left_semi")
-        settled = everywhere.join(outdated.distinct(), _TILE, "left_anti")
+        again = _swept(_informed(copies, known).join(shuffled(outdated.distinct()), TILE, "left_semi"))
+        settled = known.select(claims.columns).join(shuffled(outdated.distinct()), TILE, "left_anti")
+        claims = checkpoint(again.where("is_shared").unionByName(settled))
 
-    return in_degrees(traced).select(
+    return in_degrees(_swept(_informed(copies, known)).where("is_own")).select(
         *GRID_CELL_DAY,
         "parent_count",
         "ignition_date",
@@ -61,20 +52,44 @@ def trace_ignitions(fires: DataFrame, tile_bits: int = 5, margin: int = 4) -> Da
     )
 
 
-def _in_tiles(cell_days: DataFrame, tile_bits: int, margin: int) -> DataFrame:
-    """A copy of each row for every tile that sees it, with how many cells outside of that tile it lies."""
-
-    def tiles(cell: str) -> Column:
-        return each_between(*[F.shiftright(F.col(cell) + step, tile_bits) for step in (-margin, margin)])
-
-    def outside(cell: str, tile: str) -> Column:
-        within = F.col(cell) - F.shiftleft(tile, tile_bits)
-        return F.greatest(-within, within - (2**tile_bits - 1), F.lit(0))
+def in_tiles(fires: DataFrame, tile_cells: int, tile_days: int) -> DataFrame:
+    """A copy of each cell-day, as its own ignition, for the tile that ``is_own`` to it and each that has it on its rim.
 
+    A cell-day with several copies ``is_shared``.
+    """
+    # Along each axis: the place, the length of a tile, and how far back from a cell-day its children may lie.
+    axes = {
+        "tile_day": (F.unix_date("date").cast("bigint"), tile_days, 0),
+        "tile_y": (F.col("cell_y"), tile_cells, 1),
+        "tile_x": (F.col("cell_x"), tile_cells, 1),
+    }
+    copies, is_own, is_shared = fires.select(CELL_DAY), F.lit(True), F.lit(False)
+    for name, (place, length, back) in axes.items():
+        first, own, last = (place + step - F.pmod(place + step, F.lit(length)) for step in (-back, 0, 1))
+        copies = copies.withColumn(name, F.explode(F.sequence(first, last, F.lit(length))))
+        is_own, is_shared = is_own & (F.col(name) == own), is_shared | (first < last)
+    itself = dict(zip(_IGNITION, map(F.col, _PLACE), strict=True))
+    return copies.withColumns({"is_own": is_own, "is_shared": is_shared, "parent_count": F.lit(0), **itself})
+
+
+def _swept(copies: DataFrame) -> DataFrame:
+    return copies.groupBy(TILE).applyInArrow(_sweep, copies.schema)
+
+
+def _informed(copies: DataFrame, known: DataFrame) -> DataFrame:
+    return copies.where("NOT is_shared").unionByName(known.select(copies.columns))
+
+
+def _earliest_known(claims: DataFrame) -> DataFrame:
+    """The shared copies with the earliest ancestor that any tile has found for them, or for that ancestor in turn."""
+    claimed = F.struct(*_IGNITION)
+    pooled = claims.withColumn("earliest", F.min(claimed).over(Window.partitionBy(CELL_DAY)))
+    itself = F.struct(*[F.col(own).alias(name) for own, name in zip(_PLACE, _IGNITION, strict=True)])
+    ancestors = pooled.where("is_own").select("region", F.col("earliest").alias("further"), itself.alias("earliest"))
     return (
-        cell_days.withColumn("tile_y", tiles("cell_y"))
-        .withColumn("tile_x", tiles("cell_x"))
-        .withColumn("cells_outside", F.greatest(outside("cell_y", "tile_y"), outside("cell_x", "tile_x")))
+        pooled.join(shuffled(ancestors), ["region", "earliest"], "left")
+        .withColumn("earliest", F.least("earliest", "further"))
+        .select(*claims.drop(*_IGNITION).columns, "earliest.*", (claimed != F.col("earliest")).alias("is_outdated"))
     )
 
 

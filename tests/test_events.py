@@ -13,7 +13,7 @@ from cindergrid.functions.sphere import METRES_PER_DEGREE
 from cindergrid.operators.clusters import cluster_detections
 from cindergrid.operators.components import connected_components
 from cindergrid.operators.detections import burning_cell_days, usable_detections
-from cindergrid.operators.ignitions import trace_ignitions
+from cindergrid.operators.ignitions import TILE, in_tiles, trace_ignitions
 from cindergrid.queries import fires
 from cindergrid.queries.quality import RESOLVE_WEATHER_CONFLICTS_SQL
 from tests import brute_force
@@ -116,10 +116,30 @@ def test_events_grow_by_the_cells_that_they_have_not_burned_before(spark, awkwar
 
 def test_ignitions_are_handed_on_between_small_tiles(spark):
     rows = wandering_fires(2)[120:]
-    traced = trace_ignitions(burning_cell_days(frame(spark, "detections", rows)), tile_bits=3, margin=1)
+    traced = trace_ignitions(burning_cell_days(frame(spark, "detections", rows)), tile_cells=8, tile_days=5)
     assert_same_rows(traced, expected_ignitions(rows))
 
 
+def test_a_region_that_burns_all_over_for_twelve_years_is_traced_in_bounded_groups(spark):
+    days, side = 4475, 6
+    dense = spark.range(days * side**2).selectExpr(
+        "'north' AS region",
+        f"id % {side} - 3 AS cell_y",
+        f"id DIV {side} % {side} - 3 AS cell_x",
+        f"date_add(DATE '2013-01-01', int(id DIV {side**2})) AS date",
+    )
+    sizes = [row["count"] for row in in_tiles(dense, 32, 256).groupBy(TILE).count().collect()]
+    assert len(sizes) >= 4 * 18 and max(sizes) == 4 * 4 * 257
+    # Each day back, an ancestor can lie one cell further to the south-west.
+    is_right = (
+        "ignition_date = DATE '2013-01-01' AND ignition_lat = greatest(grid_lat - age_days / 4, -0.75) "
+        "AND ignition_lon = greatest(grid_lon - age_days / 4, -0.75)"
+    )
+    assert rows_of(trace_ignitions(dense).selectExpr(f"{is_right} AS is_right").groupBy("is_right").count()) == [
+        (True, days * side**2)
+    ]
+
+
 def test_crowds_are_linked_only_if_two_of_their_points_are(spark):
     """Two dense slanted lines, whose bounding boxes are always in reach, lie just inside or outside of it."""
     random = Random(3)
