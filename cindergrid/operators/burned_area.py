@@ -5,6 +5,8 @@ which one of the event's footprints covers it. Pixels are handled in small block
 so a footprint is about two rows and any number of overlapping ones merge before the first shuffle.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,28 @@ from cindergrid.functions import raster
 from cindergrid.functions.sphere import on_globe
 from cindergrid.functions.statistics import clamp
 
-# The sensor's nominal footprint stands in for a size that is missing or that no such sensor has.
-NOMINAL_FOOTPRINT_KM = 0.375
-MAX_FOOTPRINT_KM = 10.0
-
 BLOCK = ["block_y", "block_x"]
 
 
-def burned_blocks(located: DataFrame, cell_days: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Sensor:
+    """Which footprint sizes are valid: those above 0 and up to ``max_km``. ``nominal_km`` stands in for any other."""
+
+    nominal_km: float
+    max_km: float
+
+    def size_km(self, name: str) -> Column:
+        return F.when(self._is_valid(name), F.col(name)).otherwise(self.nominal_km)
+
+    def replaced_sizes(self) -> Column:
+        """How many of a detection's two sizes aren't valid."""
+        return sum(F.when(self._is_valid(name), 0).otherwise(1) for name in ("scan", "track"))
+
+    def _is_valid(self, name: str) -> Column:
+        return (F.col(name) > 0) & (F.col(name) <= self.max_km)
+
+
+def burned_blocks(located: DataFrame, cell_days: DataFrame, sensor: Sensor) -> DataFrame:
     """One row each time an ``event`` burns more of a block: the ``date``, and its pixels ``before`` and ``after``.
 
     ``cell_days`` gives the event of each cell-day. The raster bounds a cell-day's rows in that join, and
@@ -29,7 +45,7 @@ def burned_blocks(located: DataFrame, cell_days: DataFrame) -> DataFrame:
     """
     south, north, west, east = (F.col(edge) for edge in ["south", "north", "west", "east"])
     covered = (
-        _footprints(located)
+        _footprints(located, sensor)
         .withColumn("block_y", raster.each_block(south, north, raster.BLOCK_HEIGHT))
         .withColumn("block_x", raster.each_block(west, east, raster.BLOCK_WIDTH))
         .groupBy(*CELL_DAY, *BLOCK)
@@ -45,18 +61,16 @@ def burned_blocks(located: DataFrame, cell_days: DataFrame) -> DataFrame:
 
 
 def daily_sizes(blocks: DataFrame, events: DataFrame) -> DataFrame:
-    """Each of ``events`` once per ``date`` of its life, with the area new that day, and area and perimeter so far."""
+    """Each of ``events`` once per ``date`` on which it grew, with the new area, and area and perimeter so far."""
     y, before, after = F.col("block_y"), F.col("before"), F.col("after")
     growth = blocks.groupBy("event", "date").agg(
         F.sum(raster.area_km2(after - before, y)).alias("area"),
         F.sum(raster.perimeter_km(after, y) - raster.perimeter_km(before, y)).alias("perimeter"),
     )
-    days = events.withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))))
     so_far = Window.partitionBy("event").orderBy("date")
     return (
-        shuffled(days.withColumn("date", F.date_add("start_date", "age")))
-        .join(growth, ["event", "date"], "left")
-        .fillna(0.0, ["area", "perimeter"])
+        shuffled(events)
+        .join(growth, "event")
         .select(
             *events.columns,
             "date",
@@ -67,7 +81,7 @@ def daily_sizes(blocks: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _footprints(located: DataFrame) -> DataFrame:
+def _footprints(located: DataFrame, sensor: Sensor) -> DataFrame:
     """The outermost pixels of each detection's footprint. Detections off the globe have none.
 
     A footprint is ``scan`` kilometres wide and ``track`` high. It covers the pixels whose centres it holds,
@@ -76,8 +90,8 @@ def _footprints(located: DataFrame) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
     measured = located.where(on_globe(latitude, longitude)).withColumns(
         {
-            "height": _footprint_km("track") / raster.PIXEL_HEIGHT_KM,
-            "width": _footprint_km("scan") / raster.pixel_width_km(latitude * raster.PIXELS_PER_DEGREE),
+            "height": sensor.size_km("track") / raster.PIXEL_HEIGHT_KM,
+            "width": sensor.size_km("scan") / raster.pixel_width_km(latitude * raster.PIXELS_PER_DEGREE),
         }
     )
     south, north = _pixel_range(latitude, F.col("height"), 90)
@@ -85,11 +99,6 @@ def _footprints(located: DataFrame) -> DataFrame:
     return measured.withColumns({"south": south, "north": north, "west": west, "east": east})
 
 
-def _footprint_km(name: str) -> Column:
-    size = F.col(name)
-    return F.when((size > 0) & (size <= MAX_FOOTPRINT_KM), size).otherwise(NOMINAL_FOOTPRINT_KM)
-
-
 def _pixel_range(degrees: Column, size: Column, limit_degrees: int) -> tuple[Column, Column]:
     """The first and last pixel that a footprint of ``size`` pixels covers along one axis, cut at the map's edge."""
     centre, limit = degrees * raster.PIXELS_PER_DEGREE, limit_degrees * raster.PIXELS_PER_DEGREE

@@ -1,9 +1,11 @@
 """The growing outline of each fire event, with its burned area and perimeter, for maps.
 
-Polygons are drawn per map tile, so no task ever holds more of an event than one tile's pixels. Drawing
-comes last, as the text of the outlines is far larger than anything else here and shouldn't be shuffled.
+The burned ground is cut into small map tiles, and within a tile into patches that don't touch. A patch is drawn
+anew only on a day on which it grows, and the drawing holds until the next such day. The output therefore grows with
+the ground that burns, however long a fire lasts, and no row or task holds more of an event than one tile's pixels.
 """
 
+import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,46 +14,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.arrays import runs_of_size
+from cindergrid.columns import CELL_DAY
 from cindergrid.frames import shuffled
 from cindergrid.functions.raster import BITS_PER_ROW, BLOCK_HEIGHT, BLOCK_WIDTH, PIXELS_PER_DEGREE, own_pixels
-from cindergrid.operators.burned_area import BLOCK, burned_blocks, daily_sizes
-from cindergrid.operators.detections import total_by_cell_day
+from cindergrid.operators.burned_area import BLOCK, Sensor, burned_blocks, daily_sizes
+from cindergrid.operators.detections import fire_measures
 from cindergrid.operators.events import EVENT_NAME, label_events, summarise_events
-from cindergrid.operators.rings import draw_stages
+from cindergrid.operators.rings import FOREVER, draw_versions
 from cindergrid.workspace import checkpoint
 
+TILES_PER_DEGREE = 32
+
 _TILE = ["tile_lat", "tile_lon"]
-_DAY = ["date", "new_area_km2", "burned_area_km2", "perimeter_km"]
+_SIZES = ["burned_area_km2", "perimeter_km"]
+_DRAWN_SCHEMA = "event bigint, tile_lat double, tile_lon double, valid_from date, valid_to date, outline string"
 _BLOCKS_AT_ONCE = 20_000
 
 
-def daily_outlines(located: DataFrame) -> DataFrame:
-    """For each event and day of its life, one row per map tile of one degree that it has reached by then.
+def outline_versions(located: DataFrame, sensor: Sensor) -> DataFrame:
+    """One row for each state of each patch of an event, from ``valid_from`` to just before ``valid_to``.
 
-    ``outline`` is all that the event has burned in the tile, whose south-west corner is ``tile_lat`` and
-    ``tile_lon``. The areas and the perimeter are those of the whole event, the same on all its tiles.
+    The last state has no end. ``tile_lat`` and ``tile_lon`` are the south-west corner of the patch's tile. The areas
+    and the perimeter are those of the whole event on the first valid day. ``replaced_sizes`` counts, over the event's
+    whole life, the footprint sizes that ``sensor`` doesn't accept.
     """
-    cell_days = checkpoint(label_events(total_by_cell_day(located)))
-    blocks = checkpoint(burned_blocks(located, cell_days))
-    lives = (
-        daily_sizes(blocks, summarise_events(cell_days).select("event", *EVENT_NAME, "end_date"))
-        .groupBy("event", *EVENT_NAME)
-        .agg(F.sort_array(F.collect_list(F.struct(*_DAY))).alias("days"))
-    )
+    replaced = F.sum(sensor.replaced_sizes()).alias("replaced_sizes")
+    cell_days = checkpoint(label_events(located.groupBy(CELL_DAY).agg(*fire_measures(), replaced)))
+    blocks = checkpoint(burned_blocks(located, cell_days, sensor))
+    events = summarise_events(cell_days).select("event", *EVENT_NAME, "end_date")
+    events = events.join(cell_days.groupBy("event").agg(F.sum("replaced_sizes").alias("replaced_sizes")), "event")
+    sizes = daily_sizes(blocks, events).withColumnRenamed("date", "valid_from")
+
     new_pixels = own_pixels(F.col("after") - F.col("before"))
-    tiles = (
+    corners = [
+        (F.floor(F.col(block) * size * TILES_PER_DEGREE / PIXELS_PER_DEGREE) / TILES_PER_DEGREE).alias(name)
+        for name, block, size in zip(_TILE, BLOCK, (BLOCK_HEIGHT, BLOCK_WIDTH), strict=True)
+    ]
+    drawn = (
         blocks.where(new_pixels != 0)
-        .groupBy(
-            "event",
-            F.floor(F.col("block_y") * BLOCK_HEIGHT / PIXELS_PER_DEGREE).cast("double").alias("tile_lat"),
-            F.floor(F.col("block_x") * BLOCK_WIDTH / PIXELS_PER_DEGREE).cast("double").alias("tile_lon"),
-        )
+        .groupBy("event", *corners)
         .agg(F.collect_list(F.struct("date", *BLOCK, new_pixels.alias("pixels"))).alias("blocks"))
-        .join(shuffled(lives), "event")
-        .hint("rebalance", "event", *_TILE)
+        .mapInArrow(_draw_batches, _DRAWN_SCHEMA)
+    )
+    return drawn.join(shuffled(sizes), ["event", "valid_from"]).select(
+        *EVENT_NAME, "end_date", "replaced_sizes", "valid_from", "valid_to", "new_area_km2", *_SIZES, *_TILE, "outline"
     )
-    layout = tiles.select(*EVENT_NAME, F.inline("days"), *_TILE, F.lit("").alias("outline"))
-    return tiles.mapInArrow(_draw_batches, layout.schema)
+
+
+def outlines_on(versions: DataFrame, day: dt.date) -> DataFrame:
+    """The patches of the events that are alive on one day, each with its event's areas and perimeter on that day."""
+    since, until = F.col("valid_from"), F.col("valid_to")
+    valid = versions.where((since <= day) & (until.isNull() | (until > day)) & (F.col("end_date") >= day))
+    latest = valid.groupBy(EVENT_NAME).agg(
+        F.max(F.when(since == day, F.col("new_area_km2")).otherwise(0.0)).alias("new_area_km2"),
+        *[F.max_by(name, since).alias(name) for name in _SIZES],
+    )
+    return latest.join(shuffled(valid.select(*EVENT_NAME, *_TILE, "outline")), EVENT_NAME)
 
 
 def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,16 +79,15 @@ def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _draw_tiles(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of some tiles. Their ``days``, one after the other, are the stages to draw."""
-    days, blocks = tiles["days"].flatten(), tiles["blocks"].flatten()
-    tile_of_stage, tile_of_block = (tiles[name].value_parent_indices().to_numpy() for name in ["days", "blocks"])
-    date, block_y, block_x, pixels = (np.asarray(field) for field in blocks.flatten())
-    age = (date - np.asarray(tiles["start_date"])[tile_of_block]).astype(np.int64)
-    stage = np.searchsorted(tile_of_stage, tile_of_block) + age
-
+    date, block_y, block_x, pixels = (np.asarray(field) for field in tiles["blocks"].flatten().flatten())
     block, bit = np.nonzero((pixels[:, None] >> np.arange(BLOCK_HEIGHT * BITS_PER_ROW)) & 1)
     x, y = block_x[block] * BLOCK_WIDTH + bit % BITS_PER_ROW, block_y[block] * BLOCK_HEIGHT + bit // BITS_PER_ROW
-    for drawn, outlines in draw_stages(x, y, stage[block], tile_of_stage, PIXELS_PER_DEGREE):
-        names, corners = (tiles.select(columns).take(tile_of_stage[drawn]).columns for columns in (EVENT_NAME, _TILE))
-        columns = [*names, *days.take(drawn).flatten(), *corners, outlines]
-        yield pa.record_batch(columns, names=[*EVENT_NAME, *_DAY, *_TILE, "outline"])
+    tile, first_day = tiles["blocks"].value_parent_indices().to_numpy()[block], date.min()
+    for drawn in draw_versions(x, y, (date[block] - first_day).astype(np.int64), tile, PIXELS_PER_DEGREE):
+        yield (
+            tiles.select(["event", *_TILE])
+            .take(drawn.picture)
+            .append_column("valid_from", pa.array(first_day + drawn.since))
+            .append_column("valid_to", pa.array(first_day + drawn.until % FOREVER, mask=drawn.until == FOREVER))
+            .append_column("outline", drawn.outline)
+        )

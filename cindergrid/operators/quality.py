@@ -60,10 +60,15 @@ def newest_deliveries(detections: DataFrame) -> DataFrame:
     )
 
 
+def newest_hits(detections: DataFrame, *fields: str) -> DataFrame:
+    """Each hit in each region once, still as text, with these ``fields`` of its newest delivery."""
+    newest = F.max(F.struct(*ARRIVAL_ORDER, *fields)).alias("newest")
+    return detections.groupBy(*HIT_FIELDS, "region").agg(newest).select(*HIT_FIELDS, "region", "newest.*")
+
+
 def trusted_vegetation_hits(detections: DataFrame) -> DataFrame:
     """Each hit once, still as text, if its newest delivery is a vegetation fire of at least nominal confidence."""
-    newest = F.max(F.struct(*ARRIVAL_ORDER, "frp", "confidence", "type")).alias("newest")
-    hits = detections.groupBy(*HIT_FIELDS, "region").agg(newest).select(*HIT_FIELDS, "region", "newest.*")
+    hits = newest_hits(detections, "frp", "confidence", "type")
     return hits.where((F.trim("type") == VEGETATION_TYPE) & F.trim("confidence").isin(TRUSTED_CONFIDENCES))
 
 

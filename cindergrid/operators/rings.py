@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 from cindergrid.arrays import each_in_span, least_linked, runs_of_size, walk_cycles
 
+FOREVER = 2**31 - 1
+
 _ROW = 2**19
 _PLANE = _ROW**2
 _NORTH, _SOUTH = 1, 3
@@ -34,49 +36,49 @@ class _Border(NamedTuple):
     until: np.ndarray
 
 
-def draw_stages(
-    x: np.ndarray, y: np.ndarray, stage: np.ndarray, picture_of_stage: np.ndarray, pixels_per_degree: int
-) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The numbers of some stages and a MULTIPOLYGON for each, until all stages with pixels are drawn.
+class Versions(NamedTuple):
+    """Drawings of patches, each with its picture, and the stages ``since`` which and just ``until`` which it holds."""
+
+    picture: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
+    outline: pa.Array
+
+
+def draw_versions(
+    x: np.ndarray, y: np.ndarray, stage: np.ndarray, picture: np.ndarray, pixels_per_degree: int
+) -> Iterator[Versions]:
+    """A MULTIPOLYGON for each state of each patch, which is a set of a picture's pixels that end up connected.
 
-    A picture has consecutive stages. Pixel (x, y) shows at its ``stage`` and at all later ones of that picture.
+    Pixel (x, y) shows from its ``stage`` on. A patch's last version holds until ``FOREVER``.
     """
-    border = _border((y + _ROW // 2) * _ROW + x + _ROW // 2, stage, picture_of_stage)
-    gained, lost = (np.bincount(ends, minlength=len(picture_of_stage) + 1) for ends in (border.since, border.until))
+    corner = picture * _PLANE + (y + _ROW // 2) * _ROW + x + _ROW // 2
+    order = np.argsort(corner)
+    border = _border(corner[order], stage[order])
+    changes, spans = np.unique(border.patch * (FOREVER + 1) + [border.since, border.until], return_inverse=True)
+    (patches, stages), (first, end) = np.divmod(changes, FOREVER + 1), spans.reshape(2, -1)
+    gained, lost = (np.bincount(ends, minlength=len(changes)) for ends in (first, end))
     for start, stop in runs_of_size(np.cumsum(gained - lost), _SIDES_AT_ONCE):
-        clipped = border._replace(since=np.maximum(border.since, start), until=np.minimum(border.until, stop))
-        shows = clipped.since < clipped.until
-        yield _draw(_Border(*[field[shows] for field in clipped]), pixels_per_degree)
+        member, version = each_in_span(first.clip(start, stop), end.clip(start, stop))
+        polygons, version = _trace(np.sort((version - start) * 4 * _PLANE + border.side[member]), pixels_per_degree)
+        drawn = start + np.unique(version)
+        outlines = _listed(polygons, version, "MULTIPOLYGON")
+        yield Versions(picture[order[patches[drawn]]], stages[drawn], stages[drawn + 1], outlines)
 
 
-def _border(corner: np.ndarray, stage: np.ndarray, picture_of_stage: np.ndarray) -> _Border:
-    """The sides of the pixels at these corners. A side shows until the pixel beyond it does."""
-    corner = picture_of_stage[stage] * _PLANE + corner
-    order = np.argsort(corner)
-    corner, stage = corner[order], stage[order]
+def _border(corner: np.ndarray, stage: np.ndarray) -> _Border:
+    """The sides of the pixels at these sorted corners. A side shows until the pixel beyond it does."""
     beyond = corner + _ACROSS[:, None]
     neighbour = np.searchsorted(corner[:-1], beyond)
     has_neighbour = corner[neighbour] == beyond
     patch = least_linked(len(corner), np.nonzero(has_neighbour)[1], neighbour[has_neighbour])
 
-    picture_end = np.searchsorted(picture_of_stage, corner // _PLANE, "right")
-    until = np.where(has_neighbour, stage[neighbour], picture_end)
+    until = np.where(has_neighbour, stage[neighbour], FOREVER)
     direction, pixel = np.nonzero(until > stage)
     side = (corner[pixel] % _PLANE + _START[direction]) * 4 + direction
     return _Border(side, patch[pixel], stage[pixel], until[direction, pixel])
 
 
-def _draw(border: _Border, pixels_per_degree: int) -> tuple[np.ndarray, pa.Array]:
-    """Most patches soon stop growing. Each version of a patch is traced once, and used until its next change."""
-    stages = border.until.max() + 1
-    changes, spans = np.unique(border.patch * stages + [border.since, border.until], return_inverse=True)
-    member, version = each_in_span(*spans.reshape(2, -1))
-    polygons, version = _trace(np.sort(version * 4 * _PLANE + border.side[member]), pixels_per_degree)
-    polygon, stage = each_in_span(changes[version] % stages, changes[version + 1] % stages)
-    order = np.argsort(stage, kind="stable")
-    return np.unique(stage), _listed(polygons.take(polygon[order]), stage[order], "MULTIPOLYGON")
-
-
 def _trace(sides: np.ndarray, pixels_per_degree: int) -> tuple[pa.Array, np.ndarray]:
     """The polygons that sorted sides enclose, and the plane of each. A ring is known by its first side."""
     corner, direction = np.divmod(sides, 4)

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cindergrid.operators import activity, ignitions, recurrence, sketches
+from cindergrid.columns import HIT_FIELDS
+from cindergrid.operators import activity, energy, ignitions, recurrence, sketches
+from cindergrid.operators.burned_area import Sensor
 from cindergrid.operators.clusters import cluster_detections
 from cindergrid.operators.detections import burning_cell_days, usable_detections
 from cindergrid.operators.events import follow_events, label_events, summarise_events, track_centres
-from cindergrid.operators.outlines import daily_outlines
+from cindergrid.operators.outlines import outline_versions
 from cindergrid.operators.weather import winning_weather
 from cindergrid.queries import sql
 from cindergrid.sources.storage import store
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import new_folder
 
+# The nominal footprint of the detection feed's instrument, and a size that no fire sensor's footprint reaches.
+FEED_SENSOR = Sensor(nominal_km=0.375, max_km=10.0)
+
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_detections(InputTables(spark, data_dir).detections())
@@ -170,6 +175,41 @@ FIRE_HOT_SPOTS_SQL = f"""
 """
 
 
+def fire_energy_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the energy released and the fuel burned per cell and day, for estimates of smoke."""
+    seen = energy.overpasses(InputTables(spark, data_dir).detections())
+    return store(energy.daily_energy(seen), new_folder(spark, "energy"))
+
+
+FIRE_ENERGY_INVENTORY_SQL = f"""
+    WITH newest AS (
+        FROM detections
+        QUALIFY type = '0' AND row_number() OVER (
+            PARTITION BY region, {", ".join(HIT_FIELDS)} ORDER BY landed_at DESC, detection_id DESC
+        ) = 1
+    ),
+    {sql.fires("newest")},
+    overpasses AS (
+        SELECT {sql.CELL}, epoch(date) + clock // 100 * 3600 + clock % 100 * 60 AS moment, sum(frp) AS power
+        FROM (SELECT *, try_cast(acq_time AS INTEGER) AS clock FROM usable)
+        WHERE regexp_full_match(acq_time, '[0-9]{{1,4}}') AND clock < 2400 AND clock % 100 < 60 AND frp >= 0
+        GROUP BY ALL
+    ),
+    spans AS (
+        SELECT *, greatest(moment - 21600, (moment + lag(moment) OVER cell) / 2) AS start,
+            least(moment + 21600, (moment + lead(moment) OVER cell) / 2) AS stop
+        FROM overpasses WINDOW cell AS (PARTITION BY {sql.CELL} ORDER BY moment)
+    ),
+    days AS (
+        SELECT *, least(stop, (day + 1) * 86400) - greatest(start, day * 86400) AS seconds
+        FROM (SELECT *, unnest(range(floor(start / 86400)::BIGINT, ceil(stop / 86400)::BIGINT)) AS day FROM spans)
+    )
+    SELECT {sql.CELL}, DATE '1970-01-01' + day::INTEGER AS date, sum(seconds)::INTEGER AS covered_seconds,
+        sum(power * seconds) AS energy_mj, sum(power * seconds) * 0.368 AS fuel_kg
+    FROM days GROUP BY ALL
+"""
+
+
 def fire_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burning cell-days that touch in space and time, as events with their duration, extent and power."""
     return summarise_events(label_events(_fires(spark, data_dir))).drop("event")
@@ -195,9 +235,9 @@ def daily_fire_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_detections(_located(spark, data_dir))
 
 
-def fire_event_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fire event's outline as it grows day by day, as polygons, with burned area and perimeter."""
-    return daily_outlines(_located(spark, data_dir))
+def fire_event_outlines(spark: SparkSession, data_dir: str, sensor: Sensor = FEED_SENSOR) -> DataFrame:
+    """Each fire event's outline as polygons with the days on which they hold, with burned area and perimeter."""
+    return outline_versions(_located(spark, data_dir), sensor)
 
 
 def approx_frp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

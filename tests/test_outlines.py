@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import re
-from itertools import pairwise, product
+from itertools import chain, pairwise, product
 from random import Random
 
 import numpy as np
@@ -13,7 +13,10 @@ from hypothesis import strategies as st
 
 from cindergrid.functions.raster import PIXEL_HEIGHT_KM, PIXELS_PER_DEGREE
 from cindergrid.operators import rings
+from cindergrid.operators.burned_area import Sensor
+from cindergrid.operators.outlines import TILES_PER_DEGREE, outlines_on
 from cindergrid.queries.fires import fire_event_outlines
+from cindergrid.workspace import checkpoint
 from tests import brute_force
 from tests.builders import day, detection, write_tables
 
@@ -81,16 +84,23 @@ def perimeter_km(pixels: Pixels) -> float:
 
 def assert_drawn_exactly(*pictures: list[list[tuple[int, int]]]) -> None:
     """Each picture is a list of stages, and each stage a list of the pixels that it adds."""
-    stages = [added for picture in pictures for added in picture]
-    x, y, stage = np.array([(*pixel, number) for number, added in enumerate(stages) for pixel in added]).T
-    picture_of_stage = np.repeat(np.arange(len(pictures)), list(map(len, pictures)))
+    x, y, stage, number = np.array(
+        [
+            (*pixel, stage, number)
+            for number, picture in enumerate(pictures)
+            for stage, added in enumerate(picture)
+            for pixel in added
+        ]
+    ).T
     drawn = [
-        (number, enclosed_pixels(outline, 2))
-        for numbers, outlines in rings.draw_stages(x, y, stage, picture_of_stage, pixels_per_degree=2)
-        for number, outline in zip(numbers, outlines.to_pylist(), strict=True)
+        (*version, enclosed_pixels(outline.as_py(), 2))
+        for versions in rings.draw_versions(x, y, stage, number, pixels_per_degree=2)
+        for *version, outline in zip(*versions, strict=True)
     ]
-    so_far = [set().union(*picture[: last + 1]) for picture in pictures for last in range(len(picture))]
-    assert drawn == [(number, pixels) for number, pixels in enumerate(so_far) if pixels]
+    for number, picture in enumerate(pictures):
+        for stage in range(len(picture)):
+            valid = [pixels for own, since, until, pixels in drawn if own == number and since <= stage < until]
+            assert sorted(chain(*valid)) == sorted(chain(*picture[: stage + 1]))
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -112,31 +122,47 @@ def test_pictures_stay_apart_however_their_stages_are_batched(monkeypatch, sides
 def test_every_day_of_every_event_has_its_outline_area_and_perimeter(spark, tmp_path, awkward):
     rows = [row for row in awkward["detections"][:700] if not (row["latitude"] or "").startswith(("89", "90"))]
     result = fire_event_outlines(spark, write_tables(tmp_path, detections=rows)).collect()
-    drawn = brute_force.grouped(result, lambda row: (tuple(row[:4]), row.date))
+    drawn = brute_force.grouped(result, lambda row: tuple(row[:4]))
     for origin, hits in brute_force.events(rows).items():
-        burned, date = set(), origin.date
+        burned, date, versions = set(), origin.date, drawn.pop(origin, [])
+        replaced = sum(not (km and 0 < km <= 10) for hit in hits for km in (hit.scan, hit.track))
+        assert all(row.replaced_sizes == replaced for row in versions)
         while date <= max(hit.date for hit in hits):
             new = set().union(*[footprint(hit) for hit in hits if hit.date == date]) - burned
             burned |= new
-            tiles = drawn.pop((origin, date), [])
-            by_tile = brute_force.grouped(burned, lambda pixel: tuple(place // PIXELS_PER_DEGREE for place in pixel))
-            assert len(tiles) == len(by_tile)
-            for tile in tiles:
-                assert enclosed_pixels(tile.outline, PIXELS_PER_DEGREE) == set(by_tile[tile.tile_lon, tile.tile_lat])
-                assert (tile.new_area_km2, tile.burned_area_km2, tile.perimeter_km) == pytest.approx(
-                    (area_km2(new), area_km2(burned), perimeter_km(burned)), abs=1e-5
-                )
+            valid = [row for row in versions if row.valid_from <= date < (row.valid_to or dt.date.max)]
+            assert sorted(chain(*[enclosed_pixels(row.outline, PIXELS_PER_DEGREE) for row in valid])) == sorted(burned)
+            grown = [row for row in valid if row.valid_from == date]
+            sizes = {(row.new_area_km2, row.burned_area_km2, row.perimeter_km) for row in grown}
+            expected = pytest.approx((area_km2(new), area_km2(burned), perimeter_km(burned)), abs=1e-5)
+            assert list(sizes) == ([expected] if new else [])
             date += dt.timedelta(days=1)
     assert not drawn
 
 
 def test_a_footprint_on_the_pole_goes_once_around_it(spark, tmp_path):
     tiles = fire_event_outlines(spark, write_tables(tmp_path, detections=[detection(90, 20)])).collect()
-    assert sorted((tile.tile_lat, tile.tile_lon) for tile in tiles) == [(89, lon) for lon in range(-180, 180)]
-
-
-def test_a_footprint_keeps_its_true_size(spark, tmp_path):
-    rows = [detection(60.1, 10.1, on, scan="8", track="6") for on in (0, 0, 1)]
-    first, second = sorted(fire_event_outlines(spark, write_tables(tmp_path, detections=rows)).collect())
-    assert (first.burned_area_km2, first.perimeter_km) == pytest.approx((48, 28), rel=0.03)
-    assert (second.date, second.new_area_km2, second.outline) == (day(1), 0, first.outline)
+    corners = sorted((tile.tile_lat * TILES_PER_DEGREE, tile.tile_lon * TILES_PER_DEGREE) for tile in tiles)
+    assert corners == [(90 * TILES_PER_DEGREE - 1, x) for x in range(-180 * TILES_PER_DEGREE, 180 * TILES_PER_DEGREE)]
+
+
+def test_a_footprint_keeps_its_true_size_and_a_day_without_growth_can_be_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, detections=[detection(60.1, 10.1, on, scan="16", track="6") for on in (0, 0, 1)])
+    versions = checkpoint(fire_event_outlines(spark, data_dir, Sensor(nominal_km=2, max_km=20)))
+    first, second, third = (outlines_on(versions, day(on)).collect() for on in range(3))
+    assert sorted(row.outline for row in first) == sorted(row.outline for row in second) and not third
+    for rows, new_area in [(first, 96), (second, 0)]:
+        (sizes,) = {(row.new_area_km2, row.burned_area_km2, row.perimeter_km) for row in rows}
+        assert sizes == pytest.approx((new_area, 96, 44), rel=0.03)
+
+
+def test_four_times_the_days_give_about_four_times_the_text(spark, tmp_path):
+    random = Random(2)
+    rows = [
+        detection(random.uniform(9.88, 10.12), random.uniform(9.88, 10.12), on, region=str(days))
+        for days in (100, 400)
+        for on in range(days)
+    ]
+    versions = fire_event_outlines(spark, write_tables(tmp_path, detections=rows))
+    sizes = dict(versions.selectExpr("region", "length(outline) AS size").groupBy("region").sum("size").collect())
+    assert 3 < sizes["400"] / sizes["100"] < 5
