@@ -9,6 +9,8 @@ from cindergrid.columns import REQUIRED_FIELDS
 ERROR_WORD = "error"
 ERROR_SEARCH_CHARACTERS = 50
 EXCERPT_CHARACTERS = 300
+# A character takes at most four bytes.
+EXCERPT_BYTES = 4 * EXCERPT_CHARACTERS
 
 
 def looks_like_error(body: Column) -> Column:

@@ -12,7 +12,7 @@ from cindergrid.jobs.landing import land_detections, land_weather
 from cindergrid.jobs.loading import load_from_landing, refresh_from_landing
 from cindergrid.plans.period import Period
 from cindergrid.sources.database import DatabaseTable
-from cindergrid.sources.http import Service
+from cindergrid.sources.http import Responder
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.versioned import VersionedTable
 
@@ -46,6 +46,7 @@ class Run:
     database: DatabaseTable | None = None
     incremental: bool = False
     outcomes: list[StepOutcome] = field(default_factory=list)
+    unreachable: int = 0
 
     def from_responses(self, responses: DataFrame) -> None:
         """Land answers that were fetched earlier, and load."""
@@ -54,11 +55,17 @@ class Run:
         self._step("land weather", lambda: land_weather(self.folder, responses).count(), "files")
         self.from_landed_files()
 
-    def from_services(self, detections: Service, weather: Service, period: Period) -> None:
-        """Fetch what is missing or unreadable, land it, and load."""
+    def from_services(self, detections: Responder, weather: Responder, period: Period) -> None:
+        """Fetch what is missing or unreadable, land it, and load. Unanswered requests count as ``unreachable``."""
+
+        def stored(fetch: Callable[..., DataFrame], service: Responder) -> int:
+            counts = dict(fetch(self.folder, self.regions, service, period).groupBy("outcome").count().collect())
+            self.unreachable += counts.get("unreachable", 0)
+            return counts.get("stored", 0)
+
         self._prepare()
-        self._step("fetch detections", lambda: fetch_detections(self.folder, self.regions, detections, period), "files")
-        self._step("fetch weather", lambda: fetch_weather(self.folder, self.regions, weather, period), "files")
+        self._step("fetch detections", lambda: stored(fetch_detections, detections), "files")
+        self._step("fetch weather", lambda: stored(fetch_weather, weather), "files")
         self.from_landed_files()
 
     def from_landed_files(self) -> None:

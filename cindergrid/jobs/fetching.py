@@ -1,43 +1,96 @@
-"""Asking the two services for what the landing folder still lacks, and landing their answers."""
+"""Asking the two services for what the landing folder still lacks, and landing their answers.
+
+The task that gets an answer stores it before it asks for the next. A fetch that is stopped therefore keeps all that
+it has got, and a request that can't be reached is reported and costs no other.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.frames import distinct_names
-from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
-from cindergrid.jobs.landing import land_weather
-from cindergrid.plans.period import Period
-from cindergrid.plans.requests import detection_requests, open_windows, weather_requests
-from cindergrid.sources.http import Service
+from cindergrid.frames import shuffled
+from cindergrid.functions import payloads
+from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED, region_of
+from cindergrid.jobs.landing import fingerprint, one_per_key, warn_of_errors
+from cindergrid.plans.period import STUDY_PERIOD, Period
+from cindergrid.plans.requests import detection_requests, open_windows, weather_queries
+from cindergrid.sources.http import Recording, Responder
 from cindergrid.sources.landing import LandingFolder
-from cindergrid.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def windows_to_fetch(folder: LandingFolder, regions: DataFrame, period: Period) -> DataFrame:
-    """The ``open_windows`` of a landing folder. Only the header of each file is read."""
-    return open_windows(regions, folder.read(folder.list_feed(DETECTION_FEED), up_to=0), period)
+def planned_requests(regions: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The ``object_key`` and ``request`` of everything that a study needs of both feeds."""
+    detections = detection_requests(regions, period).select("object_key", F.col("request_path").alias("request"))
+    return detections.union(weather_queries(regions, period).select("object_key", "request_query"))
+
+
+def recorded_services(responses: DataFrame) -> tuple[Recording, Recording]:
+    """Stand-ins for the two services, which give a detection key its first response and a weather key its last."""
+    return tuple(
+        Recording(one_per_key(responses.where(feed.owns(F.col("object_key"))), choose, "status_code"))
+        for feed, choose in [(DETECTION_FEED, F.min_by), (WEATHER_FEED, F.max_by)]
+    )
 
 
-def fetch_detections(folder: LandingFolder, regions: DataFrame, service: Service, period: Period) -> int:
-    """Fetch and land each window without a readable file, and return their number.
+def fetch_feeds(folder: LandingFolder, requests: DataFrame, detections: Responder, weather: Responder) -> DataFrame:
+    """``fetch`` the requests of both feeds. A detection key that has a file isn't asked for, and is 'skipped'."""
+    key = F.col("object_key")
+    landed = shuffled(folder.list_feed(DETECTION_FEED))
+    windows = requests.where(DETECTION_FEED.owns(key))
+    skipped = windows.join(landed, "object_key", "left_semi").select(key, F.lit("skipped").alias("outcome"))
+    fetched = fetch(folder, windows.join(landed, "object_key", "left_anti"), detections)
+    renewed = _fetch_weather(folder, requests.where(WEATHER_FEED.owns(key)), weather)
+    return fetched.union(renewed).unionByName(skipped, allowMissingColumns=True)
 
-    An error text that an earlier run landed is replaced. Answers land year by year, so a fetch that is
-    stopped keeps most of its work.
+
+def fetch(folder: LandingFolder, requests: DataFrame, service: Responder) -> DataFrame:
+    """Ask for each ``request`` now, and store its answer at its ``object_key``, whatever it says.
+
+    Returns the keys with their ``outcome``, 'stored' or 'unreachable', and the stored answer's ``status_code``.
     """
+    answered = folder.write_as_made(service.assign(requests), service.answer, "object_key string, status_code int")
+    status = F.col("status_code")
+    lost = F.when(status.isNull(), F.col("object_key"))
+    counts = answered.agg(F.count(status), F.count_if(status != 200), F.count(lost), F.min(lost))
+    stored, refusals, unreachable, example = counts.first()
+    log.info("landed %d answers, of which %d are refusals", stored, refusals)
+    if unreachable:
+        log.warning("%d requests could not be reached, such as that for %s", unreachable, example)
+    outcome = F.when(status.isNull(), "unreachable").otherwise("stored")
+    return answered.select("object_key", outcome.alias("outcome"), status)
+
+
+def windows_to_fetch(folder: LandingFolder, regions: DataFrame, period: Period) -> DataFrame:
+    """The ``open_windows`` of a landing folder. Only the header of each file is read."""
+    return open_windows(regions, folder.peek(folder.list_feed(DETECTION_FEED)), period)
+
+
+def fetch_detections(folder: LandingFolder, regions: DataFrame, service: Responder, period: Period) -> DataFrame:
+    """``fetch`` each window without a readable file, so that an error text from an earlier run is replaced."""
     still_open = windows_to_fetch(folder, regions, period)
-    requests = checkpoint(detection_requests(regions, period).join(still_open, ["region", "window_start"], "left_semi"))
-    for year in distinct_names(requests, F.year("window_start")):
-        landed = folder.write(service.fetch(requests.where(F.year("window_start") == year), "request_path"))
-        answers, refusals = landed.agg(F.count("*"), F.count_if(F.col("status_code") != 200)).first()
-        log.info("landed %d answers for %d, of which %d are refusals", answers, year, refusals)
-    return requests.count()
-
-
-def fetch_weather(folder: LandingFolder, regions: DataFrame, service: Service, period: Period) -> int:
-    """Fetch and land each region's weather anew, as the service revises it; return the number of files."""
-    requests = weather_requests(regions, folder.list_feed(WEATHER_FEED), period)
-    return land_weather(folder, service.fetch(requests, "request_query")).count()
+    requests = detection_requests(regions, period).join(still_open, ["region", "window_start"], "left_semi")
+    return fetch(folder, requests.select("object_key", F.col("request_path").alias("request")), service)
+
+
+def fetch_weather(folder: LandingFolder, regions: DataFrame, service: Responder, period: Period) -> DataFrame:
+    """``fetch`` each region's weather anew, as the service revises it."""
+    requests = weather_queries(regions, period).select("object_key", F.col("request_query").alias("request"))
+    return _fetch_weather(folder, requests, service)
+
+
+def describe_fetch(folder: LandingFolder, outcomes: DataFrame) -> DataFrame:
+    """The outcomes of a fetch with each key's ``region``, and the size and checksum of its file if it has one."""
+    bodies = folder.feed(DETECTION_FEED).bodies().union(folder.feed(WEATHER_FEED).bodies())
+    described = outcomes.join(shuffled(bodies.select("object_key", *fingerprint())), "object_key", "left")
+    region = region_of(F.col("object_key")).alias("region")
+    return described.select("object_key", region, "outcome", "status_code", "size_bytes", "sha256")
+
+
+def _fetch_weather(folder: LandingFolder, requests: DataFrame, service: Responder) -> DataFrame:
+    outcomes = fetch(folder, requests, service)
+    starts = folder.peek(outcomes.where("outcome = 'stored'"), payloads.EXCERPT_BYTES)
+    warn_of_errors(starts.where(payloads.looks_like_error(F.col("body"))))
+    return outcomes

@@ -1,7 +1,8 @@
 """Building the joined table: whole, from new files, region by region, for chosen regions, or by upsert."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from cindergrid.columns import GRID_CELL_DAY, JOINED_SCHEMA
 from cindergrid.frames import distinct_names
 from cindergrid.functions.grid import with_cell
-from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED
+from cindergrid.functions.keys import DETECTION_FEED, WEATHER_FEED, region_of
 from cindergrid.functions.payloads import excerpt
 from cindergrid.jobs.totals import add_new_files, total_detection_files, totals_table
 from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.joins import join_cell_days
 from cindergrid.operators.summaries import rows_by_region
 from cindergrid.operators.weather import weather_rows
+from cindergrid.parallel import side_by_side
 from cindergrid.sources.feeds import parse_weather_files
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.storage import Folder, store
@@ -42,14 +44,7 @@ def load_from_landing(folder: LandingFolder, regions: DataFrame, table: Versione
     Unreadable files don't stop the load. They are listed in the table's folder ``rejected_files``.
     """
     names = distinct_names(regions, "region")
-    fires, bad_headers = total_detection_files(folder, folder.list_feed(DETECTION_FEED, names))
-    documents = checkpoint(parse_weather_files(folder.read_feed(WEATHER_FEED, names)))
-    table.replace(join_cell_days(fires, weather_rows(documents)))
-
-    bad_documents = documents.where(F.col("status") != "ok").withColumn("excerpt", excerpt(F.col("body")))
-    rejected = bad_headers.unionByName(bad_documents.select(bad_headers.columns))
-    store(rejected.hint("rebalance"), f"{table.path}/rejected_files")
-    return _count_by_region(table)
+    return _load(folder, names, table, lambda: total_detection_files(folder.feed(DETECTION_FEED, names)))
 
 
 def refresh_from_landing(
@@ -60,12 +55,15 @@ def refresh_from_landing(
     Their totals are kept in the table's folder ``totals``. This relies on a readable detection file never
     being changed or removed, and no job here does that. Weather gets revised, so all of it is read again.
     """
-    totals = totals_table(table.spark, f"{table.path}/totals", grain)
-    log.info("added %d new detection files", add_new_files(folder, totals))
-    fires = with_cell(totals.read(), "grid_lat", "grid_lon").drop("grid_lat", "grid_lon")
-    documents = parse_weather_files(folder.read_feed(WEATHER_FEED, distinct_names(regions, "region")))
-    table.replace(join_cell_days(fires, weather_rows(documents)))
-    return _count_by_region(table)
+    names, totals = distinct_names(regions, "region"), totals_table(table.spark, f"{table.path}/totals", grain)
+
+    def read_fires() -> tuple[DataFrame, DataFrame]:
+        new = add_new_files(folder, totals)
+        log.info("added %d new detection files", new.added)
+        fires = with_cell(totals.read(), "grid_lat", "grid_lon").drop("grid_lat", "grid_lon")
+        return fires, new.rejected.where(region_of(F.col("object_key")).isin(names))
+
+    return _load(folder, names, table, read_fires)
 
 
 def reload_regions(detections: DataFrame, archives: DataFrame, regions: Sequence[str], table: VersionedTable) -> None:
@@ -131,7 +129,25 @@ class ResumableLoad:
         return [self._progress.read_record(name) for name in self._progress.names()]
 
 
-def _count_by_region(table: VersionedTable) -> dict[str, int]:
+def _load(
+    folder: LandingFolder,
+    names: list[str],
+    table: VersionedTable,
+    read_fires: Callable[[], tuple[DataFrame, DataFrame]],
+) -> dict[str, int]:
+    """Join the regions' weather files with the cell-days of ``read_fires``, and list the files that either rejects."""
+
+    def read_weather() -> DataFrame:
+        return checkpoint(parse_weather_files(folder.feed(WEATHER_FEED, names).bodies()))
+
+    (fires, bad_headers), documents = side_by_side(table.spark, call, [read_fires, read_weather])
+    bad_documents = documents.where(F.col("status") != "ok").withColumn("excerpt", excerpt(F.col("body")))
+    rejected = bad_headers.unionByName(bad_documents.select(bad_headers.columns))
+    writes = [
+        lambda: table.replace(join_cell_days(fires, weather_rows(documents))),
+        lambda: store(rejected.hint("rebalance"), f"{table.path}/rejected_files"),
+    ]
+    side_by_side(table.spark, call, writes)
     counts = dict(sorted(rows_by_region(table.read()).collect()))
     log.info("joined rows per region: %s", counts)
     return counts

@@ -22,7 +22,7 @@ def write_input_tables(folder: LandingFolder, regions: DataFrame, joined: DataFr
     def write(name: str, rows: DataFrame) -> DataFrame:
         return store(rows.select(StructType.fromDDL(TABLE_SCHEMAS[name]).names), tables.path_of(name))
 
-    files = write("landing_objects", folder.read(folder.list_all()))
+    files = write("landing_objects", folder.chosen(folder.list_all()).bodies())
     day_in_name = valid_day(F.left(F.substring_index("object_key", "/", -1), F.lit(10)))
     lines = parse_detection_files(files, "landed_at").where(F.col("status") == "ok")
     lines = lines.withColumn("window_start", F.coalesce(day_in_name, F.col("landed_at").cast("date")))

@@ -1,5 +1,7 @@
 """Stored cell-day totals that grow by addition, so that old detections are never counted again."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,26 +10,33 @@ from cindergrid.frames import shuffled
 from cindergrid.functions.grid import in_degrees
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.operators.detections import fire_measures, locate_detections, summed_measures
-from cindergrid.sources.feeds import parse_detection_files
-from cindergrid.sources.landing import LandingFolder
+from cindergrid.sources.feeds import read_detection_lines
+from cindergrid.sources.landing import LandedFiles, LandingFolder
 from cindergrid.sources.storage import store
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import VersionedTable, by_region_and
 from cindergrid.workspace import checkpoint
 
 
+class NewFiles(NamedTuple):
+    """How many files a run has added, and all that are still unreadable, with their status and an excerpt."""
+
+    added: int
+    rejected: DataFrame
+
+
 def totals_table(spark: SparkSession, path: str, grain: str = "month") -> VersionedTable:
-    """The stored totals, divided by 'month' or 'year'. An update rewrites only the periods that it touches."""
-    return VersionedTable(spark, path, TOTALS_SCHEMA, F.trunc("date", grain))
+    """The stored totals, divided by region and 'month' or 'year'. An update rewrites only the parts that it touches."""
+    return VersionedTable(spark, path, TOTALS_SCHEMA, by_region_and(grain, "date"))
 
 
-def total_detection_files(folder: LandingFolder, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The burning cell-days in the listed detection files, and the files with a wrong header.
+def total_detection_files(files: LandedFiles) -> tuple[DataFrame, DataFrame]:
+    """The burning cell-days in detection files, and the files with a wrong header.
 
     The rejected files travel with the totals, so that every file is read only once.
     """
     is_rejected, rejection = F.col("status") != "ok", ["object_key", "status", "excerpt"]
     totals = checkpoint(
-        locate_detections(parse_detection_files(folder.read_in_pieces(listing)))
+        locate_detections(read_detection_lines(files))
         .withColumn("object_key", F.when(is_rejected, F.col("object_key")))
         .groupBy(*CELL_DAY, *rejection)
         .agg(*fire_measures())
@@ -41,20 +50,21 @@ def add_fires(fires: DataFrame, table: VersionedTable, batch: int | None = None)
     table.merge(in_degrees(fires), lambda rows: rows.groupBy(GRID_CELL_DAY).agg(*summed_measures()), batch)
 
 
-def add_new_files(folder: LandingFolder, table: VersionedTable) -> int:
-    """Add the landed detection files that aren't in the totals yet, reading no others; return their number.
+def add_new_files(folder: LandingFolder, table: VersionedTable) -> NewFiles:
+    """Add the landed detection files that aren't in the totals yet.
 
     A run lists its files under its batch number before it changes the totals, and that list counts only
     once the totals include the batch. An unreadable file is left off, so it is added after a repair.
     """
     batch, ledger = table.version().last_batch + 1, f"{table.path}/applied_files"
-    new = folder.list_feed(DETECTION_FEED)
+    new = folder.feed(DETECTION_FEED)
     if batch > 0:
         applied = table.spark.read.schema("object_key string, batch int").parquet(ledger)
-        new = checkpoint(new.join(applied.where(F.col("batch") < batch), "object_key", "left_anti"))
-    fires, bad_headers = total_detection_files(folder, new)
-    readable = new.join(shuffled(bad_headers), "object_key", "left_anti").select("object_key")
+        unapplied = new.listing.join(applied.where(F.col("batch") < batch), "object_key", "left_anti")
+        new = folder.chosen(checkpoint(unapplied))
+    fires, bad_headers = total_detection_files(new)
+    readable = new.listing.join(shuffled(bad_headers), "object_key", "left_anti").select("object_key")
     count = store(readable, f"{ledger}/batch={batch}").count()
     if count:
         add_fires(fires, table, batch)
-    return count
+    return NewFiles(count, bad_headers)

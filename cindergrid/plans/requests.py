@@ -3,7 +3,7 @@
 A request holds neither host nor credential; ``sources.http`` adds them when it is sent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import DAILY_ARRAYS
@@ -26,22 +26,27 @@ def detection_requests(regions: DataFrame, period: Period = STUDY_PERIOD) -> Dat
     )
 
 
-def weather_requests(regions: DataFrame, landed: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """One request per region for the whole period at its centre, and whether it ``overwrites`` a file."""
+def weather_queries(regions: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """One request per region for the whole period at its centre, with the key under which its answer lands."""
     query = F.format_string(
         f"latitude=%s&longitude=%s&start_date={period.start}&end_date={period.end}"
         f"&daily={','.join(DAILY_ARRAYS.values())}&timezone=auto",
         plain_decimal(F.col("lat")),
         plain_decimal(F.col("lon")),
     )
-    name = f"{period.start}_to_{period.end}"
+    key = _weather_key(F.col("region"), period)
+    return regions.select("region", key.alias("object_key"), query.alias("request_query"))
+
+
+def weather_requests(regions: DataFrame, landed: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The ``weather_queries``, and whether each one's answer ``overwrites`` a file."""
     # Only one file per region can have this name, so the join is small on both sides.
-    has_name = F.col("object_key") == WEATHER_FEED.key(region_of(F.col("object_key")), F.lit(name))
+    has_name = F.col("object_key") == _weather_key(region_of(F.col("object_key")), period)
     present = landed.where(has_name).select("object_key", F.lit(True).alias("overwrites"))
     return (
-        regions.withColumn("object_key", WEATHER_FEED.key(F.col("region"), F.lit(name)))
+        weather_queries(regions, period)
         .join(present, "object_key", "left")
-        .select("region", "object_key", query.alias("request_query"), F.isnotnull("overwrites").alias("overwrites"))
+        .select("region", "object_key", "request_query", F.isnotnull("overwrites").alias("overwrites"))
     )
 
 
@@ -66,3 +71,7 @@ def open_windows(regions: DataFrame, files: DataFrame, period: Period = STUDY_PE
             F.when(F.col("file_count") == 0, "absent").otherwise("unreadable").alias("status"),
         )
     )
+
+
+def _weather_key(region: Column, period: Period) -> Column:
+    return WEATHER_FEED.key(region, F.lit(f"{period.start}_to_{period.end}"))

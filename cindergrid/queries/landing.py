@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.columns import DAILY_ARRAYS, REQUIRED_FIELDS
-from cindergrid.jobs import curation, landing
+from cindergrid.jobs import curation, fetching, landing
 from cindergrid.plans.backfill import backfill_requests
 from cindergrid.plans.requests import detection_requests, open_windows, weather_requests
 from cindergrid.queries import sql
 from cindergrid.sources.feeds import header_layouts
+from cindergrid.sources.http import Responder
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import new_folder
 
@@ -140,6 +141,48 @@ LAND_WEATHER_ARCHIVES_SQL = f"""
 """
 
 
+def fetch_and_land_feeds(
+    spark: SparkSession, data_dir: str, services: tuple[Responder, Responder] | None = None
+) -> DataFrame:
+    """Work through the requests of both feeds, store each answer as it comes, and say what became of each key.
+
+    ``services`` are those for detections and for weather. Without them, the recorded responses answer, and every
+    key that they have is requested too.
+    """
+    tables = InputTables(spark, data_dir)
+    folder = landing.restore(tables.landed(), new_folder(spark, "landing"))
+    requests = fetching.planned_requests(tables.regions())
+    if services is None:
+        services = fetching.recorded_services(tables.responses())
+        requests = requests.select("object_key").union(tables.responses().select("object_key")).distinct()
+    return fetching.describe_fetch(folder, fetching.fetch_feeds(folder, requests, *services))
+
+
+FETCH_AND_LAND_FEEDS_SQL = f"""
+    WITH requested AS (
+        SELECT object_key FROM ({FETCH_WINDOW_PLAN_SQL})
+        UNION SELECT object_key FROM ({WEATHER_REQUEST_PLAN_SQL})
+        UNION SELECT object_key FROM fetch_responses WHERE {sql.IS_DETECTION_KEY} OR {sql.IS_WEATHER_KEY}
+    ),
+    answers AS (
+        {_one_response_per_key("ASC", sql.IS_DETECTION_KEY)}
+        UNION ALL {_one_response_per_key("DESC", sql.IS_WEATHER_KEY)}
+    ),
+    outcomes AS (
+        SELECT object_key, status_code,
+            CASE WHEN {sql.IS_DETECTION_KEY} AND old.body IS NOT NULL THEN 'skipped'
+                WHEN new.body IS NULL THEN 'unreachable' ELSE 'stored' END AS outcome,
+            CASE WHEN outcome = 'stored' THEN new.body ELSE old.body END AS file
+        FROM requested
+        LEFT JOIN landing_objects AS old USING (object_key) LEFT JOIN answers AS new USING (object_key)
+    )
+    SELECT object_key, {sql.KEY_REGION} AS region, outcome,
+        CASE WHEN outcome = 'stored' THEN status_code END AS status_code,
+        strlen(file) AS size_bytes, sha256(file) AS sha256
+    FROM outcomes
+"""
+
+
 def repair_bad_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite stored error bodies with good answers from a later fetch, and list every file that was bad."""
     tables = InputTables(spark, data_dir)

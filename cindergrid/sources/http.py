@@ -1,25 +1,40 @@
-"""Sending planned requests to the detection and weather services, from tasks."""
+"""Getting the answers to planned requests, in tasks: from a web service, or from answers recorded earlier."""
 
-import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cindergrid.workspace import checkpoint
+from cindergrid.frames import shuffled
 
 # HTTP statuses after which asking again may help.
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
+_FAULTS = (OSError, http.client.HTTPException)
+_ANSWER = pa.schema({"object_key": pa.string(), "status_code": pa.int32(), "body": pa.string()})
+
+
+class Responder(Protocol):
+    """Something that answers rows of ``object_key`` and ``request``."""
+
+    def assign(self, requests: DataFrame) -> DataFrame:
+        """The requests, divided among the tasks that are to ask."""
+
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's keys with their ``status_code`` and ``body`` as they come. Both are null without an answer."""
 
 
 @dataclass(frozen=True)
 class Service:
-    """A web service. Each request is appended to ``base_url``, which may hold a key and is never logged."""
+    """A web service. Each request is appended to ``base_url``, which may hold a key and is never logged.
+
+    A refusal is an answer like any other.
+    """
 
     base_url: str = field(repr=False)
     connections: int = 4
@@ -27,16 +42,17 @@ class Service:
     pause_seconds: float = 2.0
     timeout_seconds: float = 120.0
 
-    def fetch(self, requests: DataFrame, request_column: str) -> DataFrame:
-        """Send every request now and return the answers in the form of the ``fetch_responses`` table.
+    def assign(self, requests: DataFrame) -> DataFrame:
+        return requests.repartition(self.connections, "object_key")
 
-        A refusal is an answer like any other. A service that can't be reached fails the job.
-        """
-        work = requests.select("object_key", F.col(request_column).alias("request"))
-        answers = work.repartition(self.connections, "object_key").mapInArrow(
-            self._answer_all, "object_key string, fetched_at timestamp_ntz, status_code int, body string"
-        )
-        return checkpoint(answers.select(F.xxhash64("object_key", "fetched_at").alias("response_id"), "*"))
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                try:
+                    status, body = self.get(row["request"])
+                except _FAULTS:
+                    status = body = None
+                yield pa.record_batch([[row["object_key"]], [status], [body]], schema=_ANSWER)
 
     def get(self, request: str) -> tuple[int, str]:
         """The status and body of the answer to one request, after retrying what may be a passing fault."""
@@ -45,7 +61,7 @@ class Service:
                 status, body = self._get_once(request)
                 if status not in TRANSIENT_STATUSES:
                     return status, body
-            except OSError:
+            except _FAULTS:
                 pass
             time.sleep(self.pause_seconds * 2**attempt)
         return self._get_once(request)
@@ -59,15 +75,16 @@ class Service:
             # A mirror reached through a file URL answers without a status.
             return answer.status or 200, answer.read().decode(errors="replace")
 
-    def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                status, body = self.get(row["request"])
-                yield pa.record_batch(
-                    {
-                        "object_key": [row["object_key"]],
-                        "fetched_at": [dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)],
-                        "status_code": pa.array([status], pa.int32()),
-                        "body": [body],
-                    }
-                )
+
+@dataclass(frozen=True)
+class Recording:
+    """Answers from a table with one row of ``status_code`` and ``body`` for each ``object_key`` that has any."""
+
+    answers: DataFrame
+
+    def assign(self, requests: DataFrame) -> DataFrame:
+        return requests.join(shuffled(self.answers), "object_key", "left").select(_ANSWER.names)
+
+    @staticmethod
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches

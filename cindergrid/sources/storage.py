@@ -3,17 +3,58 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Arrow's names for the settings with which Spark reaches an S3-compatible store.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+}
+
 
 def hadoop_settings(spark: SparkSession):
     """The Hadoop configuration with which this session reads and writes files."""
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def arrow_file_system(spark: SparkSession, uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system on which Spark would find a path or URI, for use in tasks, and the path within it.
+
+    For S3, a bucket's own settings go before the general ones, and secrets may come from Hadoop's credential stores.
+    """
+    if "://" not in uri:
+        uri = Folder(spark, uri).qualified()
+    scheme, _, path = uri.partition(":")
+    path = path.strip("/")
+    if scheme == "file":
+        return fs.LocalFileSystem(), f"/{path}"
+    if scheme != "s3a":
+        return fs.FileSystem.from_uri(uri.rstrip("/"))
+    hadoop, options = hadoop_settings(spark), {}
+    for prefix in ("fs.s3a", f"fs.s3a.bucket.{path.partition('/')[0]}"):
+        for name, setting in _S3_SETTINGS.items():
+            if characters := hadoop.getPassword(f"{prefix}.{setting}"):
+                options[name] = spark._jvm.java.lang.String.valueOf(characters)
+        if encrypted := hadoop.get(f"{prefix}.connection.ssl.enabled"):
+            options["scheme"] = "https" if encrypted.lower() == "true" else "http"
+    return fs.S3FileSystem(**options, allow_bucket_creation=True), path
+
+
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, so that they don't take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder for small JSON records, reached through the same Hadoop file system as Spark's own writes."""
 
@@ -46,11 +87,13 @@ class Folder:
         finally:
             stream.close()
 
-    def last_record(self) -> dict | None:
-        """The record whose name sorts last, if there is any. The other names never leave the JVM."""
-        literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-        found = self._files.globStatus(self._path_type(f"{literally}/*.json"))
-        return self.read_record(found[-1].getPath().getName()) if found else None
+    def last_record(self, name_of: Callable[[int], str]) -> dict | None:
+        """The last of records that are numbered from 1 on, if there is any. Bisection finds it without a listing."""
+        beyond = 1
+        while self.has(name_of(beyond)):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self.has(name_of(number)))
+        return self.read_record(name_of(last)) if last else None
 
     def add_record(self, name: str, record: dict) -> None:
         """Write a new record, which appears whole or not at all. Raises if the name is taken."""

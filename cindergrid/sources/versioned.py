@@ -55,7 +55,7 @@ class VersionedTable:
         return StructType.fromDDL(self._schema).names
 
     def version(self) -> Version:
-        return Version(**(self._versions.last_record() or {}))
+        return Version(**(self._versions.last_record(_record_name) or {}))
 
     def includes(self, batch: int | None) -> bool:
         """Whether this incremental batch is already in the table."""
@@ -119,7 +119,7 @@ class VersionedTable:
         for label, added in staged.items():
             folders[label] = folders.get(label, []) + added
         version = Version(current.number + 1, folders, current.last_batch if batch is None else batch)
-        self._versions.add_record(f"{version.number:010d}.json", asdict(version))
+        self._versions.add_record(_record_name(version.number), asdict(version))
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired while no job or load is open."""
@@ -140,6 +140,15 @@ class VersionedTable:
         return rows
 
 
+def by_region_and(grain: str, *days: Column | str) -> Column:
+    """A partition for each region and each 'month' or 'year' of the given days, so that late rows touch little."""
+    return F.concat_ws(" ", *[F.coalesce(F.trunc(day, grain).cast("string"), F.lit("-")) for day in days], "region")
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _label_of(folder: str) -> str:
     escaped = posixpath.basename(folder).removeprefix(f"{_LABEL_COLUMN}=")
     return "" if escaped == _EMPTY_LABEL_FOLDER else unquote(escaped)

@@ -1,21 +1,24 @@
 """Appending each newly landed detection file to a typed table, exactly once.
 
-Spark's file stream would keep the names of all files in one process. Here, tasks find the new files with a
-join and append them to the table ``arrivals``. The stream follows that table, and opens the files it names.
+Spark's file stream overlooks empty, hidden and replaced files. Here, tasks find the new files with a join and
+append them to the table ``arrivals``. The stream follows that table, and each batch reads the files that it names.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cindergrid.frames import shuffled
+from cindergrid.frames import shuffled, small_frame
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.operators.detections import type_detections
-from cindergrid.sources.feeds import parse_detection_files
+from cindergrid.sources.feeds import parse_detection_files, read_detection_lines
 from cindergrid.sources.landing import LISTING_SCHEMA, LandingFolder
-from cindergrid.sources.storage import Folder, read_routed, with_route
-from cindergrid.streaming.runner import catch_up
+from cindergrid.sources.storage import Folder
+from cindergrid.sources.versioned import VersionedTable
+from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
 _ARRIVAL = ["object_key", "landed_at"]
+_QUARANTINE = "quarantine"
 
 
 def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame, DataFrame]:
@@ -24,22 +27,27 @@ def ingest_detection_files(folder: LandingFolder, path: str) -> tuple[DataFrame,
     A quarantined file counts as new again once it has been replaced. An accepted one never does.
     """
     spark = folder.spark
-    new = _new_files(folder, path)
-    new.write.mode("append").parquet(f"{path}/arrivals")
-    arrivals = spark.readStream.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals")
-    files = folder.read_in_pieces(arrivals, folder.tasks_for(new))
-    routed = with_route(type_detections(parse_detection_files(files, "landed_at")))
-    catch_up(routed.writeStream.format("parquet").partitionBy("table").option("path", f"{path}/tables"), path)
-    return read_routed(spark, f"{path}/tables", routed.schema)
+    no_files = small_frame(spark, [], f"{LISTING_SCHEMA}, body string")
+    schema = type_detections(parse_detection_files(no_files, "landed_at")).schema.toNullable().toDDL()
+    partition = F.when(F.col("status") == "ok", F.date_format("landed_at", "yyyy-MM-dd")).otherwise(_QUARANTINE)
+    table = VersionedTable(spark, f"{path}/lines", schema, partition)
 
+    def apply(arrivals: DataFrame, number: int) -> None:
+        latest = arrivals.groupBy("object_key").agg(F.max(F.struct("landed_at", "size_bytes")).alias("file"))
+        files = folder.chosen(checkpoint(latest.select("object_key", "file.*")))
+        table.append(type_detections(read_detection_lines(files, "landed_at")), number)
 
-def _new_files(folder: LandingFolder, path: str) -> DataFrame:
+    _new_files(folder, path, table.read([_QUARANTINE])).write.mode("append").parquet(f"{path}/arrivals")
+    for_each_batch(spark.readStream.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals"), path, apply)
+    table.compact()
+    return table.read(table.version().folders.keys() - {_QUARANTINE}), table.read([_QUARANTINE])
+
+
+def _new_files(folder: LandingFolder, path: str, quarantined: DataFrame) -> DataFrame:
     spark, listing = folder.spark, folder.list_feed(DETECTION_FEED)
     if not Folder(spark, path).has("arrivals"):
         return listing
-    Folder(spark, f"{path}/tables").create()
     arrivals = spark.read.schema(LISTING_SCHEMA).parquet(f"{path}/arrivals")
-    _, quarantined = read_routed(spark, f"{path}/tables", "object_key string, landed_at timestamp_ntz, table string")
     accepted = arrivals.join(quarantined, _ARRIVAL, "left_anti")
     unseen = listing.join(shuffled(arrivals), _ARRIVAL, "left_anti")
-    return checkpoint(unseen.join(shuffled(accepted), "object_key", "left_anti"))
+    return unseen.join(shuffled(accepted), "object_key", "left_anti")

@@ -1,6 +1,7 @@
 """Fetching, landing and repairing files. All bodies, error texts and credentials here are made up."""
 
 import io
+import json
 import urllib.error
 import urllib.request
 
@@ -9,12 +10,25 @@ from pyspark.errors import PythonException
 
 from cindergrid.functions.keys import DETECTION_FEED
 from cindergrid.jobs import curation, landing
-from cindergrid.jobs.fetching import fetch_detections, fetch_weather
+from cindergrid.jobs.fetching import fetch_detections, fetch_feeds, fetch_weather, planned_requests
 from cindergrid.plans.period import Period
-from cindergrid.sources.feeds import parse_detection_files
+from cindergrid.sources.feeds import audit_files, parse_detection_files, parse_weather_files, read_detection_lines
 from cindergrid.sources.http import Service
-from cindergrid.sources.landing import LandingFolder, arrow_file_system
-from tests.builders import csv_body, day, document, files_in, frame, landed, mirror, region, response, versions_of
+from cindergrid.sources.landing import LandingFolder
+from cindergrid.sources.storage import arrow_file_system
+from tests.builders import (
+    HEADER,
+    csv_body,
+    day,
+    document,
+    files_in,
+    frame,
+    landed,
+    mirror,
+    region,
+    response,
+    versions_of,
+)
 from tests.compare import assert_same_rows, rows_of
 
 GOOD = csv_body("10,10,2020-01-05,1")
@@ -26,21 +40,61 @@ def restored(spark, path, files: dict) -> LandingFolder:
 
 def test_files_read_back_byte_for_byte(spark, tmp_path):
     files = {"firms/a/x.csv": "é\r\n🔥", "firms/_a/.x.csv": "", "firms/a/deep/er/x.gz": "plain", "top.txt": "x" * 2**21}
-    folder = restored(spark, tmp_path / "new folder#1", files)
-    assert files_in(tmp_path / "new folder#1") == {key: body.encode() for key, body in files.items()}
-    assert dict(folder.read(folder.list_all()).select("object_key", "body").collect()) == files
-    assert rows_of(folder.read_feed(DETECTION_FEED, ["_a"]).select("object_key", "body")) == [("firms/_a/.x.csv", "")]
-
-
-@pytest.mark.parametrize("piece_bytes", [1, 7, 32, 33, 500])
-def test_a_file_read_in_pieces_gives_each_of_its_lines_once(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr("cindergrid.sources.landing.BYTES_PER_PIECE", piece_bytes)
-    lines = [f"{number},{'é🔥' * (number % 9)}" if number % 5 else "" for number in range(60)]
-    bodies = [csv_body(*lines), csv_body(*lines, newline="\r\n").rstrip(), csv_body(), "", "<html>" * 99 + "\n" * 99]
-    folder = restored(spark, tmp_path, {f"firms/a/{number}.csv": body for number, body in enumerate(bodies)})
-    pieces = folder.read_in_pieces(folder.list_feed(DETECTION_FEED), tasks=8)
-    assert pieces.count() > len(bodies)
-    assert_same_rows(parse_detection_files(pieces), parse_detection_files(folder.read_feed(DETECTION_FEED)))
+    files |= {"firms/_a/_y.csv": "hidden", "firms/_a/z+ %41.csv": "seen", "firms/k=[v]/empty.csv": ""}
+    folder = restored(spark, tmp_path / "new folder#[1]", files)
+    assert files_in(tmp_path / "new folder#[1]") == {key: body.encode() for key, body in files.items()}
+    assert dict(folder.chosen(folder.list_all()).bodies().select("object_key", "body").collect()) == files
+    of_region = folder.feed(DETECTION_FEED, ["_a"]).bodies().select("object_key", "body")
+    assert dict(of_region.collect()) == {key: body for key, body in files.items() if "/_a/" in key}
+
+
+@pytest.mark.parametrize("split_bytes", [32, 33, 500])
+def test_a_large_file_gives_each_of_its_lines_once(spark, tmp_path, monkeypatch, with_settings, split_bytes):
+    monkeypatch.setattr("cindergrid.sources.landing.LARGE_FILE_BYTES", 40)
+    with_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = [f"{number},{'é🔥' * (number % 9)}" if number % 5 else "" for number in range(40)]
+    lines += [HEADER, '"1,2', " 3 ,\\,a\rb", "#4", ",,,,,", "  ", "5,6"]
+    bodies = [csv_body(*lines), csv_body(*lines, header="frp,acq_date,longitude,latitude", newline="\r\n").rstrip()]
+    bodies += [csv_body(), "", "<html>" * 99 + "\n" * 99]
+    files = [landed(f"firms/a/{mark}{number}.csv", body) for number, body in enumerate(bodies) for mark in ("", "_")]
+    objects = frame(spark, "landing_objects", files)
+    found = read_detection_lines(landing.restore(objects, str(tmp_path)).feed(DETECTION_FEED))
+    assert_same_rows(found, parse_detection_files(objects))
+
+
+def test_ordinary_files_are_read_by_spark_and_only_the_chosen_ones_are_opened(spark, tmp_path, monkeypatch, capsys):
+    def refuse(files, root, up_to, batches):
+        assert not sum(map(len, batches))
+        return iter([])
+
+    monkeypatch.setattr("cindergrid.sources.landing._peek_into", refuse)
+    monkeypatch.setattr("cindergrid.sources.landing.FILES_PER_BATCH", 2)
+    folder = restored(spark, tmp_path, {f"firms/a/{number}.csv": GOOD for number in range(5)})
+    everything = read_detection_lines(folder.feed(DETECTION_FEED))
+    everything.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan binaryFile" in plan and "Join" not in plan and everything.count() == 5
+
+    chosen = folder.chosen(folder.list_feed(DETECTION_FEED).where("object_key = 'firms/a/3.csv'")).bodies()
+    (tmp_path / "firms/a/4.csv").unlink()
+    assert rows_of(chosen.select("object_key", "body")) == [("firms/a/3.csv", GOOD)]
+
+
+def test_a_weather_file_is_judged_by_its_form_and_not_by_its_types(spark):
+    whole = json.dumps(document())
+    well_formed = [{**document(), **field} for field in ({"utc_offset_seconds": 3600.0}, {"elevation": "high"})]
+    broken = [f'{whole},{{"reason":"end of body"}}]}} junk', f'{whole}}},"parts":{{"a":{whole}', f"{whole}}}}}"]
+    broken += [f"{whole} {whole}", f'{whole},"b":null', whole[:-1], f"[{whole}]", "null", '"text"', "{'a': 1}"]
+    files = [landed(f"weather/a/{number:02d}.json", body) for number, body in enumerate(well_formed + broken)]
+    files = frame(spark, "landing_objects", files)
+    documents = sorted(parse_weather_files(files).collect())
+    assert [row.status for row in documents] == ["ok"] * 2 + ["corrupt"] * len(broken)
+    assert [row.status for row in sorted(audit_files(files).collect())] == ["ok"] * 2 + ["bad_json"] * len(broken)
+    assert [(row.latitude, row.utc_offset_seconds, row.elevation) for row in documents[:3]] == [
+        (10.0, 3600, None),
+        (10.0, None, None),
+        (None, None, None),
+    ]
 
 
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
@@ -108,8 +162,8 @@ def test_only_open_windows_are_fetched(spark, tmp_path):
     folder = restored(spark, tmp_path / "landing", {f"firms/north/{day(0)}.csv": GOOD, f"firms/north/{day(5)}.csv": ""})
     urls = mirror(tmp_path / "mirror", period, {5: "second", 10: "third"}, "weather")
     regions = frame(spark, "study_regions", [region()])
-    assert fetch_detections(folder, regions, Service(urls[0]), period) == 2
-    assert fetch_weather(folder, regions, Service(urls[1]), period) == 1
+    assert fetch_detections(folder, regions, Service(urls[0]), period).count() == 2
+    assert fetch_weather(folder, regions, Service(urls[1]), period).count() == 1
     assert files_in(tmp_path / "landing") == {
         f"firms/north/{day(0)}.csv": GOOD.encode(),
         f"firms/north/{day(5)}.csv": b"second",
@@ -118,17 +172,34 @@ def test_only_open_windows_are_fetched(spark, tmp_path):
     }
 
 
-def test_a_fetch_that_fails_keeps_the_years_it_has_landed(spark, tmp_path):
-    period, folder = Period(day(-5), day(0)), LandingFolder(spark, str(tmp_path / "landing"))
+def test_a_fetch_goes_on_after_an_unreachable_request_and_asks_for_no_landed_window(spark, tmp_path, caplog):
+    period, folder = Period(day(0), day(10)), LandingFolder(spark, str(tmp_path / "landing"))
+    requests = planned_requests(frame(spark, "study_regions", [region()]), period)
+
+    def outcomes(answers: dict[int, str], name: str) -> list[str]:
+        services = [Service(url, attempts=1) for url in mirror(tmp_path / name, period, answers, "Error: made up")]
+        return [row.outcome for row in sorted(fetch_feeds(folder, requests, *services).collect())]
+
+    assert outcomes({0: "", 10: GOOD}, "first") == ["stored", "unreachable", "stored", "stored"]
+    assert f"that for firms/north/{day(5)}.csv" in caplog.text and "look like errors" in caplog.text
+    assert outcomes({0: "other", 5: GOOD}, "second") == ["skipped", "stored", "skipped", "stored"]
+    assert sorted(files_in(tmp_path / "landing").values()) == [b"", b"Error: made up", GOOD.encode(), GOOD.encode()]
+
+
+def test_a_stopped_fetch_keeps_every_answer_that_it_got(spark, tmp_path):
+    class Stopping(Service):
+        asked = []
 
-    def fetch(answers: dict[int, str], name: str) -> int:
-        service = Service(mirror(tmp_path / name, period, answers, "")[0], attempts=1)
-        return fetch_detections(folder, frame(spark, "study_regions", [region()]), service, period)
+        def get(self, request: str) -> tuple[int, str]:
+            self.asked.append(request)
+            if len(self.asked) > 3:
+                raise RuntimeError("made-up stop")
+            return 200, request
 
-    with pytest.raises(PythonException, match="URLError"):
-        fetch({-5: GOOD}, "only the old year")
-    assert fetch({0: GOOD}, "only the new year") == 1
-    assert len(files_in(tmp_path / "landing")) == 2
+    regions, service = frame(spark, "study_regions", [region()]), Stopping("", connections=1)
+    with pytest.raises(PythonException, match="made-up stop"):
+        fetch_detections(LandingFolder(spark, str(tmp_path)), regions, service, Period(day(0), day(50)))
+    assert len(files_in(tmp_path)) == 3
 
 
 @pytest.mark.parametrize(
@@ -156,8 +227,9 @@ def test_only_passing_faults_are_retried(monkeypatch, statuses, expected):
 def test_an_object_store_is_reached_with_the_settings_of_the_session(spark, with_settings):
     settings = {"endpoint": "http://store.invalid:9", "endpoint.region": "local", "access.key": "a", "secret.key": "b"}
     with_settings({f"fs.s3a.{name}": value for name, value in settings.items()})
+    with_settings({"fs.s3a.bucket.bucket.session.token": "own", "fs.s3a.session.token": "general"})
     files, root = arrow_file_system(spark, "s3a://bucket/landing/")
     _, (options,) = files.__reduce__()
     assert root == "bucket/landing"
     passed_on = [options[name] for name in ["endpoint_override", "region", "access_key", "secret_key"]]
-    assert passed_on == list(settings.values())
+    assert passed_on == list(settings.values()) and options["session_token"] == "own"
