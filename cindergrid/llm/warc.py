@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cindergrid.frames import is_small
 from cindergrid.operators.skew import salted_join
-from cindergrid.sources.landing import arrow_file_system
+from cindergrid.sources.storage import arrow_file_system
 from cindergrid.workspace import checkpoint
 
 CHUNK_BYTES = 1 << 20
@@ -241,7 +241,8 @@ def _read_headers(stream: io.BufferedReader) -> tuple[dict, int]:
     record = {column: fields.get(field.lower()) for column, field in HEADER_FIELDS.items()}
     stated = http.get("content-length", "")
     size = remaining if record["record_type"] != "revisit" else int(stated) if stated.isdecimal() else None
-    return record | {"payload_bytes": size, "payload_digest": _hex_sha1(fields.get("warc-payload-digest", ""))}, remaining
+    digest = _hex_sha1(fields.get("warc-payload-digest", ""))
+    return record | {"payload_bytes": size, "payload_digest": digest}, remaining
 
 
 def _read_fields(stream: io.BufferedReader, limit: int) -> tuple[dict[str, str], int]:
