@@ -16,6 +16,7 @@ from cindergrid.streaming.hits import keep_first_deliveries
 from cindergrid.streaming.ingest import ingest_detection_files
 from cindergrid.streaming.joins import enrich_detections, join_two_feeds, store_weather
 from cindergrid.streaming.replay import REPLAY_GRAIN, in_deliveries, replay
+from cindergrid.streaming.runner import small_state_session
 from cindergrid.streaming.statistics import keep_regional_statistics
 from cindergrid.streaming.totals import keep_cell_day_totals, keep_window_totals
 from cindergrid.workspace import new_folder
@@ -48,17 +49,21 @@ STREAM_FILE_INGEST_SQL = f"""
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each region and finished day, how many detections landed, how many were unreadable and how late."""
+    """For each region and day, silent ones too, how many detections landed, how many were unreadable and how late."""
     return replay(partial(keep_feed_health, path=new_folder(spark, "health")), _arriving_detections(spark, data_dir))
 
 
 STREAM_FEED_HEALTH_SQL = f"""
-    WITH {sql.FIRES}
-    SELECT region, landed_at::DATE AS landed_on, count(*) AS row_count,
-        count(*) FILTER (latitude IS NULL OR longitude IS NULL OR date IS NULL) AS unusable_count,
-        count(*) - count(frp) AS without_frp_count, max(landed_at::DATE - date)::INTEGER AS longest_delay_days
-    FROM located
-    WHERE landed_at::DATE + INTERVAL 25 HOUR <= (SELECT max(landed_at) FROM detections)
+    WITH {sql.FIRES},
+    spans AS (
+        SELECT region, min(landed_at::DATE) AS first_day, max(max(landed_at::DATE)) OVER () AS last_day
+        FROM detections GROUP BY region
+    ),
+    days AS (SELECT region, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS landed_on FROM spans)
+    SELECT region, landed_on, count(detection_id) AS row_count,
+        count(detection_id) FILTER (latitude IS NULL OR longitude IS NULL OR date IS NULL) AS unusable_count,
+        count(detection_id) - count(frp) AS without_frp_count, max(landed_on - date)::INTEGER AS longest_delay_days
+    FROM days LEFT JOIN (SELECT *, landed_at::DATE AS landed_on FROM located) USING (region, landed_on)
     GROUP BY ALL
 """
 
@@ -108,7 +113,7 @@ STREAM_DISTINCT_HITS_SQL = f"""
 def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving detection with the stored weather of its cell and day."""
     weather = store_weather(InputTables(spark, data_dir).archives(), new_folder(spark, "weather"), REPLAY_GRAIN)
-    job = partial(enrich_detections, weather=weather, path=new_folder(spark, "enriched"))
+    job = partial(enrich_detections, weather=weather, path=new_folder(spark, "enriched"), grain=REPLAY_GRAIN)
     return replay(job, _arriving_detections(spark, data_dir))
 
 
@@ -147,7 +152,7 @@ STREAM_CELL_EPISODES_SQL = f"""
 def stream_regional_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional means and correlations with weather, kept current as joined rows are appended."""
     job = partial(keep_regional_statistics, path=new_folder(spark, "statistics"))
-    return replay(job, InputTables(spark, data_dir).history(), arrival="date")
+    return replay(job, InputTables(small_state_session(spark), data_dir).history(), arrival="date")
 
 
 STREAM_REGIONAL_STATISTICS_SQL = f"""

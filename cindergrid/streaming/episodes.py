@@ -1,12 +1,15 @@
 """Each cell's episodes of burning, kept current as detections arrive in any order."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import GRID_CELL
-from cindergrid.functions.grid import in_degrees
+from cindergrid.frames import distinct_names, shuffled
+from cindergrid.functions.grid import each_between, in_degrees
 from cindergrid.operators.detections import burning_cell_days, summed_measures
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import VersionedTable, by_region_and
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -40,18 +43,36 @@ def merge_episodes(pieces: DataFrame, max_gap_days: int) -> DataFrame:
 def keep_episodes(detections: DataFrame, path: str, max_gap_days: int = 2, grain: str = "month") -> DataFrame:
     """Extend, add and bridge stored episodes with new detections; return them with their ``active_days``.
 
-    Episodes are stored by when they end. One that ended well before a batch's first day can't change, so
-    its partition is neither read nor rewritten.
+    Episodes are stored by region and by the periods in which they start and end. A batch reads only the partitions
+    that span one of its days, and rewrites only those in which it changes an episode.
     """
-    table = VersionedTable(detections.sparkSession, path, EPISODES_SCHEMA, F.trunc("end_date", grain))
+    partition = by_region_and(grain, "start_date", "end_date")
+    table = VersionedTable(detections.sparkSession, path, EPISODES_SCHEMA, partition)
 
     def apply(batch: DataFrame, number: int) -> None:
         fires, date = checkpoint(in_degrees(burning_cell_days(batch))), F.col("date")
-        first_label = fires.agg(F.trunc(F.min(date) - max_gap_days, grain).cast("string")).first()[0]
-        if first_label is not None:
-            touched = [label for label in table.version().folders if label >= first_label]
-            single_days = fires.withColumns({"start_date": date, "end_date": date, "days": F.array(date)}).drop("date")
-            table.replace(merge_episodes(table.read(touched).unionByName(single_days), max_gap_days), touched, number)
+        nearby = table.read(_labels_in_reach(table, fires, max_gap_days, grain))
+        same_cell = [nearby[name] == fires[name] for name in GRID_CELL]
+        adjoins = date.between(F.col("start_date") - max_gap_days, F.col("end_date") + max_gap_days)
+        touched = table.labels_of(nearby.join(shuffled(fires), [*same_cell, adjoins], "left_semi"))
+        single_days = fires.withColumns({"start_date": date, "end_date": date, "days": F.array(date)}).drop("date")
+        table.replace(merge_episodes(table.read(touched).unionByName(single_days), max_gap_days), touched, number)
 
     for_each_batch(detections, path, apply)
+    table.compact()
     return table.read().withColumn("days", F.size("days").cast("bigint")).withColumnRenamed("days", "active_days")
+
+
+def _labels_in_reach(table: VersionedTable, fires: DataFrame, max_gap_days: int, grain: str) -> list[str]:
+    """The partitions whose periods hold a day that is at most ``max_gap_days`` from a fire of their region."""
+    days = fires.withColumn("offset", each_between(F.lit(-max_gap_days), F.lit(max_gap_days)))
+    periods = defaultdict(list)
+    for name in distinct_names(days, by_region_and(grain, F.date_add("date", "offset"))):
+        period, region = name.split(" ", 1)
+        periods[region].append(period)
+
+    def is_in_reach(label: str) -> bool:
+        first, last, region = label.split(" ", 2)
+        return any(first <= period <= last for period in periods[region])
+
+    return list(filter(is_in_reach, table.version().folders))

@@ -1,35 +1,60 @@
 """A daily record of what the detection feed delivered, so that an outage or a change of format shows early."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cindergrid.columns import declare
+from cindergrid.functions.grid import each_between
 from cindergrid.operators.detections import PLACE_AND_DAY, locate_detections
-from cindergrid.streaming.runner import catch_up_with_small_state
+from cindergrid.sources.versioned import VersionedTable
+from cindergrid.streaming.runner import for_each_batch
+
+_COUNTS = ["row_count", "unusable_count", "without_frp_count"]
+HEALTH_SCHEMA = f"region string, landed_on date, {declare(_COUNTS, 'bigint')}, longest_delay_days int"
 
 
-def keep_feed_health(detections: DataFrame, path: str, disorder: str = "1 hour") -> DataFrame:
-    """Append one row per region and day of landing, once that day is over; return the table.
+def keep_feed_health(detections: DataFrame, path: str, today: dt.date | None = None) -> DataFrame:
+    """Add each detection to its region's day of landing, whenever it reaches the stream; return all days.
 
-    Unlike the day of a detection, ``landed_at`` is stamped by the loader and rises with the stream, give or
-    take ``disorder``. A watermark can therefore close each day, and the state holds only the open ones.
+    A region has a row for every day from its first delivery to ``today``, with zeros where nothing came. That is
+    by default the last day on which anything landed, so pass the real one to see an outage of the whole feed.
     """
-    # Counting from the epoch keeps the session's time zone out of the days.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    is_unusable = F.greatest(*map(F.isnull, PLACE_AND_DAY))
-    days = (
-        locate_detections(detections)
-        .withColumn("arrival", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, "landed_at")))
-        .withWatermark("arrival", disorder)
-        .groupBy("region", F.window("arrival", "1 day"))
-        .agg(
-            F.min("landed_at").cast("date").alias("landed_on"),
-            F.count("*").alias("row_count"),
-            F.count_if(is_unusable).alias("unusable_count"),
-            F.count_if(F.isnull("frp")).alias("without_frp_count"),
-            F.max(F.datediff(F.col("landed_at").cast("date"), "date")).alias("longest_delay_days"),
+    table = VersionedTable(detections.sparkSession, path, HEALTH_SCHEMA, F.year("landed_on"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        landed_on = F.col("landed_at").cast("date")
+        rows = locate_detections(batch).select(
+            "region",
+            landed_on.alias("landed_on"),
+            F.lit(1).alias("row_count"),
+            F.greatest(*map(F.isnull, PLACE_AND_DAY)).cast("int").alias("unusable_count"),
+            F.isnull("frp").cast("int").alias("without_frp_count"),
+            F.datediff(landed_on, "date").alias("longest_delay_days"),
+        )
+        table.merge(_by_day(rows), _by_day, number)
+
+    for_each_batch(detections, path, apply)
+    return _with_silent_days(table.read(), today)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    longest = F.max("longest_delay_days").alias("longest_delay_days")
+    return rows.groupBy("region", "landed_on").agg(*[F.sum(name).alias(name) for name in _COUNTS], longest)
+
+
+def _with_silent_days(days: DataFrame, today: dt.date | None) -> DataFrame:
+    day, is_silent = F.col("landed_on"), F.col("silent_for") > 0
+    last_day = F.greatest(days.agg(F.max(day)).scalar(), F.lit(today))
+    following = F.coalesce(F.lead(day).over(Window.partitionBy("region").orderBy(day)), last_day + 1)
+    return (
+        days.withColumn("gap", F.datediff(following, day))
+        .withColumn("silent_for", each_between(F.lit(0), F.col("gap") - 1))
+        .select(
+            "region",
+            F.date_add(day, "silent_for").alias("landed_on"),
+            *[F.when(is_silent, 0).otherwise(F.col(name)).alias(name) for name in _COUNTS],
+            F.when(~is_silent, F.col("longest_delay_days")).alias("longest_delay_days"),
         )
-        .drop("window")
     )
-    spark = detections.sparkSession
-    catch_up_with_small_state(spark, days.writeStream.format("parquet").option("path", f"{path}/days"), path)
-    return spark.read.schema(days.schema).parquet(f"{path}/days")

@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.columns import ARRIVAL_ORDER, HIT_FIELDS
+from cindergrid.frames import broadcast_if_small, shuffled
 from cindergrid.functions.text import valid_day
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import VersionedTable, by_region_and
 from cindergrid.streaming.runner import for_each_batch
+from cindergrid.workspace import checkpoint
 
 
 def keep_first_deliveries(detections: DataFrame, path: str, grain: str = "month") -> DataFrame:
     """Append the first delivery of each hit in each region to a table, and return the table.
 
-    The table is its own memory of the hits seen. All deliveries of a hit have the same ``acq_date``, so a
-    batch is checked against the partitions of its own days only, however late it comes.
+    The table is its own memory of the hits seen. All deliveries of a hit have the same region and ``acq_date``, so
+    a batch reads only the partitions of its own, and shuffles only the stored hits of its own days.
     """
-    period = F.trunc(valid_day(F.col("acq_date")), grain)
-    table = VersionedTable(detections.sparkSession, path, detections.schema.toNullable().toDDL(), period)
-    hit = [*HIT_FIELDS, "region"]
+    partition = by_region_and(grain, valid_day(F.col("acq_date")))
+    table = VersionedTable(detections.sparkSession, path, detections.schema.toNullable().toDDL(), partition)
+    hit, day = [*HIT_FIELDS, "region"], ["region", "acq_date"]
     others = [name for name in table.columns if name not in [*hit, *ARRIVAL_ORDER]]
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Stored hits join the batch without a time of arrival, which puts them before any new delivery.
-        seen = table.read(table.labels_of(batch)).select(hit)
         first = F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first")
-        hits = batch.unionByName(seen, allowMissingColumns=True).groupBy(hit).agg(first).select(*hit, "first.*")
-        table.append(hits.dropna(subset=ARRIVAL_ORDER), number)
+        arrived = checkpoint(batch.groupBy(hit).agg(first).select(*hit, "first.*"))
+        days = checkpoint(arrived.select(day).distinct())
+        seen = _matched(table.read(table.labels_of(days)).select(hit), broadcast_if_small(days), day, "left_semi")
+        table.append(_matched(arrived, shuffled(seen), hit, "left_anti"), number)
 
     for_each_batch(detections, path, apply)
     table.compact()
     return table.read()
+
+
+def _matched(rows: DataFrame, others: DataFrame, names: list[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    are_equal = [F.col(f"rows.{name}").eqNullSafe(F.col(f"others.{name}")) for name in names]
+    return rows.alias("rows").join(others.alias("others"), are_equal, how)

@@ -8,7 +8,7 @@ from cindergrid.functions.grid import in_degrees
 from cindergrid.operators.detections import summed_measures, usable_detections
 from cindergrid.operators.skew import salted_join
 from cindergrid.operators.weather import ranked_weather, weather_rows, winning_weather
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import VersionedTable, by_region_and
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -27,9 +27,9 @@ def store_weather(archives: DataFrame, path: str, grain: str = "month") -> Versi
     return table
 
 
-def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str) -> DataFrame:
+def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str, grain: str = "month") -> DataFrame:
     """Append each usable detection with the stored weather of its cell-day, or nulls; return the table."""
-    enriched = VersionedTable(detections.sparkSession, path, ENRICHED_SCHEMA)
+    enriched = VersionedTable(detections.sparkSession, path, ENRICHED_SCHEMA, F.trunc("date", grain))
 
     def apply(batch: DataFrame, number: int) -> None:
         cell_days = checkpoint(batch.groupBy(GRID_CELL_DAY).count())
@@ -37,6 +37,7 @@ def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str)
         enriched.append(salted_join(batch, of_these_days, cell_days, "left"), number)
 
     for_each_batch(in_degrees(usable_detections(detections).select("detection_id", *CELL_DAY)), path, apply)
+    enriched.compact()
     return enriched.read()
 
 
@@ -46,9 +47,9 @@ def join_two_feeds(detections: DataFrame, archives: DataFrame, path: str, grain:
     The table ``sides`` holds each cell-day's totals and newest weather, matched or not, for as long as it
     takes. A stream-stream join could do neither that nor revise a row that it has emitted.
     """
-    spark, period = detections.sparkSession, F.trunc("date", grain)
-    sides = VersionedTable(spark, f"{path}/sides", BOTH_SIDES_SCHEMA, period)
-    joined = VersionedTable(spark, f"{path}/joined", JOINED_SCHEMA, period)
+    spark, partition = detections.sparkSession, by_region_and(grain, "date")
+    sides = VersionedTable(spark, f"{path}/sides", BOTH_SIDES_SCHEMA, partition)
+    joined = VersionedTable(spark, f"{path}/joined", JOINED_SCHEMA, partition)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(GRID_CELL_DAY).agg(*summed_measures(), F.max("weather").alias("weather"))

@@ -5,21 +5,23 @@ their state in the table that they maintain, where it costs no executor memory,
 the partitions that it touches. The table also records the last batch, which makes a replay harmless.
 """
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cindergrid.session import PARTITIONS_SETTING
 
 SMALL_STATE_PARTITIONS = 4
-_changing_partitions = threading.Lock()
 
 
 def catch_up(writer: DataStreamWriter, table_path: str) -> None:
     """Process all that has arrived since the last call, then stop. The checkpoint lives and moves with the table."""
-    _finish(_start(writer, table_path))
+    query = writer.option("checkpointLocation", f"{table_path}/checkpoint").trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def for_each_batch(stream: DataFrame, table_path: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -27,28 +29,14 @@ def for_each_batch(stream: DataFrame, table_path: str, apply: Callable[[DataFram
     catch_up(stream.writeStream.foreachBatch(apply), table_path)
 
 
-def catch_up_with_small_state(spark: SparkSession, writer: DataStreamWriter, table_path: str) -> None:
-    """``catch_up`` with a stream that keeps only a few numbers per region in Spark's own state.
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark``, in which to read a stream that keeps only a few numbers per region in Spark's state.
 
-    Each partition of state costs files in every batch. A stream copies their number from the session as it
-    starts, and the session's is sized for whole tables.
+    Each partition of state costs files in every batch. A stream takes their number from its session, and that of
+    a shared session is sized for whole tables.
     """
-    with _changing_partitions:
-        usual = spark.conf.get(PARTITIONS_SETTING)
-        spark.conf.set(PARTITIONS_SETTING, SMALL_STATE_PARTITIONS)
-        try:
-            query = _start(writer, table_path)
-        finally:
-            spark.conf.set(PARTITIONS_SETTING, usual)
-    _finish(query)
-
-
-def _start(writer: DataStreamWriter, table_path: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", f"{table_path}/checkpoint").trigger(availableNow=True).start()
-
-
-def _finish(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(PARTITIONS_SETTING, SMALL_STATE_PARTITIONS)
+    return own

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cindergrid.operators.correlations import power_statistics
 from cindergrid.sources.versioned import VersionedTable
-from cindergrid.streaming.runner import catch_up_with_small_state
+from cindergrid.streaming.runner import catch_up
 
 STATISTICS_SCHEMA = "region string, variable string, n bigint, mean_frp double, mean_value double, r double"
 
@@ -13,6 +13,7 @@ def keep_regional_statistics(joined: DataFrame, path: str) -> DataFrame:
     """Publish ``power_statistics`` after each batch, and return the latest.
 
     Spark's state store holds a few moments per region and weather value, so old rows are never read again.
+    That is so little that the stream is best read in a ``small_state_session``.
     """
     table = VersionedTable(joined.sparkSession, path, STATISTICS_SCHEMA)
 
@@ -21,5 +22,5 @@ def keep_regional_statistics(joined: DataFrame, path: str) -> DataFrame:
         table.publish(table.stage(statistics), batch=number)
 
     writer = power_statistics(joined).writeStream.outputMode("complete").foreachBatch(publish)
-    catch_up_with_small_state(joined.sparkSession, writer, path)
+    catch_up(writer, path)
     return table.read()

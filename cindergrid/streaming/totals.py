@@ -39,7 +39,7 @@ def keep_window_totals(
     """
     spark = detections.sparkSession
     windows = VersionedTable(spark, f"{path}/windows", WINDOWS_SCHEMA)
-    late = VersionedTable(spark, f"{path}/late", LATE_SCHEMA)
+    late = VersionedTable(spark, f"{path}/late", LATE_SCHEMA, F.year("landed_at"))
 
     def is_after_grace(day: Column) -> Column:
         return F.datediff(day, "period_start") >= period.window_days + grace_days
@@ -69,4 +69,5 @@ def keep_window_totals(
         windows.replace(totals.withColumn("is_closed", is_after_grace(today)), batch=number)
 
     for_each_batch(detections, path, apply)
+    late.compact()
     return windows.read(), late.read()

@@ -14,6 +14,7 @@ from cindergrid.streaming.health import keep_feed_health
 from cindergrid.streaming.hits import keep_first_deliveries
 from cindergrid.streaming.ingest import ingest_detection_files
 from cindergrid.streaming.joins import enrich_detections, join_two_feeds, store_weather
+from cindergrid.streaming.runner import small_state_session
 from cindergrid.streaming.statistics import keep_regional_statistics
 from cindergrid.streaming.totals import keep_cell_day_totals, keep_window_totals
 from tests.builders import archive, csv_body, day, detection, frame, landed, moment, stored
@@ -132,13 +133,43 @@ def test_a_quarantined_file_is_ingested_once_it_has_been_repaired(spark, tmp_pat
     assert sizes_after(csv_body("10,10,2020-01-05,2")) == sizes_after(csv_body("1,1,2020-01-05,2")) == [1, 1]
 
 
-def test_a_day_of_the_feed_is_reported_once_and_only_when_it_is_over(spark, deliver, tmp_path):
-    def days_after(*rows: dict) -> list[tuple]:
-        return sorted(rows_of(keep_feed_health(deliver("detections", *rows), str(tmp_path / "health"))))
+def test_the_feed_health_counts_rows_out_of_order_and_shows_silent_days(deliver, tmp_path):
+    def days_after(*rows: dict, today=None) -> list[tuple]:
+        return sorted(rows_of(keep_feed_health(deliver("detections", *rows), str(tmp_path / "health"), today)))
 
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    assert days_after(detection("n/a", landed_at=moment(1.5)), detection(landed_at=moment(2.01))) == []
-    finished = [("north", day(1), 2, 1, 1, 4)]
-    assert days_after(detection(on=-3, frp=None, landed_at=moment(1.99)), detection(landed_at=moment(2.5))) == finished
-    assert days_after(detection(landed_at=moment(2.9))) == finished
-    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    first = days_after(detection("n/a", landed_at=moment(1.5)), detection(landed_at=moment(3), region="south"))
+    silent = [("north", day(2), 0, 0, 0, None), ("north", day(3), 0, 0, 0, None)]
+    assert first == [("north", day(1), 1, 1, 0, 1), *silent, ("south", day(3), 1, 0, 0, 3)]
+    second = days_after(detection(on=-3, frp=None, landed_at=moment(1.99)), today=day(4))
+    outage = [(name, day(4), 0, 0, 0, None) for name in ("north", "south")]
+    assert second == sorted([("north", day(1), 2, 1, 1, 4), *first[1:], *outage])
+
+
+@pytest.mark.parametrize(
+    ("job", "rewritten"), [(keep_episodes, 1), (keep_cell_day_totals, 1), (keep_first_deliveries, 0)]
+)
+def test_one_late_row_leaves_other_regions_and_months_untouched(deliver, tmp_path, monkeypatch, job, rewritten):
+    path, read, labels_read = str(tmp_path / "table"), VersionedTable.read, set()
+    rows = [detection(on=on, region=name) for on in range(5, 180, 30) for name in ("north", "far south")]
+    before = set(job(deliver("detections", *rows), path).inputFiles())
+
+    def recording(table: VersionedTable, labels=None) -> DataFrame:
+        labels_read.update(labels or [])
+        return read(table, labels)
+
+    monkeypatch.setattr(VersionedTable, "read", recording)
+    after = set(job(deliver("detections", detection(on=6, landed_at=moment(400))), path).inputFiles())
+    assert (len(before), len(before - after), len(after - before), len(labels_read)) == (12, rewritten, 1, 1)
+
+
+def test_a_late_detection_finds_an_episode_that_ends_months_later(deliver, tmp_path):
+    path = str(tmp_path / "episodes")
+    keep_episodes(deliver("detections", *[detection(on=on) for on in range(0, 201, 2)]), path)
+    episodes = keep_episodes(deliver("detections", detection(on=71)), path)
+    assert rows_of(episodes.select("start_date", "end_date", "active_days")) == [(day(0), day(200), 102)]
+
+
+def test_a_session_for_small_state_leaves_the_shared_one_alone(spark, with_settings):
+    with_settings({"spark.sql.ansi.enabled": "false"})
+    before, own = spark.conf.getAll, small_state_session(spark)
+    assert spark.conf.getAll == before and own.conf.getAll == {**before, "spark.sql.shuffle.partitions": "4"}
