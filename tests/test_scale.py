@@ -1,6 +1,7 @@
 """What small results can't show: the shape of plans, and how hot keys are spread over tasks."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,10 +13,11 @@ from cindergrid import frames
 from cindergrid.jobs.curation import compact
 from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators import skew
-from cindergrid.operators.ranking import exact_quantiles, with_running_count
+from cindergrid.operators.ranking import Running, exact_quantiles, with_running, with_running_count
 from cindergrid.queries import all_queries
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import checkpoint, shared_folder
+from tests.builders import archive, detection, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
@@ -102,6 +104,30 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     assert max(row["count"] for row in per_task.collect()) < 30_000 / 4
 
 
+def test_a_much_repeated_weather_key_is_split_in_the_main_join(spark, with_settings, tmp_path, plan_of):
+    small_sizes = {"skewJoin.skewedPartitionThresholdInBytes": "4k", "advisoryPartitionSizeInBytes": "4k"}
+    with_settings({f"spark.sql.adaptive.{name}": value for name, value in small_sizes.items()})
+    archives = [archive(days=[0] * 50, temp_max=[copy + step / 50 for step in range(50)]) for copy in range(400)]
+    archives.append(archive(5.0))
+    data_dir = write_tables(tmp_path, detections=[detection(), detection(5)], weather_archives=archives)
+    joined = QUERIES["cell_day_join"](spark, data_dir).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in joined.collect())
+    assert "skew=true" in plan_of(joined) and per_task.total() == 20_001
+    assert max(per_task.values()) <= 20_000 / min(spark.sparkContext.defaultParallelism, 3)
+
+
+def test_running_aggregates_are_exact_when_a_group_spans_many_tasks(spark, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(3000).selectExpr("least(id % 10, 2) AS key", "id", "IF(id % 700 < 9, sin(id), NULL) AS value")
+    wanted = {"sum": Running(F.sum, F.col("value")), "least_ahead": Running(F.min, F.col("value"), ahead=True)}
+    expected = rows.selectExpr(
+        "*",
+        "sum(value) OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        "min(value) OVER (PARTITION BY key ORDER BY id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
+    )
+    assert_same_rows(with_running(rows, ["key"], ["id"], wanted), expected)
+
+
 def test_groups_are_formed_before_the_matched_ones_are_dropped(spark, plan_of):
     groups = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count()
     missing = skew.groups_missing_from(groups, spark.range(3).toDF("key"), ["key"])
