@@ -6,6 +6,7 @@ from cindergrid.columns import GRID_CELL_DAY, WEATHER_VALUES
 from cindergrid.functions.grid import in_degrees
 from cindergrid.jobs import analysis
 from cindergrid.models import classifier, diagnostics, forest, validation
+from cindergrid.models.analogues import find_analogues
 from cindergrid.models.linear import fit_least_squares
 from cindergrid.operators.detections import burning_cell_days
 from cindergrid.operators.joins import mark_burned
@@ -99,3 +100,14 @@ def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows, each assigned to one of six typical kinds of weather."""
     assigned = analysis.find_regimes(InputTables(spark, data_dir).history(), new_folder(spark, "regimes"))
     return assigned.select(*GRID_CELL_DAY, "total_frp", *WEATHER_VALUES, "regime")
+
+
+def weather_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fire day since 2023, the ten earlier ones of its region with the most similar weather."""
+    return find_analogues(InputTables(spark, data_dir).history())
+
+
+def next_day_spread_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cell at or next to a fire since 2023, how likely it was to burn the next day, and whether it did."""
+    tables = InputTables(spark, data_dir)
+    return analysis.forecast_next_day(tables.detections(), tables.archives(), new_folder(spark, "spread"))

@@ -4,8 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cindergrid.columns import WEATHER_VALUES
+from cindergrid.columns import GRID_CELL_DAY, WEATHER_VALUES
+from cindergrid.functions.grid import in_degrees
+from cindergrid.operators.weather import winning_weather
 from cindergrid.queries import models
+from cindergrid.sources.tables import InputTables
 
 
 @pytest.fixture
@@ -38,3 +41,16 @@ def test_six_regimes_explain_most_of_the_variation_in_weather(result_of):
     weather = result[WEATHER_VALUES]
     within = (weather - weather.groupby(result.regime).transform("mean")).var() / weather.var()
     assert result.regime.nunique() == 6 and within.mean() < 0.5
+
+
+def test_scores_rise_with_heat_and_wind_and_fall_with_humidity(spark, sample_dir):
+    weather = in_degrees(winning_weather(InputTables(spark, sample_dir).archives()))
+    scored = models.score_weather_days(spark, sample_dir).join(weather, GRID_CELL_DAY).toArrow().to_pandas()
+    correlations = scored[WEATHER_VALUES].corrwith(scored.predicted_frp)
+    assert correlations.humidity < 0 < min(correlations.temp_max, correlations.wind_max)
+
+
+def test_the_spread_forecast_beats_persistence(result_of):
+    result = result_of(models.next_day_spread_forecast)
+    errors = result[["probability", "baseline"]].sub(result.burned.astype(float), axis=0).pow(2).mean()
+    assert result.probability.between(0, 1).all() and errors.probability < 0.95 * errors.baseline
