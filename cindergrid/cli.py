@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cindergrid.config import Study
 from cindergrid.jobs import curation
-from cindergrid.jobs.analysis import write_report
+from cindergrid.jobs.analysis import report_on_database, write_report
 from cindergrid.jobs.end_to_end import Run, StepFailed
 from cindergrid.jobs.fetching import windows_to_fetch
 from cindergrid.jobs.loading import joined_table
@@ -22,6 +22,10 @@ from cindergrid.sources.landing import LandingFolder
 SHOWN_ROWS = 100
 
 
+class Incomplete(RuntimeError):
+    """A command has done all that it could, which isn't all that it should."""
+
+
 def missing(spark: SparkSession, study: Study) -> None:
     """Count the detection windows that the next run would fetch."""
     folder = LandingFolder(spark, study.landing)
@@ -34,6 +38,8 @@ def run(spark: SparkSession, study: Study) -> None:
     job = _run_of(spark, study)
     job.from_services(study.service("detections"), study.service("weather"), study.observation_period())
     _show(rows_by_region((job.database or job.table).read()), "region")
+    if job.unreachable:
+        raise Incomplete(f"{job.unreachable} requests could not be reached; the next run asks for them again")
 
 
 def load(spark: SparkSession, study: Study) -> None:
@@ -50,8 +56,11 @@ def audit(spark: SparkSession, study: Study) -> None:
 
 
 def analyse(spark: SparkSession, study: Study) -> None:
-    """Write the joined table's correlations, regional comparison and feature importances."""
-    report = write_report(joined_table(spark, study.table).read(), study.report, study.forest_settings())
+    """Write correlations, regional comparison and feature importances, from the Parquet table or else the database."""
+    if study.database and not (study.table and joined_table(spark, study.table).version().number):
+        report = report_on_database(study.database_table(spark), study.report, study.forest_settings())
+    else:
+        report = write_report(joined_table(spark, study.table).read(), study.report, study.forest_settings())
     _show(report.summary, "rows")
     _show(report.regions, "region")
     _show(report.importances, "rank")
@@ -85,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         study = Study.read(options.study)
         try:
             STUDY_COMMANDS[options.command](build_session(options.master, study.spark_settings()), study)
-        except StepFailed as failure:
+        except (StepFailed, Incomplete) as failure:
             print(failure, file=sys.stderr)
             return 1
     return 0

@@ -21,14 +21,15 @@ class Study:
     """Where a study's data lives, what it covers, and how to reach its services and database.
 
     In ``services``, ``database`` and ``spark``, ``${NAME}`` stands for that environment variable, so that
-    secrets stay out of the file. A variable is needed only by the commands that use its section.
+    secrets stay out of the file. A variable is needed only by the commands that use its section. To analyse
+    a published table, ``report`` and ``database`` are all that a study needs.
     """
 
-    landing: str
-    table: str
     report: str
-    snapshot: str
-    regions: dict
+    landing: str = ""
+    table: str = ""
+    snapshot: str = ""
+    regions: dict = field(default_factory=dict)
     incremental: bool = False
     period: dict = field(default_factory=dict)
     forest: dict = field(default_factory=dict)

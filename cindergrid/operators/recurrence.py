@@ -82,21 +82,24 @@ def return_levels(
 ) -> DataFrame:
     """Per region, the power that its strongest cell-day of a year exceeds once in ``return_years``, on average.
 
-    Power is heavy-tailed, so a Gumbel distribution is fitted, by its moments, to the logarithms of the
-    yearly maxima. Only years with some positive power count.
+    Power is heavy-tailed, so a Gumbel distribution is fitted, by its moments, to the logarithms of the maxima of
+    the ``burning_years``. The quiet years count too: a level must be exceeded that much more often in the burning
+    ones, and it is 0 if fire itself comes no oftener than asked. Otherwise, with fewer than ``min_years`` to fit
+    to, it is null.
     """
+    burning, period = F.col("burning_years"), F.col("return_years")
+    is_counted = (F.col("total_frp") > 0) & F.year("date").between(years[0], years[-1])
     scale = F.stddev("peak") * math.sqrt(6) / math.pi
-    rarity = -F.ln(-F.log1p(-1 / F.col("return_years")))
+    rarity = -F.ln(-F.log1p(-len(years) / (period * burning)))
+    fitted = F.exp(F.col("mean") + F.col("scale") * (rarity - EULER_GAMMA))
     return (
-        joined.where((F.col("total_frp") > 0) & F.year("date").between(years[0], years[-1]))
-        .groupBy("region", F.year("date"))
-        .agg(F.ln(F.max("total_frp")).alias("peak"))
+        joined.groupBy("region", F.year("date"))
+        .agg(F.ln(F.max(F.when(is_counted, F.col("total_frp")))).alias("peak"))
         .groupBy("region")
-        .agg(F.count("*").alias("years"), F.avg("peak").alias("mean"), scale.alias("scale"))
-        .where(F.col("years") >= min_years)
+        .agg(F.count("peak").alias("burning_years"), F.avg("peak").alias("mean"), scale.alias("scale"))
         .withColumn("return_years", F.explode(F.lit(list(periods))))
-        .withColumn("total_frp", F.exp(F.col("mean") + F.col("scale") * (rarity - EULER_GAMMA)))
-        .select("region", "return_years", "years", "total_frp")
+        .withColumn("total_frp", F.when(period * burning <= len(years), 0.0).when(burning >= min_years, fitted))
+        .select("region", period, F.lit(len(years)).alias("years"), burning, "total_frp")
     )
 
 

@@ -11,8 +11,9 @@ from cindergrid.config import Study
 from cindergrid.plans.period import Period
 from cindergrid.plans.requests import detection_requests
 from cindergrid.queries import quality
+from cindergrid.sources.database import embedded_table
 from cindergrid.sources.tables import InputTables
-from tests.builders import csv_body, day, document, mirror
+from tests.builders import csv_body, day, document, files_in, frame, mirror, stored
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "study.toml")
 
@@ -64,6 +65,22 @@ def test_a_failed_step_is_named_and_fails_the_command(study, tmp_path, capsys):
     assert "step 'prepare the landing folder' failed" in capsys.readouterr().err
 
 
+def test_a_run_loads_what_it_could_fetch_and_reports_the_rest(study, tmp_path, capsys):
+    longer = Path(study).read_text().replace(f"start = {day(0)}", f"start = {day(-5)}")
+    Path(study).write_text(f"{longer}\nservices.detections.attempts = 1\nservices.weather.attempts = 1")
+    assert main(["run", study]) == 1
+    assert "2 requests could not be reached" in capsys.readouterr().err
+    assert len(files_in(tmp_path / "landing")) == 2 and (tmp_path / "joined/versions").exists()
+
+
+def test_a_study_with_nothing_but_a_database_is_analysed(spark, tmp_path):
+    with embedded_table(spark) as database:
+        database.replace(frame(spark, "cell_day_history", [stored(2.0), stored(5.0, on=9)]))
+        (tmp_path / "study.toml").write_text(f'report = "{tmp_path}/report"\ndatabase.url = "{database.url}"')
+        assert main(["analyse", str(tmp_path / "study.toml")]) == 0 and database.read().count() == 2
+    assert spark.read.parquet(f"{tmp_path}/report/regions").first().mean_total_frp == 3.5
+
+
 def test_a_query_can_be_listed_and_written(spark, sample_dir, tmp_path, capsys):
     assert main(["queries"]) == 0 and "regional_means" in capsys.readouterr().out
     assert main(["query", "regional_means", sample_dir, "--output", str(tmp_path / "means")]) == 0
