@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from cindergrid.sources.tables import TABLE_SCHEMAS
 
 
-def run_sql(statement: str, data_dir) -> pa.Table:
+def run_sql(statement: str, data_dir, *more_tables: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in [*TABLE_SCHEMAS, *more_tables]:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
