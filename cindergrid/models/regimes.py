@@ -11,6 +11,9 @@ from cindergrid.workspace import checkpoint
 
 Centres = list[list[float]]
 
+# Far outliers use up the first steps of seeding, and Spark's usual two would leave few seeds for all other weather.
+_SEEDING_STEPS = 5
+
 
 def assign_regimes(joined: DataFrame, regimes: int = 6, starts: int = 3, seed: int = SEED) -> DataFrame:
     """The rows with all five weather values, each with the number of its ``regime``.
@@ -32,15 +35,15 @@ def profile_regimes(assigned: DataFrame) -> DataFrame:
 
 
 def _k_means(points: DataFrame, regimes: int, starts: int, seed: int) -> Centres:
-    """Equal points count as one, with their number as its weight."""
+    """Equal points count as one, with their number as its weight. If there are too few, each is a centre."""
     distinct = checkpoint(points.groupBy(WEATHER_VALUES).agg(F.count("*").alias("weight")))
     point_count = distinct.count()
-    if point_count == 0:
-        return [[0.0] * len(WEATHER_VALUES)]
+    if point_count <= regimes:
+        return [list(point) for point in sorted(distinct.drop("weight").collect())] or [[0.0] * len(WEATHER_VALUES)]
     with training_set(distinct, point_count) as ready:
 
         def cluster(start: int) -> tuple[float, Centres]:
-            model = KMeans(k=regimes, seed=seed + start, tol=1e-2, weightCol="weight").fit(ready)
+            model = KMeans(k=regimes, seed=seed + start, initSteps=_SEEDING_STEPS, weightCol="weight").fit(ready)
             return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
         return min(side_by_side(points.sparkSession, cluster, range(starts)))[1]
