@@ -21,7 +21,7 @@ from cindergrid.parallel import side_by_side
 from cindergrid.sources.feeds import parse_weather_files
 from cindergrid.sources.landing import LandingFolder
 from cindergrid.sources.storage import Folder, store
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -48,14 +48,14 @@ def load_from_landing(folder: LandingFolder, regions: DataFrame, table: Versione
 
 
 def refresh_from_landing(
-    folder: LandingFolder, regions: DataFrame, table: VersionedTable, grain: str = "month"
+    folder: LandingFolder, regions: DataFrame, table: VersionedTable, layout: Layout = Layout()
 ) -> dict[str, int]:
     """Like ``load_from_landing``, but read only the detection files that no earlier refresh has read.
 
     Their totals are kept in the table's folder ``totals``. This relies on a readable detection file never
     being changed or removed, and no job here does that. Weather gets revised, so all of it is read again.
     """
-    names, totals = distinct_names(regions, "region"), totals_table(table.spark, f"{table.path}/totals", grain)
+    names, totals = distinct_names(regions, "region"), totals_table(table.spark, f"{table.path}/totals", layout)
 
     def read_fires() -> tuple[DataFrame, DataFrame]:
         new = add_new_files(folder, totals)

@@ -13,7 +13,7 @@ from cindergrid.operators.detections import fire_measures, locate_detections, su
 from cindergrid.sources.feeds import read_detection_lines
 from cindergrid.sources.landing import LandedFiles, LandingFolder
 from cindergrid.sources.storage import store
-from cindergrid.sources.versioned import VersionedTable, by_region_and
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.workspace import checkpoint
 
 
@@ -24,9 +24,9 @@ class NewFiles(NamedTuple):
     rejected: DataFrame
 
 
-def totals_table(spark: SparkSession, path: str, grain: str = "month") -> VersionedTable:
-    """The stored totals, divided by region and 'month' or 'year'. An update rewrites only the parts that it touches."""
-    return VersionedTable(spark, path, TOTALS_SCHEMA, by_region_and(grain, "date"))
+def totals_table(spark: SparkSession, path: str, layout: Layout = Layout()) -> VersionedTable:
+    """The stored totals. An update rewrites only the partitions that it touches."""
+    return VersionedTable(spark, path, TOTALS_SCHEMA, layout.partition("date"))
 
 
 def total_detection_files(files: LandedFiles) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from cindergrid.streaming.health import keep_feed_health
 from cindergrid.streaming.hits import keep_first_deliveries
 from cindergrid.streaming.ingest import ingest_detection_files
 from cindergrid.streaming.joins import enrich_detections, join_two_feeds, store_weather
-from cindergrid.streaming.replay import REPLAY_GRAIN, in_deliveries, replay
+from cindergrid.streaming.replay import REPLAY_LAYOUT, in_deliveries, replay
 from cindergrid.streaming.runner import small_state_session
 from cindergrid.streaming.statistics import keep_regional_statistics
 from cindergrid.streaming.totals import keep_cell_day_totals, keep_window_totals
@@ -70,7 +70,7 @@ STREAM_FEED_HEALTH_SQL = f"""
 
 def stream_cell_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-day totals kept up to date as detections arrive, even months late."""
-    job = partial(keep_cell_day_totals, path=new_folder(spark, "totals"), grain=REPLAY_GRAIN)
+    job = partial(keep_cell_day_totals, path=new_folder(spark, "totals"), layout=REPLAY_LAYOUT)
     return replay(job, _arriving_detections(spark, data_dir))
 
 
@@ -99,7 +99,7 @@ STREAM_WINDOW_TOTALS_SQL = f"""
 
 def stream_distinct_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each satellite hit as it was first delivered, with later deliveries dropped on arrival."""
-    job = partial(keep_first_deliveries, path=new_folder(spark, "hits"), grain=REPLAY_GRAIN)
+    job = partial(keep_first_deliveries, path=new_folder(spark, "hits"), layout=REPLAY_LAYOUT)
     hits = replay(job, _arriving_detections(spark, data_dir, "acq_time", "satellite"))
     return hits.select("detection_id", "region", "latitude", "longitude", "acq_date", "acq_time", "frp")
 
@@ -112,8 +112,8 @@ STREAM_DISTINCT_HITS_SQL = f"""
 
 def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving detection with the stored weather of its cell and day."""
-    weather = store_weather(InputTables(spark, data_dir).archives(), new_folder(spark, "weather"), REPLAY_GRAIN)
-    job = partial(enrich_detections, weather=weather, path=new_folder(spark, "enriched"), grain=REPLAY_GRAIN)
+    weather = store_weather(InputTables(spark, data_dir).archives(), new_folder(spark, "weather"), REPLAY_LAYOUT)
+    job = partial(enrich_detections, weather=weather, path=new_folder(spark, "enriched"), layout=REPLAY_LAYOUT)
     return replay(job, _arriving_detections(spark, data_dir))
 
 
@@ -125,7 +125,7 @@ STREAM_WEATHER_ENRICHMENT_SQL = f"""
 
 def stream_two_feed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table kept current while detections and revised weather both arrive."""
-    job = partial(join_two_feeds, path=new_folder(spark, "two-feeds"), grain=REPLAY_GRAIN)
+    job = partial(join_two_feeds, path=new_folder(spark, "two-feeds"), layout=REPLAY_LAYOUT)
     return replay(job, _arriving_detections(spark, data_dir), InputTables(spark, data_dir).archives())
 
 
@@ -136,7 +136,7 @@ STREAM_TWO_FEED_JOIN_SQL = f"""
 
 def stream_cell_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's episodes of burning, merged whenever a late detection bridges two of them."""
-    job = partial(keep_episodes, path=new_folder(spark, "episodes"), grain=REPLAY_GRAIN)
+    job = partial(keep_episodes, path=new_folder(spark, "episodes"), layout=REPLAY_LAYOUT)
     return replay(job, _arriving_detections(spark, data_dir))
 
 

@@ -39,6 +39,19 @@ class Version:
     last_batch: int = -1
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is divided: by 'month' or 'year', and by region. The finer it is, the less a late row touches."""
+
+    grain: str = "month"
+    by_region: bool = True
+
+    def partition(self, *days: Column | str) -> Column:
+        """The label of a row's partition: the periods of these days and then the region, with spaces between."""
+        periods = [F.coalesce(F.trunc(day, self.grain).cast("string"), F.lit("-")) for day in days]
+        return F.concat_ws(" ", *periods, "region" if self.by_region else F.lit("all"))
+
+
 class VersionedTable:
     """A table with a declared ``schema``, divided by the value of ``partition`` if one is given."""
 
@@ -140,11 +153,6 @@ class VersionedTable:
         return rows
 
 
-def by_region_and(grain: str, *days: Column | str) -> Column:
-    """A partition for each region and each 'month' or 'year' of the given days, so that late rows touch little."""
-    return F.concat_ws(" ", *[F.coalesce(F.trunc(day, grain).cast("string"), F.lit("-")) for day in days], "region")
-
-
 def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -9,7 +9,7 @@ from cindergrid.columns import GRID_CELL
 from cindergrid.frames import distinct_names, shuffled
 from cindergrid.functions.grid import each_between, in_degrees
 from cindergrid.operators.detections import burning_cell_days, summed_measures
-from cindergrid.sources.versioned import VersionedTable, by_region_and
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -40,18 +40,18 @@ def merge_episodes(pieces: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def keep_episodes(detections: DataFrame, path: str, max_gap_days: int = 2, grain: str = "month") -> DataFrame:
+def keep_episodes(detections: DataFrame, path: str, max_gap_days: int = 2, layout: Layout = Layout()) -> DataFrame:
     """Extend, add and bridge stored episodes with new detections; return them with their ``active_days``.
 
     Episodes are stored by region and by the periods in which they start and end. A batch reads only the partitions
     that span one of its days, and rewrites only those in which it changes an episode.
     """
-    partition = by_region_and(grain, "start_date", "end_date")
+    partition = layout.partition("start_date", "end_date")
     table = VersionedTable(detections.sparkSession, path, EPISODES_SCHEMA, partition)
 
     def apply(batch: DataFrame, number: int) -> None:
         fires, date = checkpoint(in_degrees(burning_cell_days(batch))), F.col("date")
-        nearby = table.read(_labels_in_reach(table, fires, max_gap_days, grain))
+        nearby = table.read(_labels_in_reach(table, fires, max_gap_days, layout))
         same_cell = [nearby[name] == fires[name] for name in GRID_CELL]
         adjoins = date.between(F.col("start_date") - max_gap_days, F.col("end_date") + max_gap_days)
         touched = table.labels_of(nearby.join(shuffled(fires), [*same_cell, adjoins], "left_semi"))
@@ -63,11 +63,11 @@ def keep_episodes(detections: DataFrame, path: str, max_gap_days: int = 2, grain
     return table.read().withColumn("days", F.size("days").cast("bigint")).withColumnRenamed("days", "active_days")
 
 
-def _labels_in_reach(table: VersionedTable, fires: DataFrame, max_gap_days: int, grain: str) -> list[str]:
+def _labels_in_reach(table: VersionedTable, fires: DataFrame, max_gap_days: int, layout: Layout) -> list[str]:
     """The partitions whose periods hold a day that is at most ``max_gap_days`` from a fire of their region."""
     days = fires.withColumn("offset", each_between(F.lit(-max_gap_days), F.lit(max_gap_days)))
     periods = defaultdict(list)
-    for name in distinct_names(days, by_region_and(grain, F.date_add("date", "offset"))):
+    for name in distinct_names(days, layout.partition(F.date_add("date", "offset"))):
         period, region = name.split(" ", 1)
         periods[region].append(period)
 

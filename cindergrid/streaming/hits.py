@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from cindergrid.columns import ARRIVAL_ORDER, HIT_FIELDS
 from cindergrid.frames import broadcast_if_small, shuffled
 from cindergrid.functions.text import valid_day
-from cindergrid.sources.versioned import VersionedTable, by_region_and
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
 
-def keep_first_deliveries(detections: DataFrame, path: str, grain: str = "month") -> DataFrame:
+def keep_first_deliveries(detections: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     """Append the first delivery of each hit in each region to a table, and return the table.
 
     The table is its own memory of the hits seen. All deliveries of a hit have the same region and ``acq_date``, so
     a batch reads only the partitions of its own, and shuffles only the stored hits of its own days.
     """
-    partition = by_region_and(grain, valid_day(F.col("acq_date")))
+    partition = layout.partition(valid_day(F.col("acq_date")))
     table = VersionedTable(detections.sparkSession, path, detections.schema.toNullable().toDDL(), partition)
     hit, day = [*HIT_FIELDS, "region"], ["region", "acq_date"]
     others = [name for name in table.columns if name not in [*hit, *ARRIVAL_ORDER]]

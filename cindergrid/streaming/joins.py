@@ -8,7 +8,7 @@ from cindergrid.functions.grid import in_degrees
 from cindergrid.operators.detections import summed_measures, usable_detections
 from cindergrid.operators.skew import salted_join
 from cindergrid.operators.weather import ranked_weather, weather_rows, winning_weather
-from cindergrid.sources.versioned import VersionedTable, by_region_and
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -20,16 +20,18 @@ BOTH_SIDES_SCHEMA = (
 )
 
 
-def store_weather(archives: DataFrame, path: str, grain: str = "month") -> VersionedTable:
+def store_weather(archives: DataFrame, path: str, layout: Layout = Layout()) -> VersionedTable:
     """Resolve the archives once into a table by period, so that no batch has to unnest them again."""
-    table = VersionedTable(archives.sparkSession, path, WEATHER_SCHEMA, F.trunc("date", grain))
+    table = VersionedTable(archives.sparkSession, path, WEATHER_SCHEMA, layout.partition("date"))
     table.replace(in_degrees(winning_weather(archives)))
     return table
 
 
-def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str, grain: str = "month") -> DataFrame:
+def enrich_detections(
+    detections: DataFrame, weather: VersionedTable, path: str, layout: Layout = Layout()
+) -> DataFrame:
     """Append each usable detection with the stored weather of its cell-day, or nulls; return the table."""
-    enriched = VersionedTable(detections.sparkSession, path, ENRICHED_SCHEMA, F.trunc("date", grain))
+    enriched = VersionedTable(detections.sparkSession, path, ENRICHED_SCHEMA, layout.partition("date"))
 
     def apply(batch: DataFrame, number: int) -> None:
         cell_days = checkpoint(batch.groupBy(GRID_CELL_DAY).count())
@@ -41,13 +43,13 @@ def enrich_detections(detections: DataFrame, weather: VersionedTable, path: str,
     return enriched.read()
 
 
-def join_two_feeds(detections: DataFrame, archives: DataFrame, path: str, grain: str = "month") -> DataFrame:
+def join_two_feeds(detections: DataFrame, archives: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     """Keep the joined table current from two streams, whichever comes first; return the table.
 
     The table ``sides`` holds each cell-day's totals and newest weather, matched or not, for as long as it
     takes. A stream-stream join could do neither that nor revise a row that it has emitted.
     """
-    spark, partition = detections.sparkSession, by_region_and(grain, "date")
+    spark, partition = detections.sparkSession, layout.partition("date")
     sides = VersionedTable(spark, f"{path}/sides", BOTH_SIDES_SCHEMA, partition)
     joined = VersionedTable(spark, f"{path}/joined", JOINED_SCHEMA, partition)
 

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cindergrid.sources.versioned import Layout
 from cindergrid.workspace import new_folder
 
 DELIVERIES = 3
-# A delivery spans years, so dividing the tables by month would only multiply their files.
-REPLAY_GRAIN = "year"
+# A delivery spans years of all regions, so dividing the tables more finely would only multiply their files.
+REPLAY_LAYOUT = Layout("year", by_region=False)
 # A table in order of arrival gives each delivery few files. Small row groups let many tasks share them.
 ROW_GROUP_BYTES = 2 * 2**20
 

@@ -7,7 +7,7 @@ from cindergrid.functions.text import valid_day
 from cindergrid.jobs.totals import add_fires, totals_table
 from cindergrid.operators.detections import burning_cell_days, usable_detections
 from cindergrid.plans.period import STUDY_PERIOD, Period
-from cindergrid.sources.versioned import VersionedTable
+from cindergrid.sources.versioned import Layout, VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -21,9 +21,9 @@ LATE_SCHEMA = (
 )
 
 
-def keep_cell_day_totals(detections: DataFrame, path: str, grain: str = "month") -> DataFrame:
+def keep_cell_day_totals(detections: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     """Add new detections to the stored totals of their cell-days, however late they are; return the totals."""
-    table = totals_table(detections.sparkSession, path, grain)
+    table = totals_table(detections.sparkSession, path, layout)
     for_each_batch(detections, path, lambda batch, number: add_fires(burning_cell_days(batch), table, number))
     return table.read()
 
