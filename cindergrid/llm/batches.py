@@ -13,12 +13,30 @@ from pyspark.sql.types import StructType
 from cindergrid.arrays import runs_of_size
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 STRIPE = 4096
 _BYTES_PER_ROW = 64
 
+type Batches = Iterator[pa.RecordBatch]
 type Computation = Callable[[pa.Array], Sequence]
 
 
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows, after which a worker gives back the memory that it no longer needs.
+
+    By default Spark sends up to 64 MB at once, of which both sides keep several copies outside the heap. Where the
+    session names no size of its own, it gets that of a slice. The setting has no effect on any result.
+    """
+    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
+    def releasing(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(releasing, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
     """The same rows, in slices whose ``column`` exceeds ``SLICE_BYTES`` bytes or items by one value at most."""
     for batch in batches:
@@ -47,7 +65,7 @@ def with_computed(frame: DataFrame, source: str, schema: str, prepare: Callable[
         for rows in slices(batches, position):
             yield pa.record_batch([*rows.columns, *map(pa.array, compute(rows.column(position)), types)], names)
 
-    return numbered.mapInArrow(extend, result).toDF(*kept.columns, *added.names)
+    return map_batches(numbered, extend, result).toDF(*kept.columns, *added.names)
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +117,7 @@ def count_buckets(frame: DataFrame, size: int, buckets_of: Callable[[pa.RecordBa
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(_summed(batches))
 
-    stripes = frame.mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema)
+    stripes = map_batches(frame, count, schema).repartition("stripe").mapInArrow(add_up, schema)
     total = np.zeros(shape, np.int64)
     for stripe, counts in _summed(stripes.toArrow().to_batches()).items():
         total[stripe] = counts

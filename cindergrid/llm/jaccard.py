@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cindergrid.arrays import least_linked
 from cindergrid.frames import is_small, shuffled
-from cindergrid.llm.batches import count_buckets, hashed_words, offsets_of, slices
+from cindergrid.llm.batches import count_buckets, hashed_words, map_batches, offsets_of, slices
 from cindergrid.llm.expressions import fingerprint, set_aside
 from cindergrid.llm.tables import stored
 from cindergrid.operators.components import connected_components, with_component
@@ -158,7 +158,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(fingerprint("text").alias("key"), F.col("doc_id").cast("bigint"), "text")
     schema = f"key binary, doc_id bigint, {' bigint, '.join(figures)} bigint, leading array<bigint>"
-    sets = texts.mapInArrow(describe_all, schema).groupBy("key", *figures, "leading")
+    sets = map_batches(texts, describe_all, schema).groupBy("key", *figures, "leading")
     sets = sets.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     return stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
@@ -175,7 +175,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     for side in ("queries", "target"):
         pairs = pairs.join(shuffled(groups.toDF(f"{side}_id", side)), f"{side}_id")
     opened = pairs.select((F.col("queries_id") == F.col("target_id")).alias("is_own"), "queries", "target")
-    found = checkpoint(opened.mapInArrow(partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
+    found = checkpoint(map_batches(opened, partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = (
@@ -267,7 +267,7 @@ def _group_contents(docs: DataFrame, members: DataFrame, pairs: DataFrame, simil
                 yield pa.record_batch({"group": batch["group"][row : row + 1], "content": parts})
 
     declared = ", ".join(f"{name}: array<{kind}>" for name, kind in fields.items())
-    return gathered.mapInArrow(build, f"group bigint, content struct<{declared}>")
+    return map_batches(gathered, build, f"group bigint, content struct<{declared}>")
 
 
 def _search(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.frames import distinct_names
-from cindergrid.llm.batches import SLICE_BYTES, Computation, flat_bytes, slices, with_computed
+from cindergrid.llm.batches import SLICE_BYTES, Computation, flat_bytes, map_batches, slices, with_computed
 from cindergrid.llm.tables import saved
 
 UNDETERMINED = "und"
@@ -47,7 +47,7 @@ def learn_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_
                     grams, counts = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
-    counted = labelled.select("lang", "text").dropna().mapInArrow(count, "lang string, gram bigint, n bigint")
+    counted = map_batches(labelled.select("lang", "text").dropna(), count, "lang string, gram bigint, n bigint")
     longest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     suffixes = F.array(*[F.col("gram").bitwiseAND(_last_bytes(depth + 1)) for depth in range(order + 1)])
     every_depth = longest.select("lang", "n", F.posexplode(suffixes).alias("depth", "gram"))

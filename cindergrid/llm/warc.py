@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cindergrid.frames import is_small
+from cindergrid.llm.batches import map_batches
 from cindergrid.operators.skew import salted_join
 from cindergrid.sources.storage import arrow_file_system
 from cindergrid.workspace import checkpoint
@@ -100,7 +101,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     files.create_dir(root)
     needed = chunks.select(*HEADER_FIELDS, "payload_bytes", "payload_digest", "chunk_no", "data")
     write = partial(_write, files, root, archive_bytes)
-    return checkpoint(needed.mapInArrow(write, "archive string, size_bytes bigint"))
+    return checkpoint(map_batches(needed, write, "archive string, size_bytes bigint"))
 
 
 def read_chunks(archives: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
