@@ -2,8 +2,8 @@
 
 1. Equal texts become one *set* of tokens, the 64-bit hashes of its shingles. All sets order their tokens alike, rare
    ones first. Two similar sets must then share several of their leading tokens, so only those need a column.
-2. Sets are partitioned into groups: each follows the set with which it shares the most columns. A large group is
-   cut into parts of bounded size, and a set that shares too few columns for any link needs no group.
+2. Sets are partitioned into groups: each joins those that share the most widely held of its leading tokens. A large
+   group is cut into parts of bounded size, and a set that shares too few columns for any link needs no group.
 3. The matrix says which groups hold which token. Each set, as a query, looks up so many of its rarest tokens that a
    group which holds none of them can't overlap it enough. This takes the place of a scan of all groups.
 4. Each group stores the union of its members' tokens. A query's overlap with that union bounds its overlap with every
@@ -26,10 +26,9 @@ from cindergrid.arrays import least_linked
 from cindergrid.frames import is_small, shuffled
 from cindergrid.llm.batches import count_buckets, hashed_words, map_batches, offsets_of, slices
 from cindergrid.llm.expressions import fingerprint, set_aside
-from cindergrid.llm.tables import stored
+from cindergrid.llm.tables import saved, stored
 from cindergrid.operators.components import connected_components, with_component
 from cindergrid.operators.skew import salted_join
-from cindergrid.workspace import checkpoint
 
 COUNTERS = 1 << 22
 GROUP_SETS, GROUP_TOKENS = 512, 100_000
@@ -105,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that tie, their content decides which one stays. Rows without words have no links, and all stay.
     """
-    linked = checkpoint(_linked_sets(docs, _distinct_sets(docs, similarity), similarity))
+    linked = saved(_linked_sets(docs, _distinct_sets(docs, similarity), similarity))
     rows = set_aside(docs, [], doc_id=F.col("doc_id"), key=fingerprint("text"))
     alone = _join_by_text(rows, linked.select("key", "copies"), "left").where(F.col("copies").isNull())
     firsts = (
@@ -170,12 +169,12 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
 def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets whose rows have links: their ``n_links``, ``component_id``, and whether they hold its first row."""
     members = _grouped(sets)
-    pairs = checkpoint(_groups_to_compare(members, similarity))
-    groups = checkpoint(_group_contents(docs, members, pairs, similarity))
+    pairs = saved(_groups_to_compare(members, similarity))
+    groups = saved(_group_contents(docs, members, pairs, similarity))
     for side in ("queries", "target"):
         pairs = pairs.join(shuffled(groups.toDF(f"{side}_id", side)), f"{side}_id")
     opened = pairs.select((F.col("queries_id") == F.col("target_id")).alias("is_own"), "queries", "target")
-    found = checkpoint(map_batches(opened, partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
+    found = saved(map_batches(opened, partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = (
@@ -184,9 +183,9 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         .select("node", "key", "copies", "first_id", F.expr("coalesce(links, 0) + copies - 1").alias("n_links"))
         .where("n_links > 0")
     )
-    linked = checkpoint(with_component(linked, connected_components(found.where("a != b"), near=["b"])))
+    linked = saved(with_component(linked, connected_components(found.where("a != b"))))
     rank = F.struct(F.col("first_id").isNull(), "first_id", "key")
-    firsts = linked.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("count"))
+    firsts = saved(linked.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("count")))
     return salted_join(linked, firsts.drop("count"), firsts.drop("first")).selectExpr(
         "key", "copies", "n_links", "first.first_id AS component_id", "first.key = key AS is_first"
     )
@@ -196,42 +195,37 @@ def _grouped(sets: DataFrame) -> DataFrame:
     """The sets that may have links, each with its ``group``, its ``shared`` tokens and its ``probes`` among them."""
     entries = sets.select("node", "n_early", F.posexplode("leading").alias("place", "token"))
     entries = entries.select("token", "node", (F.col("place") < F.col("n_early")).alias("is_early"))
-    heights = checkpoint(entries.groupBy("token").count().where("count > 1"))
-    shared = salted_join(entries, heights.withColumnRenamed("count", "height"), heights)
-    shared = stored(shared, "shared-tokens")
-    leaders = shared.groupBy("token").agg(F.min("node").alias("leader"))
+    heights = saved(entries.groupBy("token").count().where("count > 1"))
     columns = (
-        salted_join(shared, leaders, heights)
+        salted_join(entries, heights.withColumnRenamed("count", "height"), heights)
         .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("height", "token", "is_early")), asc=False).alias("columns"),
-            F.mode("leader", deterministic=True).alias("leader"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("height", "token", "is_early")), asc=False).alias("columns"))
     )
-    early = F.filter("columns", lambda column: column["is_early"])
-    followers = checkpoint(
+    tallest, early = F.col("columns")[0], F.filter("columns", lambda column: column["is_early"])
+    # No more sets than its height can choose a column. Sizes are rounded up, so that similar sets agree on the parts.
+    room = F.least(F.lit(GROUP_SETS), GROUP_TOKENS / F.pow(2, F.ceil(F.log2("n_shingles"))))
+    parts = F.ceil(tallest["height"] / room)
+    return saved(
         columns.join(shuffled(sets.drop("leading")), "node")
         .where(F.size("columns") >= F.col("min_shared"))
         .select(
-            *["node", "key", "copies", "n_shingles", "leader"],
+            *["node", "key", "copies", "n_shingles"],
+            F.xxhash64(tallest["token"], parts, F.pmod(F.xxhash64("key"), parts)).alias("group"),
             F.col("columns.token").alias("shared"),
             F.slice(early["token"], F.col("skippable").cast("int") + 1, F.size("columns")).alias("probes"),
         )
     )
-    parts = F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("n_shingles") / GROUP_TOKENS))
-    sizes = followers.groupBy("leader").agg(parts.alias("parts"), F.count("*").alias("count"))
-    group = F.xxhash64("leader", F.pmod(F.xxhash64("key"), F.col("parts")))
-    return checkpoint(salted_join(followers, sizes.drop("count"), sizes.drop("parts")).withColumn("group", group))
 
 
 def _groups_to_compare(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of groups of which one holds a token that a query from the other probes, in a set of fitting size."""
 
     def cells(tokens: str) -> DataFrame:
-        each = members.select("group", "n_shingles", F.explode(tokens).alias("token"))
+        each = by_group.select("group", "n_shingles", F.explode(tokens).alias("token"))
         sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
         return each.groupBy("token", "group").agg(*sizes, F.count("*").alias("holders"))
 
+    by_group = members.repartition("group")
     return (
         cells("probes")
         .alias("probe")
@@ -249,9 +243,9 @@ def _groups_to_compare(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _group_contents(docs: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group that is to be compared, with its ``union``, and its members' tokens as ``places`` in that union."""
     wanted = pairs.select(F.explode(F.array("queries_id", "target_id")).alias("group")).distinct()
-    needed = checkpoint(members.join(shuffled(wanted), "group").select("key", "group", "node", "copies"))
-    texts = _join_by_text(docs.select(fingerprint("text").alias("key"), "text"), needed).drop("key").distinct()
-    gathered = texts.groupBy("group").agg(F.collect_list(F.struct("node", "copies", "text")).alias("members"))
+    needed = saved(members.join(shuffled(wanted), "group").select("key", "group", "node", "copies"))
+    texts = _join_by_text(docs.select(fingerprint("text").alias("key"), "text"), needed)
+    gathered = texts.groupBy("group").agg(F.collect_set(F.struct("node", "copies", "text")).alias("members"))
     fields = {"nodes": "bigint", "copies": "bigint", "sizes": "bigint", "union": "bigint", "places": "int"}
 
     def content(members: pa.StructArray) -> tuple[np.ndarray, ...]:
