@@ -25,7 +25,7 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     """``mapInArrow`` for wide rows, after which a worker gives back the memory that it no longer needs.
 
     By default Spark sends up to 64 MB at once, of which both sides keep several copies outside the heap. Where the
-    session names no size of its own, it gets that of a slice. The setting has no effect on any result.
+    session names no size of its own, it gets one that leaves a slice room for a last row. No result depends on it.
     """
     if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         frame.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
