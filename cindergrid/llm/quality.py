@@ -6,8 +6,6 @@ multinomial for the trusted documents and one for the raw corpus. A document's s
 of the logarithm of how much likelier the first finds them than the second.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,8 @@ from cindergrid.functions.reuse import let
 from cindergrid.llm.expressions import set_aside
 from cindergrid.workspace import checkpoint
 
-BUCKETS = 1 << 15
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
 MIN_WORDS, WINDOW_WORDS, MAX_REPEAT_PERCENT = 20, 8, 30
 # A text fails if the trusted multinomial finds its typical n-gram about a fifth less likely than the raw one does.
 MIN_SCORE = -0.25
@@ -26,25 +25,22 @@ SYMBOL, PUNCTUATION = r"[#*$%&|<>]", r"\p{Punct}+"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, prior_count: float = 5.0) -> DataFrame:
-    """One row, whose array ``log_ratios`` has ``BUCKETS`` entries, from every n-gram in the ``text`` of both tables.
+def fit_log_ratios(corpus: DataFrame, prior_count: float = 5.0) -> DataFrame:
+    """One row, whose array ``log_ratios`` has ``BUCKETS`` entries, from every n-gram in a corpus's ``text``.
 
-    ``prior_count`` is added to a bucket's trusted count and to the count that the corpus leads one to expect. Rare
-    buckets thus stay near 0, and all are 0 if either table has no text.
+    The rows that are marked ``is_trusted`` make the one multinomial, and all rows the other. ``prior_count`` is added
+    to a bucket's trusted count and to the count that the corpus leads one to expect. Rare buckets thus stay near 0,
+    and all are 0 without trusted text.
     """
-    sides = [
-        frame.select(F.concat(_words("text"), _marks("text")).alias("tokens"), F.lit(is_trusted).alias("is_trusted"))
-        for frame, is_trusted in ((trusted, True), (corpus, False))
-    ]
+    is_trusted = F.col("is_trusted").eqNullSafe(True).alias("is_trusted")
+    texts = corpus.select(F.concat(_words("text"), _marks("text")).alias("tokens"), is_trusted)
     # Ahead of a plain explode, Spark would filter out empty arrays, and split each text twice more to do so.
-    tokens = sides[0].union(sides[1]).select("*", F.posexplode_outer("tokens").alias("place", "token"))
-    tokens = tokens.where(F.col("place").isNotNull())
-    single = F.xxhash64("token")
-    pair = F.xxhash64(single, F.xxhash64(F.get("tokens", F.col("place") + 1)))
-    grams = tokens.select("is_trusted", F.explode(F.array(_bucket(single), _bucket(pair))).alias("bucket"))
+    tokens = texts.select("*", F.posexplode_outer("tokens").alias("place", "token")).where("place IS NOT NULL")
+    pairs = tokens.withColumn("pair", _pair(F.xxhash64("token"), F.xxhash64(F.get("tokens", F.col("place") + 1))))
+    grams = pairs.select("is_trusted", F.explode(F.array(*_buckets(F.col("pair")))).alias("bucket"))
     every_bucket = corpus.sparkSession.range(BUCKETS, numPartitions=1).select(F.lit(None), F.col("id").cast("int"))
     counts = grams.union(every_bucket).groupBy("bucket").agg(
-        F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw")
+        F.count_if("is_trusted").alias("trusted"), F.count("is_trusted").alias("raw")
     )
     table = counts.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "trusted", "raw"))).alias("buckets"),
@@ -74,12 +70,10 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, min_score: float = MIN
         _marks(text).alias("marks"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER)).alias("lines"),
     )
-    hashed = (
-        split.withColumn("singles", F.transform(F.concat(words, "marks"), lambda token: F.xxhash64(token)))
-        .withColumn("pairs", _pair_hashes(F.col("singles")))
-        .withColumn("windows", _window_hashes(F.col("pairs"), F.size(words)))
-        .withColumn("log_ratios", log_ratios.scalar())
-    )
+    singles = split.withColumn("singles", F.transform(F.concat(words, "marks"), lambda token: F.xxhash64(token)))
+    paired = singles.withColumn("pairs", _pairs(F.col("singles")))
+    # The barrier lets Spark put the ratios right where they are used, and not into every row.
+    hashed = computed_once(_with_windows(paired), "windows").withColumn("log_ratios", log_ratios.scalar())
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -90,7 +84,7 @@ def judge_quality(docs: DataFrame, log_ratios: DataFrame, min_score: float = MIN
     measured = hashed.select(
         "row",
         *[measure.cast("bigint").alias(name) for name, measure in measures.items()],
-        _mean_log_ratio(F.col("singles"), F.col("pairs"), F.col("log_ratios")).alias("score"),
+        _mean_log_ratio(F.col("pairs"), F.col("log_ratios")).alias("score"),
     )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
@@ -108,32 +102,37 @@ def _marks(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(PUNCTUATION), 0)
 
 
-def _bucket(gram_hash: Column) -> Column:
-    return gram_hash.bitwiseAND(BUCKETS - 1).cast("int")
+def _pair(first: Column, second: Column) -> Column:
+    """The hash of two tokens, from their own. Its lowest bits are those of the first token alone."""
+    return first.bitwiseXOR(F.shiftleft(second, BUCKET_BITS))
 
 
-def _pair_hashes(singles: Column) -> Column:
-    """Each token with its successor. The last one is paired with the end of the text."""
-    successors = F.slice(F.array_append(singles, F.xxhash64(F.lit(None).cast("string"))), 2, F.size(singles))
-    return F.zip_with(singles, successors, lambda first, second: F.xxhash64(first, second))
+def _buckets(pair: Column) -> list[Column]:
+    """The buckets of a pair's first token and of the pair."""
+    return [bits.bitwiseAND(BUCKETS - 1).cast("int") for bits in (pair, F.shiftright(pair, BUCKET_BITS))]
 
 
-def _mean_log_ratio(singles: Column, pairs: Column, log_ratios: Column) -> Column:
-    total = F.aggregate(F.concat(singles, pairs), F.lit(0.0), lambda so_far, gram: so_far + log_ratios[_bucket(gram)])
-    return F.try_divide(total, F.size(singles) + F.size(pairs))
+def _pairs(singles: Column) -> Column:
+    """Each token with its successor. The last one is paired with the end of the text."""
+    successors = F.slice(F.array_append(singles, F.xxhash64(F.lit(None).cast("string"))), 2, F.size(singles))
+    return F.zip_with(singles, successors, _pair)
 
 
-def _window_hashes(pairs: Column, n_words: Column) -> Column:
-    """A 64-bit hash of each run of ``WINDOW_WORDS``, a power of two, built by doubling the runs."""
+def _mean_log_ratio(pairs: Column, log_ratios: Column) -> Column:
+    def total(ratios: Column) -> Column:
+        return F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: sum([ratios[at] for at in _buckets(pair)], so_far))
 
-    def doubled(length: int, runs: Column) -> Column:
-        count = F.greatest(n_words - (2 * length - 1), F.lit(0))
-        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, length + 1, count), lambda a, b: F.xxhash64(a, b))
+    return F.try_divide(let(log_ratios, total), 2 * F.size(pairs))
 
-    def runs_of(length: int) -> Column:
-        return pairs if length == 2 else let(runs_of(length // 2), partial(doubled, length // 2))
 
-    return runs_of(WINDOW_WORDS)
+def _with_windows(paired: DataFrame) -> DataFrame:
+    """Add ``windows``: a 64-bit hash of each run of ``WINDOW_WORDS``, a power of two, built by doubling the pairs."""
+    rows, length = paired.withColumn("windows", F.col("pairs")), 2
+    while length < WINDOW_WORDS:
+        count = F.greatest(F.size("words") - (2 * length - 1), F.lit(0))
+        halves = F.slice("windows", 1, count), F.slice("windows", length + 1, count)
+        rows, length = rows.withColumn("windows", F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))), 2 * length
+    return rows
 
 
 def _words_in_repeats(windows: Column) -> Column:

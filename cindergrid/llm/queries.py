@@ -30,11 +30,11 @@ COUNTING_TOKENIZER, ENCODING_RANKS = "byte_bpe_50k.json", "byte_bpe_multi_50k.ti
 TOKEN_LIMIT = 512
 
 
-def with_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ``text`` and ``lang`` of the labelled documents, with the worst of their labels ``quality`` and ``toxic``."""
+def with_labels(spark: SparkSession, docs: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
+    """The ``text`` and ``lang`` of the documents, joined with the worst of their labels ``quality`` and ``toxic``."""
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     worst = checkpoint(labels.agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
-    return docs.select("doc_id", "text", "lang").join(broadcast_if_small(worst), "doc_id")
+    return docs.select("doc_id", "text", "lang").join(broadcast_if_small(worst), "doc_id", how)
 
 
 def with_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -139,8 +139,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the plain rules and resemble those labelled as good and not toxic."""
     docs = read_table(spark, data_dir, "documents")
-    trusted = with_labels(spark, docs, data_dir).where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    return quality.judge_quality(docs.select("doc_id", "text"), quality.fit_log_ratios(trusted, docs)).drop("text")
+    is_trusted = F.expr("quality = 1 AND toxic IS DISTINCT FROM 1")
+    log_ratios = quality.fit_log_ratios(with_labels(spark, docs, data_dir, "left").withColumn("is_trusted", is_trusted))
+    return quality.judge_quality(docs.select("doc_id", "text"), log_ratios).drop("text")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

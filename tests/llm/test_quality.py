@@ -39,7 +39,7 @@ def test_measures_of_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, *at_the_limit, *repetitive, "a\n\n \n \na\na ", "ab c " * 5 + "a bc " * 4]
     texts.append(prose(rng, 100_000) * 2)
     docs = with_clashes(documents(spark, texts), "words", "kept", "row", "log_ratios")
-    rows = by_id(judge_quality(docs, fit_log_ratios(docs.limit(0), docs)))
+    rows = by_id(judge_quality(docs, fit_log_ratios(docs.selectExpr("text", "false AS is_trusted"))))
     assert_measures(rows, texts)
     assert all(row["kept"] != row["base_failed"] and row["score"] in (0.0, None) for row in rows)
     assert (rows[0]["words"], rows[0]["row"], rows[0]["score"]) == ("own words", "own row", None)
@@ -47,7 +47,8 @@ def test_measures_of_odd_and_long_texts(spark):
 
 def test_the_score_is_the_mean_log_ratio_of_the_grams(spark):
     corpus = documents(spark, ["good", "good", "bad", "bad", "bad", "bad", "good bad"])
-    rows = by_id(judge_quality(corpus, fit_log_ratios(documents(spark, ["good", "good"]), corpus, prior_count=1)))
+    marked = corpus.selectExpr("text", "IF(doc_id = 3, NULL, doc_id < 2) AS is_trusted")
+    rows = by_id(judge_quality(corpus, fit_log_ratios(marked, prior_count=1)))
     share = 4 / 16
     good, good_end = math.log(3 / (3 * share + 1)), math.log(3 / (2 * share + 1))
     bad, good_bad = math.log(1 / (5 * share + 1)), math.log(1 / (share + 1))
@@ -64,8 +65,8 @@ def test_measures_of_the_sample_corpus_need_no_python_and_no_shuffle(spark, samp
 
 def test_held_out_junk_goes_and_clean_text_stays(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    labelled = queries.with_labels(spark, docs, sample_dir)
-    log_ratios = fit_log_ratios(labelled.where("quality = 1 AND doc_id % 2 = 0"), docs)
+    labelled = queries.with_labels(spark, docs, sample_dir, "left")
+    log_ratios = fit_log_ratios(labelled.selectExpr("text", "quality = 1 AND doc_id % 2 = 0 AS is_trusted"))
     rows = by_id(judge_quality(labelled.where("doc_id % 2 = 1"), log_ratios).where("NOT base_failed"))
     outcomes = Counter((row["quality"], row["kept"]) for row in rows)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.2 * outcomes[0, False]
