@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
 # Adaptive execution merges small partitions but doesn't split those of an aggregation, so a cluster starts with many.
 CLUSTER_PARTITIONS = 8000
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+LISTING_JOB_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,8 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    if spark.conf.get(PARTITIONS_SETTING, None) is None:
-        context = spark.sparkContext
-        is_local = context.master.startswith("local")
-        spark.conf.set(PARTITIONS_SETTING, context.defaultParallelism if is_local else CLUSTER_PARTITIONS)
+    context = spark.sparkContext
+    sized = {PARTITIONS_SETTING: CLUSTER_PARTITIONS}
+    if context.master.startswith("local"):
+        # On one machine, listing a few hundred folders takes less time than starting a job to do it.
+        sized = {PARTITIONS_SETTING: context.defaultParallelism, LISTING_JOB_SETTING: 512}
+    for name, value in sized.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
