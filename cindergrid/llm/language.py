@@ -109,17 +109,20 @@ def _has_letter() -> Column:
 
 
 def _commonest(grams: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` grams per language. A gram is never commoner than its suffix, so they still form a tree."""
-    from_commonest = Window.partitionBy("lang").orderBy(F.desc("n"))
+    """At most ``limit`` grams per language. A gram is never commoner than its suffix, so they still form a tree.
+
+    The cut is sought among a few hundred levels of commonness at most, however large the corpus.
+    """
+    levelled = grams.withColumn("level", F.floor(8 * F.log2("n")))
     floors = (
-        grams.groupBy("lang", "n")
+        levelled.groupBy("lang", "level")
         .count()
-        .withColumn("as_common", F.sum("count").over(from_commonest))
+        .withColumn("as_common", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))))
         .where(F.col("as_common") <= limit)
         .groupBy("lang")
-        .agg(F.min("n").alias("floor"))
+        .agg(F.min("level").alias("floor"))
     )
-    return grams.join(F.broadcast(floors), "lang").where("n >= floor").drop("floor")
+    return levelled.join(F.broadcast(floors), "lang").where("level >= floor").select(grams.columns)
 
 
 class ContextTree:
