@@ -10,6 +10,8 @@
    member, and the group is opened only for the queries whose bound reaches the threshold.
 
 Links never leave a task as pairs: an opened group returns one row per set, with its count of links and a linked set.
+Counting the links in a family of near copies takes all pairs of its groups. Dropping duplicates needs no count, so
+there a large family is first strung together, and its groups are then compared only with those outside it.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid.arrays import least_linked
@@ -28,10 +30,13 @@ from cindergrid.llm.batches import count_buckets, hashed_words, map_batches, off
 from cindergrid.llm.expressions import fingerprint, set_aside
 from cindergrid.llm.tables import saved, stored
 from cindergrid.operators.components import connected_components, with_component
-from cindergrid.operators.skew import salted_join
+from cindergrid.operators.skew import join_groups, salted_join
 
 COUNTERS = 1 << 22
 GROUP_SETS, GROUP_TOKENS = 512, 100_000
+# A set with a column that would fill more than so many groups may be in a large family, sought by so many columns.
+CROWDED_GROUPS, FAMILY_COLUMNS = 4, 4
+NO_FAMILY = -1
 COLUMNS_PER_PRODUCT = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,7 +94,8 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     and no links. A repeated row is a copy like any other, and a row without an id takes that of its component.
     """
     sets = _distinct_sets(docs, similarity)
-    classes = sets.select("key", "n_shingles").join(shuffled(_linked_sets(docs, sets, similarity)), "key", "left")
+    linked = _linked_sets(sets, _all_links(docs, _candidates(sets), similarity))
+    classes = sets.select("key", "n_shingles").join(shuffled(linked), "key", "left")
     rows = salted_join(docs.select("doc_id", fingerprint("text").alias("key")), classes, _copies(sets))
     return rows.select(
         "doc_id",
@@ -104,7 +110,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that tie, their content decides which one stays. Rows without words have no links, and all stay.
     """
-    linked = saved(_linked_sets(docs, _distinct_sets(docs, similarity), similarity))
+    sets = _distinct_sets(docs, similarity)
+    linked = saved(_linked_sets(sets, _spanning_links(docs, _candidates(sets), similarity)).drop("n_links"))
     rows = set_aside(docs, [], doc_id=F.col("doc_id"), key=fingerprint("text"))
     alone = _join_by_text(rows, linked.select("key", "copies"), "left").where(F.col("copies").isNull())
     firsts = (
@@ -166,16 +173,8 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
     return tokens & (COUNTERS - 1)
 
 
-def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
     """The sets whose rows have links: their ``n_links``, ``component_id``, and whether they hold its first row."""
-    members = _grouped(sets)
-    pairs = saved(_groups_to_compare(members, similarity))
-    groups = saved(_group_contents(docs, members, pairs, similarity))
-    for side in ("queries", "target"):
-        pairs = pairs.join(shuffled(groups.toDF(f"{side}_id", side)), f"{side}_id")
-    opened = pairs.select((F.col("queries_id") == F.col("target_id")).alias("is_own"), "queries", "target")
-    found = saved(map_batches(opened, partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
-
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked = (
         sets.where("n_shingles > 0")
@@ -191,8 +190,50 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     )
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
-    """The sets that may have links, each with its ``group``, its ``shared`` tokens and its ``probes`` among them."""
+def _all_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link among the candidates, counted once at each of its ends."""
+    members = _grouped(candidates)
+    return _open_groups(docs, members, _groups_to_compare(*_cells(members), similarity), similarity)
+
+
+def _spanning_links(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that give the same components as ``_all_links``. Only links inside a connected family are left out."""
+    crowded = candidates.where(F.col("tallest")[0]["height"] > CROWDED_GROUPS * GROUP_SETS)
+    if crowded.isEmpty():
+        return _all_links(docs, candidates, similarity)
+    sliced = crowded.withColumns({"shared": _slices(ahead=0), "probes": _slices(ahead=1)})
+    strung = _all_links(docs, sliced, similarity)
+    components = saved(connected_components(strung.where("a != b")))
+    large = components.groupBy("component").count().where(F.col("count") > GROUP_SETS)
+    families = join_groups(components, large, ["component"], "count").select("node", "component")
+    settled = candidates.join(shuffled(families), "node", "left")
+    members = _grouped(saved(settled.withColumn("family", F.coalesce("component", "family")).drop("component")))
+
+    # A probe meets a column's families before their groups, so the pairs inside its own family are never formed.
+    probes, matrix = _cells(members)
+    holders = shuffled(matrix.select("token", "family").distinct())
+    is_open = (F.col("family") == NO_FAMILY) | (F.col("family") != F.col("own"))
+    outward = probes.withColumnRenamed("family", "own").join(holders, "token").where(is_open)
+    return strung.union(_open_groups(docs, members, _groups_to_compare(outward, matrix, similarity), similarity))
+
+
+def _slices(ahead: int) -> Column:
+    """Cut a set's tallest columns into rings of slices, and name the slice that lies ``ahead`` of its own in each."""
+
+    def name(column: Column) -> Column:
+        count = F.ceil(column["height"] / GROUP_SETS)
+        return F.xxhash64(column["token"], (_part_of(count) + ahead) % count)
+
+    return F.transform("tallest", name)
+
+
+def _part_of(count: Column) -> Column:
+    """A set's part among ``count`` even ones. Sets of one part fall into adjacent parts for any other count."""
+    return F.floor(F.shiftrightunsigned(F.xxhash64("key"), 32) / 2.0**32 * count)
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that may have links, with their ``tallest`` columns, ``shared`` tokens and ``probes`` among those."""
     entries = sets.select("node", "n_early", F.posexplode("leading").alias("place", "token"))
     entries = entries.select("token", "node", (F.col("place") < F.col("n_early")).alias("is_early"))
     heights = saved(entries.groupBy("token").count().where("count > 1"))
@@ -201,35 +242,49 @@ def _grouped(sets: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("height", "token", "is_early")), asc=False).alias("columns"))
     )
-    tallest, early = F.col("columns")[0], F.filter("columns", lambda column: column["is_early"])
-    # No more sets than its height can choose a column. Sizes are rounded up, so that similar sets agree on the parts.
-    room = F.least(F.lit(GROUP_SETS), GROUP_TOKENS / F.pow(2, F.ceil(F.log2("n_shingles"))))
-    parts = F.ceil(tallest["height"] / room)
+    early = F.filter("columns", lambda column: column["is_early"])
     return saved(
         columns.join(shuffled(sets.drop("leading")), "node")
         .where(F.size("columns") >= F.col("min_shared"))
         .select(
             *["node", "key", "copies", "n_shingles"],
-            F.xxhash64(tallest["token"], parts, F.pmod(F.xxhash64("key"), parts)).alias("group"),
+            F.lit(NO_FAMILY).cast("bigint").alias("family"),
+            F.slice("columns", 1, FAMILY_COLUMNS).alias("tallest"),
             F.col("columns.token").alias("shared"),
             F.slice(early["token"], F.col("skippable").cast("int") + 1, F.size("columns")).alias("probes"),
         )
     )
 
 
-def _groups_to_compare(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of groups of which one holds a token that a query from the other probes, in a set of fitting size."""
+def _grouped(candidates: DataFrame) -> DataFrame:
+    """Add the ``group``: sets of like size that agree in their family and tallest column, cut into bounded parts."""
+    room = F.least(F.lit(GROUP_SETS), GROUP_TOKENS / F.pow(2, F.ceil(F.log2("n_shingles"))))
+    sets = candidates.withColumns({"room": room, "cohort": F.xxhash64("family", F.col("tallest")[0]["token"], room)})
+    crowds = saved(sets.groupBy("cohort", "room").count().where("count > greatest(room, 1)").drop("room"))
+    if is_small(crowds):
+        sized = sets.join(F.broadcast(crowds), "cohort", "left")
+    else:
+        sized = salted_join(sets, crowds, crowds, "left")
+    return sized.withColumn("group", F.xxhash64("cohort", _part_of(F.ceil(F.col("count") / F.col("room")))))
+
+
+def _cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tokens that each group probes, and the matrix of those that it holds, with the sizes of the sets that do."""
+    by_group = members.select("group", "family", "n_shingles", "probes", "shared").repartition("group")
 
     def cells(tokens: str) -> DataFrame:
-        each = by_group.select("group", "n_shingles", F.explode(tokens).alias("token"))
+        each = by_group.select("group", "family", "n_shingles", F.explode(tokens).alias("token"))
         sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-        return each.groupBy("token", "group").agg(*sizes, F.count("*").alias("holders"))
+        return each.groupBy("token", "family", "group").agg(*sizes, F.count("*").alias("holders"))
+
+    return cells("probes"), cells("shared")
+
 
-    by_group = members.repartition("group")
-    return (
-        cells("probes")
-        .alias("probe")
-        .join(shuffled(cells("shared").alias("matrix")), "token")
+def _groups_to_compare(probes: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of groups of which one holds a token that a query from the other probes, in a set of fitting size."""
+    return saved(
+        probes.alias("probe")
+        .join(shuffled(matrix.alias("matrix")), ["token", "family"])
         .where("probe.group != matrix.group OR matrix.holders > 1")
         .where(f"matrix.largest >= probe.smallest AND {similarity.percent} * matrix.smallest <= 100 * probe.largest")
         .select(
@@ -240,6 +295,15 @@ def _groups_to_compare(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _open_groups(docs: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """What ``_search`` finds between these pairs of groups."""
+    groups = saved(_group_contents(docs, members, pairs, similarity))
+    for side in ("queries", "target"):
+        pairs = pairs.join(shuffled(groups.toDF(f"{side}_id", side)), f"{side}_id")
+    opened = pairs.select((F.col("queries_id") == F.col("target_id")).alias("is_own"), "queries", "target")
+    return saved(map_batches(opened, partial(_search, similarity.percent), "a bigint, b bigint, links bigint"))
+
+
 def _group_contents(docs: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group that is to be compared, with its ``union``, and its members' tokens as ``places`` in that union."""
     wanted = pairs.select(F.explode(F.array("queries_id", "target_id")).alias("group")).distinct()

@@ -84,3 +84,29 @@ def test_one_row_of_each_class_stays(spark):
     docs = with_clashes(small_frame(spark, four_fifths + three_quarters + repeated + wordless, SCHEMA), "copies", "row")
     expected = [four_fifths[1], *three_quarters, repeated[0], repeated[2], *wordless]
     assert_same_rows(drop_near_duplicates(docs), [(*row, "own a.b", "own copies", "own row") for row in expected])
+
+
+def test_stringing_families_together_loses_no_component(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_SETS", 8)
+    rows = list(enumerate(text for _, text in awkward_corpus()))
+    firsts = {(component_id,) for _, _, component_id, _ in all_pairs(rows, Similarity())}
+    assert_same_rows(drop_near_duplicates(small_frame(spark, rows, SCHEMA)).select("doc_id"), sorted(firsts))
+
+
+def test_a_large_family_is_dropped_without_comparing_all_its_groups(spark, monkeypatch):
+    groups, group_sets, compared, open_groups = 200, 16, [], jaccard._open_groups
+
+    def counting(docs, members, pairs, similarity):
+        compared.append(pairs.count())
+        return open_groups(docs, members, pairs, similarity)
+
+    monkeypatch.setattr(jaccard, "GROUP_SETS", group_sets)
+    monkeypatch.setattr(jaccard, "_open_groups", counting)
+    rng = random.Random(3)
+    words = prose(rng, 120).split()
+    places = [rng.randrange(len(words)) for _ in range(groups * group_sets)]
+    family = [" ".join([*words[:at], f"edit{number}", *words[at + 1 :]]) for number, at in enumerate(places)]
+    cousin = " ".join(words[:100] + prose(rng, 20).split())
+    docs = small_frame(spark, list(enumerate([*family, cousin])), SCHEMA)
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id"), [(0,), (len(family),)])
+    assert sum(compared) < 10 * groups
