@@ -15,7 +15,8 @@ EXCERPT_BYTES = 4 * EXCERPT_CHARACTERS
 
 def looks_like_error(body: Column) -> Column:
     """Whether a body opens like a refusal. The services send some of those with a status of success."""
-    return F.lower(F.substring(body, 1, ERROR_SEARCH_CHARACTERS)).contains(ERROR_WORD)
+    # The first use of lower() costs each JVM seconds, and no letter beyond A to Z lower-cases to one of this word's.
+    return F.substring(body, 1, ERROR_SEARCH_CHARACTERS).rlike(f"(?i){ERROR_WORD}")
 
 
 def excerpt(body: Column) -> Column:
