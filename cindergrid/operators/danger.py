@@ -6,6 +6,7 @@ and its mean humidity stand in for those here, so ratings compare days and place
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ SEASON_TERMS = [-1.6, -1.6, -1.6, 0.9, 3.8, 5.8, 6.4, 5.0, 2.4, 0.4, -1.6, -1.6]
 TROPICS_DEGREES = 15
 # The customary danger classes, each with the index at which it starts.
 DANGER_CLASSES = {"low": 0.0, "moderate": 11.2, "high": 21.3, "very_high": 38.0, "extreme": 50.0}
+# A worker holds about this many days at once, however many cells there are and however long their records.
+DAYS_PER_CHUNK = 250_000
 
 _READINGS = [*READING_RANGES, "daylight", "season"]
 _PASSED_ON = ["date", "wind_max", "filled_readings", "restarted"]
@@ -40,14 +43,15 @@ def rate_danger(weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
     the rest take the cell's last plausible value within ``max_gap_days``, or else that of the standard day. After
     a longer gap in a cell's weather, the codes begin at their starting values again, and the day is ``restarted``.
 
-    A code follows from that of the day before, which no window can express. Each cell's days, at most
-    the length of the record, therefore go to NumPy, which steps all the cells of a batch forward together.
+    A code follows from that of the day before, which no window can express. The days therefore go to NumPy in
+    order of cell and date, a chunk at a time, and it steps all the cells of a chunk forward together.
     """
-    series = (
+    # The windows that fill the readings have brought each cell's days into one partition.
+    days = (
         _with_filled_readings(weather, max_gap_days)
+        .sortWithinPartitions(*CELL, "day_number")
         .withColumns({"daylight": _in_season(DAYLIGHT_HOURS), "season": _in_season(SEASON_TERMS)})
-        .groupBy(CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("date", *_READINGS, "filled_readings", "restarted"))).alias("days"))
+        .drop("day_number")
     )
     schema = (
         "region string, cell_y bigint, cell_x bigint, date date, wind_max double, filled_readings string, "
@@ -56,7 +60,7 @@ def rate_danger(weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
     index = F.col("danger_index")
     classes = [F.when(index >= start, name) for name, start in reversed(DANGER_CLASSES.items())]
     return (
-        series.mapInArrow(_with_moisture_codes, schema)
+        days.mapInArrow(partial(_with_moisture_codes, DAYS_PER_CHUNK), schema)
         .withColumns({"spread_index": _spread_index(), "buildup_index": _buildup_index()})
         .withColumn("danger_index", _danger_index())
         .select(
@@ -90,6 +94,7 @@ def _with_filled_readings(weather: DataFrame, max_gap_days: int) -> DataFrame:
     gap = F.col("day_number") - F.lag("day_number").over(by_day)
     return weather.withColumns({**plausible, "day_number": F.unix_date("date")}).select(
         *CELL_DAY,
+        "day_number",
         *[F.coalesce(known.get(name, name), F.lit(usual)).alias(name) for name, usual in STANDARD_DAY.items()],
         F.nullif(missing, F.lit("")).alias("filled_readings"),
         F.coalesce(gap > max_gap_days, F.lit(True)).alias("restarted"),
@@ -123,26 +128,38 @@ def _danger_index() -> Column:
     return F.when(intensity > 1, F.exp(2.72 * (0.434 * F.ln(intensity)) ** 0.647)).otherwise(intensity)
 
 
-def _with_moisture_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_chunks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
     for batch in batches:
-        days, cell = batch["days"].flatten(), batch["days"].value_parent_indices().to_numpy()
-        readings = np.array([days.field(name).to_numpy() for name in _READINGS])
-
-        row = np.arange(len(days))
-        age = row - np.maximum.accumulate(row * np.asarray(days.field("restarted")))
-        codes = np.empty((len(START_CODES), len(days)))
-        for step, rows in enumerate(np.split(np.argsort(age), np.cumsum(np.bincount(age))[:-1])):
-            fine_fuel, duff, drought = codes[:, rows - 1] if step else START_CODES.values()
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _with_moisture_codes(chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A day that isn't ``restarted`` continues from the row before it, which may be the last of the chunk before."""
+    start = carried = np.array([[code] for code in START_CODES.values()])
+    for days in _in_chunks(chunk, batches):
+        readings = np.array([days[name].to_numpy() for name in _READINGS])
+
+        row, restarted = np.arange(len(days)), days["restarted"].to_numpy()
+        age = row - np.maximum.accumulate(row * restarted)
+        codes = np.hstack([carried, np.zeros((len(START_CODES), len(days)))])
+        for rows in np.split(np.argsort(age), np.cumsum(np.bincount(age))[:-1]):
+            fine_fuel, duff, drought = np.where(restarted[rows], start, codes[:, rows])
             heat, humidity, wind, rain, daylight, season = readings[:, rows]
-            codes[:, rows] = (
+            codes[:, rows + 1] = (
                 _next_fine_fuel_code(fine_fuel, heat, humidity, wind, rain),
                 _next_duff_code(duff, heat, humidity, rain, daylight),
                 _next_drought_code(drought, heat, rain, season),
             )
-        yield pa.record_batch(
-            [*[batch[name].take(cell) for name in CELL], *map(days.field, _PASSED_ON), *codes],
-            names=[*CELL, *_PASSED_ON, *START_CODES],
-        )
+        carried = codes[:, [-1]]
+        passed_on = days.select([*CELL, *_PASSED_ON])
+        yield from pa.table([*passed_on.columns, *codes[:, 1:]], [*passed_on.column_names, *START_CODES]).to_batches()
 
 
 def _fine_fuel_moisture(code):

@@ -3,11 +3,13 @@
 import math
 from random import Random
 
+import pytest
+
 from cindergrid.operators import danger
 from cindergrid.queries.weather import fire_danger_ratings, fire_rate_by_danger_class
 from tests import brute_force
-from tests.builders import archive, day, write_tables
-from tests.compare import assert_same_rows
+from tests.builders import archive, day, detection, write_tables
+from tests.compare import assert_same_rows, rows_of
 
 APRIL_13 = 99
 # The first days of the worked example in Van Wagner and Pickett (1985): the weather, and the six results per day.
@@ -86,6 +88,27 @@ def test_rain_counts_although_another_reading_is_missing_and_fills_and_restarts_
     assert [row.date for row in holed if row.restarted] == [day(0), day(46)]
 
 
+@pytest.mark.parametrize("query", [fire_danger_ratings])
+def test_workers_hold_few_days_at_once_and_carry_the_codes_on(spark, tmp_path, with_settings, monkeypatch, query):
+    days = [*range(70), *range(90, 120)]
+    archives = [
+        archive(45.0, float(lon), days, temp_max=[20.0 + lon] * 100, precipitation=[9.0 * (on == lon) for on in days])
+        for lon in range(20)
+    ]
+    data_dir = write_tables(tmp_path, weather_archives=archives, detections=[detection(45.0, 3.0, on) for on in days])
+    expected, with_codes = rows_of(query(spark, data_dir)), danger._with_moisture_codes
+
+    def with_codes_of_few_days(*arguments):
+        for rated in with_codes(*arguments):
+            assert rated["drought_code"].get_total_buffer_size() <= 35 * 8
+            yield rated
+
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr(danger, "DAYS_PER_CHUNK", 35)
+    monkeypatch.setattr(danger, "_with_moisture_codes", with_codes_of_few_days)
+    assert_same_rows(query(spark, data_dir), expected)
+
+
 def test_fire_rates_count_each_rated_day_once(spark, awkward_dir, awkward):
     burning = brute_force.grouped(brute_force.usable(awkward["detections"]), lambda hit: hit.cell_day)
     ratings, expected = fire_danger_ratings(spark, awkward_dir).collect(), []
