@@ -1,6 +1,8 @@
 """Grouping each day's detections into single fires by distance, exactly, without comparing all pairs.
 
-Space is cut into cubes so small that the points of a cube are all linked; a cube is then one node of the
+Most clusters lie inside a large tile, and one task finishes them. That leaves those at a tile's rim or in a crowd.
+
+For these, space is cut into cubes so small that the points of a cube are all linked; a cube is then one node of the
 graph, however many points it holds. Two nearby cubes are linked if any two of their points are. One point
 of each and their bounding boxes settle that for most pairs. The others are split into smaller parts, again
 and again, until they are settled too.
@@ -17,6 +19,7 @@ from cindergrid.operators.components import connected_components, with_component
 from cindergrid.operators.detections import fire_measures, summed_measures
 from cindergrid.operators.neighbours import join_neighbours
 from cindergrid.operators.skew import join_groups
+from cindergrid.operators.tile_clusters import clusters_within_tiles
 from cindergrid.workspace import checkpoint
 
 _AXES = ["x", "y", "z"]
@@ -35,13 +38,16 @@ def cluster_detections(located: DataFrame, link_distance_m: float = 1500.0) -> D
     if link_distance_m <= 0:
         raise ValueError("the link distance must be positive")
     reach = chord_m(link_distance_m)
+    finished, left = clusters_within_tiles(located.where(on_globe(F.col("latitude"), F.col("longitude"))), reach)
+    return finished.unionByName(_clusters_of_cubes(left, reach))
+
+
+def _clusters_of_cubes(located: DataFrame, reach: float) -> DataFrame:
+    """The clusters of any points, however dense or far-reaching."""
     side = reach / math.sqrt(3) * (1 - 1e-6)
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    points = (
-        located.where(on_globe(latitude, longitude))
-        .withColumns(cartesian_m(latitude, longitude))
-        .withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
-    )
+    placed = located.withColumns(cartesian_m(latitude, longitude))
+    points = placed.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
     cubes = checkpoint(
         points.groupBy(_CUBE).agg(
             F.min("detection_id").alias("node"),

@@ -10,7 +10,7 @@ import pytest
 
 from cindergrid.frames import small_frame
 from cindergrid.functions.sphere import METRES_PER_DEGREE
-from cindergrid.operators.clusters import cluster_detections
+from cindergrid.operators.clusters import _clusters_of_cubes, cluster_detections
 from cindergrid.operators.components import connected_components
 from cindergrid.operators.detections import burning_cell_days, usable_detections
 from cindergrid.operators.ignitions import TILE, in_tiles, trace_ignitions
@@ -168,6 +168,29 @@ def test_clusters_reach_across_the_date_line_and_the_pole(spark, metres):
     assert_same_rows(clusters, expected_clusters(rows, metres))
 
 
+@pytest.mark.parametrize(("max_tile_points", "points_left"), [(4096, 40), (250, 340), (0, 540)])
+def test_only_clusters_at_a_rim_or_in_a_crowd_are_shuffled_again(
+    spark, with_settings, monkeypatch, max_tile_points, points_left
+):
+    """A chain crosses the equator, which is a border of tiles. Two days' scattered fires lie far from any."""
+    random, counts = Random(6), []
+    rows = [detection(step * 1400 / METRES_PER_DEGREE, 10.0) for step in range(-20, 20)]
+    rows += [
+        detection(random.uniform(0.6, 0.8), random.uniform(9.6, 9.8), on, random.choice([None, 1.5, 4.0]))
+        for on in [1] * 200 + [2] * 300
+    ]
+
+    def counting(points, reach):
+        counts.append(points.count())
+        return _clusters_of_cubes(points, reach)
+
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 64})
+    monkeypatch.setattr("cindergrid.operators.tile_clusters.MAX_TILE_POINTS", max_tile_points)
+    monkeypatch.setattr("cindergrid.operators.clusters._clusters_of_cubes", counting)
+    assert_same_rows(cluster_detections(usable_detections(frame(spark, "detections", rows))), expected_clusters(rows))
+    assert counts == [points_left]
+
+
 def test_components_span_many_chunks(spark, with_settings):
     with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 200})
     random = Random(5)
