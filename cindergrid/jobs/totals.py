@@ -60,7 +60,7 @@ def add_new_files(folder: LandingFolder, table: VersionedTable) -> NewFiles:
     new = folder.feed(DETECTION_FEED)
     if batch > 0:
         applied = table.spark.read.schema("object_key string, batch int").parquet(ledger)
-        unapplied = new.listing.join(applied.where(F.col("batch") < batch), "object_key", "left_anti")
+        unapplied = new.listing.join(shuffled(applied.where(F.col("batch") < batch)), "object_key", "left_anti")
         new = folder.chosen(checkpoint(unapplied))
     fires, bad_headers = total_detection_files(new)
     readable = new.listing.join(shuffled(bad_headers), "object_key", "left_anti").select("object_key")

@@ -80,6 +80,26 @@ def test_ordinary_files_are_read_by_spark_and_only_the_chosen_ones_are_opened(sp
     assert rows_of(chosen.select("object_key", "body")) == [("firms/a/3.csv", GOOD)]
 
 
+def test_very_many_files_give_the_same_rows_without_an_index_of_them(spark, tmp_path, monkeypatch):
+    files = {f"firms/a/{name}.csv": GOOD for name in ["1", "2", "_hidden", "z+ %41"]}
+    files |= {"firms/a/empty.csv": "", "firms/_b/[large] 1.csv": csv_body(*["10,10,2020-01-05,1"] * 20)}
+    folder = restored(spark, tmp_path, files)
+    # Broken UTF-8, made up for the test.
+    (tmp_path / "firms/a/broken.csv").write_bytes(b"\xef\xbb\xbfa\xff\xed\xa0\x80b\xf0\x9f\r\n\xc3")
+    monkeypatch.setattr("cindergrid.sources.landing.LARGE_FILE_BYTES", 200)
+    feed = folder.feed(DETECTION_FEED)
+    chosen = folder.chosen(feed.listing.where("object_key = 'firms/a/2.csv'"))
+    reads = [feed.bodies, lambda: feed.bodies(but_large=True), chosen.bodies, lambda: read_detection_lines(feed)]
+    expected = [rows_of(read()) for read in reads]
+    assert list(map(len, expected)) == [7, 6, 1, 26]
+
+    monkeypatch.setattr("cindergrid.sources.landing.MAX_INDEXED_FILES", 3)
+    for read, rows, indexed in zip(reads, expected, [0, 0, 0, 1], strict=True):
+        found = read()
+        assert len(found.inputFiles()) == indexed
+        assert_same_rows(found, rows)
+
+
 def test_a_weather_file_is_judged_by_its_form_and_not_by_its_types(spark):
     whole = json.dumps(document())
     well_formed = [{**document(), **field} for field in ({"utc_offset_seconds": 3600.0}, {"elevation": "high"})]
