@@ -88,7 +88,7 @@ def test_rain_counts_although_another_reading_is_missing_and_fills_and_restarts_
     assert [row.date for row in holed if row.restarted] == [day(0), day(46)]
 
 
-@pytest.mark.parametrize("query", [fire_danger_ratings])
+@pytest.mark.parametrize("query", [fire_danger_ratings, fire_rate_by_danger_class])
 def test_workers_hold_few_days_at_once_and_carry_the_codes_on(spark, tmp_path, with_settings, monkeypatch, query):
     days = [*range(70), *range(90, 120)]
     archives = [
