@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cindergrid import frames
 from cindergrid.jobs.curation import compact
 from cindergrid.jobs.loading import join_feeds
-from cindergrid.operators import skew
+from cindergrid.operators import skew, weather
 from cindergrid.operators.ranking import Running, exact_quantiles, with_running, with_running_count
 from cindergrid.queries import all_queries
 from cindergrid.sources.tables import InputTables
@@ -116,6 +116,25 @@ def test_a_much_repeated_weather_key_is_split_in_the_main_join(spark, with_setti
     assert max(per_task.values()) <= 20_000 / min(spark.sparkContext.defaultParallelism, 3)
 
 
+@pytest.mark.parametrize(
+    ("name", "copies"), [("export_weather_json", 0), ("export_weather_json", 60), ("resolve_weather_conflicts", 60)]
+)
+def test_more_weather_is_unnested_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch, name, copies):
+    places = [*range(60 * spark.sparkContext.defaultParallelism), *range(20), *[0] * copies]
+    archives = [archive(lat / 4, days=range(10), temp_max=[float(item)] * 10) for item, lat in enumerate(places)]
+    data_dir = write_tables(tmp_path, weather_archives=archives)
+    expected, weather_rows, per_task = rows_of(QUERIES[name](spark, data_dir)), weather.weather_rows, Counter()
+
+    def counted_rows(archives):
+        per_task.update(rows_of(weather_rows(archives).select(F.spark_partition_id())))
+        return weather_rows(archives)
+
+    monkeypatch.setattr(weather, "DAYS_PER_TASK", 100)
+    monkeypatch.setattr(weather, "weather_rows", counted_rows)
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert per_task.total() == 10 * len(archives) and max(per_task.values()) <= 300
+
+
 def test_running_aggregates_are_exact_when_a_group_spans_many_tasks(spark, with_settings):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(3000).selectExpr("least(id % 10, 2) AS key", "id", "IF(id % 700 < 9, sin(id), NULL) AS value")
