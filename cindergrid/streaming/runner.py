@@ -6,7 +6,9 @@ the partitions that it touches. The table also records the last batch, which mak
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -36,7 +38,12 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     a shared session is sized for whole tables.
     """
     own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    wanted, initial = spark.conf.getAll, own.conf.getAll
+    for name in initial.keys() - wanted.keys():
+        own.conf.unset(name)
+    for name, value in wanted.items() - initial.items():
+        # Spark refuses the settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     own.conf.set(PARTITIONS_SETTING, SMALL_STATE_PARTITIONS)
     return own
