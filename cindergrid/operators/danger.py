@@ -7,8 +7,8 @@ and its mean humidity stand in for those here, so ratings compare days and place
 
 from collections.abc import Iterator
 from functools import partial
+from math import exp, log, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ SEASON_TERMS = [-1.6, -1.6, -1.6, 0.9, 3.8, 5.8, 6.4, 5.0, 2.4, 0.4, -1.6, -1.6]
 TROPICS_DEGREES = 15
 # The customary danger classes, each with the index at which it starts.
 DANGER_CLASSES = {"low": 0.0, "moderate": 11.2, "high": 21.3, "very_high": 38.0, "extreme": 50.0}
-# A worker holds about this many days at once, however many cells there are and however long their records.
+# A worker rates one Arrow batch at a time, and in pieces if the session's batches hold more days than this.
 DAYS_PER_CHUNK = 250_000
 
 _READINGS = [*READING_RANGES, "daylight", "season"]
@@ -43,8 +43,8 @@ def rate_danger(weather: DataFrame, max_gap_days: int = 7) -> DataFrame:
     the rest take the cell's last plausible value within ``max_gap_days``, or else that of the standard day. After
     a longer gap in a cell's weather, the codes begin at their starting values again, and the day is ``restarted``.
 
-    A code follows from that of the day before, which no window can express. The days therefore go to NumPy in
-    order of cell and date, a chunk at a time, and it steps all the cells of a chunk forward together.
+    A code follows from that of the day before, which no window can express. The days therefore stream through
+    Python in order of cell and date, and only the last day's three codes are kept from one batch to the next.
     """
     # The windows that fill the readings have brought each cell's days into one partition.
     days = (
@@ -128,38 +128,27 @@ def _danger_index() -> Column:
     return F.when(intensity > 1, F.exp(2.72 * (0.434 * F.ln(intensity)) ** 0.647)).otherwise(intensity)
 
 
-def _in_chunks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= size:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
+def _in_chunks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, size) for batch in batches for first in range(0, batch.num_rows, size))
 
 
 def _with_moisture_codes(chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A day that isn't ``restarted`` continues from the row before it, which may be the last of the chunk before."""
-    start = carried = np.array([[code] for code in START_CODES.values()])
+    start = carried = tuple(START_CODES.values())
     for days in _in_chunks(chunk, batches):
-        readings = np.array([days[name].to_numpy() for name in _READINGS])
-
-        row, restarted = np.arange(len(days)), days["restarted"].to_numpy()
-        age = row - np.maximum.accumulate(row * restarted)
-        codes = np.hstack([carried, np.zeros((len(START_CODES), len(days)))])
-        for rows in np.split(np.argsort(age), np.cumsum(np.bincount(age))[:-1]):
-            fine_fuel, duff, drought = np.where(restarted[rows], start, codes[:, rows])
-            heat, humidity, wind, rain, daylight, season = readings[:, rows]
-            codes[:, rows + 1] = (
+        columns = [days[name].to_numpy(zero_copy_only=False).tolist() for name in ["restarted", *_READINGS]]
+        codes = []
+        for restarted, heat, humidity, wind, rain, daylight, season in zip(*columns, strict=True):
+            fine_fuel, duff, drought = start if restarted else carried
+            carried = (
                 _next_fine_fuel_code(fine_fuel, heat, humidity, wind, rain),
                 _next_duff_code(duff, heat, humidity, rain, daylight),
                 _next_drought_code(drought, heat, rain, season),
             )
-        carried = codes[:, [-1]]
+            codes.append(carried)
         passed_on = days.select([*CELL, *_PASSED_ON])
-        yield from pa.table([*passed_on.columns, *codes[:, 1:]], [*passed_on.column_names, *START_CODES]).to_batches()
+        rated = [pa.array(code, pa.float64()) for code in zip(*codes, strict=True)]
+        yield pa.record_batch([*passed_on.columns, *rated], [*passed_on.column_names, *START_CODES])
 
 
 def _fine_fuel_moisture(code):
@@ -168,30 +157,33 @@ def _fine_fuel_moisture(code):
 
 def _next_fine_fuel_code(code, heat, humidity, wind, rain):
     """Litter soaks up what rain passes the canopy, then dries or dampens towards a balance with the air."""
-    moisture, net_rain = _fine_fuel_moisture(code), np.maximum(rain - 0.5, 1e-30)
-    soaked = 42.5 * net_rain * np.exp(-100 / (251 - moisture)) * (1 - np.exp(-6.93 / net_rain))
-    moisture = np.minimum(moisture + soaked + 0.0015 * np.maximum(moisture - 150, 0) ** 2 * np.sqrt(net_rain), 250)
+    moisture, net_rain = _fine_fuel_moisture(code), rain - 0.5
+    if net_rain > 0:
+        soaked = 42.5 * net_rain * exp(-100 / (251 - moisture)) * (1 - exp(-6.93 / net_rain))
+        moisture = min(moisture + soaked + 0.0015 * max(moisture - 150, 0) ** 2 * sqrt(net_rain), 250)
 
-    chill, mist = 0.18 * (21.1 - heat) * (1 - np.exp(-0.115 * humidity)), np.exp((humidity - 100) / 10)
+    chill, mist = 0.18 * (21.1 - heat) * (1 - exp(-0.115 * humidity)), exp((humidity - 100) / 10)
     when_wetting, when_drying = 0.618 * humidity**0.753 + 10 * mist, 0.942 * humidity**0.679 + 11 * mist
-    balance = np.clip(moisture, when_wetting + chill, when_drying + chill)
-    resistance = np.where(moisture > balance, humidity, 100 - humidity) / 100
-    rate = 0.424 * (1 - resistance**1.7) + 0.0694 * np.sqrt(wind) * (1 - resistance**8)
-    moisture = balance + (moisture - balance) * 10 ** (-rate * 0.581 * np.exp(0.0365 * heat))
-    return np.clip(59.5 * (250 - moisture) / (147.2 + moisture), 0, 101)
+    balance = min(max(moisture, when_wetting + chill), when_drying + chill)
+    resistance = (humidity if moisture > balance else 100 - humidity) / 100
+    rate = 0.424 * (1 - resistance**1.7) + 0.0694 * sqrt(wind) * (1 - resistance**8)
+    moisture = balance + (moisture - balance) * 10 ** (-rate * 0.581 * exp(0.0365 * heat))
+    return min(max(59.5 * (250 - moisture) / (147.2 + moisture), 0), 101)
 
 
 def _next_duff_code(code, heat, humidity, rain, daylight):
     """Loose organic layers are wetted by more than 1.5 mm of rain, and dry with heat, dry air and daylight."""
-    net_rain, log_code = np.maximum(0.92 * rain - 1.27, 0), np.log(np.maximum(code, 1))
-    slope = np.select([code <= 33, code <= 65], [100 / (0.5 + 0.3 * code), 14 - 1.3 * log_code], 6.2 * log_code - 17.2)
-    moisture = np.exp(5.6348 - code / 43.43) + 1000 * net_rain / (48.77 + slope * net_rain)
-    wetted = np.where(rain > 1.5, np.maximum(244.72 - 43.43 * np.log(moisture), 0), code)
-    return wetted + 1.894e-4 * np.maximum(heat + 1.1, 0) * (100 - humidity) * daylight
+    if rain > 1.5:
+        net_rain, log_code = 0.92 * rain - 1.27, log(max(code, 1))
+        slope = 100 / (0.5 + 0.3 * code) if code <= 33 else 14 - 1.3 * log_code if code <= 65 else 6.2 * log_code - 17.2
+        moisture = exp(5.6348 - code / 43.43) + 1000 * net_rain / (48.77 + slope * net_rain)
+        code = max(244.72 - 43.43 * log(moisture), 0)
+    return code + 1.894e-4 * max(heat + 1.1, 0) * (100 - humidity) * daylight
 
 
 def _next_drought_code(code, heat, rain, season):
     """Deep organic layers are wetted by more than 2.8 mm of rain, and dry with heat and the season."""
-    moisture = 800 * np.exp(-code / 400) + 3.937 * np.maximum(0.83 * rain - 1.27, 0)
-    wetted = np.where(rain > 2.8, np.maximum(400 * np.log(800 / moisture), 0), code)
-    return wetted + 0.5 * np.maximum(0.36 * np.maximum(heat + 2.8, 0) + season, 0)
+    if rain > 2.8:
+        moisture = 800 * exp(-code / 400) + 3.937 * (0.83 * rain - 1.27)
+        code = max(400 * log(800 / moisture), 0)
+    return code + 0.5 * max(0.36 * max(heat + 2.8, 0) + season, 0)

@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from cindergrid.operators import danger
@@ -109,6 +110,24 @@ def test_workers_hold_few_days_at_once_and_carry_the_codes_on(spark, tmp_path, w
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_each_batch_is_rated_before_the_next_is_read_and_a_large_one_in_pieces():
+    cell = {"region": "north", "cell_y": 180, "cell_x": 4}
+    usual = {**cell, **danger.STANDARD_DAY, "daylight": 9.0, "season": 0.9, "filled_readings": None}
+    days = pa.RecordBatch.from_pylist([{**usual, "date": day(on), "restarted": on % 25 == 0} for on in range(60)])
+    pieces, read = list(danger._with_moisture_codes(10, iter([days]))), []
+
+    def batches():
+        for first in range(0, 60, 10):
+            read.append(first)
+            yield days.slice(first, 10)
+
+    rated = [(len(read), batch) for batch in danger._with_moisture_codes(danger.DAYS_PER_CHUNK, batches())]
+    assert [count for count, _ in rated] == [1, 2, 3, 4, 5, 6]
+    assert [batch for _, batch in rated] == pieces
+    drought = pa.Table.from_batches(pieces)["drought_code"].to_pylist()
+    assert drought == pytest.approx([15 + 4.752 * (on % 25 + 1) for on in range(60)])
+
+
 def test_fire_rates_count_each_rated_day_once(spark, awkward_dir, awkward):
     burning = brute_force.grouped(brute_force.usable(awkward["detections"]), lambda hit: hit.cell_day)
     ratings, expected = fire_danger_ratings(spark, awkward_dir).collect(), []
