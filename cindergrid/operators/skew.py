@@ -1,4 +1,4 @@
-"""Joins that stay even when one group may hold any share of the rows."""
+"""Joins and shuffles that stay even when one group may hold any share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,29 @@ from pyspark.sql import functions as F
 
 from cindergrid.frames import is_small, shuffled
 from cindergrid.functions.grid import each_between
+from cindergrid.session import PARTITIONS_SETTING
 from cindergrid.workspace import checkpoint
 
 ROWS_PER_SALT = 100_000
 # Any group after the largest 10,000 holds less than a ten-thousandth of the rows, and is joined unsalted.
 MAX_SALTED_GROUPS = 10_000
+# A bucket is crowded at twice the mean, so any other key holds at most a quarter of a partition's share of the rows.
+BUCKETS_PER_PARTITION = 8
+# So few rows are no burden to a task, whatever their share.
+HARMLESS_ROWS = 10_000
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[Column | str], harmless: int = HARMLESS_ROWS) -> Column:
+    """A condition on the ``keys``, never null, that holds for those whose ``rows`` would swamp a task in a shuffle.
+
+    It takes a pass over the rows, which are counted in hashed buckets, so that the counts don't grow with the number
+    of keys. The condition also holds for the keys that share a hot one's bucket.
+    """
+    buckets = BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(harmless, 2 * sum(sizes.values()) / buckets)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -11,21 +11,27 @@ A job that stops before its record is written has changed nothing. A table has o
 
 import posixpath
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cindergrid.frames import distinct_names, small_frame
+from cindergrid.frames import distinct_names, few_rows, small_frame
 from cindergrid.sources.storage import Folder, partitioned_writer
 from cindergrid.workspace import checkpoint
 
 # Partition labels, each with its folders relative to the table.
 Folders = dict[str, list[str]]
 
+# The columns that ``VersionedTable.laid_out`` adds: a row's partition, and the task that writes it.
+PLACEMENT = ["_label", "_task"]
+# Sorting this many cell-days takes a task about 40 MB.
+ROWS_PER_TASK = 150_000
+
 _LABEL_COLUMN = "part"
 _EMPTY_LABEL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -108,6 +114,25 @@ class VersionedTable:
         self.replace(combine(self.read(labels).unionByName(changes)), labels, batch)
         return labels
 
+    def laid_out(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle rows to the tasks that will write them, with equal ``keys`` together, and add their ``PLACEMENT``.
+
+        Neither a window by the placement and keys nor the write then needs a shuffle. Tasks are sized by a count of
+        the rows, and filled with one partition after another: a small one gets a file or two, a hot one many tasks.
+        """
+        label, task = PLACEMENT
+        labelled = frame.withColumn(label, self._label)
+        sizes = dict(sorted(few_rows(labelled.groupBy(label).count())))
+        *starts, total = accumulate(sizes.values(), initial=0)
+        records = list(zip(sizes, starts, sizes.values(), strict=True))
+        spans = small_frame(self.spark, records, f"{label} string, _start bigint, _size bigint")
+        position = F.col("_start") + F.pmod(F.xxhash64(*keys), "_size")
+        return (
+            labelled.join(F.broadcast(spans), label)
+            .select(*labelled.columns, (position / ROWS_PER_TASK).cast("int").alias(task))
+            .repartitionById(total // ROWS_PER_TASK + 1, task)
+        )
+
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite as one folder each partition that appends have spread over more than ``max_folders``."""
         crowded = [label for label, folders in self.version().folders.items() if len(folders) > max_folders]
@@ -115,13 +140,21 @@ class VersionedTable:
             self.replace(self.read(crowded), crowded)
 
     def stage(self, frame: DataFrame) -> Folders:
-        """Write rows to new folders, which readers don't see until they are published."""
+        """Write rows to new folders, which readers don't see until they are published.
+
+        Rows that are ``laid_out`` are written by the tasks that hold them. Others are first dealt out by partition.
+        """
         rows, write = self._conforming(frame), f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{write}"
         if not self._is_partitioned:
             rows.write.parquet(target)
             return {"": [write]}
-        partitioned_writer(rows.withColumn(_LABEL_COLUMN, self._label), _LABEL_COLUMN).parquet(target)
+        label, _ = PLACEMENT
+        if label in frame.columns:
+            placed = frame.select(*rows.columns, F.col(label).alias(_LABEL_COLUMN))
+            placed.write.partitionBy(_LABEL_COLUMN).parquet(target)
+        else:
+            partitioned_writer(rows.withColumn(_LABEL_COLUMN, self._label), _LABEL_COLUMN).parquet(target)
         return {_label_of(folder): [folder] for folder in self._folders_in(write)}
 
     def publish(self, staged: Folders, dropped: Collection[str] | None = None, batch: int | None = None) -> None:

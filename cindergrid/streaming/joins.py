@@ -1,14 +1,22 @@
 """Joining a stream of detections with weather that is stored, or that is itself arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL_DAY, GRID_CELL_DAY, JOINED_SCHEMA, TOTALS_SCHEMA, WEATHER_VALUES, declare
+from cindergrid.columns import (
+    CELL_DAY,
+    FIRE_MEASURES,
+    GRID_CELL_DAY,
+    JOINED_SCHEMA,
+    TOTALS_SCHEMA,
+    WEATHER_VALUES,
+    declare,
+)
 from cindergrid.functions.grid import in_degrees
 from cindergrid.operators.detections import summed_measures, usable_detections
-from cindergrid.operators.skew import salted_join
+from cindergrid.operators.skew import is_crowded, salted_join
 from cindergrid.operators.weather import ranked_weather, weather_rows, winning_weather
-from cindergrid.sources.versioned import Layout, VersionedTable
+from cindergrid.sources.versioned import PLACEMENT, Layout, VersionedTable
 from cindergrid.streaming.runner import for_each_batch
 from cindergrid.workspace import checkpoint
 
@@ -54,10 +62,19 @@ def join_two_feeds(detections: DataFrame, archives: DataFrame, path: str, layout
     joined = VersionedTable(spark, f"{path}/joined", JOINED_SCHEMA, partition)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(GRID_CELL_DAY).agg(*summed_measures(), F.max("weather").alias("weather"))
+        crowded = is_crowded(rows, GRID_CELL_DAY)
+        shrunk = rows.where(crowded).groupBy(GRID_CELL_DAY).agg(*summed_measures(), F.max("weather").alias("weather"))
+        placed = sides.laid_out(rows.where(~crowded).unionByName(shrunk), GRID_CELL_DAY)
+        # A window sorts a task's rows once. Grouping them by floating-point keys would sort them twice.
+        newest_first = Window.partitionBy(*PLACEMENT, *GRID_CELL_DAY).orderBy(F.desc("weather"))
+        cell_day = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: F.sum(name).over(cell_day) for name in FIRE_MEASURES}
+        return placed.withColumns({**totals, "rank": F.row_number().over(newest_first)}).where("rank = 1")
 
     def apply(batch: DataFrame, number: int) -> None:
-        changes = in_degrees(batch.groupBy(*CELL_DAY, "weather").agg(*summed_measures()))
+        # A cell-day has many detections but few weather rows, so only the detections repay a shuffle of their own.
+        fires = batch.where(F.isnull("weather")).groupBy(CELL_DAY).agg(*summed_measures())
+        changes = in_degrees(fires.unionByName(batch.where(F.isnotnull("weather")), allowMissingColumns=True))
         touched = sides.merge(changes, combine, number)
         matched = sides.read(touched).dropna(subset=["detection_count", "weather"])
         joined.replace(matched.select("*", "weather.*"), touched, number)

@@ -15,6 +15,7 @@ from cindergrid.jobs.loading import join_feeds
 from cindergrid.operators import skew, weather
 from cindergrid.operators.ranking import Running, exact_quantiles, with_running, with_running_count
 from cindergrid.queries import all_queries
+from cindergrid.sources import versioned
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import checkpoint, shared_folder
 from tests.builders import archive, detection, write_tables
@@ -104,6 +105,26 @@ def test_a_hot_group_is_salted_once_there_are_too_many_groups_to_broadcast(spark
     assert max(row["count"] for row in per_task.collect()) < 30_000 / 4
 
 
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_hot_key_is_crowded_and_most_others_are_not(spark, hot_key):
+    rows = spark.range(60_000).withColumn("key", F.expr(f"IF(id % 5 = 0, {hot_key}, id)"))
+    others = rows.where(~skew.is_crowded(rows, ["key"]))
+    assert others.where("id % 5 = 0").isEmpty() and others.count() > 45_000
+    assert rows.where(~skew.is_crowded(rows, ["id"])).count() == 60_000
+
+
+def test_laid_out_rows_split_a_hot_partition_and_give_a_small_one_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_TASK", 1000)
+    rows = spark.range(10_000).selectExpr("id", "IF(id < 900, nullif(id % 3, 0), -1) AS key")
+    table = versioned.VersionedTable(spark, str(tmp_path), "id bigint, key bigint", F.col("key"))
+    table.replace(table.laid_out(rows, ["id"]))
+    per_file = Counter(rows_of(table.read().select("key", F.input_file_name())))
+    files = Counter(key for key, _ in per_file)
+    assert max(per_file.values()) < 1200 and max(files[key] for key in (None, 1, 2)) <= 2
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read([""]), rows.where("key IS NULL"))
+
+
 def test_a_much_repeated_weather_key_is_split_in_the_main_join(spark, with_settings, tmp_path, plan_of):
     small_sizes = {"skewJoin.skewedPartitionThresholdInBytes": "4k", "advisoryPartitionSizeInBytes": "4k"}
     with_settings({f"spark.sql.adaptive.{name}": value for name, value in small_sizes.items()})

@@ -1,12 +1,14 @@
 """Streaming jobs that crash in the middle of a batch must end where an undisturbed run does."""
 
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cindergrid.jobs.landing import restore
+from cindergrid.operators.skew import HARMLESS_ROWS
 from cindergrid.sources.tables import TABLE_SCHEMAS
 from cindergrid.sources.versioned import VersionedTable
 from cindergrid.streaming.episodes import keep_episodes
@@ -113,6 +115,38 @@ def test_weather_that_comes_late_completes_a_row_and_only_newer_weather_revises_
     assert heat_after(archive(temp_max=[None], landed_at=moment(901))) == [(None,)]
 
 
+def test_two_feeds_are_merged_and_written_with_one_shuffle_and_one_sort(deliver, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explaining(writer: DataFrameWriter, path: str) -> None:
+        if "/sides/" in path:
+            writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    join_two_feeds(deliver("detections", detection()), deliver("weather_archives", archive()), str(tmp_path / "joined"))
+    steps = re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
+@pytest.mark.parametrize("repeats", [2, HARMLESS_ROWS])
+def test_two_feeds_keep_null_regions_and_repeated_rows_however_hot(deliver, tmp_path, repeats):
+    def joined_after(detections: list[dict], archives: list[dict]) -> DataFrame:
+        streams = deliver("detections", *detections), deliver("weather_archives", *archives)
+        joined = join_two_feeds(*streams, str(tmp_path / "joined"))
+        return joined.select("region", "date", "detection_count", "total_frp", "temp_max")
+
+    assert joined_after([detection(lat=None), detection(acq_date=None)], [archive(lat=None)]).isEmpty()
+    fires = [detection(frp=2), detection(frp=None, region=None), detection(on=40), detection(on=80)]
+    assert joined_after(fires * 2, []).isEmpty()
+    hot = archive(days=[0] * repeats, temp_max=[9.0] * (repeats - 1) + [5.0])
+    undated = archive(days=[0, 40, 41, None], temp_max=[7.0], landed_at=None)
+    assert_same_rows(
+        joined_after(fires[:1], [hot, hot, undated, archive(region=None)]),
+        [("north", day(0), 3, 6.0, 5.0), (None, day(0), 2, None, 1.0), ("north", day(40), 2, 2.0, None)],
+    )
+
+
 def test_each_landed_file_is_ingested_once_even_if_empty_or_hidden(spark, tmp_path):
     body = csv_body("10,10,2020-01-05,2")
     for files in ({"1": body, "2": ""}, {"1": body, "_3": body}):
