Spread only crowded cells over tasks in cell_day_versions

Symptom: cell_day_versions shuffled 428 MB for 0.06 GB of input.
Evidence: Every key was treated as hot. Slicing all cell-days for two running aggregates took 171 MB in eight shuffles, and matching 3.0 million unnested weather days with the fires took 132 MB, on top of 67 MB to spread the documents over the cores.
Fix: Count first, and keep those paths for crowded keys. Other cell-days take one window per aggregate, and other documents meet their cell's fire days while still nested, in a shuffle that also spreads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 860 -> 702 s, shuffle 4.42 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 323 -> 312 MB; at 6 GB of input CPU 3544 -> 2774 s, shuffle 28.30 -> 12.39 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 4.27 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 718 -> 753 s, shuffle 4.42 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.70 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 323 -> 312 MB.

@@ -5,14 +5,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cindergrid.columns import CELL_DAY, FIRE_MEASURES, JOINED_COLUMNS, WEATHER_VALUES
+from cindergrid.columns import CELL, CELL_DAY, FIRE_MEASURES, JOINED_COLUMNS, WEATHER_VALUES
 from cindergrid.frames import shuffled
-from cindergrid.functions.grid import in_degrees
+from cindergrid.functions.grid import cell_index, in_degrees, with_cell
 from cindergrid.operators.detections import fire_measures, summed_measures, usable_detections
 from cindergrid.operators.ranking import Running, with_running
+from cindergrid.operators.skew import is_crowded
 from cindergrid.operators.weather import ranked_weather, weather_rows
 from cindergrid.workspace import checkpoint
 
+# So few weather documents are no burden to a task, whatever their share.
+HARMLESS_DOCUMENTS = 200
+
 
 def cell_day_versions(detections: DataFrame, archives: DataFrame) -> DataFrame:
     """Each cell-day's states, numbered by ``version``, from ``valid_from`` to just before ``valid_to``.
@@ -61,7 +65,25 @@ def as_of(versions: DataFrame, moment: dt.datetime) -> DataFrame:
 def _arrivals(detections: DataFrame, archives: DataFrame) -> DataFrame:
     """What landed together for each burning cell-day: the totals of its detections, and its winning weather."""
     fires = checkpoint(usable_detections(detections).groupBy(*CELL_DAY, "landed_at").agg(*fire_measures()))
-    weather = weather_rows(archives).select(*CELL_DAY, "landed_at", ranked_weather().alias("weather"))
-    of_fires = weather.join(shuffled(fires.select(CELL_DAY).distinct()), CELL_DAY, "left_semi")
+    of_fires = _weather_on(fires.select(CELL_DAY), archives)
     together = fires.unionByName(of_fires, allowMissingColumns=True).groupBy(*CELL_DAY, "landed_at")
     return checkpoint(together.agg(*summed_measures(), F.max("weather").alias("weather")))
+
+
+def _weather_on(cell_days: DataFrame, archives: DataFrame) -> DataFrame:
+    """The weather rows of these cell-days.
+
+    A document meets its cell's list of days while still nested, so its other days are never shuffled as rows. The
+    length of the record bounds that list. A crowded cell's documents are unnested first, which spreads them by day.
+    """
+    crowded = is_crowded(with_cell(archives), CELL, HARMLESS_DOCUMENTS)
+    arrival = [*CELL_DAY, "landed_at", ranked_weather().alias("weather")]
+
+    dealt = archives.repartition("region", cell_index(F.col("latitude")), cell_index(F.col("longitude")))
+    days = cell_days.where(~crowded).groupBy(CELL).agg(F.collect_set("date").alias("wanted_days"))
+    documents = with_cell(dealt).where(~crowded).join(shuffled(days), CELL)
+    by_cell = weather_rows(documents).where(F.array_contains("wanted_days", F.col("date"))).select(arrival)
+
+    unnested = weather_rows(with_cell(archives).where(crowded)).select(arrival)
+    by_day = unnested.join(shuffled(cell_days.where(crowded).distinct()), CELL_DAY, "left_semi")
+    return by_cell.unionByName(by_day)

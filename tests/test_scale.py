@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cindergrid import frames
+from cindergrid.columns import FIRE_MEASURES
 from cindergrid.jobs.curation import compact
 from cindergrid.jobs.loading import join_feeds
-from cindergrid.operators import skew, weather
+from cindergrid.operators import skew, versions, weather
 from cindergrid.operators.ranking import Running, exact_quantiles, with_running, with_running_count
 from cindergrid.queries import all_queries
 from cindergrid.sources import versioned
 from cindergrid.sources.tables import InputTables
 from cindergrid.workspace import checkpoint, shared_folder
-from tests.builders import archive, detection, write_tables
+from tests.builders import archive, day, detection, moment, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 QUERIES = all_queries()
@@ -156,9 +157,10 @@ def test_more_weather_is_unnested_by_more_tasks_and_not_by_larger_ones(spark, tm
     assert per_task.total() == 10 * len(archives) and max(per_task.values()) <= 300
 
 
-def test_running_aggregates_are_exact_when_a_group_spans_many_tasks(spark, with_settings):
+@pytest.mark.parametrize("size", [3000, 15_000])
+def test_running_aggregates_are_exact_when_a_group_spans_many_tasks(spark, with_settings, size):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(3000).selectExpr("least(id % 10, 2) AS key", "id", "IF(id % 700 < 9, sin(id), NULL) AS value")
+    rows = spark.range(size).selectExpr("least(id % 10, 2) AS key", "id", "IF(id % 700 < 9, sin(id), NULL) AS value")
     wanted = {"sum": Running(F.sum, F.col("value")), "least_ahead": Running(F.min, F.col("value"), ahead=True)}
     expected = rows.selectExpr(
         "*",
@@ -168,6 +170,49 @@ def test_running_aggregates_are_exact_when_a_group_spans_many_tasks(spark, with_
     assert_same_rows(with_running(rows, ["key"], ["id"], wanted), expected)
 
 
+def test_running_aggregates_spread_a_hot_group_and_shuffle_ordinary_ones_once(spark, with_settings, plan_of):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(30_000).selectExpr("id", "0 AS hot", "nullif(id % 1000, 0) AS ordinary")
+    hot, ordinary = (with_running(rows, [key], ["id"], {"n": Running(F.sum, F.lit(1))}) for key in ("hot", "ordinary"))
+    assert max(Counter(rows_of(hot.select(F.spark_partition_id()).where("n = id"))).values()) < 30_000 / 2
+    assert steps(plan_of(ordinary)).count("Exchange") == 1
+    assert ordinary.where("n <=> nullif(id DIV 1000, 0)").count() == 30_000
+
+
+def test_versions_shuffle_weather_once_and_still_nested(spark, sample_dir, monkeypatch, plan_of):
+    plans = []
+
+    def recording(frame: DataFrame) -> DataFrame:
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(versions, "checkpoint", recording)
+    QUERIES["cell_day_versions"](spark, sample_dir)
+    (plan,) = [plan for plan in plans if "weather_archives" in plan]
+    sent = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert [sum(f" {name}#" in columns for columns in sent) for name in ("daily", "weather")] == [1, 0]
+
+
+@pytest.mark.parametrize("revisions", [3, skew.HARMLESS_ROWS + 1])
+def test_versions_of_a_hot_cell_day_among_odd_and_repeated_rows(spark, with_settings, tmp_path, revisions):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    detections = [detection(), detection(5, frp=None), detection(6), detection(None), detection(region=None)]
+    odd = [archive(5.0, days=[0, 0, 1, None], temp_max=[3.0]), archive(7.0), archive(None), archive(region=None)]
+    odd += [archive(6.0, days=[]), archive(6.0, daily=None), archive(6.0, humidity=None), archive(6.0, days=[1])]
+    numbers = range(1, revisions + 1)
+    hot = [archive(temp_max=[float(number)], landed_at=moment(number)) for number in numbers]
+    data_dir = write_tables(tmp_path, detections=detections * 2, weather_archives=hot + odd * 2)
+    result = QUERIES["cell_day_versions"](spark, data_dir)
+    expected = [
+        (10.0, day(), number, moment(number), moment(number + 1) if number < revisions else None, 2, 2.0, float(number))
+        for number in numbers
+    ]
+    assert_same_rows(
+        result.select("grid_lat", "date", "version", "valid_from", "valid_to", *FIRE_MEASURES, "temp_max"),
+        [*expected, (5.0, day(), 1, moment(1), None, 2, None, None)],
+    )
+
+
 def test_groups_are_formed_before_the_matched_ones_are_dropped(spark, plan_of):
     groups = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count()
     missing = skew.groups_missing_from(groups, spark.range(3).toDF("key"), ["key"])
