Let the steps of fire_energy_inventory share their shuffles

Symptom: fire_energy_inventory shuffled 236 MB for 0.05 GB of input.
Evidence: Each of its four steps had its own key and shuffle: 149 MB to choose deliveries, 41 MB to total overpasses, 27 MB to order them and 19 MB to total the days.
Fix: Choose deliveries and total overpasses after one shuffle by region and moment, in tasks sized by a row count, and total the days in the tasks that order the overpasses. Crowded moments are still spread by hit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 557 s, shuffle 2.68 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.90 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2345 -> 2124 s, shuffle 16.22 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 5.38 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 581 -> 490 s, shuffle 2.68 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.90 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -1,34 +1,56 @@
 """From the momentary power that satellites see to the energy released and the fuel burned."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cindergrid.columns import CELL
+from cindergrid.frames import computed_once
 from cindergrid.functions.grid import each_between, in_degrees
-from cindergrid.functions.text import minute_of_day
+from cindergrid.functions.text import minute_of_day, valid_day
 from cindergrid.operators.detections import usable_detections
 from cindergrid.operators.joins import SECONDS_PER_DAY
 from cindergrid.operators.quality import VEGETATION_TYPE, newest_hits
+from cindergrid.operators.skew import is_crowded
 
 # Kilograms of dry fuel per megajoule radiated, after Wooster and others (2005).
 FUEL_KG_PER_MJ = 0.368
+# Sorting and totalling this many detections takes a task about 80 MB.
+DETECTIONS_PER_TASK = 150_000
 
 _STRETCH_SECONDS = 64 * SECONDS_PER_DAY
 
 
 def overpasses(detections: DataFrame) -> DataFrame:
-    """The ``power`` of each cell at each ``moment``, in seconds, at which it has vegetation fires. Hits count once."""
-    hits = usable_detections(newest_hits(detections, "frp", "type").where(F.col("type") == VEGETATION_TYPE))
-    moment = F.unix_date("date").cast("bigint") * SECONDS_PER_DAY + minute_of_day(F.col("acq_time")) * 60
-    timed = hits.withColumn("moment", moment).where("moment IS NOT NULL AND frp >= 0")
-    return timed.groupBy(*CELL, "moment").agg(F.sum("frp").alias("power"))
+    """The ``power`` of each cell at each ``moment``, in seconds, at which it has vegetation fires. Hits count once.
+
+    One shuffle by region and moment, into tasks sized by a count, serves both to choose deliveries and to total them.
+    Rows of a crowded moment stay out of it: they are spread by hit, and aggregated before and after two shuffles.
+    """
+
+    def totalled(deliveries: DataFrame) -> DataFrame:
+        hits = newest_hits(deliveries, "frp", "type", derived=["moment"]).where(F.col("type") == VEGETATION_TYPE)
+        return usable_detections(hits).where("frp >= 0").groupBy(*CELL, "moment").agg(F.sum("frp").alias("power"))
+
+    # A valid day has only one spelling, so its date tells hits apart just as its text does.
+    dated = detections.withColumn("acq_date", valid_day(F.col("acq_date")))
+    moment = F.unix_date("acq_date").cast("bigint") * SECONDS_PER_DAY + minute_of_day(F.col("acq_time")) * 60
+    timed = computed_once(dated.withColumn("moment", moment), "moment").dropna(subset="moment")
+    crowded = is_crowded(timed, ["region", "moment"])
+    cores = detections.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(detections.count() / DETECTIONS_PER_TASK))
+    ordinary = totalled(timed.where(~crowded).repartition(tasks, "region", "moment"))
+    # The second filter lets Spark leave this part out of the plan when no moment is crowded.
+    return ordinary.union(totalled(timed.where(crowded)).where(crowded))
 
 
 def daily_energy(seen: DataFrame, reach_hours: float = 6, fuel_kg_per_mj: float = FUEL_KG_PER_MJ) -> DataFrame:
     """Per cell and UTC day, the seconds that ``overpasses`` cover, the energy radiated in them, and the fuel burned.
 
     At any instant, a cell has the power of its nearest overpass, if that is within ``reach_hours``. A cell's time is
-    cut into stretches, each of which also sees the overpasses that reach into it, so a window stays small.
+    cut into stretches, each of which also sees the overpasses that reach into it, so a window stays small. A stretch
+    is made of whole days, so they are totalled in the window's own tasks.
     """
     reach, moment, stretch = round(reach_hours * 3600), F.col("moment"), F.col("stretch")
     in_time = Window.partitionBy(*CELL, stretch).orderBy(moment)
@@ -50,7 +72,8 @@ def daily_energy(seen: DataFrame, reach_hours: float = 6, fuel_kg_per_mj: float
         .withColumns(own_time)
         .where(start < stop)
         .withColumn("day", each_period(start, stop, SECONDS_PER_DAY))
-        .groupBy(*CELL, F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
+        .groupBy(*CELL, stretch, F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
         .agg(F.sum(seconds).cast("int").alias("covered_seconds"), F.sum(F.col("power") * seconds).alias("energy_mj"))
+        .drop("stretch")
         .withColumn("fuel_kg", F.col("energy_mj") * fuel_kg_per_mj)
     )

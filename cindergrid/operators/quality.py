@@ -1,5 +1,7 @@
 """Checks on detections: invalid rows, repeated deliveries and hits filed under several regions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,10 +62,13 @@ def newest_deliveries(detections: DataFrame) -> DataFrame:
     )
 
 
-def newest_hits(detections: DataFrame, *fields: str) -> DataFrame:
-    """Each hit in each region once, still as text, with these ``fields`` of its newest delivery."""
-    newest = F.max(F.struct(*ARRIVAL_ORDER, *fields)).alias("newest")
-    return detections.groupBy(*HIT_FIELDS, "region").agg(newest).select(*HIT_FIELDS, "region", "newest.*")
+def newest_hits(detections: DataFrame, *fields: str, derived: Sequence[str] = ()) -> DataFrame:
+    """Each hit in each region once, still as text, with these ``fields`` of its newest delivery.
+
+    Columns ``derived`` from the fields that identify a hit are kept, and so is a partitioning by them.
+    """
+    hit, newest = [*derived, *HIT_FIELDS, "region"], F.max(F.struct(*ARRIVAL_ORDER, *fields)).alias("newest")
+    return detections.groupBy(hit).agg(newest).select(*hit, "newest.*")
 
 
 def trusted_vegetation_hits(detections: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cindergrid import frames
 from cindergrid.columns import FIRE_MEASURES
+from cindergrid.functions.text import valid_day
 from cindergrid.jobs.curation import compact
 from cindergrid.jobs.loading import join_feeds
-from cindergrid.operators import skew, versions, weather
+from cindergrid.operators import energy, skew, versions, weather
 from cindergrid.operators.ranking import Running, exact_quantiles, with_running, with_running_count
 from cindergrid.queries import all_queries
 from cindergrid.sources import versioned
@@ -213,6 +214,44 @@ def test_versions_of_a_hot_cell_day_among_odd_and_repeated_rows(spark, with_sett
     )
 
 
+def test_energy_takes_one_shuffle_for_overpasses_and_one_for_days(spark, sample_dir, plan_of):
+    seen = energy.overpasses(InputTables(spark, sample_dir).detections())
+    assert [steps(plan_of(result)).count("Exchange") for result in (seen, energy.daily_energy(seen))] == [1, 2]
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (skew.HARMLESS_ROWS, 3)])
+def test_overpasses_count_hot_odd_and_repeated_hits_once(spark, tmp_path, plan_of, copies, shuffles):
+    def hit(lat, frp, **other) -> dict:
+        return detection(lat, frp=frp, **{"type": "0", "acq_time": "5", **other})
+
+    spellings = [hit("10.00", 2), hit(10.0, 4, acq_time="0005"), *[hit(10.0, 8, satellite=None)] * 2]
+    same_id = [hit(10.01, 16, detection_id=0), hit(10.01, 100, detection_id=0)]
+    withdrawn = [hit(10.02, 500), hit(10.02, 500, type=None), hit(10.03, 500), hit(10.03, None)]
+    unusable = [hit(None, 1), hit(10.0, 1, acq_date="2020-1-5"), hit(10.0, 1, acq_time=None)]
+    elsewhere = [hit(10.0, 7, region=None), hit(10.0, 3, on=1)] * 2
+    rows = [*[hit(10.0, 1)] * copies, *spellings, *same_id, *withdrawn, *unusable, *elsewhere]
+    seen = energy.overpasses(InputTables(spark, write_tables(tmp_path, detections=rows)).detections())
+    assert_same_rows(
+        seen.selectExpr("region", "date_from_unix_date(int(moment DIV 86400))", "moment % 86400", "power"),
+        [("north", day(0), 300, 31.0), (None, day(0), 300, 7.0), ("north", day(1), 300, 3.0)],
+    )
+    assert steps(plan_of(seen)).count("Exchange") == shuffles
+
+
+def test_more_detections_are_totalled_into_overpasses_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(energy, "DETECTIONS_PER_TASK", 100)
+    data_dir = write_tables(tmp_path, detections=[detection(on=on, type="0") for on in range(4000)])
+    seen = energy.overpasses(InputTables(spark, data_dir).detections())
+    per_task = Counter(rows_of(seen.select(F.spark_partition_id())))
+    assert per_task.total() == 4000 and max(per_task.values()) <= 150
+
+
+def test_overpasses_accept_days_that_are_already_typed(spark, awkward_dir):
+    raw = InputTables(spark, awkward_dir).detections()
+    typed = raw.withColumn("acq_date", valid_day(F.col("acq_date")))
+    assert_same_rows(energy.overpasses(typed), energy.overpasses(raw))
+
+
 def test_groups_are_formed_before_the_matched_ones_are_dropped(spark, plan_of):
     groups = spark.range(100).groupBy((F.col("id") % 5).alias("key")).count()
     missing = skew.groups_missing_from(groups, spark.range(3).toDF("key"), ["key"])
